@@ -1,0 +1,93 @@
+"""Reading fields from JSON text columns, parsing each document once."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+
+from staywatch.functions.expressions import quoted, text
+
+_END_MARK = "end of document"
+# Enough optional digits to write any double without an exponent.
+_PLAIN_NUMBER = "concat('0.', repeat('#', 340))"
+
+
+class Field(NamedTuple):
+    """A value inside a JSON column, reached through case-sensitive keys joined by dots."""
+
+    document: str
+    path: str
+
+
+def with_fields(rows: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
+    """Add each field as a text column of the given name.
+
+    Strings are unescaped, numbers are plain decimals without trailing zeros, and objects and
+    arrays are compact JSON. A field is null if the document is not valid JSON as a whole, if the
+    path does not lead through objects alone, or if it ends at a JSON null.
+    """
+    documents = {field.document for field in fields.values()}
+    values = [f"{_value(field)} AS _value{i}" for i, field in enumerate(fields.values())]
+    kinds = [f"schema_of_variant(_value{i}) AS _kind{i}" for i in range(len(fields))]
+    texts = [
+        f"""CASE
+            WHEN _kind{i} = 'DOUBLE' THEN format_number(CAST(_value{i} AS DOUBLE), {_PLAIN_NUMBER})
+            WHEN endswith(_kind{i}, '>')
+                THEN get_json_object({quoted(field.document)}, {text('$.' + field.path)})
+            ELSE CAST(_value{i} AS STRING)
+        END AS {quoted(name)}"""
+        for i, (name, field) in enumerate(fields.items())
+    ]
+    parsed = _parsed(rows, sorted(documents)).selectExpr("*", *values).selectExpr("*", *kinds)
+    return parsed.selectExpr(*map(quoted, rows.columns), *texts)
+
+
+def field_coverage(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:
+    """Per field, the rows whose document is null or malformed, lacks the field, or has it."""
+    fields = list(fields)
+    documents = sorted({field.document for field in fields})
+    counts = (
+        f"""struct(
+            {text(field.document)} AS document,
+            {text(field.path)} AS path,
+            count(*) - count({quoted(field.document)}) AS null_documents,
+            count({quoted(field.document)}) - count({_tree(field.document)}) AS malformed,
+            count({_tree(field.document)}) - count_if(_present{i}) AS absent,
+            count_if(_present{i}) AS present)"""
+        for i, field in enumerate(fields)
+    )
+    present = (
+        f"CAST({_value(field)} AS STRING) IS NOT NULL AS _present{i}"
+        for i, field in enumerate(fields)
+    )
+    marked = _parsed(rows, documents).selectExpr("*", *present)
+    return marked.selectExpr(f"array({', '.join(counts)}) AS counts").selectExpr("inline(counts)")
+
+
+def _tree(document: str) -> str:
+    return quoted(f"_tree_{document}")
+
+
+def _value(field: Field) -> str:
+    return f"try_variant_get({_tree(field.document)}, {text('$.' + field.path)})"
+
+
+def _parsed(rows: DataFrame, documents: list[str]) -> DataFrame:
+    """Add each document as a variant, null unless the whole text is one JSON value.
+
+    Spark's parser stops after the first value and ignores whatever follows. So each text is parsed
+    as the first entry of an array, and counts only if an end mark comes right after it.
+    """
+    closing = text(f',"{_END_MARK}"]')
+    wrapped = (
+        f"try_parse_json(concat('[', {quoted(document)}, {closing})) AS _wrapped{i}"
+        for i, document in enumerate(documents)
+    )
+    trees = (
+        f"""IF(try_variant_get(_wrapped{i}, '$[1]', 'string') = {text(_END_MARK)},
+            try_variant_get(_wrapped{i}, '$[0]'), NULL) AS {_tree(document)}"""
+        for i, document in enumerate(documents)
+    )
+    return rows.selectExpr("*", *wrapped).selectExpr("*", *trees)
