@@ -16,8 +16,9 @@ def listed(names: Iterable[str]) -> str:
 
 
 def text(value: str) -> str:
-    """A text as a SQL literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A text as a SQL literal. Dollar signs are escaped, or Spark would expand ``${variables}``."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+    return f"'{escaped}'"
 
 
 def all_present(names: Iterable[str]) -> str:

@@ -47,6 +47,7 @@ def density(
     """Each class's non-empty bins from ``start`` up, scaled so that its area is 1."""
     bins = staged(
         _binned(rows, column, label, start, width)
+        .where("bin >= 0")
         .groupBy("label", "bin")
         .agg(F.expr("count(*) AS row_count"))
     )
@@ -79,12 +80,14 @@ def _edge(bin_number: str, start: float, width: float) -> str:
 
 
 def _binned(rows: DataFrame, column: str, label: str, start: float, width: float) -> DataFrame:
-    # Rounding can lift a value just below an edge into the next bin; the comparison undoes that.
+    """The finite values with their bins. All those below the first bin share bin -1."""
     guess = f"floor((value - {start!r}D) / {width!r}D)"
+    # Rounding can lift a value just below an edge into the next bin; the comparison undoes that.
+    number = f"{guess} - INT(value < {_edge(guess, start, width)})"
     return (
         rows.selectExpr(f"{quoted(label)} AS label", f"{finite(column)} AS value")
-        .where(f"value >= {start!r}D")
-        .selectExpr("*", f"{guess} - INT(value < {_edge(guess, start, width)}) AS bin")
+        .where("value IS NOT NULL")
+        .selectExpr("*", f"IF(value < {start!r}D, -1, {number}) AS bin")
     )
 
 

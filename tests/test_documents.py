@@ -1,0 +1,41 @@
+import json
+
+from staywatch.operators.documents import Field, field_coverage, with_fields
+
+FIELD = Field("doc", "a.b")
+
+PRESENT = {
+    '{"a":{"b":" x\\"\\u00e9\\n"}}': ' x"é\n',
+    '{"a":{"b":""}}': "",
+    '{"a":{"b":"1.50"}}': "1.50",
+    '{"a":{"b":"null"}}': "null",
+    '{"a":{"b":1.50}}': "1.5",
+    '{"a":{"b":100.00}}': "100",
+    '{"a":{"b":1e2}}': "100",
+    '{"a":{"b":-1.5E-7}}': "-0.00000015",
+    '{"a":{"b":12345678901234567890.10}}': "12345678901234567890.1",
+    '{"a":{"b":false}}': "false",
+    '{"a":{"b":{"z": 1, "y": [2, "é"]}}}': '{"z":1,"y":[2,"é"]}',
+    '{"a":{"b":[ ]}}': "[]",
+    ' {"a" :\n\t{ "b" : 3}} ': "3",
+    json.dumps({"a": {"note": '"b":1' * 20_000, "b": "end"}}): "end",
+}
+ABSENT = ['{"a":{"b":null}}', '{"a":{"B":1}}', '{"a":[{"b":1}]}', '[{"a":{"b":1}}]', "null", "7"]
+# Deliberately broken documents, made up for the test.
+MALFORMED = ["", "  ", '{"a":{"b":1}', '{"a":{"b":1}} x', '{"a":{"b":1}}]', '{"a":{"b":1}},2']
+MALFORMED += ['{"a":{"b":1}}{}', "{'a':{'b':1}}", '{"a":{"b":1,}}', '{"a":{"b":NaN}}']
+
+
+def documents(spark):
+    return spark.createDataFrame([(doc,) for doc in (*PRESENT, *ABSENT, *MALFORMED, None)], "doc string")
+
+
+def test_fields_as_text(spark):
+    found = dict(with_fields(documents(spark), {"value": FIELD}).collect())
+    assert found == PRESENT | dict.fromkeys([*ABSENT, *MALFORMED, None])
+
+
+def test_coverage_counts_every_row_once(spark):
+    assert field_coverage(documents(spark), [FIELD]).collect() == [
+        ("doc", "a.b", 1, len(MALFORMED), len(ABSENT), len(PRESENT))
+    ]
