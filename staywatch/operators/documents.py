@@ -28,20 +28,14 @@ def with_fields(rows: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     arrays are compact JSON. A field is null if the document is not valid JSON as a whole, if the
     path does not lead through objects alone, or if it ends at a JSON null.
     """
-    documents = {field.document for field in fields.values()}
-    values = [f"{_value(field)} AS _value{i}" for i, field in enumerate(fields.values())]
-    kinds = [f"schema_of_variant(_value{i}) AS _kind{i}" for i in range(len(fields))]
+    documents = sorted({field.document for field in fields.values()})
+    raw = [f"{_read(field, 'string')} AS _raw{i}" for i, field in enumerate(fields.values())]
     texts = [
-        f"""CASE
-            WHEN _kind{i} = 'DOUBLE' THEN format_number(CAST(_value{i} AS DOUBLE), {_PLAIN_NUMBER})
-            WHEN endswith(_kind{i}, '>')
-                THEN get_json_object({quoted(field.document)}, {text('$.' + field.path)})
-            ELSE CAST(_value{i} AS STRING)
-        END AS {quoted(name)}"""
+        f"{_tidied(f'_raw{i}', field)} AS {quoted(name)}"
         for i, (name, field) in enumerate(fields.items())
     ]
-    parsed = _parsed(rows, sorted(documents)).selectExpr("*", *values).selectExpr("*", *kinds)
-    return parsed.selectExpr(*map(quoted, rows.columns), *texts)
+    extracted = _parsed(rows, documents).selectExpr("*", *raw)
+    return extracted.selectExpr(*map(quoted, rows.columns), *texts)
 
 
 def field_coverage(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:
@@ -59,8 +53,7 @@ def field_coverage(rows: DataFrame, fields: Iterable[Field]) -> DataFrame:
         for i, field in enumerate(fields)
     )
     present = (
-        f"CAST({_value(field)} AS STRING) IS NOT NULL AS _present{i}"
-        for i, field in enumerate(fields)
+        f"{_read(field, 'string')} IS NOT NULL AS _present{i}" for i, field in enumerate(fields)
     )
     marked = _parsed(rows, documents).selectExpr("*", *present)
     return marked.selectExpr(f"array({', '.join(counts)}) AS counts").selectExpr("inline(counts)")
@@ -70,15 +63,32 @@ def _tree(document: str) -> str:
     return quoted(f"_tree_{document}")
 
 
-def _value(field: Field) -> str:
-    return f"try_variant_get({_tree(field.document)}, {text('$.' + field.path)})"
+def _read(field: Field, kind: str) -> str:
+    return f"try_variant_get({_tree(field.document)}, {text('$[0].' + field.path)}, '{kind}')"
+
+
+def _tidied(raw: str, field: Field) -> str:
+    """Undo what Spark does to two rare kinds of value: exponents in numbers, and sorted keys.
+
+    Looking up a value's kind is slow, so it is done only if the text has the looks of one. The
+    lambda keeps that rare path out of the generated code, which with ten fields would otherwise
+    grow too large for the JVM to compile.
+    """
+    looks_rare = f"""startswith({raw}, '{{') OR startswith({raw}, '[')
+        OR {raw} < ':' AND (endswith({raw}, '.0') OR contains({raw}, 'E'))"""
+    by_kind = f"""CASE
+        WHEN kind = 'DOUBLE' THEN format_number(try_cast({raw} AS DOUBLE), {_PLAIN_NUMBER})
+        WHEN kind = 'STRING' THEN {raw}
+        ELSE get_json_object({quoted(field.document)}, {text('$.' + field.path)}) END"""
+    kind = f"schema_of_variant({_read(field, 'variant')})"
+    return f"IF({looks_rare}, transform(array({kind}), kind -> {by_kind})[0], {raw})"
 
 
 def _parsed(rows: DataFrame, documents: list[str]) -> DataFrame:
-    """Add each document as a variant, null unless the whole text is one JSON value.
+    """Add each document as the first entry of a variant array, or null if it is malformed.
 
     Spark's parser stops after the first value and ignores whatever follows. So each text is parsed
-    as the first entry of an array, and counts only if an end mark comes right after it.
+    inside an array, and counts only if an end mark comes right after it.
     """
     closing = text(f',"{_END_MARK}"]')
     wrapped = (
@@ -87,7 +97,7 @@ def _parsed(rows: DataFrame, documents: list[str]) -> DataFrame:
     )
     trees = (
         f"""IF(try_variant_get(_wrapped{i}, '$[1]', 'string') = {text(_END_MARK)},
-            try_variant_get(_wrapped{i}, '$[0]'), NULL) AS {_tree(document)}"""
+            _wrapped{i}, NULL) AS {_tree(document)}"""
         for i, document in enumerate(documents)
     )
     return rows.selectExpr("*", *wrapped).selectExpr("*", *trees)

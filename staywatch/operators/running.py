@@ -9,7 +9,7 @@ only how the work is divided, never the result.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,40 +33,44 @@ def running(
     order: Sequence[str],
     totals: Mapping[str, str],
     aggregate: str = "sum",
+    subgroups: Mapping[str, Sequence[str]] | None = None,
 ) -> DataFrame:
     """Add, for each name and SQL expression in ``totals``, its total up to and including the row.
 
-    Rows are grouped by ``keys``, with nulls equal; without keys the table is one group. ``order``
-    holds SQL expressions, ascending with nulls first. Tied rows follow each other in no particular
-    order. ``aggregate`` is ``sum``, ``min`` or ``max``. The input is computed once, at the call.
+    Rows are grouped by ``keys``, with nulls equal; without keys the table is one group. A total
+    that has further keys in ``subgroups`` is kept apart by these too, at no further shuffle.
+    ``order`` holds SQL expressions, ascending with nulls first. Tied rows follow each other in no
+    particular order. ``aggregate`` is sum, min or max. The input is computed once, at the call.
     """
     if aggregate not in ("sum", "min", "max"):
         raise ValueError(f"{aggregate} cannot be carried from one slice to the next")
     # A stored row id breaks ties, so that even a mass of identical rows can be cut.
     rows = staged(rows.selectExpr("*", "monotonically_increasing_id() AS _row"))
     order = [*order, "_row"]
-    group = f"xxhash64({listed(keys)})" if keys else "0L"
-    fields = ", ".join(f"{term} AS _{i}" for i, term in enumerate([group, *order]))
-    position = F.expr(f"struct({fields})")
-    large_groups, cuts = _find_cuts(rows, position)
-
-    is_large = F.expr(f"{group} IN ({', '.join(f'{found}L' for found in large_groups or [0])})")
-    slices = F.when(is_large, count_up_to(cuts, position))
-    terms = [f"{expression} AS _term{i}" for i, expression in enumerate(totals.values())]
-    sliced = rows.withColumn("_slice", slices).selectExpr("*", *terms, "true AS _real")
-    names = [f"_term{i}" for i in range(len(totals))]
-    if large_groups:
-        carried = _carry_rows(sliced.where(is_large), keys, names, aggregate)
-        sliced = sliced.unionByName(carried, allowMissingColumns=True)
-
-    window = (
-        f"PARTITION BY {listed([*keys, '_slice'])} ORDER BY _real, {', '.join(order)} "
-        "ROWS UNBOUNDED PRECEDING"
+    is_large, slice_number = _find_slices(rows, keys, order)
+    terms = {name: f"_term{i}" for i, name in enumerate(totals)}
+    sliced = rows.withColumn("_slice", slice_number).selectExpr(
+        "*", "true AS _real", *(f"{totals[name]} AS {term}" for name, term in terms.items())
     )
-    results = (
-        f"{aggregate}({term}) OVER ({window}) AS {quoted(name)}" for name, term in zip(totals, names)
-    )
-    return sliced.selectExpr("*", *results).where("_real").drop("_row", "_slice", "_real", *names)
+
+    by_grouping: dict[tuple[str, ...], list[str]] = {}
+    for name in totals:
+        grouping = tuple(dict.fromkeys([*keys, *(subgroups or {}).get(name, ())]))
+        by_grouping.setdefault(grouping, []).append(name)
+    with_carries, results = sliced, []
+    # The coarsest window comes first, so that the finer ones can use its shuffle.
+    for grouping in sorted(by_grouping, key=len):
+        own = {name: terms[name] for name in by_grouping[grouping]}
+        if is_large is not None:
+            carries = _carry_rows(sliced.where(is_large), grouping, own.values(), aggregate)
+            with_carries = with_carries.unionByName(carries, allowMissingColumns=True)
+        window = (
+            f"PARTITION BY {listed([*grouping, '_slice'])} ORDER BY _real, {', '.join(order)} "
+            "ROWS UNBOUNDED PRECEDING"
+        )
+        results += [f"{aggregate}({own[name]}) OVER ({window}) AS {quoted(name)}" for name in own]
+    summed = with_carries.selectExpr("*", *results).where("_real")
+    return summed.drop("_row", "_slice", "_real", *terms.values())
 
 
 def row_numbers(
@@ -77,6 +81,18 @@ def row_numbers(
     return numbered.withColumn(name, F.expr(f"{quoted(name)} + {start - 1}"))
 
 
+def _find_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[Column | None, Column]:
+    """Whether a row's group is cut, or None if no group is, and the number of the row's slice."""
+    group = f"xxhash64({listed(keys)})" if keys else "0L"
+    fields = ", ".join(f"{term} AS _{i}" for i, term in enumerate([group, *order]))
+    position = F.expr(f"struct({fields})")
+    large_groups, cuts = _find_cuts(rows, position)
+    is_large = F.expr(f"{group} IN ({', '.join(f'{found}L' for found in large_groups or [0])})")
+    return is_large if large_groups else None, F.when(is_large, count_up_to(cuts, position))
+
+
 def _find_cuts(rows: DataFrame, position: Column) -> tuple[list[int], Column]:
     """The hashes of the groups larger than a slice, and the sorted positions where they are cut.
 
@@ -105,9 +121,9 @@ def _find_cuts(rows: DataFrame, position: Column) -> tuple[list[int], Column]:
 
 
 def _carry_rows(
-    sliced: DataFrame, keys: Sequence[str], terms: Sequence[str], aggregate: str
+    sliced: DataFrame, keys: Sequence[str], terms: Collection[str], aggregate: str
 ) -> DataFrame:
-    """One row per slice, at most about ``MAX_SLICES``, with the totals of the slices before it."""
+    """Per group and slice, one row with the totals of the group's earlier slices."""
     per_slice = sliced.groupBy(*keys, "_slice").agg(
         *(F.expr(f"{aggregate}({term}) AS {term}") for term in terms)
     )

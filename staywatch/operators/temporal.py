@@ -1,92 +1,72 @@
 """Point-in-time joins: what had happened under a key by the time of each row.
 
-None of them pairs rows with events, so their cost grows with the sum of the two tables rather than
-with the product of a key's rows and events.
+Events are turned into steps up and down on their key's timeline. The rows are merged into the same
+timeline and read its running sum. Rows are never paired with events, so the cost grows with the sum
+of the two tables and not with the product of a key's rows and events.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywatch.functions.expressions import all_present, quoted
-from staywatch.functions.ordering import count_up_to
-from staywatch.operators.joins import lookup
 from staywatch.operators.running import running
 
+# At one instant, events arrive before rows read, and rows read before events expire.
+_ARRIVE, _READ, _EXPIRE = "0Y", "1Y", "2Y"
 
-def with_trailing_count(
-    rows: DataFrame,
-    events: DataFrame,
-    keys: Sequence[str],
-    row_time: str,
-    event_time: str,
-    lookback: timedelta,
-    name: str,
-) -> DataFrame:
-    """Add the number of the key's events from ``lookback`` before the row up to the row.
 
-    Both ends count. Null keys and times match nothing and give 0. Every event adds one to its
-    key's timeline when it happens and takes it off when it expires; a row reads the running sum.
-    """
-    at = quoted(event_time)
-    # At one instant, events arrive (turn 0) before rows read (1) before events expire (2).
-    steps = events.where(all_present([*keys, event_time])).selectExpr(
-        *map(quoted, keys),
-        f"""inline(array(
-            struct({at} AS _at, 0Y AS _turn, 1 AS _step),
-            struct({at} + INTERVAL '{lookback.total_seconds():f}' SECOND AS _at,
-                2Y AS _turn, -1 AS _step)))""",
-    )
-    readings = rows.selectExpr("*", f"{quoted(row_time)} AS _at", "1Y AS _turn", "0 AS _step")
-    timeline = readings.unionByName(steps, allowMissingColumns=True)
-    counted = running(timeline, keys, ["_at", "_turn"], {name: "_step"})
-    return counted.where("_turn = 1").drop("_at", "_turn", "_step")
-
-
-def with_days_seen(
-    rows: DataFrame,
-    events: DataFrame,
-    keys: Sequence[str],
-    row_time: str,
-    event_time: str,
-    name: str,
-) -> DataFrame:
-    """Add the number of calendar days on which the key had an event at or before the row.
-
-    Null keys and times match nothing and give 0.
-    """
-    seen = count_up_to(F.col("_day_starts"), F.col(row_time))
-    return (
-        lookup(rows, _calendars(events, keys, event_time), keys)
-        .withColumn(name, F.coalesce(seen, F.lit(0)).cast("bigint"))
-        .drop("_day_starts")
-    )
+class Tally(NamedTuple):
+    """A count per key that changes over time: by ``_step``, at ``_at``, in ``_turn``."""
 
+    keys: Sequence[str]
+    steps: DataFrame
 
-def with_day_index(events: DataFrame, keys: Sequence[str], time: str, name: str) -> DataFrame:
-    """Add how many earlier calendar days have an event of the same key, with null keys equal.
 
-    Events without a time come after all days.
-    """
-    days = F.col("_day_starts")
-    dated = F.when(F.isnotnull(time), count_up_to(days, F.col(time)) - 1)
-    return (
-        lookup(events, _calendars(events, keys, time), keys, nulls_match=True)
-        .withColumn(name, F.coalesce(dated, F.array_size(days), F.lit(0)).cast("bigint"))
-        .drop("_day_starts")
+def trailing_count(events: DataFrame, keys: Sequence[str], time: str, lookback: timedelta) -> Tally:
+    """The key's events within the last ``lookback``, both ends included. Nulls match nothing."""
+    expiry = f"{quoted(time)} + INTERVAL '{lookback.total_seconds():f}' SECOND"
+    steps = f"""inline(array(
+        struct({quoted(time)} AS _at, {_ARRIVE} AS _turn, 1 AS _step),
+        struct({expiry} AS _at, {_EXPIRE} AS _turn, -1 AS _step)))"""
+    complete = events.where(all_present([*keys, time]))
+    return Tally(keys, complete.selectExpr(*map(quoted, keys), steps))
+
+
+def days_seen(
+    events: DataFrame, keys: Sequence[str], time: str, nulls_match: bool = False
+) -> Tally:
+    """The calendar days with an event of the key so far. A day counts from its first event on."""
+    first_of_day = (
+        events.where(all_present([time] if nulls_match else [*keys, time]))
+        .groupBy(*keys, F.expr(f"DATE({quoted(time)}) AS _day"))
+        .agg(F.expr(f"min({quoted(time)}) AS _at"))
     )
+    steps = first_of_day.selectExpr(*map(quoted, keys), "_at", f"{_ARRIVE} AS _turn", "1 AS _step")
+    return Tally(keys, steps)
 
 
-def _calendars(events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Per key, the sorted times of each day's first event: at most 366 entries a year."""
-    return (
-        events.where(all_present([time]))
-        .groupBy(*keys, F.expr(f"CAST({quoted(time)} AS DATE)"))
-        .agg(F.expr(f"min({quoted(time)}) AS _day_start"))
-        .groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(_day_start)) AS _day_starts"))
+def as_of(rows: DataFrame, time: str, **tallies: Tally) -> DataFrame:
+    """Add a column for each tally, with its value for the row's keys at the row's time.
+
+    A row without a time reads 0. All tallies share one shuffle, by the keys they have in common.
+    """
+    timeline = rows.selectExpr("*", f"{quoted(time)} AS _at", f"{_READ} AS _turn")
+    for number, tally in enumerate(tallies.values()):
+        steps = tally.steps.selectExpr("*", f"{number}Y AS _tally")
+        timeline = timeline.unionByName(steps, allowMissingColumns=True)
+    first, *others = tallies.values()
+    shared = [key for key in first.keys if all(key in other.keys for other in others)]
+    counted = running(
+        timeline,
+        shared,
+        ["_at", "_turn"],
+        {name: f"IF(_tally = {number}, _step, 0)" for number, name in enumerate(tallies)},
+        subgroups={name: tally.keys for name, tally in tallies.items()},
     )
+    return counted.where(f"_turn = {_READ}").drop("_at", "_turn", "_tally", "_step")

@@ -13,6 +13,7 @@ from staywatch.operators.encoding import fit_levels
 from staywatch.operators.frames import union_all
 from staywatch.operators.joins import lookup
 from staywatch.plans import tables
+from staywatch.plans.labelling import label_log
 from staywatch.plans.labels import BOOKING
 from staywatch.settings import DEFAULTS, Settings
 from staywatch.sources.readers import Sources, source_edition
@@ -62,7 +63,7 @@ def _balance_with_channel(
 
 STAGES = (
     Stage("matched_cases", (), tables.match_cases),
-    Stage("labelled_bookings", ("matched_cases",), tables.label_log),
+    Stage("labelled_bookings", ("matched_cases",), label_log),
     Stage("booking_features", ("labelled_bookings",), tables.derive_features),
     Stage("encoded_features", ("booking_features",), _encode_all_types),
     Stage("balanced_sample", ("booking_features", "labelled_bookings"), _balance_with_channel),
@@ -149,7 +150,7 @@ def labelled_bookings(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store one labelled row per booking, with its documents, payment, client and logins."""
-    rows = tables.label_log(Sources.at(spark, source), settings)
+    rows = label_log(Sources.at(spark, source), settings)
     return TableStore.for_source(spark, source, target).replace("labelled_bookings", rows)
 
 

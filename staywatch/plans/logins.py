@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from staywatch.functions.expressions import text
 from staywatch.operators.running import running
-from staywatch.operators.temporal import with_day_index, with_days_seen, with_trailing_count
+from staywatch.operators.temporal import Tally, as_of, days_seen, trailing_count
 from staywatch.plans.bookings import with_client
 from staywatch.settings import LOGIN_FAILURE, LOGIN_SUCCESS
 from staywatch.sources.readers import Sources
 
+LOGIN_FEATURES = ("failed_logins_24h", "active_days")
 FAILURE_LOOKBACK = timedelta(hours=24)
 
 IS_SUCCESS = f"error = {text(LOGIN_SUCCESS)}"
@@ -21,68 +23,67 @@ IS_FAILURE = f"error = {text(LOGIN_FAILURE)}"
 # Logins name their client as text, and only the id's exact decimal spelling matches.
 CLIENT_KEY = "CAST(client_id AS STRING) AS client_key"
 
+_END_OF_TIME = "TIMESTAMP_NTZ '294247-01-01'"
+
 
 def failed_logins(logins: DataFrame) -> DataFrame:
     """The ``client_key`` and ``event_ts`` of every failed attempt."""
     return logins.where(IS_FAILURE).selectExpr("client_key", "event_ts")
 
 
-def with_failed_logins(bookings: DataFrame, failures: DataFrame) -> DataFrame:
-    """Add ``failed_logins_24h``: the client's failures, from any address, up to the booking."""
-    return with_trailing_count(
-        bookings.selectExpr("*", CLIENT_KEY),
-        failures,
-        keys=["client_key"],
-        row_time="booking_ts",
-        event_time="event_ts",
-        lookback=FAILURE_LOOKBACK,
-        name="failed_logins_24h",
-    ).drop("client_key")
+def recent_failures(failures: DataFrame) -> Tally:
+    """A client's failed logins, from any address, in the last 24 hours."""
+    return trailing_count(failures, ["client_key"], "event_ts", FAILURE_LOOKBACK)
 
 
-def with_active_days(bookings: DataFrame, logins: DataFrame) -> DataFrame:
-    """Add ``active_days``: the days after the first on which the client logged in from there.
+def with_login_history(
+    bookings: DataFrame, logins: DataFrame, names: Collection[str] = LOGIN_FEATURES
+) -> DataFrame:
+    """Add the named login features, as they stood at ``booking_ts``.
 
-    It is null if the client had never logged in from the booking's address.
+    ``active_days`` counts the days after the first on which the client logged in from the booking's
+    address. It is null if the client never had.
     """
-    counted = with_days_seen(
-        bookings.selectExpr("*", CLIENT_KEY),
-        logins.where(IS_SUCCESS).withColumnRenamed("ip", "client_ip"),
-        keys=["client_key", "client_ip"],
-        row_time="booking_ts",
-        event_time="event_ts",
-        name="days_seen",
-    )
-    return counted.selectExpr("*", "nullif(days_seen, 0) - 1 AS active_days").drop(
-        "client_key", "days_seen"
-    )
+    tallies = {}
+    if "failed_logins_24h" in names:
+        tallies["failed_logins_24h"] = recent_failures(failed_logins(logins))
+    if "active_days" in names:
+        successes = logins.where(IS_SUCCESS).withColumnRenamed("ip", "client_ip")
+        tallies["active_days"] = days_seen(successes, ["client_key", "client_ip"], "event_ts")
+    counted = as_of(bookings.selectExpr("*", CLIENT_KEY), "booking_ts", **tallies)
+    if "active_days" in names:
+        counted = counted.withColumn("active_days", F.expr("nullif(active_days, 0) - 1"))
+    return counted.drop("client_key")
 
 
 def failed_logins_24h(spark: SparkSession, source: str) -> DataFrame:
     """Count the client's failed logins in the 24 hours up to each log row."""
     sources = Sources.at(spark, source)
-    versions = with_client(sources["booking_log"], sources)
-    return with_failed_logins(
-        versions.select("booking_ref", "booking_ts", "client_id"),
-        failed_logins(sources["login_events"]),
-    )
+    log = with_client(sources["booking_log"], sources)
+    versions = log.select("booking_ref", "booking_ts", "client_id")
+    return with_login_history(versions, sources["login_events"], ["failed_logins_24h"])
 
 
 def active_days(spark: SparkSession, source: str) -> DataFrame:
     """Measure for each log row how familiar its address was for its client at the time."""
     sources = Sources.at(spark, source)
-    versions = with_client(sources["booking_log"], sources)
-    return with_active_days(
-        versions.select("booking_ref", "booking_ts", "client_id", "client_ip"),
-        sources["login_events"],
-    )
+    log = with_client(sources["booking_log"], sources)
+    versions = log.select("booking_ref", "booking_ts", "client_id", "client_ip")
+    return with_login_history(versions, sources["login_events"], ["active_days"])
 
 
 def login_day_index(spark: SparkSession, source: str) -> DataFrame:
-    """Number, from 0, the days on which each client logged in from each address."""
+    """Number, from 0, the days on which each client logged in from each address.
+
+    Logins without a client form groups of their own, and those without a time come last.
+    """
     logins = Sources.at(spark, source)["login_events"]
     successes = logins.where(f"{IS_SUCCESS} AND ip IS NOT NULL").drop("error")
-    return with_day_index(successes, ["client_key", "ip"], "event_ts", "day_index")
+    days = days_seen(successes, ["client_key", "ip"], "event_ts", nulls_match=True)
+    timed = successes.selectExpr("*", f"coalesce(event_ts, {_END_OF_TIME}) AS at")
+    return as_of(timed, "at", days=days).selectExpr(
+        *successes.columns, "days - INT(event_ts IS NOT NULL) AS day_index"
+    )
 
 
 def failures_before_success(spark: SparkSession, source: str) -> DataFrame:

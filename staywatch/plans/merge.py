@@ -9,9 +9,9 @@ from staywatch.functions.expressions import listed
 from staywatch.operators.frames import union_all
 from staywatch.operators.joins import lookup
 from staywatch.plans.documents import first_appearances
+from staywatch.plans.labelling import LABELLED_COLUMNS, label_log
 from staywatch.plans.labels import BOOKING
 from staywatch.plans.logins import CLIENT_KEY
-from staywatch.plans.tables import LABELLED_COLUMNS, label_log
 from staywatch.settings import DEFAULTS, Settings
 from staywatch.sources.readers import Sources
 from staywatch.sources.store import TableStore

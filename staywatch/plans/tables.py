@@ -1,4 +1,4 @@
-"""The five derived tables, as functions from DataFrames to a DataFrame.
+"""The tables before and after the labelled one, as functions from DataFrames to a DataFrame.
 
 ``plans.build`` stores them in dependency order; analyses chain them without storing.
 """
@@ -10,77 +10,21 @@ import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from staywatch.functions.expressions import text
-from staywatch.functions.ordering import ordered_row
 from staywatch.operators.encoding import fit_codes, label_encode, one_hot
 from staywatch.operators.frames import value_counts
 from staywatch.operators.joins import lookup
 from staywatch.operators.ranking import first_rows
 from staywatch.operators.sampling import downsample, number_copies, shuffled
-from staywatch.plans.bookings import payments, with_client
-from staywatch.plans.documents import first_appearances, with_document_fields
-from staywatch.plans.labels import (
-    BOOKING,
-    booking_versions,
-    in_period,
-    label_bookings,
-    period_cases,
-)
-from staywatch.plans.logins import failed_logins, with_active_days, with_failed_logins
+from staywatch.plans.documents import with_document_fields
+from staywatch.plans.labelling import labelled_columns
+from staywatch.plans.labels import BOOKING, in_period, period_cases
 from staywatch.plans.prices import IS_HOTEL_SALE, PRICE_GAPS, sales_by_booking_ref, with_price_gaps
-from staywatch.plans.risk import NO_CHECK_RATE_COLUMN, with_risk_flags
+from staywatch.plans.risk import with_risk_flags
 from staywatch.settings import CARD_PAYMENT, MISSING_CATEGORY, Settings
 from staywatch.sources.readers import Sources
 
-# What a labelled booking takes from its first version and from its payment. Versions or payments
-# that tie are decided by these columns, in this order.
-VERSION_COLUMNS = [
-    "booking_ts",
-    "rate_class",
-    "product_type",
-    "channel",
-    "credential",
-    "application",
-    "creation_user",
-    "client_ip",
-    "no_check_rate",
-    "client_ip_country",
-    "source_market",
-    "destination_code",
-    "checkin",
-    "checkin_month",
-    "checkout",
-    "lead_time_days",
-    "length_of_stay",
-    "hotel_code",
-    "search_type",
-    "holder_name",
-    "holder_surname",
-    "status",
-    "hotel_currency",
-    "total_price",
-    "payment_data_required",
-    "rate_payment_type",
-    "room_price",
-    "client_reference",
-    "modification_flag",
-    "interface",
-    "confirmation_state",
-]
-PAID_COLUMNS = ["amount", "currency", "payment_type", "username"]
-LABELLED_COLUMNS = [
-    *BOOKING,
-    *VERSION_COLUMNS,
-    *PAID_COLUMNS,
-    "client_id",
-    "is_fraud",
-    "failed_logins_24h",
-    "user_first_seen",
-    "active_days",
-]
-
 # A booking's priors are the earlier bookings of its client from its address.
 ORIGIN = ["client_id", "client_ip"]
 BOOKING_ORDER = ["booking_ts", "booking_ref"]
@@ -135,79 +79,6 @@ def match_cases(sources: Sources, settings: Settings) -> DataFrame:
     )
 
 
-def label_log(
-    sources: Sources,
-    settings: Settings,
-    cases: DataFrame | None = None,
-    columns: Sequence[str] = LABELLED_COLUMNS,
-    only: DataFrame | None = None,
-) -> DataFrame:
-    """One labelled row per web or fraud booking, with its payment, client and login history.
-
-    ``cases`` names the fraud bookings and defaults to the period's cases. Asking for fewer
-    ``columns``, or for ``only`` some distinct bookings, skips the work behind the others.
-    """
-    if cases is None:
-        cases = period_cases(sources, settings)
-    log = sources.spread("booking_log")
-    if only is not None:
-        log = lookup(log, only, BOOKING, "left_semi")
-    paid = payments(sources).groupBy(*BOOKING).agg(F.min(ordered_row(PAID_COLUMNS)).alias("paid"))
-    bookings = (
-        _first_versions(log, cases, settings)
-        .join(paid, BOOKING, "left")
-        .selectExpr(
-            *BOOKING,
-            *(f"first.{name}" for name in VERSION_COLUMNS),
-            *(f"paid.{name}" for name in PAID_COLUMNS),
-            "is_fraud",
-        )
-    )
-    bookings = with_client(bookings, sources)
-    if "user_first_seen" in columns:
-        bookings = lookup(bookings, first_appearances(sources), ["creation_user"])
-    if "active_days" in columns:
-        bookings = with_active_days(bookings, sources["login_events"])
-    if "failed_logins_24h" in columns:
-        needed = {*columns, "client_id", "booking_ts"}
-        narrow = bookings.selectExpr(*(name for name in bookings.columns if name in needed))
-        bookings = with_failed_logins(narrow, failed_logins(sources["login_events"]))
-    return bookings.selectExpr(*columns)
-
-
-def _first_versions(log: DataFrame, cases: DataFrame, settings: Settings) -> DataFrame:
-    """Each booking's label and, as struct ``first``, its earliest version that may be used.
-
-    Versions from other applications than the web count only for fraud. The earliest of either kind
-    is found before the label is known, so the log is reduced before it is shuffled or joined.
-    """
-    usable = (
-        booking_versions(log)
-        .where(in_period("booking_ts", settings))
-        .where(f"lead_time_days <= {settings.max_lead_time_days}")
-    )
-    earliest = (
-        with_document_fields(usable)
-        .withColumn("application", F.expr("coalesce(application, channel)"))
-        .selectExpr("*", NO_CHECK_RATE_COLUMN, "month(checkin) AS checkin_month")
-        .select(
-            *BOOKING,
-            F.expr(f"application <=> {text(settings.web_application)} AS is_web"),
-            ordered_row(VERSION_COLUMNS).alias("version"),
-        )
-        .groupBy(*BOOKING)
-        .agg(
-            F.expr("min(version) FILTER (WHERE is_web) AS web"),
-            F.expr("min(version) FILTER (WHERE NOT is_web) AS other"),
-        )
-    )
-    return (
-        label_bookings(earliest, cases)
-        .where("is_fraud OR web IS NOT NULL")
-        .selectExpr(*BOOKING, "is_fraud", "IF(is_fraud, least(web, other), web) AS first")
-    )
-
-
 def derive_features(
     sources: Sources, settings: Settings, labelled: DataFrame, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -247,7 +118,7 @@ def features_from_sources(
     sources: Sources, settings: Settings, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The feature table straight from the raw sources, for analyses that store nothing."""
-    labelled = label_log(sources, settings, columns=[*FEATURE_INPUTS, *keep])
+    labelled = labelled_columns(sources, settings, [*FEATURE_INPUTS, *keep])
     return derive_features(sources, settings, labelled, keep)
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staywatch.operators.running import row_numbers
-from staywatch.plans.tables import BOOKING_ORDER, ORIGIN, label_log
+from staywatch.plans.labelling import labelled_columns
+from staywatch.plans.tables import BOOKING_ORDER, ORIGIN
 from staywatch.settings import DEFAULTS, Settings
 from staywatch.sources.readers import Sources
 
@@ -18,7 +19,7 @@ def prior_booking_counts(
     Bookings without a client or address form groups of their own.
     """
     columns = ["booking_ref", "booking_ts", *ORIGIN]
-    bookings = label_log(Sources.at(spark, source), settings, columns=columns)
+    bookings = labelled_columns(Sources.at(spark, source), settings, columns)
     bookings = row_numbers(bookings, ORIGIN, BOOKING_ORDER, "prior_by_client_ip", start=0)
     return row_numbers(bookings, ["client_id"], BOOKING_ORDER, "prior_by_client", start=0)
 
@@ -29,7 +30,7 @@ def trusted_bookings(spark: SparkSession, source: str, settings: Settings = DEFA
     A booking with many priors is hidden if its origin has many login days, or no login at all.
     """
     columns = [*BOOKING_ORDER, *ORIGIN, "active_days", "is_fraud"]
-    bookings = label_log(Sources.at(spark, source), settings, columns=columns)
+    bookings = labelled_columns(Sources.at(spark, source), settings, columns)
     return (
         row_numbers(bookings, ORIGIN, BOOKING_ORDER, "prior_bookings", start=0)
         .where(f"prior_bookings > {settings.trusted_after_bookings}")

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from staywatch.functions.expressions import all_present
 from staywatch.operators.joins import lookup
+from staywatch.operators.temporal import as_of
 from staywatch.plans.bookings import with_client
 from staywatch.plans.logins import (
     CLIENT_KEY,
     IS_FAILURE,
     IS_SUCCESS,
     failed_logins,
-    with_failed_logins,
+    recent_failures,
 )
 from staywatch.settings import DEFAULTS, Settings
 from staywatch.sources.readers import Sources, read_stream
@@ -96,7 +97,8 @@ def stream_failed_logins_24h(
         due = staged(due.distinct())
         bookings = due.selectExpr("*", CLIENT_KEY)
         relevant = _near(store.read(FAILURES_TABLE), "event_ts", bookings, "booking_ts", days=-1)
-        store.upsert(COUNTS_TABLE, with_failed_logins(due, relevant), VERSION)
+        counts = as_of(bookings, "booking_ts", failed_logins_24h=recent_failures(relevant))
+        store.upsert(COUNTS_TABLE, counts.drop("client_key"), VERSION)
 
     drain(versions.unionByName(failures, allowMissingColumns=True), store, COUNTS_TABLE, absorb)
     return store.read(COUNTS_TABLE)

@@ -2,8 +2,8 @@ import json
 
 from staywatch import Sources
 from staywatch.definitions import definition
+from staywatch.plans.labelling import label_log
 from staywatch.plans.merge import TABLE, labelled_bookings_merge, merge_arrivals
-from staywatch.plans.tables import label_log
 from staywatch.settings import DEFAULTS
 from tests.compare import assert_matches_sql
 from tests.samples import DAY, HOUR, NOON, case, login, version, write_sources

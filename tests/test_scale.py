@@ -8,7 +8,8 @@ from staywatch import Sources
 from staywatch.operators.joins import lookup
 from staywatch.operators.ranking import first_rows
 from staywatch.operators.sampling import stratified_split
-from staywatch.plans import documents, tables
+from staywatch.plans import documents
+from staywatch.plans.labelling import VERSION_COLUMNS, labelled_columns
 from staywatch.settings import DEFAULTS
 from tests.sessions import configured, plan_of
 
@@ -52,8 +53,8 @@ def test_each_document_is_read_and_parsed_once_and_only_if_needed(spark, odd_sou
 
 def test_the_log_is_filtered_at_the_scan_and_shuffled_once_by_booking(spark, odd_source):
     with configured(spark, NO_BROADCAST | WHOLE_PLAN_TEXT):
-        columns = ["booking_ref", "is_fraud", "amount"]
-        plan = plan_of(tables.label_log(Sources.at(spark, odd_source), DEFAULTS, columns=columns))
+        columns = ["booking_ref", "is_fraud", "amount", *VERSION_COLUMNS]
+        plan = plan_of(labelled_columns(Sources.at(spark, odd_source), DEFAULTS, columns))
     assert "LessThanOrEqual(lead_time_days,302)" in plan and "GreaterThanOrEqual(booking_ts" in plan
     assert plan.count("parseJson") == 3 and "partial_min" in plan
     # One shuffle each for the log, the cases and the payments.

@@ -1,11 +1,13 @@
 """The rules of the derived tables that are easy to get wrong, on rows worked out by hand."""
 
+import json
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 
 from staywatch import Sources, TableStore
 from staywatch.plans import build, prices, tables, trust
+from staywatch.plans.labelling import labelled_columns
 from staywatch.settings import DEFAULTS
 from tests.samples import DAY, HOUR, MICROSECOND, NOON, case, login, sale, version, write_sources
 
@@ -36,7 +38,7 @@ def test_which_version_stands_for_a_booking(spark, tmp_path):
     audit = [payment("fraud", "A", None), payment("fraud", "B", 20), payment("fraud", "C", 10)]
     source = write_sources(tmp_path, booking_log=log, fraud_cases=[case("fraud")], payment_audit=audit)
     columns = ["booking_ref", "booking_ts", "is_fraud", "payment_type"]
-    assert set(tables.label_log(Sources.at(spark, source), DEFAULTS, columns=columns).collect()) == {
+    assert set(labelled_columns(Sources.at(spark, source), DEFAULTS, columns).collect()) == {
         ("capped", NOON + HOUR, False, None),
         ("last day", last_instant, False, None),
         ("fraud", NOON, True, "C"),
@@ -44,6 +46,17 @@ def test_which_version_stands_for_a_booking(spark, tmp_path):
     }
 
 
+def test_a_response_breaks_a_tie_even_if_none_of_its_fields_is_wanted(spark, tmp_path):
+    def held_by(booking_ref, name, client_reference):
+        response = json.dumps({"body": {"holder": {"name": name}}})
+        return version(booking_ref, response=response, client_reference=client_reference)
+
+    log = [held_by("a", "Z", "1"), held_by("a", "A", "2"), held_by("b", "Z", "1"), held_by("b", "A", None)]
+    sources = Sources.at(spark, write_sources(tmp_path, booking_log=log))
+    found = labelled_columns(sources, DEFAULTS, ["booking_ref", "client_reference"])
+    assert dict(found.collect()) == {"a": "2", "b": None}
+
+
 def test_trust_needs_many_bookings_and_no_short_login_history(spark, tmp_path):
     settings = replace(DEFAULTS, trusted_after_bookings=1, trusted_after_days=1)
     login_days = {"never": 0, "new": 2, "old": 3}

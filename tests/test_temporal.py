@@ -1,49 +1,43 @@
 import random
 
-from staywatch.operators.temporal import with_day_index, with_days_seen, with_trailing_count
+from staywatch.operators.temporal import as_of, days_seen, trailing_count
 from tests.samples import DAY, HOUR, MICROSECOND, NOON
+from tests.sessions import plan_of
 
 
 def random_moments(seed, count):
     rng = random.Random(seed)
-    times = [NOON + 12 * half * HOUR + step * MICROSECOND for half in range(9) for step in (-1, 0, 1)]
-    return [(rng.choice([*"aaaabc", None]), rng.choice([None, *times])) for _ in range(count)]
+    times = [NOON + 12 * n * HOUR + step * MICROSECOND for n in range(9) for step in (-1, 0, 1)]
+    choices = [[*"aaaabc", None], [*"xxy", None], [*times, None]]
+    return [tuple(map(rng.choice, choices)) for _ in range(count)]
 
 
-ROWS = [*random_moments(1, 200), ("no events", NOON)]
+ROWS = [*random_moments(1, 300), ("no events", "x", NOON)]
 EVENTS = random_moments(2, 150)
 
 
-def frames(spark):
-    return (
-        spark.createDataFrame(ROWS, "key string, at timestamp_ntz"),
-        spark.createDataFrame(EVENTS, "key string, seen timestamp_ntz"),
+def tallied(spark):
+    schema = "key string, place string, at timestamp_ntz"
+    events = spark.createDataFrame(EVENTS, schema)
+    return as_of(
+        spark.createDataFrame(ROWS, schema),
+        "at",
+        days=days_seen(events, ["key", "place"], "at"),
+        days_with_nulls=days_seen(events, ["key", "place"], "at", nulls_match=True),
+        recent=trailing_count(events, ["key"], "at", DAY),
     )
 
 
-def events_up_to(key, at):
-    return [seen for k, seen in EVENTS if key and k == key and at and seen and seen <= at]
-
-
-def test_trailing_count_includes_both_ends(spark, tiny_slices):
-    result = with_trailing_count(*frames(spark), ["key"], "at", "seen", DAY, "n").collect()
+def test_tallies_equal_a_count_over_all_earlier_events(spark, tiny_slices):
+    result = tallied(spark).collect()
     assert len(result) == len(ROWS)
-    for key, at, count in result:
-        assert count == sum(seen >= at - DAY for seen in events_up_to(key, at))
+    for row in result:
+        earlier = [(p, at) for key, p, at in EVENTS if key == row.key and at and row.at and at <= row.at]
+        days = len({at.date() for place, at in earlier if place == row.place})
+        assert row.days_with_nulls == days
+        assert row.days == (days if row.key and row.place else 0)
+        assert row.recent == sum(bool(row.key) and at >= row.at - DAY for _, at in earlier)
 
 
-def test_days_seen_ignores_the_rest_of_the_day(spark):
-    result = with_days_seen(*frames(spark), ["key"], "at", "seen", "n").collect()
-    assert len(result) == len(ROWS)
-    for key, at, days in result:
-        assert days == len({seen.date() for seen in events_up_to(key, at)})
-
-
-def test_day_index_groups_null_keys_and_puts_null_times_last(spark):
-    events = [*EVENTS, ("undated", None)]
-    frame = spark.createDataFrame(events, "key string, seen timestamp_ntz")
-    result = with_day_index(frame, ["key"], "seen", "n").collect()
-    assert len(result) == len(events)
-    for key, at, index in result:
-        days = {seen.date() for k, seen in events if k == key and seen}
-        assert index == sum(at is None or day < at.date() for day in days)
+def test_tallies_share_one_shuffle(spark):
+    assert plan_of(tallied(spark)).count("Exchange") == 1
