@@ -1,34 +1,24 @@
-"""Comparing whole rows and searching sorted arrays."""
+"""SQL for comparing whole rows and for searching sorted arrays."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from staywatch.functions.expressions import quoted
 
 
-def ordered_row(columns: Sequence[str]) -> Column:
+def ordered_row(columns: Sequence[str]) -> str:
     """A struct of the columns that compares column by column, with nulls last.
 
     ``min`` of it picks a group's first row as an ordinary aggregate: it is combined before the
     shuffle and works in streams. The columns are read back as fields of the same name.
     """
-    fields = (f"{quoted(name)} IS NULL AS _null{i}, {quoted(name)}" for i, name in enumerate(columns))
-    return F.expr(f"struct({', '.join(fields)})")
-
-
-def count_up_to(ascending: Column, value: Column) -> Column:
-    """How many entries of a sorted array are at or below ``value``, by binary search.
-
-    A null value gives 0 and a null array gives null.
-    """
+    fields = (f"{name} IS NULL AS _null{i}, {name}" for i, name in enumerate(map(quoted, columns)))
+    return f"struct({', '.join(fields)})"
 
-    def advance(found: Column, bit: Column) -> Column:
-        further = found + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.try_element_at(ascending, further) <= value, further).otherwise(found)
 
-    top_bit = F.length(F.bin(F.array_size(ascending))) - 1
-    return F.aggregate(F.sequence(top_bit, F.lit(0), F.lit(-1)), F.lit(0), advance)
+def count_up_to(ascending: str, size: int, value: str) -> str:
+    """How many of a sorted array's ``size`` entries are at or below a value, by binary search."""
+    strides = ", ".join(str(2**bit) for bit in reversed(range(max(size, 1).bit_length())))
+    return f"""aggregate(array({strides}), 0, (_found, _stride) ->
+        IF(try_element_at({ascending}, _found + _stride) <= {value}, _found + _stride, _found))"""

@@ -11,6 +11,7 @@ from pyspark.ml.classification import (
     LinearSVC,
     LogisticRegression,
     NaiveBayes,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.sql import DataFrame
@@ -21,6 +22,19 @@ from staywatch.models.fitting import Classifier, fit
 IMPURITIES = {"gini": "gini", "entropy": "entropy", "log_loss": "entropy"}
 
 
+class _LeanForestModel(RandomForestClassificationModel):
+    @property
+    def trees(self):
+        """Fetched on demand. As a cached property, PySpark would fetch them for every new model,
+        with some ninety calls into the JVM per tree."""
+        return super().trees
+
+
+class _LeanForestClassifier(RandomForestClassifier):
+    def _create_model(self, java_model) -> _LeanForestModel:
+        return _LeanForestModel(java_model)
+
+
 @dataclass(frozen=True)
 class Forest:
     """The settings of a random forest. The defaults are those of the forest in production."""
@@ -33,7 +47,7 @@ class Forest:
     weights: tuple[int, int] = (1, 1000)
 
     def estimator(self, seed: int) -> RandomForestClassifier:
-        return RandomForestClassifier(
+        return _LeanForestClassifier(
             numTrees=self.trees,
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf,

@@ -118,7 +118,7 @@ def fit(
 
 
 def with_synthetic_fraud(examples: DataFrame, synthetic: DataFrame) -> DataFrame:
-    """The examples and the rows that oversampling made from them. Those get negative copy numbers."""
+    """The examples and the rows oversampled from them, which get negative copy numbers."""
     made = synthetic.selectExpr(
         "base AS booking_ref", "-synthetic_id AS copy", f"true AS {LABEL}", FEATURES
     )

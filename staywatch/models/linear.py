@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,11 +30,11 @@ def logistic_coefficients(
     )
     examples = examples.withColumn(FEATURES, F.expr(f"array({', '.join(standardised)})"))
     estimator = LogisticRegression(
-        regParam=2 * penalty, standardization=False, maxIter=500, tol=1e-10
+        regParam=2 * penalty, standardization=False, maxIter=500, tol=1e-8
     )
     with training_set(examples) as training:
-        model = training.fit(estimator, (training.positives, training.size - training.positives)).model
-    terms = []
-    if model:
-        terms = [*zip(names, model.coefficients.toArray().tolist()), ("intercept", model.intercept)]
-    return examples.sparkSession.createDataFrame(terms, "term string, coefficient double")
+        balanced = (training.positives, training.size - training.positives)
+        model = training.fit(estimator, balanced).model
+    terms = dict(zip(names, model.coefficients), intercept=model.intercept) if model else {}
+    table = pa.table({"term": list(terms), "coefficient": list(terms.values())})
+    return examples.sparkSession.createDataFrame(table, "term string, coefficient double")

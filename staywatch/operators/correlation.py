@@ -58,7 +58,7 @@ def spearman(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     for i in range(len(rankings)):
         own = ranks.where(f"ranking = {i}").selectExpr("value", f"rank AS rank{i}")
-        ranked = lookup(ranked.selectExpr("*", f"cells[{i}] AS value"), own, ["value"]).drop("value")
+        ranked = lookup(ranked.withColumn("value", F.expr(f"cells[{i}]")), own, ["value"])
     values = pair_values(
         ranked, {pair: [f"rank{rankings.index(side)}" for side in pairs[pair]] for pair in pairs}
     )
@@ -68,9 +68,10 @@ def spearman(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def cramers_v(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's ``chi_square`` and ``cramers_v``, uncorrected, for each pair of category columns."""
+    """Pearson's ``chi_square`` and ``cramers_v``, uncorrected, for each pair of columns."""
     pairs = list(itertools.combinations(columns, 2))
-    values = pair_values(rows, {pair: [f"STRING({quoted(name)})" for name in pair] for pair in pairs})
+    as_text = {pair: [f"STRING({quoted(name)})" for name in pair] for pair in pairs}
+    values = pair_values(rows, as_text)
     observed = staged(values.groupBy("pair", "a", "b").agg(F.expr("count(*) AS found")))
     table = observed
     for side in ("a", "b"):
@@ -88,6 +89,7 @@ def cramers_v(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     unseen = "DOUBLE(CAST(row_count AS DECIMAL(17, 0)) * row_count - covered) / row_count"
     freedom = "(least(levels_a, levels_b) - 1)"
+    largest = f"DOUBLE(row_count) * {freedom}"
     return (
         _for_all_pairs(sums, pairs)
         .fillna(0, ["row_count", "levels_a", "levels_b"])
@@ -98,7 +100,7 @@ def cramers_v(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             "levels_b",
             f"IF({freedom} > 0, seen + {unseen}, NULL) AS chi_square",
         )
-        .selectExpr("*", f"sqrt(try_divide(chi_square, DOUBLE(row_count) * {freedom})) AS cramers_v")
+        .selectExpr("*", f"sqrt(try_divide(chi_square, {largest})) AS cramers_v")
     )
 
 

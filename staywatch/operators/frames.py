@@ -16,6 +16,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, frames)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Prepare a table scan for costly work per row: if its files are too few, use all cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+
+
 def cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per cell, as ``column_name`` and ``value`` in the columns' widest common type."""
     pairs = (f"struct({text(name)} AS column_name, {quoted(name)} AS value)" for name in columns)

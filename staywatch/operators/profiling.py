@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staywatch.functions.expressions import finite, quoted, text
+from staywatch.functions.ordering import count_up_to
 from staywatch.operators.correlation import named_pairs, pair_values, pearson
 from staywatch.operators.frames import cells, union_all, value_counts, with_all_groups
 from staywatch.operators.ranking import first_rows
@@ -198,8 +199,9 @@ def _bin(field: T.StructField, low, high, bins: int) -> tuple[str, str]:
         scale = getattr(field.dataType, "scale", 0)
         return f"{math.ceil(edge * 10**scale)}E-{scale}BD" if scale else str(math.ceil(edge))
 
-    steps = [f"INT({quoted(field.name)} >= {reached(edge)})" for edge in edges if edge > low]
-    number = " + ".join(steps) or f"IF({quoted(field.name)} IS NULL, NULL, 0)"
+    column, inner = quoted(field.name), [reached(edge) for edge in edges[1:]]
+    found = count_up_to(f"array({', '.join(inner)})", len(inner), column) if high > low else "0"
+    number = f"IF({column} IS NULL, NULL, {found})"
     return number, f"array({', '.join(f'{float(edge)!r}D' for edge in edges)})"
 
 

@@ -31,5 +31,6 @@ def first_rows(
 
 def rank_by(results: DataFrame, metric: str, name: str) -> DataFrame:
     """Put ``rank`` beside the ``name`` column: 1 for the highest metric, ties going by name."""
-    ranked = row_numbers(results, [], [f"{quoted(metric)} IS NULL", f"-{quoted(metric)}", quoted(name)], "rank")
+    order = [f"{quoted(metric)} IS NULL", f"-{quoted(metric)}", quoted(name)]
+    ranked = row_numbers(results, [], order, "rank")
     return ranked.selectExpr(quoted(name), "INT(rank) AS rank", f"* EXCEPT ({quoted(name)}, rank)")

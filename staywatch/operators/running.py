@@ -11,11 +11,10 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from staywatch.functions.expressions import listed, quoted
+from staywatch.functions.expressions import listed, quoted, text
 from staywatch.functions.ordering import count_up_to
 from staywatch.sources.workspace import staged
 
@@ -24,7 +23,7 @@ MAX_SLICES = 20_000
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
 
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_JSON_OPTIONS = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
 
 
 def running(
@@ -49,9 +48,8 @@ def running(
     order = [*order, "_row"]
     is_large, slice_number = _find_slices(rows, keys, order)
     terms = {name: f"_term{i}" for i, name in enumerate(totals)}
-    sliced = rows.withColumn("_slice", slice_number).selectExpr(
-        "*", "true AS _real", *(f"{totals[name]} AS {term}" for name, term in terms.items())
-    )
+    values = (f"{totals[name]} AS {term}" for name, term in terms.items())
+    sliced = rows.selectExpr("*", f"{slice_number} AS _slice", "true AS _real", *values)
 
     by_grouping: dict[tuple[str, ...], list[str]] = {}
     for name in totals:
@@ -83,41 +81,36 @@ def row_numbers(
 
 def _find_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[Column | None, Column]:
-    """Whether a row's group is cut, or None if no group is, and the number of the row's slice."""
+) -> tuple[str | None, str]:
+    """SQL for whether a row's group is cut, or None if no group is, and for the row's slice."""
     group = f"xxhash64({listed(keys)})" if keys else "0L"
-    fields = ", ".join(f"{term} AS _{i}" for i, term in enumerate([group, *order]))
-    position = F.expr(f"struct({fields})")
-    large_groups, cuts = _find_cuts(rows, position)
-    is_large = F.expr(f"{group} IN ({', '.join(f'{found}L' for found in large_groups or [0])})")
-    return is_large if large_groups else None, F.when(is_large, count_up_to(cuts, position))
-
-
-def _find_cuts(rows: DataFrame, position: Column) -> tuple[list[int], Column]:
-    """The hashes of the groups larger than a slice, and the sorted positions where they are cut.
+    position = f"struct({', '.join(f'{term} AS _{i}' for i, term in enumerate([group, *order]))})"
+    positions = rows.selectExpr(f"{position} AS position")
+    cuts = _even_cuts(positions)
+    # A group that no two cuts fall into is smaller than two slices and stays whole.
+    large = {found for found, count in Counter(found for found, _ in cuts).items() if count > 1}
+    kept = [cut for found, cut in cuts if found in large]
+    as_json, kind = text(f"[{','.join(kept)}]"), text(f"array<{positions.dtypes[0][1]}>")
+    ascending = f"sort_array(from_json({as_json}, {kind}, {_JSON_OPTIONS}))"
+    is_large = f"{group} IN ({', '.join(f'{found}L' for found in sorted(large) or [0])})"
+    slice_number = f"IF({is_large}, {count_up_to(ascending, len(kept), position)}, NULL)"
+    return is_large if large else None, slice_number
+
+
+def _even_cuts(positions: DataFrame) -> list[tuple[int, str]]:
+    """The group hash and, as JSON, the position at which each of some equal slices starts.
 
     At most ``2 * MAX_SLICES * SAMPLES_PER_SLICE`` positions are fetched, however large the table.
     """
-    positions = rows.select(position.alias("position"))
-    size = rows.count()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = positions.count()
+    partitions = int(positions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(partitions * SLICES_PER_PARTITION, size // MIN_SLICE_ROWS, MAX_SLICES)
-    cuts = []
-    if slices > 1:
-        wanted = min(slices * SAMPLES_PER_SLICE, size)
-        sample = (
-            positions.sample(wanted / size, seed=0)
-            .orderBy("position")
-            .limit(2 * wanted)
-            .select(F.expr("position._0"), F.to_json("position", _JSON_OPTIONS))
-            .collect()
-        )
-        cuts = sample[:: max(wanted // slices, 1)]
-    per_group = Counter(group for group, _ in cuts)
-    kept = ",".join(cut for group, cut in cuts if per_group[group] > 1)
-    array_type = ArrayType(positions.schema["position"].dataType)
-    literal = F.sort_array(F.from_json(F.lit(f"[{kept}]"), array_type, _JSON_OPTIONS))
-    return [group for group, found in per_group.items() if found > 1], literal
+    if slices < 2:
+        return []
+    wanted = min(slices * SAMPLES_PER_SLICE, size)
+    sample = positions.sample(wanted / size, seed=0).orderBy("position").limit(2 * wanted)
+    fetched = sample.selectExpr("position._0", f"to_json(position, {_JSON_OPTIONS})").collect()
+    return fetched[:: wanted // slices]
 
 
 def _carry_rows(

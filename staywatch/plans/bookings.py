@@ -58,7 +58,7 @@ def first_booking_versions(
         booking_versions(Sources.at(spark, source)["booking_log"])
         .where(in_period("booking_ts", settings))
         .groupBy(*BOOKING)
-        .agg(F.min(ordered_row(columns)).alias("first"), F.expr("count(*) AS log_rows"))
+        .agg(F.expr(f"min({ordered_row(columns)}) AS first"), F.expr("count(*) AS log_rows"))
         .selectExpr(*BOOKING, *(f"first.{name}" for name in columns), "log_rows")
     )
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staywatch.operators.correlation import cramers_v, pearson, spearman
+from staywatch.operators.curves import evaluate
 from staywatch.operators.distributions import density, shared_histogram, shares
-from staywatch.operators.frames import with_all_groups
+from staywatch.operators.frames import cells, with_all_groups
+from staywatch.operators.ranking import rank_by
 from staywatch.plans.tables import MODEL_FEATURES, encode_features, features_from_sources
 from staywatch.settings import DEFAULTS, Settings
 from staywatch.sources.readers import Sources
@@ -59,6 +61,22 @@ def feature_correlations(
     return pearson(encoded, [*MODEL_FEATURES, "is_fraud"])
 
 
+def feature_separation(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Rank the features by how well each alone tells fraud from other bookings.
+
+    ``auc`` is below 0.5 where fraud has the lower values. ``strength`` is its distance from 0.5.
+    """
+    encoded = encode_features(features_from_sources(Sources.at(spark, source), settings))
+    numbers = encoded.selectExpr("is_fraud", *(f"DOUBLE({f}) AS {f}" for f in MODEL_FEATURES))
+    values = cells(numbers, MODEL_FEATURES, keep=["is_fraud"])
+    areas = evaluate(values, "is_fraud", "value", by=["column_name"]).selectExpr(
+        "column_name AS feature", "auc", "abs(auc - 0.5) AS strength"
+    )
+    return rank_by(areas, "strength", "feature")
+
+
 def rank_correlations(spark: SparkSession, source: str) -> DataFrame:
     """Measure monotone relations between the long-tailed sales figures (Spearman)."""
     sales = Sources.at(spark, source)["sales_lines"]

@@ -16,7 +16,7 @@ from staywatch.operators.curves import (
     with_precision_recall,
 )
 from staywatch.operators.encoding import one_hot
-from staywatch.operators.frames import union_all
+from staywatch.operators.frames import spread, union_all
 from staywatch.operators.metrics import class_report, confusion
 from staywatch.plans.examples import TEST, TRAIN, forest_split, load_examples, with_layout
 from staywatch.plans.tables import features_from_sources
@@ -32,7 +32,7 @@ def score_holdout(examples: DataFrame, settings: Settings, forest: Forest) -> Da
     """Fit the forest to the training side of the examples, and score both sides."""
     split = forest_split(examples, settings)
     classifier = forest.fit(split.where(TRAIN), settings.seed)
-    return classifier.score(split).selectExpr("booking_ref", LABEL, "split", "score")
+    return classifier.score(spread(split)).selectExpr("booking_ref", LABEL, "split", "score")
 
 
 def holdout_report(scored: DataFrame, settings: Settings) -> DataFrame:

@@ -107,21 +107,21 @@ def labelled_columns(
     if only is not None:
         versions = lookup(versions, only, BOOKING, "left_semi")
     if _RESPONSE_FIELDS.isdisjoint(taken) and _RESPONSE_FIELDS <= set(_deciding(taken)):
-        versions = _without_idle_responses(versions, _usable(sources["booking_log"], settings), taken)
+        log = _usable(sources["booking_log"], settings)
+        versions = _without_idle_responses(versions, log, taken)
 
     bookings = _first_versions(versions, cases, settings, taken)
     if any(name in columns for name in PAID_COLUMNS):
-        paid = payments(sources).groupBy(*BOOKING).agg(F.min(ordered_row(PAID_COLUMNS)).alias("p"))
-        fields = (f"p.{name}" for name in PAID_COLUMNS)
-        bookings = bookings.join(paid.selectExpr(*BOOKING, *fields), BOOKING, "left")
+        bookings = bookings.join(_first_payments(sources), BOOKING, "left")
     login_features = [name for name in LOGIN_FEATURES if name in columns]
     if login_features or "client_id" in columns:
         bookings = with_client(bookings, sources)
     if "user_first_seen" in columns:
         bookings = lookup(bookings, first_appearances(sources), ["creation_user"])
     if login_features:
-        spent = [name for name in ("credential", "creation_user") if name not in columns]
-        bookings = with_login_history(bookings.drop(*spent), sources["login_events"], login_features)
+        needed = {*columns, "booking_ts", "client_id", "client_ip"}
+        narrow = bookings.drop(*set(bookings.columns) - needed)
+        bookings = with_login_history(narrow, sources["login_events"], login_features)
     return bookings.selectExpr(*columns)
 
 
@@ -130,6 +130,15 @@ def _usable(log: DataFrame, settings: Settings) -> DataFrame:
     return booking_versions(log).where(in_period("booking_ts", settings) & timely)
 
 
+def _first_payments(sources: Sources) -> DataFrame:
+    return (
+        payments(sources)
+        .groupBy(*BOOKING)
+        .agg(F.expr(f"min({ordered_row(PAID_COLUMNS)}) AS first"))
+        .selectExpr(*BOOKING, *(f"first.{name}" for name in PAID_COLUMNS))
+    )
+
+
 def _deciding(taken: Collection[str]) -> list[str]:
     """The version columns up to the last one taken. Later ones cannot change what is taken."""
     return VERSION_COLUMNS[: max(map(VERSION_COLUMNS.index, taken)) + 1]
@@ -144,7 +153,7 @@ def _first_versions(
     is found before the label is known, so the log is reduced before it is shuffled or joined.
     """
     deciding = _deciding(taken)
-    is_web = F.expr(f"application <=> {text(settings.web_application)}")
+    is_web = f"application <=> {text(settings.web_application)}"
     earliest = (
         with_document_fields(versions, (name for name in deciding if name in DOCUMENT_FIELDS))
         .selectExpr(
@@ -153,7 +162,7 @@ def _first_versions(
             "month(checkin) AS checkin_month",
             NO_CHECK_RATE_COLUMN,
         )
-        .select(*BOOKING, is_web.alias("is_web"), ordered_row(deciding).alias("version"))
+        .selectExpr(*BOOKING, f"{is_web} AS is_web", f"{ordered_row(deciding)} AS version")
         .groupBy(*BOOKING)
         .agg(
             F.expr("min(version) FILTER (WHERE is_web) AS web"),
@@ -175,9 +184,9 @@ def _without_idle_responses(versions: DataFrame, log: DataFrame, taken: Sequence
     time and differ in a taken column that comes after them. A narrow pass finds those few.
     """
     after = set(taken) - set(_deciding(_RESPONSE_FIELDS))
-    content = F.xxhash64(ordered_row(sorted(after)))
+    content = f"xxhash64({ordered_row(sorted(after))})"
     moment = [*BOOKING, "booking_ts"]
-    ties = log.groupBy(*moment).agg((F.min(content) != F.max(content)).alias("tied")).where("tied")
-    return lookup(versions, staged(ties), moment).withColumns(
+    ties = log.groupBy(*moment).agg(F.expr(f"min({content}) != max({content}) AS tied"))
+    return lookup(versions, staged(ties.where("tied")), moment).withColumns(
         {name: F.expr(f"IF(tied, {name}, NULL)") for name in _RESPONSES}
     )

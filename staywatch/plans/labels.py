@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staywatch.functions.scalars import dated_between
 from staywatch.operators.joins import lookup, with_membership
+from staywatch.operators.running import running
 from staywatch.plans.prices import IS_HOTEL_SALE, sales_by_booking_ref
 from staywatch.settings import DEFAULTS, Settings
 from staywatch.sources.readers import Sources
@@ -35,7 +36,7 @@ def with_label(rows: DataFrame, cases: DataFrame) -> DataFrame:
 
 
 def label_bookings(bookings: DataFrame, cases: DataFrame) -> DataFrame:
-    """``with_label`` for rows just grouped by booking: without hot keys, their shuffle is reused."""
+    """``with_label`` for rows just grouped by booking, whose shuffle it reuses."""
     confirmed = cases.groupBy(*BOOKING).agg(F.expr("true AS is_fraud"))
     return bookings.join(confirmed, BOOKING, "left").fillna({"is_fraud": False})
 
@@ -92,3 +93,24 @@ def case_reconciliation(
         .otherwise("case_outside_period")
     )
     return lookup(cases, strongest, BOOKING).select(*cases.columns, status.alias("status"))
+
+
+def case_confirmation_delays(spark: SparkSession, source: str) -> DataFrame:
+    """Show how many days fraud takes to be confirmed, and so when a month's labels are complete.
+
+    A fraud booking's delay runs from its earliest version to its earliest case.
+    ``confirmed_share`` is the share of fraud bookings confirmed within that many days.
+    """
+    sources = Sources.at(spark, source)
+    confirmed = sources["fraud_cases"].groupBy(*BOOKING).agg(F.expr("min(created_date) AS day"))
+    delays = (
+        lookup(sources["booking_log"], confirmed, BOOKING, "inner")
+        .groupBy(*BOOKING)
+        .agg(F.expr("datediff(min(day), DATE(min(booking_ts))) AS delay_days"))
+        .where("delay_days IS NOT NULL")
+        .groupBy("delay_days")
+        .agg(F.expr("count(*) AS fraud_bookings"))
+    )
+    counted = running(delays, [], ["delay_days"], {"confirmed": "fraud_bookings"})
+    total = counted.selectExpr("sum(fraud_bookings)").scalar()
+    return counted.withColumn("confirmed_share", F.col("confirmed") / total).drop("confirmed")

@@ -90,7 +90,8 @@ def failures_before_success(spark: SparkSession, source: str) -> DataFrame:
     """Count the failures that lead up to each successful login, a sign of password guessing."""
     attempts = (
         Sources.at(spark, source)["login_events"]
-        .where(f"client_key IS NOT NULL AND event_ts IS NOT NULL AND ({IS_SUCCESS} OR {IS_FAILURE})")
+        .where("client_key IS NOT NULL AND event_ts IS NOT NULL")
+        .where(f"{IS_SUCCESS} OR {IS_FAILURE}")
         .selectExpr("client_key", "event_ts", f"{IS_FAILURE} AS failed")
     )
     # Walking back in time, the earliest success met so far is the one an attempt leads up to.

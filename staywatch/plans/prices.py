@@ -109,15 +109,13 @@ def hotel_price_baselines(
     )
     # The year is pooled from a hotel's twelve monthly rows instead of its stays.
     year = "OVER (PARTITION BY hotel_code)"
+    between_months = "stays * pow(hotel_cost_avg - hotel_cost_avg_year, 2)"
     pooled = monthly.selectExpr(
         "*",
         f"sum(stays) {year} AS stays_year",
         f"max(hotel_cost_max) {year} AS hotel_cost_max_year",
         f"sum(stays * hotel_cost_avg) {year} / sum(stays) {year} AS hotel_cost_avg_year",
-    ).selectExpr(
-        "*",
-        f"sum(squares + stays * pow(hotel_cost_avg - hotel_cost_avg_year, 2)) {year} AS squares_year",
-    )
+    ).selectExpr("*", f"sum(squares + {between_months}) {year} AS squares_year")
     return pooled.select(
         "hotel_code",
         "arrival_month",

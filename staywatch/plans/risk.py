@@ -58,7 +58,8 @@ def fraud_by_destination_country(
     """Rank destination countries by confirmed fraud, to renew the list of risky ones."""
     sources = Sources.at(spark, source)
     versions = booking_versions(sources["booking_log"])
-    located = lookup(versions, _countries(sources, settings).dropna(), ["destination_code"], "inner")
+    countries = _countries(sources, settings).dropna()
+    located = lookup(versions, countries, ["destination_code"], "inner")
     bookings = located.select(*BOOKING, "country_code").distinct()
     rates = fraud_rates(with_label(bookings, sources["fraud_cases"]), "country_code")
     return row_numbers(rates, [], ["-fraud_bookings", "country_code"], "rank")
@@ -84,11 +85,12 @@ def fraud_lead_time_cap(
 ) -> DataFrame:
     """Derive the lead-time cap from the confirmed cases and show what it removes per channel."""
     sources = Sources.at(spark, source)
+    version = ordered_row(["booking_ts", "lead_time_days", "channel"])
     firsts = (
         booking_versions(sources["booking_log"])
         .where(in_period("booking_ts", settings))
         .groupBy(*BOOKING)
-        .agg(F.min(ordered_row(["booking_ts", "lead_time_days", "channel"])).alias("first"))
+        .agg(F.expr(f"min({version}) AS first"))
     )
     labelled = label_bookings(firsts, period_cases(sources, settings))
     counts = staged(labelled.groupBy("first.channel", "first.lead_time_days", "is_fraud").count())

@@ -64,19 +64,25 @@ MODEL_FEATURES = [
 ]
 
 
-def match_cases(sources: Sources, settings: Settings) -> DataFrame:
-    """The period's fraud cases that have a booking in it, each with its first version."""
+def match_cases(sources: Sources, settings: Settings, offline: bool = False) -> DataFrame:
+    """The period's fraud cases that have a booking in it, each with its first version.
+
+    ``offline`` also keeps the cases that are known only from a hotel sale, without log columns.
+    """
     cases = period_cases(sources, settings)
     wanted = cases.select(*BOOKING).distinct()
     log = sources["booking_log"].where(in_period("booking_ts", settings))
     firsts = first_rows(lookup(log, wanted, BOOKING, "left_semi"), BOOKING, log.columns[1:])
     sales = sales_by_booking_ref(sources["sales_lines"]).where(IS_HOTEL_SALE)
     sold = lookup(sales, wanted, BOOKING, "left_semi").select(*BOOKING).distinct()
-    bookings = firsts.join(sold.selectExpr("*", "booking_ref AS sales_booking_id"), BOOKING, "left")
-    described = with_document_fields(bookings, ["application"])
-    return lookup(
-        cases, described.fillna({"application": settings.web_application}), BOOKING, "inner"
+    bookings = firsts.join(
+        sold.selectExpr("*", "booking_ref AS sales_booking_id"),
+        BOOKING,
+        "full" if offline else "left",
     )
+    described = with_document_fields(bookings, ["application"])
+    described = described.fillna({"application": settings.web_application})
+    return lookup(cases, described, BOOKING, "inner")
 
 
 def derive_features(

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from staywatch.functions.expressions import ratio
 from staywatch.operators.running import row_numbers
 from staywatch.plans.labelling import labelled_columns
 from staywatch.plans.tables import BOOKING_ORDER, ORIGIN
@@ -24,17 +28,24 @@ def prior_booking_counts(
     return row_numbers(bookings, ["client_id"], BOOKING_ORDER, "prior_by_client", start=0)
 
 
+def _with_trust_measures(spark: SparkSession, source: str, settings: Settings) -> DataFrame:
+    columns = [*BOOKING_ORDER, *ORIGIN, "active_days", "is_fraud"]
+    bookings = labelled_columns(Sources.at(spark, source), settings, columns)
+    return row_numbers(bookings, ORIGIN, BOOKING_ORDER, "prior_bookings", start=0)
+
+
+def _is_hidden(after_bookings: int, after_days: int) -> str:
+    return f"prior_bookings > {after_bookings} AND coalesce(active_days > {after_days}, true)"
+
+
 def trusted_bookings(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the labelled bookings that get no features, including the fraud that this lets through.
 
     A booking with many priors is hidden if its origin has many login days, or no login at all.
     """
-    columns = [*BOOKING_ORDER, *ORIGIN, "active_days", "is_fraud"]
-    bookings = labelled_columns(Sources.at(spark, source), settings, columns)
     return (
-        row_numbers(bookings, ORIGIN, BOOKING_ORDER, "prior_bookings", start=0)
-        .where(f"prior_bookings > {settings.trusted_after_bookings}")
-        .where(f"active_days IS NULL OR active_days > {settings.trusted_after_days}")
+        _with_trust_measures(spark, source, settings)
+        .where(_is_hidden(settings.trusted_after_bookings, settings.trusted_after_days))
         .selectExpr(
             "booking_ref",
             *ORIGIN,
@@ -44,3 +55,24 @@ def trusted_bookings(spark: SparkSession, source: str, settings: Settings = DEFA
             "IF(active_days IS NULL, 'no_login_history', 'trusted') AS reason",
         )
     )
+
+
+def trust_rule_sweep(
+    spark: SparkSession,
+    source: str,
+    settings: Settings = DEFAULTS,
+    limits: Sequence[int] = (5, 10, 20, 40, 80),
+) -> DataFrame:
+    """Weigh other limits for the trusted-client rule: the bookings and fraud each would hide."""
+
+    def line(after_bookings: int, after_days: int) -> str:
+        hidden = f"count_if({_is_hidden(after_bookings, after_days)})"
+        missed = f"count_if(is_fraud AND {_is_hidden(after_bookings, after_days)})"
+        return f"""struct({after_bookings} AS after_bookings, {after_days} AS after_days,
+            {hidden} AS hidden_bookings, {missed} AS hidden_fraud,
+            {ratio(hidden, 'count(*)')} AS booking_share,
+            {ratio(missed, 'count_if(is_fraud)')} AS fraud_share)"""
+
+    lines = ", ".join(line(*pair) for pair in itertools.product(limits, repeat=2))
+    bookings = _with_trust_measures(spark, source, settings)
+    return bookings.selectExpr(f"array({lines}) AS lines").selectExpr("inline(lines)")

@@ -32,11 +32,13 @@ class Location:
         found = self._system.globStatus(self._path)
         return found[-1].getPath().toString() if found else None
 
+    def modified(self) -> int:
+        return self._system.getFileStatus(self._path).getModificationTime()
+
     def signature(self) -> tuple[int, int, int]:
         """File count, bytes and modification time: these change when the content does."""
         content = self._system.getContentSummary(self._path)
-        modified = self._system.getFileStatus(self._path).getModificationTime()
-        return content.getFileCount(), content.getLength(), modified
+        return content.getFileCount(), content.getLength(), self.modified()
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

@@ -6,12 +6,15 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staywatch.operators.frames import spread
 from staywatch.sources.files import Location
 from staywatch.sources.schemas import SCHEMAS, SchemaError, conform, ddl
 
 # A stream works off a backlog in batches of about this size, so that a stop loses little work.
 BATCH_BYTES = 256 * 2**30
 
+_checked_sources: set[tuple[str, int]] = set()
+
 
 def source_path(folder: str, name: str) -> str:
     """Where a source lies: ``<name>.parquet``, a single file or a folder of files."""
@@ -23,6 +26,20 @@ def source_edition(spark: SparkSession, folder: str) -> str:
     return repr([Location(spark, source_path(folder, name)).signature() for name in SCHEMAS])
 
 
+def _open_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read with the declared schema, once the files are known to have it.
+
+    Unchecked, a missing column would read as nulls. The check takes a Spark job, so it is repeated
+    only when the source has been modified.
+    """
+    path = source_path(folder, name)
+    state = (path, Location(spark, path).modified())
+    if state not in _checked_sources:
+        conform(spark.read.parquet(path), name)
+        _checked_sources.add(state)
+    return spark.read.schema(ddl(name)).parquet(path)
+
+
 class Sources:
     """The raw tables by name, as in ``sources["booking_log"]``. Each is opened on first use."""
 
@@ -34,7 +51,7 @@ class Sources:
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> Sources:
         """The Parquet sources in a folder."""
-        return cls(lambda name: spark.read.parquet(source_path(folder, name)), SCHEMAS)
+        return cls(lambda name: _open_files(spark, folder, name), SCHEMAS)
 
     @classmethod
     def in_catalog(cls, spark: SparkSession, database: str) -> Sources:
@@ -53,12 +70,8 @@ class Sources:
         )
 
     def spread(self, name: str) -> DataFrame:
-        """A source for costly work per row: dealt over all cores if its files are too few."""
-        rows = self[name]
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        if name in self._scans and rows.rdd.getNumPartitions() * 2 <= cores:
-            return rows.repartition(cores)
-        return rows
+        """A source prepared for costly work per row, such as parsing its documents."""
+        return spread(self[name]) if name in self._scans else self[name]
 
     def verify(self, names: Iterable[str] = SCHEMAS) -> None:
         """Raise one ``SchemaError`` that names every unfit column of the given sources."""

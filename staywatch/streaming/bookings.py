@@ -22,7 +22,7 @@ def stream_first_versions(spark: SparkSession, source: str, target: str | None =
         .where("booking_ts IS NOT NULL")
         .groupBy(*BOOKING)
         .agg(
-            F.min(ordered_row(["booking_ts", *taken])).alias("first"),
+            F.expr(f"min({ordered_row(['booking_ts', *taken])}) AS first"),
             F.expr("max(booking_ts) AS last_ts"),
             F.expr("count(*) AS log_rows"),
         )

@@ -75,6 +75,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     """
     rng = random.Random(seed)
     refs = [f"{100 + i % 3}-{i}" for i in range(400)]
+    sold = [*refs, "900-1", "900-2"]
     edges = [datetime(2023, 8, 1), datetime(2024, 8, 1), datetime(2024, 10, 31)]
     # This hour does not exist on clocks that change to daylight saving time that night.
     skipped_hour = datetime(2024, 3, 10, 2, 30)
@@ -98,7 +99,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             "booking_ref": refs + refs[:5] * 20,
             "booking_ts": times,
             "checkrate_ts": [None, NOON],
-            "credential": ["ágora"] * 6 + ["ÁGORA", "beta", "beta", "beta", "beta ", "gamma", "none"],
+            "credential": ["ágora"] * 6 + ["ÁGORA", *["beta"] * 3, "beta ", "gamma", "none"],
             "channel": ["web"] * 4 + ["Web", "api", ""],
             "client_ip": addresses,
             "destination_code": ["D1", "D2", "D3", "D4", "D5", "D9"],
@@ -125,7 +126,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
             "created_date": days,
         },
         "sales_lines": {
-            "booking_id": [ref.replace("-", rng.choice("||-")) for ref in [*refs, "900-1", "900-2"]],
+            "booking_id": [ref.replace("-", rng.choice("||-")) for ref in sold],
             "gross_flag": ["Gross"] * 6 + ["gross", "Net"],
             "business_unit": ["B", "B", "A"],
             "reference_date": [date(2022, 12, 31), date(2023, 1, 1), *days[:6]],

@@ -19,9 +19,10 @@ def test_help_lists_every_job(capsys):
 
 def test_a_job_runs_with_settings_from_a_file(spark, odd_source, tmp_path):
     settings, output = tmp_path / "settings.toml", str(tmp_path / "out")
-    settings.write_text('period_end = 2024-12-31\nrisky_countries = []\nrisky_agency_prefixes = ["ref"]')
+    lines = ["period_end = 2024-12-31", "risky_countries = []", 'risky_agency_prefixes = ["ref"]']
+    settings.write_text("\n".join(lines))
     assert cli.read_settings(settings).period_end == date(2024, 12, 31)
-    cli.main(["risk_flags", "--source", odd_source, "--settings", str(settings), "--output", output])
+    cli.main(["risk_flags", "--source", odd_source, f"--settings={settings}", "--output", output])
     flags = spark.read.parquet(output).selectExpr("any(risky_agency)", "any(risky_destination)")
     assert flags.first() == (True, False)
 

@@ -27,7 +27,7 @@ MALFORMED += ['{"a":{"b":1}}{}', "{'a':{'b':1}}", '{"a":{"b":1,}}', '{"a":{"b":N
 
 
 def documents(spark):
-    return spark.createDataFrame([(doc,) for doc in (*PRESENT, *ABSENT, *MALFORMED, None)], "doc string")
+    return spark.createDataFrame(zip([*PRESENT, *ABSENT, *MALFORMED, None]), "doc string")
 
 
 def test_fields_as_text(spark):

@@ -32,8 +32,9 @@ def test_label_codes_follow_code_points_with_null_last(spark):
 
 
 def test_gaps_are_filled_from_the_training_rows_alone(spark):
+    training = [(True, 1.0, "b", None), (True, 2.0, "a", None)]
     rows = spark.createDataFrame(
-        [(True, 1.0, "b", None), (True, 2.0, "a", None), (False, 90.0, "b", "x"), (False, None, None, None)],
+        [*training, (False, 90.0, "b", "x"), (False, None, None, None)],
         "train boolean, number double, kind string, unknown string",
     )
     fills = encoding.fit_fill_values(rows.where("train"), ["number"], ["kind", "unknown"])

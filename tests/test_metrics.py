@@ -25,7 +25,8 @@ def test_a_score_at_the_threshold_is_not_flagged(spark):
 
 
 def test_a_report_on_no_rows_is_all_zeros(spark):
-    assert list(report(confusion(scored(spark, []), "label", "score", [0.5])).values()) == [(0,) * 5] * 4
+    lines = report(confusion(scored(spark, []), "label", "score", [0.5]))
+    assert list(lines.values()) == [(0,) * 5] * 4
 
 
 def test_the_curve_counts_a_score_at_the_threshold(spark):

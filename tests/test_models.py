@@ -67,8 +67,8 @@ def test_the_forest_finds_held_out_fraud(spark, planted, store):
     expected = set()
     for threshold in set(scores.query("split == 'train'").score):
         flagged = scores[scores.score >= threshold]
-        train = flagged.split == "train"
-        counts = [sum(side & (flagged.is_fraud == kind)) for side in (train, ~train) for kind in (1, 0)]
+        train, fraud = flagged.split == "train", flagged.is_fraud
+        counts = [sum(side & kind) for side in (train, ~train) for kind in (fraud, ~fraud)]
         if counts[0] / (FRAUDS * 0.8) > 0.8:
             expected.add((threshold, *counts))
     assert set(thresholds.drop("precision", "recall").collect()) == expected
@@ -144,7 +144,9 @@ def test_finished_trials_survive_a_failure(examples, store, monkeypatch):
 
 def test_iterative_tuning_searches_around_the_leader(spark, planted, store):
     start = Forest(trees=4, max_depth=4, weights=(1, 4))
-    found = tuning.forest_iterative_tuning(spark, planted, store.root, start=start, iterations=2, leaders=1)
+    found = tuning.forest_iterative_tuning(
+        spark, planted, store.root, start=start, iterations=2, leaders=1
+    )
     trials = found.toPandas().sort_values("rank")
     settings = trials[["max_depth", "min_leaf", "class_weight"]]
     leader, later = settings[trials.iteration == 1].iloc[0], settings[trials.iteration == 2]
@@ -165,15 +167,16 @@ def test_model_comparison_ranks_by_recall_and_stores_the_winner(spark, planted,
     ranking = comparison.model_comparison(spark, planted, store.root).toPandas().sort_values("rank")
     assert ranking["rank"].tolist() == list(range(1, 8)) and ranking.recall.is_monotonic_decreasing
     assert set(ranking.cv_rows) == {SIZE * 7 // 10} and (ranking.auc[:6] > 0.8).all()
-    baseline = ranking.iloc[-1]
-    assert baseline[["model", "auc", "recall", "kappa", "mcc"]].tolist() == ["baseline", 0.5, 0, 0, 0]
+    baseline = ranking.iloc[-1][["model", "auc", "recall", "kappa", "mcc"]]
+    assert baseline.tolist() == ["baseline", 0.5, 0, 0, 0]
     winner = StoredModel.load(store, comparison.BEST_MODEL).classifier
     held_out = comparison.comparison_split(examples, DEFAULTS).where(TEST)
     assert evaluate(winner.score(held_out), "is_fraud", "score").first().auc > 0.9
 
 
 def test_rebalancing_changes_only_the_training_rows(spark, planted):
-    methods = comparison.rebalancing_comparison(spark, planted, forest=SMALL).toPandas().set_index("method")
+    found = comparison.rebalancing_comparison(spark, planted, forest=SMALL)
+    methods = found.toPandas().set_index("method")
     assert methods.train_rows.to_dict() == {
         "weighted": 1600,
         "none": 1600,

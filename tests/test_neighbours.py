@@ -80,7 +80,8 @@ def test_synthetic_rows_lie_between_neighbours(spark):
     vectors = {row.id: np.array(row.v) for row in rows.collect()}
     near = nearest_neighbours(rows.where("label"), "id", "v", 5).collect()
     assert sorted(row.synthetic_id for row in made) == list(range(1, 1001))
-    assert Counter((row.base, row.neighbour) for row in made) == {(n.id, n.neighbour): 10 for n in near}
+    uses = Counter((row.base, row.neighbour) for row in made)
+    assert uses == {(row.id, row.neighbour): 10 for row in near}
     for row in made:
         base, other = vectors[row.base], vectors[row.neighbour]
         assert row.v == (base + row.step * (other - base)).tolist()

@@ -15,7 +15,8 @@ def test_numeric_summary_of_short_and_constant_columns(spark):
         "spread int, constant double, single int, empty int",
     )
     found = {row.column_name: row for row in profiling.numeric_summary(rows).collect()}
-    assert found["spread"][-7:] == pytest.approx((1.15, 1.75, 2.5, 4.75, 8.95, 1.764, 3.228), abs=1e-3)
+    assert found["spread"][-7:-2] == pytest.approx((1.15, 1.75, 2.5, 4.75, 8.95))
+    assert found["spread"][-2:] == pytest.approx((1.764, 3.228), abs=1e-3)
     assert found["constant"][4:] == (0.1, 0.1, 0.1, 0.0, *[0.1] * 5, None, None)
     assert found["single"][4:] == (5, 5, 5, None, *[5] * 5, None, None)
     assert found["empty"][1:] == (0, 0, 0, *[None] * 11)
@@ -37,8 +38,11 @@ def test_correlations_use_the_rows_that_have_both_values(spark, tiny_slices):
 
 
 def test_cramers_v_spans_independent_to_determined(spark):
-    rows = spark.range(36).selectExpr("id % 3 AS a", "id % 3 + 1 AS same", "id % 4 AS free", "1 AS one")
-    found = {row.column_b: row for row in correlation.cramers_v(rows, rows.columns).where("column_a = 'a'").collect()}
+    rows = spark.range(36).selectExpr(
+        "id % 3 AS a", "id % 3 + 1 AS same", "id % 4 AS free", "1 AS one"
+    )
+    with_a = correlation.cramers_v(rows, rows.columns).where("column_a = 'a'")
+    found = {row.column_b: row for row in with_a.collect()}
     assert found["same"][2:] == (36, 3, 3, 72.0, 1.0)
     assert found["free"][2:] == (36, 3, 4, 0.0, 0.0)
     assert found["one"][2:] == (36, 3, 1, None, None)
@@ -61,15 +65,15 @@ def test_histogram_edges(spark):
 
 @pytest.mark.parametrize(("largest", "rows_expected"), [(-0.7, 2), (-1.0, 0)])
 def test_values_below_the_first_bin_still_decide_the_last(spark, largest, rows_expected):
-    rows = spark.createDataFrame([(False, largest), (True, 0.2), (True, -0.5)], "label boolean, x double")
+    values = [(False, largest), (True, 0.2), (True, -0.5)]
+    rows = spark.createDataFrame(values, "label boolean, x double")
     assert distributions.shared_histogram(rows, "x", "label").count() == rows_expected
 
 
 def test_grid_bins_are_exact_for_every_number_type(spark):
-    big = 2**62
+    whole, money = [-(2**62), -1, 0, 2**62], map(Decimal, ["0.00", "0.15", "0.14", "0.30"])
     rows = spark.createDataFrame(
-        [(-big, Decimal("0.00"), 7.0), (-1, Decimal("0.15"), 7.0), (0, Decimal("0.14"), 7.0), (big, Decimal("0.30"), 7.0)],
-        "whole long, money decimal(18,2), flat double",
+        zip(whole, money, [7.0] * 4), "whole long, money decimal(18,2), flat double"
     )
     grid = profiling.joint_distributions(rows).collect()
     cells = {(row.bin_a, row.bin_b) for row in grid if row.column_b == "money"}
@@ -99,6 +103,6 @@ def test_each_kind_of_alert(spark):
 
 
 def test_signed_zeros_and_nans_are_one_value_each(spark):
-    rows = spark.createDataFrame([(0.0,), (-0.0,), (math.nan,), (math.nan,), (None,)], "`a.b` double")
+    rows = spark.createDataFrame(zip([0.0, -0.0, math.nan, math.nan, None]), "`a.b` double")
     assert profiling.overview(rows).first() == (5, 1, 3, 0.6, 2, 2)
     assert profiling.column_summary(rows).first()[:5] == ("a.b", 5, 1, 2, 0)

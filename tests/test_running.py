@@ -80,5 +80,5 @@ def test_first_rows_put_nulls_last(spark):
 
 
 def test_ranking_breaks_ties_by_name(spark):
-    rows = spark.createDataFrame([("c", 0.9), ("b", 0.5), ("a", 0.5), ("0", None)], "m string, x double")
-    assert sorted(rank_by(rows, "x", "m").select("rank", "m").collect()) == list(enumerate("cab0", 1))
+    rows = spark.createDataFrame(zip("cba0", [0.9, 0.5, 0.5, None]), "m string, x double")
+    assert dict(rank_by(rows, "x", "m").drop("x").collect()) == {"c": 1, "a": 2, "b": 3, "0": 4}

@@ -46,7 +46,8 @@ def test_a_quota_cannot_end_among_equal_keys(spark):
     rows = spark.range(50).selectExpr("1 AS id", "false AS label")
     with pytest.raises(ValueError, match="same id"):
         sampling.stratified_split(rows, KEY, "label", 20, 42)
-    split = sampling.stratified_split(sampling.number_copies(rows, KEY), ["id", "copy"], "label", 20, 42)
+    numbered = sampling.number_copies(rows, KEY)
+    split = sampling.stratified_split(numbered, ["id", "copy"], "label", 20, 42)
     assert split.where("split = 'test'").count() == 10
 
 

@@ -26,7 +26,9 @@ SMALL_SKEW_LIMITS = {
 
 
 def test_a_hot_key_is_split_even_against_a_grouped_table(spark):
-    rows = spark.range(90_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS x")
+    rows = spark.range(90_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS x"
+    )
     table = spark.range(90_000).groupBy(F.expr("id DIV 2 AS key")).count()
     with configured(spark, NO_BROADCAST | SMALL_SKEW_LIMITS):
         joined, plain = lookup(rows, table, ["key"]), rows.join(table, "key", "left")

@@ -61,7 +61,8 @@ def test_quantiles(spark, source):
 
 
 def test_compact_curve_lies_on_the_exact_one(spark, source):
-    exact = {row["threshold"]: row for row in run_sql(definition("precision_recall_curve"), source).to_pylist()}
+    curve = run_sql(definition("precision_recall_curve"), source).to_pylist()
+    exact = {row["threshold"]: row for row in curve}
     frauds = max(row["tp"] for row in exact.values())
     found = sorted(baselines.approx_precision_recall(spark, source).collect())
     assert [row.target_percent for row in found] == list(range(5, 101, 5))

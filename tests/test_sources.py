@@ -19,10 +19,17 @@ def test_columns_match_in_any_case_and_extra_ones_are_ignored(spark):
 
 
 def test_every_unfit_column_is_named(spark):
-    with pytest.raises(SchemaError, match="booking_ref is int, not string; created_date is missing"):
+    problems = "booking_ref is int, not string; created_date is missing"
+    with pytest.raises(SchemaError, match=problems):
         conform(spark.sql("SELECT 1 AS booking_ref"), "fraud_cases")
 
 
+def test_files_that_lack_a_column_are_not_read_as_nulls(spark, tmp_path):
+    spark.sql("SELECT 'a' AS booking_ref").write.parquet(str(tmp_path / "fraud_cases.parquet"))
+    with pytest.raises(SchemaError, match="created_date is missing"):
+        Sources.at(spark, str(tmp_path))["fraud_cases"]
+
+
 def test_sources_can_be_catalog_tables(spark, odd_source):
     cases = Sources.at(spark, odd_source)["fraud_cases"]
     cases.createOrReplaceGlobalTempView("fraud_cases")

@@ -23,6 +23,19 @@ def payment(booking_ref, payment_type, amount=10):
     }
 
 
+def test_cases_without_a_log_row_are_kept_only_on_request(spark, tmp_path):
+    source = write_sources(
+        tmp_path,
+        fraud_cases=[case("1-logged"), case("1-sold"), case("1-nowhere")],
+        booking_log=[version("1-logged")],
+        sales_lines=[sale("1|sold", 90, 1)],
+    )
+    for offline, extra in ((False, {}), (True, {"1-sold": "1-sold"})):
+        matched = tables.match_cases(Sources.at(spark, source), DEFAULTS, offline)
+        found = dict(matched.select("booking_ref", "sales_booking_id").collect())
+        assert found == {"1-logged": None} | extra
+
+
 def test_which_version_stands_for_a_booking(spark, tmp_path):
     last_instant = datetime(2024, 10, 31) - MICROSECOND
     log = [
@@ -36,7 +49,9 @@ def test_which_version_stands_for_a_booking(spark, tmp_path):
         *(version(ref, booking_ts=NOON + HOUR) for ref in ("fraud", "honest")),
     ]
     audit = [payment("fraud", "A", None), payment("fraud", "B", 20), payment("fraud", "C", 10)]
-    source = write_sources(tmp_path, booking_log=log, fraud_cases=[case("fraud")], payment_audit=audit)
+    source = write_sources(
+        tmp_path, booking_log=log, fraud_cases=[case("fraud")], payment_audit=audit
+    )
     columns = ["booking_ref", "booking_ts", "is_fraud", "payment_type"]
     assert set(labelled_columns(Sources.at(spark, source), DEFAULTS, columns).collect()) == {
         ("capped", NOON + HOUR, False, None),
@@ -51,7 +66,8 @@ def test_a_response_breaks_a_tie_even_if_none_of_its_fields_is_wanted(spark, tmp
         response = json.dumps({"body": {"holder": {"name": name}}})
         return version(booking_ref, response=response, client_reference=client_reference)
 
-    log = [held_by("a", "Z", "1"), held_by("a", "A", "2"), held_by("b", "Z", "1"), held_by("b", "A", None)]
+    log = [held_by("a", "Z", "1"), held_by("a", "A", "2")]
+    log += [held_by("b", "Z", "1"), held_by("b", "A", None)]
     sources = Sources.at(spark, write_sources(tmp_path, booking_log=log))
     found = labelled_columns(sources, DEFAULTS, ["booking_ref", "client_reference"])
     assert dict(found.collect()) == {"a": "2", "b": None}
@@ -63,10 +79,14 @@ def test_trust_needs_many_bookings_and_no_short_login_history(spark, tmp_path):
     source = write_sources(
         tmp_path,
         booking_log=[
-            version(f"{ip}-{n}", credential="AGENCY", client_ip=ip) for ip in login_days for n in range(3)
+            version(f"{ip}-{n}", credential="AGENCY", client_ip=ip)
+            for ip in login_days
+            for n in range(3)
         ],
         login_events=[
-            login("7", NOON - n * DAY, "0", ip) for ip, days in login_days.items() for n in range(days)
+            login("7", NOON - n * DAY, "0", ip)
+            for ip, days in login_days.items()
+            for n in range(days)
         ],
         client_master=CLIENT,
         fraud_cases=[case("old-2")],
@@ -78,8 +98,8 @@ def test_trust_needs_many_bookings_and_no_short_login_history(spark, tmp_path):
 
 
 def test_daily_rates_and_their_gaps(spark, tmp_path):
-    lines = [sale("a|1", 100, 1), sale("a-1", 350, 2, 9), sale("b|1", 300, 0, 2), sale("c|1", 300, 0)]
-    lines += [sale("d|1", 300, None, 2), sale("e|1", None, 2)]
+    lines = [sale("a|1", 100, 1), sale("a-1", 350, 2, 9), sale("b|1", 300, 0, 2)]
+    lines += [sale("c|1", 300, 0), sale("d|1", 300, None, 2), sale("e|1", None, 2)]
     source = write_sources(
         tmp_path,
         booking_log=[version(f"{letter}-1", hotel_code=1) for letter in "abcdef"],

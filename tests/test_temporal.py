@@ -32,7 +32,8 @@ def test_tallies_equal_a_count_over_all_earlier_events(spark, tiny_slices):
     result = tallied(spark).collect()
     assert len(result) == len(ROWS)
     for row in result:
-        earlier = [(p, at) for key, p, at in EVENTS if key == row.key and at and row.at and at <= row.at]
+        own = [(place, at) for key, place, at in EVENTS if key == row.key and at]
+        earlier = [(place, at) for place, at in own if row.at and at <= row.at]
         days = len({at.date() for place, at in earlier if place == row.place})
         assert row.days_with_nulls == days
         assert row.days == (days if row.key and row.place else 0)
