@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywatch.functions.expressions import listed, quoted, text
-from staywatch.functions.ordering import count_up_to
 from staywatch.sources.workspace import staged
 
 MIN_SLICE_ROWS = 5_000
-MAX_SLICES = 20_000
+MAX_SLICES = 8_000
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 16
 
@@ -44,23 +43,24 @@ def running(
     if aggregate not in ("sum", "min", "max"):
         raise ValueError(f"{aggregate} cannot be carried from one slice to the next")
     # A stored row id breaks ties, so that even a mass of identical rows can be cut.
-    rows = staged(rows.selectExpr("*", "monotonically_increasing_id() AS _row"))
+    group = f"hash({listed(keys)})" if keys else "0"
+    marked = rows.selectExpr("*", f"{group} AS _group", "monotonically_increasing_id() AS _row")
     order = [*order, "_row"]
-    is_large, slice_number = _find_slices(rows, keys, order)
+    sliced, is_cut = _with_slices(staged(marked), order)
     terms = {name: f"_term{i}" for i, name in enumerate(totals)}
     values = (f"{totals[name]} AS {term}" for name, term in terms.items())
-    sliced = rows.selectExpr("*", f"{slice_number} AS _slice", "true AS _real", *values)
+    sliced = sliced.selectExpr("*", "true AS _real", *values)
 
-    by_grouping: dict[tuple[str, ...], list[str]] = {}
-    for name in totals:
+    by_grouping: dict[tuple[str, ...], dict[str, str]] = {}
+    for name, term in terms.items():
         grouping = tuple(dict.fromkeys([*keys, *(subgroups or {}).get(name, ())]))
-        by_grouping.setdefault(grouping, []).append(name)
+        by_grouping.setdefault(grouping, {})[name] = term
     with_carries, results = sliced, []
     # The coarsest window comes first, so that the finer ones can use its shuffle.
     for grouping in sorted(by_grouping, key=len):
-        own = {name: terms[name] for name in by_grouping[grouping]}
-        if is_large is not None:
-            carries = _carry_rows(sliced.where(is_large), grouping, own.values(), aggregate)
+        own = by_grouping[grouping]
+        if is_cut:
+            carries = _carry_rows(sliced.where(is_cut), grouping, own.values(), aggregate)
             with_carries = with_carries.unionByName(carries, allowMissingColumns=True)
         window = (
             f"PARTITION BY {listed([*grouping, '_slice'])} ORDER BY _real, {', '.join(order)} "
@@ -68,7 +68,7 @@ def running(
         )
         results += [f"{aggregate}({own[name]}) OVER ({window}) AS {quoted(name)}" for name in own]
     summed = with_carries.selectExpr("*", *results).where("_real")
-    return summed.drop("_row", "_slice", "_real", *terms.values())
+    return summed.selectExpr(*map(quoted, [*rows.columns, *totals]))
 
 
 def row_numbers(
@@ -79,22 +79,30 @@ def row_numbers(
     return numbered.withColumn(name, F.expr(f"{quoted(name)} + {start - 1}"))
 
 
-def _find_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> tuple[str | None, str]:
-    """SQL for whether a row's group is cut, or None if no group is, and for the row's slice."""
-    group = f"xxhash64({listed(keys)})" if keys else "0L"
-    position = f"struct({', '.join(f'{term} AS _{i}' for i, term in enumerate([group, *order]))})"
-    positions = rows.selectExpr(f"{position} AS position")
-    cuts = _even_cuts(positions)
+def _with_slices(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, str | None]:
+    """The rows with ``_slice``, and a SQL condition for the groups that were cut, if any was."""
+    fields = ", ".join(f"{term} AS _{i}" for i, term in enumerate(["_group", *order]))
+    rows = rows.selectExpr("*", f"struct({fields}) AS _position")
+    cuts = _even_cuts(rows.select("_position"))
     # A group that no two cuts fall into is smaller than two slices and stays whole.
-    large = {found for found, count in Counter(found for found, _ in cuts).items() if count > 1}
-    kept = [cut for found, cut in cuts if found in large]
-    as_json, kind = text(f"[{','.join(kept)}]"), text(f"array<{positions.dtypes[0][1]}>")
-    ascending = f"sort_array(from_json({as_json}, {kind}, {_JSON_OPTIONS}))"
-    is_large = f"{group} IN ({', '.join(f'{found}L' for found in sorted(large) or [0])})"
-    slice_number = f"IF({is_large}, {count_up_to(ascending, len(kept), position)}, NULL)"
-    return is_large if large else None, slice_number
+    large = {group for group, count in Counter(group for group, _ in cuts).items() if count > 1}
+    if not large:
+        return rows.selectExpr("*", "_group AS _slice"), None
+
+    kept = [cut for group, cut in cuts if group in large]
+    as_json, kind = text(f"[{','.join(kept)}]"), text(f"array<{dict(rows.dtypes)['_position']}>")
+    is_cut = f"_group IN ({', '.join(map(str, sorted(large)))})"
+    rows = rows.selectExpr(
+        "*",
+        f"sort_array(from_json({as_json}, {kind}, {_JSON_OPTIONS})) AS _cuts",
+        f"IF({is_cut}, 0, NULL) AS _slice",
+    )
+    # A binary search for the number of cuts at or before the row, unrolled so that it is compiled.
+    for bit in reversed(range(len(kept).bit_length())):
+        further = f"_slice + {2**bit}"
+        step = f"IF(try_element_at(_cuts, {further}) <= _position, {further}, _slice)"
+        rows = rows.withColumn("_slice", F.expr(step))
+    return rows, is_cut
 
 
 def _even_cuts(positions: DataFrame) -> list[tuple[int, str]]:
@@ -108,21 +116,25 @@ def _even_cuts(positions: DataFrame) -> list[tuple[int, str]]:
     if slices < 2:
         return []
     wanted = min(slices * SAMPLES_PER_SLICE, size)
-    sample = positions.sample(wanted / size, seed=0).orderBy("position").limit(2 * wanted)
-    fetched = sample.selectExpr("position._0", f"to_json(position, {_JSON_OPTIONS})").collect()
+    sample = positions.sample(wanted / size, seed=0).orderBy("_position").limit(2 * wanted)
+    fetched = sample.selectExpr("_position._0", f"to_json(_position, {_JSON_OPTIONS})").collect()
     return fetched[:: wanted // slices]
 
 
 def _carry_rows(
     sliced: DataFrame, keys: Sequence[str], terms: Collection[str], aggregate: str
 ) -> DataFrame:
-    """Per group and slice, one row with the totals of the group's earlier slices."""
-    per_slice = sliced.groupBy(*keys, "_slice").agg(
+    """Per group and slice, one row with the totals of the group's earlier slices.
+
+    The window holds a group's slices, not its rows, so its size is bounded by ``MAX_SLICES``.
+    """
+    group = list(map(quoted, ["_group", *keys]))
+    per_slice = sliced.groupBy(*group, "_slice").agg(
         *(F.expr(f"{aggregate}({term}) AS {term}") for term in terms)
     )
     earlier = (
-        f"PARTITION BY {listed(keys) or '_slice IS NULL'} ORDER BY _slice "
+        f"PARTITION BY {', '.join(group)} ORDER BY _slice "
         "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     )
     carried = (f"{aggregate}({term}) OVER ({earlier}) AS {term}" for term in terms)
-    return per_slice.selectExpr(*map(quoted, keys), "_slice", *carried, "false AS _real")
+    return per_slice.selectExpr(*group, "_slice", *carried, "false AS _real")
