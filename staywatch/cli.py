@@ -46,12 +46,13 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         "settings": {"help": "TOML file of settings to change", "type": read_settings},
         "sql": {"help": "the SQL text to answer"},
         "column": {"help": "the feature to look at"},
+        "refit": {"help": "fit a new model first", "action": argparse.BooleanOptionalAction},
     }
     for name, job in jobs.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
-        command.add_argument("--source", required=True, help="folder of the raw sources")
+        command.add_argument("--source", required=True, help="folder of the input tables")
         command.add_argument("--output", help="new folder for the result; else its start is shown")
         for option in options:
             if option in inspect.signature(job).parameters:

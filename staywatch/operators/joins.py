@@ -31,6 +31,14 @@ def lookup(
     return joined.drop("_lookup_key")
 
 
+def large(table: DataFrame) -> DataFrame:
+    """Mark a join side that grows as fast as the other, so that it is never broadcast.
+
+    Spark estimates a size from compressed files, and can take millions of keys for a small table.
+    """
+    return table.hint("merge")
+
+
 def with_membership(rows: DataFrame, members: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
     """Add a never-null ``flag`` that tells whether the row's key occurs in ``members``."""
     marked = members.selectExpr(*map(quoted, on)).distinct().selectExpr("*", "true AS _member")

@@ -63,7 +63,7 @@ def running(
             carries = _carry_rows(sliced.where(is_cut), grouping, own.values(), aggregate)
             with_carries = with_carries.unionByName(carries, allowMissingColumns=True)
         window = (
-            f"PARTITION BY {listed([*grouping, '_slice'])} ORDER BY _real, {', '.join(order)} "
+            f"PARTITION BY {listed(['_slice', *grouping])} ORDER BY _real, {', '.join(order)} "
             "ROWS UNBOUNDED PRECEDING"
         )
         results += [f"{aggregate}({own[name]}) OVER ({window}) AS {quoted(name)}" for name in own]
@@ -80,7 +80,10 @@ def row_numbers(
 
 
 def _with_slices(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, str | None]:
-    """The rows with ``_slice``, and a SQL condition for the groups that were cut, if any was."""
+    """The rows with ``_slice``, and a SQL condition for the groups that were cut, if any was.
+
+    A group that stays whole has its hash for a slice number, which makes a good first sort key.
+    """
     fields = ", ".join(f"{term} AS _{i}" for i, term in enumerate(["_group", *order]))
     rows = rows.selectExpr("*", f"struct({fields}) AS _position")
     cuts = _even_cuts(rows.select("_position"))
@@ -102,7 +105,7 @@ def _with_slices(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, str
         further = f"_slice + {2**bit}"
         step = f"IF(try_element_at(_cuts, {further}) <= _position, {further}, _slice)"
         rows = rows.withColumn("_slice", F.expr(step))
-    return rows, is_cut
+    return rows.withColumn("_slice", F.expr("coalesce(_slice, _group)")), is_cut
 
 
 def _even_cuts(positions: DataFrame) -> list[tuple[int, str]]:

@@ -11,6 +11,7 @@ from staywatch.functions.expressions import text
 from staywatch.models.fitting import CLASS_NAMES, LABEL
 from staywatch.operators.curves import evaluate, operating_points, precision_recall
 from staywatch.operators.frames import cells, with_all_groups
+from staywatch.operators.joins import large
 from staywatch.operators.metrics import COUNTS, class_report, confusion, metrics
 from staywatch.operators.ranking import rank_by
 from staywatch.operators.sketches import quantile_estimates
@@ -104,7 +105,7 @@ def roc_auc(spark: SparkSession, source: str) -> DataFrame:
         sources,
         "-CAST(min(lead_time_days) AS DECIMAL(20, 0)) AS short_lead",
         "max(length_of_stay) AS long_stay",
-    ).join(_largest_payments(sources), BOOKING, "left")
+    ).join(large(_largest_payments(sources)), BOOKING, "left")
     areas = evaluate(cells(bookings, names, [LABEL]), LABEL, "value", ["column_name"]).selectExpr(
         "column_name AS score_name", "tp + fn AS positives", "fp + tn AS negatives", "auc"
     )
@@ -131,7 +132,7 @@ def rule_leaderboard(spark: SparkSession, source: str, settings: Settings = DEFA
     hits = "INT(risky_agency) + INT(risky_destination) + INT(card_payment)"
     bookings = (
         label_bookings(flagged, sources["fraud_cases"])
-        .join(by_card, BOOKING, "left")
+        .join(large(by_card), BOOKING, "left")
         .fillna({"card_payment": False})
         .selectExpr("*", f"{hits} >= 1 AS any_rule", f"{hits} >= 2 AS two_rules")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staywatch.functions.expressions import text
 from staywatch.functions.ordering import ordered_row
-from staywatch.operators.joins import lookup
+from staywatch.operators.joins import large, lookup
 from staywatch.plans.labels import BOOKING, booking_versions, in_period
 from staywatch.settings import BOOKING_OPERATION, DEFAULTS, Settings
 from staywatch.sources.readers import Sources
@@ -69,9 +69,9 @@ def booking_payments(spark: SparkSession, source: str) -> DataFrame:
     distinct = payments(sources).where("booking_ref IS NOT NULL").distinct()
     per_booking = distinct.groupBy(*BOOKING).agg(F.expr("count(*) AS payment_count"))
     bookings = booking_versions(sources["booking_log"]).select(*BOOKING).distinct()
-    counted = bookings.join(per_booking, BOOKING, "left").fillna({"payment_count": 0})
+    counted = bookings.join(large(per_booking), BOOKING, "left").fillna({"payment_count": 0})
     # The payments lead the join, as that is the side which can be split if one booking has many.
-    paid = lookup(distinct, counted, BOOKING, "inner")
+    paid = lookup(distinct, large(counted), BOOKING, "inner")
     return paid.unionByName(counted.where("payment_count = 0"), allowMissingColumns=True)
 
 

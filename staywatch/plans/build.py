@@ -11,10 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from staywatch.functions.expressions import text
 from staywatch.operators.encoding import fit_levels
 from staywatch.operators.frames import union_all
-from staywatch.operators.joins import lookup
 from staywatch.plans import tables
 from staywatch.plans.labelling import label_log
-from staywatch.plans.labels import BOOKING
 from staywatch.settings import DEFAULTS, Settings
 from staywatch.sources.readers import Sources, source_edition
 from staywatch.sources.store import TableStore
@@ -58,7 +56,7 @@ def _encode_all_types(sources: Sources, settings: Settings, features: DataFrame)
 def _balance_with_channel(
     sources: Sources, settings: Settings, features: DataFrame, labelled: DataFrame
 ) -> DataFrame:
-    return tables.balance(lookup(features, labelled.select(*BOOKING, "channel"), BOOKING), settings)
+    return tables.balance(tables.with_labelled(features, labelled, ["channel"]), settings)
 
 
 STAGES = (
@@ -192,6 +190,12 @@ def stored_features_query(
     settings: Settings = DEFAULTS,
     sql: str = FEATURE_MEANS_BY_CLASS,
 ) -> DataFrame:
-    """Store the feature table and answer SQL text that calls it ``booking_features``."""
-    booking_features(spark, source, target, settings)
-    return TableStore.for_source(spark, source, target).sql(sql, ["booking_features"])
+    """Answer SQL text about the stored feature table, which it calls ``booking_features``.
+
+    The table is stored first, unless ``source`` is itself the target of a build.
+    """
+    store = TableStore(spark, source)
+    if store.manifest("booking_features") is None:
+        store = TableStore.for_source(spark, source, target)
+        booking_features(spark, source, store.root, settings)
+    return store.sql(sql, ["booking_features"])

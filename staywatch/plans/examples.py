@@ -1,7 +1,9 @@
-"""The encoded features in the form that the models read."""
+"""Loading the features for analyses, and putting them in the form that the models read."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from staywatch.models.fitting import KEY, LABEL, Classifier
@@ -13,9 +15,11 @@ from staywatch.plans.tables import (
     PAYMENT_INDICATORS,
     encode_features,
     features_from_sources,
+    with_labelled,
 )
 from staywatch.settings import Settings
 from staywatch.sources.readers import Sources
+from staywatch.sources.store import TableStore
 
 TRAIN = "split = 'train'"
 TEST = "split = 'test'"
@@ -30,13 +34,28 @@ def to_examples(encoded: DataFrame) -> DataFrame:
     return assemble(number_copies(encoded, BOOKING), MODEL_FEATURES)
 
 
+def load_features(
+    spark: SparkSession, source: str, settings: Settings, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The feature table, with the labelled columns to keep.
+
+    If ``source`` is the target of a build, the stored tables are read. Otherwise it holds the raw
+    sources, and the features are derived from those.
+    """
+    built = TableStore(spark, source)
+    if built.manifest("booking_features") is None:
+        return features_from_sources(Sources.at(spark, source), settings, keep)
+    features = built.read("booking_features")
+    return with_labelled(features, built.read("labelled_bookings"), keep) if keep else features
+
+
 def load_encoded(spark: SparkSession, source: str, settings: Settings) -> DataFrame:
-    """The encoded features, derived from the sources in a folder."""
-    return encode_features(features_from_sources(Sources.at(spark, source), settings))
+    """``load_features`` with the payment type as the models' indicators."""
+    return encode_features(load_features(spark, source, settings))
 
 
 def load_examples(spark: SparkSession, source: str, settings: Settings) -> DataFrame:
-    """The examples, derived from the sources in a folder."""
+    """``load_encoded`` as examples."""
     return to_examples(load_encoded(spark, source, settings))
 
 

@@ -9,7 +9,8 @@ from staywatch.operators.curves import evaluate
 from staywatch.operators.distributions import density, shared_histogram, shares
 from staywatch.operators.frames import cells, with_all_groups
 from staywatch.operators.ranking import rank_by
-from staywatch.plans.tables import MODEL_FEATURES, encode_features, features_from_sources
+from staywatch.plans.examples import load_encoded, load_features
+from staywatch.plans.tables import MODEL_FEATURES
 from staywatch.settings import DEFAULTS, Settings
 from staywatch.sources.readers import Sources
 
@@ -20,7 +21,7 @@ def class_histogram(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, column: str = PEER_GAP
 ) -> DataFrame:
     """Count fraud and other bookings in shared bins of a feature, by default the peer price gap."""
-    features = features_from_sources(Sources.at(spark, source), settings)
+    features = load_features(spark, source, settings)
     return shared_histogram(features, column, "is_fraud")
 
 
@@ -28,7 +29,7 @@ def class_density(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, column: str = PEER_GAP
 ) -> DataFrame:
     """Compare the shape of a feature between the classes, each scaled to its own size."""
-    return density(features_from_sources(Sources.at(spark, source), settings), column, "is_fraud")
+    return density(load_features(spark, source, settings), column, "is_fraud")
 
 
 def flag_shares_by_class(
@@ -36,7 +37,7 @@ def flag_shares_by_class(
 ) -> DataFrame:
     """Show how often the agency and destination flags are set in each class."""
     flags = ["risky_agency", "risky_destination"]
-    features = features_from_sources(Sources.at(spark, source), settings)
+    features = load_features(spark, source, settings)
     return with_all_groups(
         shares(features, flags, "is_fraud").withColumnRenamed("column_name", "flag"),
         {"flag": flags, "is_fraud": (False, True), "value": (False, True)},
@@ -48,7 +49,7 @@ def category_shares_by_class(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Show how applications and payment types are spread in each class."""
-    features = features_from_sources(Sources.at(spark, source), settings, keep=["application"])
+    features = load_features(spark, source, settings, keep=["application"])
     found = shares(features, ["application", "payment_type"], "is_fraud")
     return found.withColumnRenamed("value", "level")
 
@@ -57,7 +58,7 @@ def feature_correlations(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Compute the Pearson correlation matrix of the model features and the label."""
-    encoded = encode_features(features_from_sources(Sources.at(spark, source), settings))
+    encoded = load_encoded(spark, source, settings)
     return pearson(encoded, [*MODEL_FEATURES, "is_fraud"])
 
 
@@ -68,7 +69,7 @@ def feature_separation(
 
     ``auc`` is below 0.5 where fraud has the lower values. ``strength`` is its distance from 0.5.
     """
-    encoded = encode_features(features_from_sources(Sources.at(spark, source), settings))
+    encoded = load_encoded(spark, source, settings)
     numbers = encoded.selectExpr("is_fraud", *(f"DOUBLE({f}) AS {f}" for f in MODEL_FEATURES))
     values = cells(numbers, MODEL_FEATURES, keep=["is_fraud"])
     areas = evaluate(values, "is_fraud", "value", by=["column_name"]).selectExpr(

@@ -150,9 +150,14 @@ def score_new_bookings(
     target: str | None = None,
     settings: Settings = DEFAULTS,
     forest: Forest = Forest(),
+    refit: bool = True,
 ) -> DataFrame:
-    """Fit and store the forest on all labelled rows, then flag the newer bookings for review."""
+    """Flag the bookings made after the labelled period for review, using the stored forest.
+
+    With ``refit``, that forest is first fitted to all labelled rows.
+    """
     store = TableStore.for_source(spark, source, target)
-    classifier = forest.fit(load_examples(spark, source, settings), settings.seed)
-    with_layout(classifier).save(store, FOREST_MODEL)
+    if refit:
+        classifier = forest.fit(load_examples(spark, source, settings), settings.seed)
+        with_layout(classifier).save(store, FOREST_MODEL)
     return score_after_period(Sources.at(spark, source), store, settings)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staywatch.functions.expressions import text
 from staywatch.functions.ordering import ordered_row
-from staywatch.operators.joins import lookup
+from staywatch.operators.joins import large, lookup
 from staywatch.plans.bookings import payments, with_client
 from staywatch.plans.documents import DOCUMENT_FIELDS, first_appearances, with_document_fields
 from staywatch.plans.labels import (
@@ -85,7 +85,7 @@ def label_log(
         labelled_columns(sources, settings, [*BOOKING, *columns], cases, only)
         for columns in ([*VERSION_COLUMNS, *PAID_COLUMNS], HISTORY_COLUMNS)
     )
-    return details.join(history, BOOKING, "left")
+    return details.join(large(history), BOOKING, "left")
 
 
 def labelled_columns(
@@ -112,7 +112,7 @@ def labelled_columns(
 
     bookings = _first_versions(versions, cases, settings, taken)
     if any(name in columns for name in PAID_COLUMNS):
-        bookings = bookings.join(_first_payments(sources), BOOKING, "left")
+        bookings = bookings.join(large(_first_payments(sources)), BOOKING, "left")
     login_features = [name for name in LOGIN_FEATURES if name in columns]
     if login_features or "client_id" in columns:
         bookings = with_client(bookings, sources)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staywatch.functions.expressions import listed
 from staywatch.operators.frames import union_all
-from staywatch.operators.joins import lookup
+from staywatch.operators.joins import large, lookup
 from staywatch.plans.documents import first_appearances
 from staywatch.plans.labelling import LABELLED_COLUMNS, label_log
 from staywatch.plans.labels import BOOKING
@@ -32,10 +32,12 @@ def merge_arrivals(
     as a rebuild would leave it, and merging the same arrivals again changes nothing.
     """
     stored = store.read(TABLE)
-    fresh = label_log(sources, settings, only=staged(_touched(stored, arrivals)))
+    touched = staged(_touched(stored, arrivals))
+    fresh = label_log(sources, settings, only=touched)
     whole_row = f"struct({listed(LABELLED_COLUMNS)})"
+    before = stored.selectExpr(*BOOKING, f"{whole_row} AS before")
     changed = staged(
-        fresh.join(stored.selectExpr(*BOOKING, f"{whole_row} AS before"), BOOKING, "left")
+        fresh.join(large(before.join(touched, BOOKING, "left_semi")), BOOKING, "left")
         .where(f"NOT before <=> {whole_row}")
         .selectExpr(*LABELLED_COLUMNS, "IF(before IS NULL, 'inserted', 'updated') AS change")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staywatch.functions.expressions import ratio, text
 from staywatch.functions.scalars import relative_gap
-from staywatch.operators.joins import lookup
+from staywatch.operators.joins import large, lookup
 from staywatch.settings import DEFAULTS, GROSS_LINE, HOTEL_BEDS_UNIT, Settings
 from staywatch.sources.readers import Sources
 
@@ -46,12 +46,16 @@ def daily_rates(sales: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def with_price_gaps(stays: DataFrame, sources: Sources, settings: Settings) -> DataFrame:
-    """Add ``adr``, ``has_baseline`` and the price gaps, with a row per distinct baseline.
+def rates_to_join(sources: Sources, settings: Settings) -> DataFrame:
+    """Each sold booking's ``adr``, as one side of a join."""
+    return large(daily_rates(sources["sales_lines"], settings).selectExpr("booking_ref", "adr"))
 
-    Without sales, ``adr`` is null and the gaps are 0, whereas a real rate of 0 has gaps of -1.
+
+def with_price_gaps(stays: DataFrame, sources: Sources) -> DataFrame:
+    """Add ``has_baseline`` and the gaps of ``adr``, with a row per distinct baseline.
+
+    A null ``adr`` has gaps of 0, whereas a real rate of 0 has gaps of -1.
     """
-    rates = daily_rates(sources["sales_lines"], settings).selectExpr("booking_ref", "adr")
     baselines = (
         sources["price_stats"]
         .distinct()
@@ -62,9 +66,8 @@ def with_price_gaps(stays: DataFrame, sources: Sources, settings: Settings) -> D
             *PRICE_GAPS.values(),
         )
     )
-    rated = lookup(stays, rates, ["booking_ref"])
     return (
-        lookup(rated, baselines, ["hotel_code", "checkin_month"])
+        lookup(stays, baselines, ["hotel_code", "checkin_month"])
         .withColumn("has_baseline", F.expr("has_baseline IS NOT NULL"))
         .withColumns({gap: relative_gap("adr", baseline) for gap, baseline in PRICE_GAPS.items()})
         .drop(*PRICE_GAPS.values())
@@ -88,7 +91,8 @@ def booking_daily_rate(
 def price_gaps(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare every stay's daily rate with its hotel's monthly, yearly and peer-group means."""
     sources = Sources.at(spark, source)
-    return with_price_gaps(_stays(sources), sources, settings)
+    rated = lookup(_stays(sources), rates_to_join(sources, settings), ["booking_ref"])
+    return with_price_gaps(rated, sources)
 
 
 def hotel_price_baselines(
@@ -96,7 +100,7 @@ def hotel_price_baselines(
 ) -> DataFrame:
     """Recompute each hotel's monthly and yearly price baselines from the booked daily rates."""
     sources = Sources.at(spark, source)
-    rates = daily_rates(sources["sales_lines"], settings).where("adr > 0")
+    rates = rates_to_join(sources, settings).where("adr > 0")
     monthly = (
         lookup(_stays(sources).dropna(), rates, ["booking_ref"], "inner")
         .groupBy("hotel_code", F.expr("checkin_month AS arrival_month"))

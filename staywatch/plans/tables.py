@@ -14,13 +14,19 @@ from pyspark.sql import DataFrame
 from staywatch.functions.expressions import text
 from staywatch.operators.encoding import fit_codes, label_encode, one_hot
 from staywatch.operators.frames import value_counts
-from staywatch.operators.joins import lookup
+from staywatch.operators.joins import large, lookup
 from staywatch.operators.ranking import first_rows
 from staywatch.operators.sampling import downsample, number_copies, shuffled
 from staywatch.plans.documents import with_document_fields
 from staywatch.plans.labelling import labelled_columns
 from staywatch.plans.labels import BOOKING, in_period, period_cases
-from staywatch.plans.prices import IS_HOTEL_SALE, PRICE_GAPS, sales_by_booking_ref, with_price_gaps
+from staywatch.plans.prices import (
+    IS_HOTEL_SALE,
+    PRICE_GAPS,
+    rates_to_join,
+    sales_by_booking_ref,
+    with_price_gaps,
+)
 from staywatch.plans.risk import with_risk_flags
 from staywatch.settings import CARD_PAYMENT, MISSING_CATEGORY, Settings
 from staywatch.sources.readers import Sources
@@ -92,8 +98,8 @@ def derive_features(
 
     A booking gets one row for each distinct price baseline of its hotel and month.
     """
-    flagged = with_risk_flags(_untrusted(labelled, settings), sources, settings)
-    return with_price_gaps(flagged, sources, settings).selectExpr(
+    rated = _untrusted(labelled, settings).join(rates_to_join(sources, settings), BOOKING, "left")
+    return with_price_gaps(with_risk_flags(rated, sources, settings), sources).selectExpr(
         "booking_ref",
         "booking_ts",
         "coalesce(lead_time_days, 0) AS lead_time_days",
@@ -116,7 +122,7 @@ def _untrusted(labelled: DataFrame, settings: Settings) -> DataFrame:
     sorting all the bookings of a busy client.
     """
     early = first_rows(labelled, ORIGIN, BOOKING_ORDER, settings.trusted_after_bookings + 1)
-    marked = labelled.join(early.selectExpr(*BOOKING, "true AS is_early"), BOOKING, "left")
+    marked = labelled.join(large(early.selectExpr(*BOOKING, "true AS is_early")), BOOKING, "left")
     return marked.where(f"is_early OR active_days <= {settings.trusted_after_days}")
 
 
@@ -128,6 +134,11 @@ def features_from_sources(
     return derive_features(sources, settings, labelled, keep)
 
 
+def with_labelled(features: DataFrame, labelled: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add columns of the labelled table to a feature table that was stored without them."""
+    return lookup(features, large(labelled.select(*BOOKING, *columns)), BOOKING)
+
+
 def encode_features(features: DataFrame, payment_types: Iterable[str] = ()) -> DataFrame:
     """Replace the payment type by the models' four indicators and one for each further type."""
     further = {

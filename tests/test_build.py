@@ -5,11 +5,21 @@ import pytest
 
 from staywatch import Sources
 from staywatch.definitions import definition
-from staywatch.plans.build import STAGES, BuildError, Stage, build_tables, feature_tables_resume
+from staywatch.models.families import Forest
+from staywatch.plans.build import (
+    STAGES,
+    BuildError,
+    Stage,
+    build_tables,
+    feature_tables_resume,
+    stored_features_query,
+)
+from staywatch.plans.exploration import category_shares_by_class
+from staywatch.plans.forest import forest_scores
 from staywatch.settings import DEFAULTS
 from staywatch.sources.readers import source_edition
 from staywatch.sources.schemas import SchemaError
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.samples import version, write_sources
 
 
@@ -75,3 +85,14 @@ def test_nothing_is_written_if_a_late_source_lacks_a_column(spark, odd_source, s
     with pytest.raises(SchemaError, match="destinations: company is missing"):
         build_tables(broken, store)
     assert not Path(store.root).exists()
+
+
+def test_analyses_read_the_stored_tables_of_a_build(spark, odd_source, store):
+    build_tables(Sources.at(spark, odd_source), store, stages=STAGES[:3])
+    for job in (category_shares_by_class, stored_features_query):
+        assert_matches_sql(job(spark, store.root), definition(job.__name__), odd_source)
+    assert store.require("booking_features").version == 1
+    from_tables, from_sources = (
+        forest_scores(spark, source, forest=Forest(trees=5)) for source in (store.root, odd_source)
+    )
+    assert_same_rows(from_tables, from_sources)

@@ -3,11 +3,17 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from staywatch.definitions import definition
 from staywatch.operators import neighbours
 from staywatch.operators.cells import CellTree
 from staywatch.operators.neighbours import nearest_neighbours
 from staywatch.operators.oversampling import smote, smote_without_each_fold
-from staywatch.plans.preparation import APPROXIMATE_REACH
+from staywatch.plans.preparation import (
+    APPROXIMATE_REACH,
+    approx_fraud_neighbours,
+    synthetic_fraud_rows,
+)
+from tests.compare import run_sql
 
 
 @pytest.fixture(autouse=True)
@@ -101,3 +107,16 @@ def test_no_fold_leaks_into_its_own_synthetic_rows(spark):
     alone = smote(rows.where("fold != 1"), "id", "label", "v", seed=1)
     assert sorted(made[1].collect()) == sorted(alone.collect())
     assert made[2].where("base % 3 = 2 OR neighbour % 3 = 2").isEmpty()
+
+
+def test_jobs_agree_with_the_sql_neighbours_on_odd_rows(spark, odd_source):
+    exact = run_sql(definition("fraud_neighbours"), odd_source).to_pandas()
+    near = approx_fraud_neighbours(spark, odd_source).toPandas().sort_values("rank")
+    fifth = near.booking_ref.map(exact.groupby("booking_ref").distance.max())
+    assert len(near) == len(exact) and (near.distance <= fifth + 1e-9).mean() >= 0.9
+    assert near.groupby("booking_ref").distance.is_monotonic_increasing.all()
+
+    is_fraud = run_sql(definition("encoded_features"), odd_source).to_pandas().is_fraud
+    made = synthetic_fraud_rows(spark, odd_source).collect()
+    assert len(made) == (~is_fraud).sum() - is_fraud.sum()
+    assert {row[1:3] for row in made} == set(zip(exact.booking_ref, exact.neighbour_ref))
