@@ -7,7 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 
-def create_session(master: str | None = None, options: Mapping[str, str] = {}) -> SparkSession:
+def create_session(
+    master: str | None = None, options: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session. Without ``master``, ``spark-submit`` decides where it runs."""
     defaults = {
         "spark.ui.enabled": "false",
@@ -16,5 +18,5 @@ def create_session(master: str | None = None, options: Mapping[str, str] = {}) -
         # Recording the Python call site of every expression slows down building wide plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    builder = SparkSession.builder.appName("staywatch").config(map={**defaults, **options})
+    builder = SparkSession.builder.appName("staywatch").config(map={**defaults, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -94,6 +94,8 @@ class TableStore:
             stored = StructType.fromJson(current.schema)
             if stored.simpleString() != rows.schema.simpleString():
                 raise ValueError(f"{name} is stored as {stored.simpleString()}")
+            if len(kept) > 1 and current.key != list(key):
+                raise ValueError(f"the parts of {name} are combined by key {current.key}")
         if len(kept) >= MAX_PARTS:
             rows, kept = _overlay(self._rows(name, current), rows, key), []
         self._write(name, rows, kept, key, notes)

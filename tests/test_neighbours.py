@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from staywatch.definitions import definition
-from staywatch.operators import neighbours
+from staywatch.operators import neighbours, oversampling
 from staywatch.operators.cells import CellTree
 from staywatch.operators.neighbours import nearest_neighbours
 from staywatch.operators.oversampling import smote, smote_without_each_fold
@@ -80,7 +80,7 @@ def examples(spark, positives, negatives):
     )
 
 
-def test_synthetic_rows_lie_between_neighbours(spark):
+def test_synthetic_rows_lie_between_neighbours(spark, monkeypatch):
     rows = examples(spark, 20, 1020)
     made = smote(rows, "id", "label", "v", seed=1).collect()
     vectors = {row.id: np.array(row.v) for row in rows.collect()}
@@ -93,6 +93,8 @@ def test_synthetic_rows_lie_between_neighbours(spark):
         assert row.v == (base + row.step * (other - base)).tolist()
     counts, _ = np.histogram([row.step for row in made], bins=4, range=(0, 1))
     assert counts.sum() == 1000 and counts.min() > 200
+    monkeypatch.setattr(oversampling, "MIN_BATCH_ROWS", 1)
+    monkeypatch.setattr(oversampling, "ROWS_PER_TASK", 300)
     assert sorted(smote(rows.repartition(5), "id", "label", "v", seed=1).collect()) == sorted(made)
 
 

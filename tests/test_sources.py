@@ -90,6 +90,13 @@ def test_rows_of_another_shape_are_not_appended(spark, store):
         store.append("t", spark.range(1))
 
 
+def test_appending_cannot_bring_back_rows_that_an_upsert_replaced(spark, store):
+    store.replace("t", pairs(spark, ("a", 1)))
+    store.upsert("t", pairs(spark, ("a", 2)), ["key"])
+    with pytest.raises(ValueError, match="combined by key"):
+        store.append("t", pairs(spark, ("b", 3)))
+
+
 def test_sql_finds_a_stored_table_in_any_case(spark, store):
     store.replace("totals", pairs(spark, ("a", 1), ("b", 2)))
     assert store.sql("SELECT sum(VALUE) FROM Totals", ["totals"]).first()[0] == 3
