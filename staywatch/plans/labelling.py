@@ -106,7 +106,8 @@ def labelled_columns(
     versions = _usable(sources.spread("booking_log"), settings)
     if only is not None:
         versions = lookup(versions, only, BOOKING, "left_semi")
-    if _RESPONSE_FIELDS.isdisjoint(taken) and _RESPONSE_FIELDS <= set(_deciding(taken)):
+    responses_only_break_ties = _RESPONSE_FIELDS <= set(_deciding(taken)) - set(taken)
+    if responses_only_break_ties and not sources.is_small("booking_log"):
         log = _usable(sources["booking_log"], settings)
         versions = _without_idle_responses(versions, log, taken)
 

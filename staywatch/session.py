@@ -17,6 +17,8 @@ def create_session(
         "spark.sql.session.timeZone": "UTC",
         # Recording the Python call site of every expression slows down building wide plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # One table build alone generates more classes than the default of 100.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName("staywatch").config(map={**defaults, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staywatch.operators.frames import spread
+from staywatch.operators.frames import is_small, spread
 from staywatch.sources.files import Location
 from staywatch.sources.schemas import SCHEMAS, SchemaError, conform, ddl
 
@@ -69,9 +69,13 @@ class Sources:
             lambda name: tables[name] if name in tables else self[name], self._scans - set(tables)
         )
 
+    def is_small(self, name: str) -> bool:
+        """Whether a source is known to be so small that a further pass costs more than it saves."""
+        return name in self._scans and is_small(self[name])
+
     def spread(self, name: str) -> DataFrame:
         """A source prepared for costly work per row, such as parsing its documents."""
-        return spread(self[name]) if name in self._scans else self[name]
+        return spread(self[name]) if self.is_small(name) else self[name]
 
     def verify(self, names: Iterable[str] = SCHEMAS) -> None:
         """Raise one ``SchemaError`` that names every unfit column of the given sources."""

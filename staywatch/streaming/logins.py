@@ -108,7 +108,7 @@ def _near(rows: DataFrame, time: str, others: DataFrame, other_time: str, days:
     """The rows dated on the day of one of their client's others, or ``days`` from it."""
     day = f"DATE({other_time})"
     wanted = others.selectExpr("client_key", f"explode(array({day}, {day} + {days})) AS day")
-    first, last = wanted.selectExpr("min(day)", "max(day)").first()
-    # The range lets the scan skip most of a long history.
+    # The range lets the scan skip most of a long history. As text, it can pass the year 9999.
+    first, last = wanted.selectExpr("STRING(min(day))", "STRING(max(day))").first()
     dated = rows.selectExpr("*", f"DATE({time}) AS day").where(F.col("day").between(first, last))
     return lookup(dated, wanted.distinct(), ["client_key", "day"], "left_semi").drop("day")

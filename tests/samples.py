@@ -81,6 +81,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     skipped_hour = datetime(2024, 3, 10, 2, 30)
     instants = [*edges, *(skipped_hour + day * DAY for day in (*range(-8, 22), *range(160, 168)))]
     times = [instant + step * MICROSECOND for instant in instants for step in (-1, 0, 0, 1)]
+    times += [datetime.min, datetime.max]
     days = sorted({time.date() for time in times})
     addresses = ["10.0.0.1"] * 5 + ["2001:db8::1"]
     amounts = [Decimal(cents) / 100 for cents in (0, -5000, *range(999, 90000, 1733))]
