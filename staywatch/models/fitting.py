@@ -128,3 +128,12 @@ def with_synthetic_fraud(examples: DataFrame, synthetic: DataFrame) -> DataFrame
 def oversampled(examples: DataFrame, seed: int) -> DataFrame:
     """The examples with as much synthetic fraud as makes the classes equal."""
     return with_synthetic_fraud(examples, smote(examples, "booking_ref", LABEL, FEATURES, seed))
+
+
+def without_each_feature(rows: DataFrame, training: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each row once per ``feature``, with that feature replaced by its mean in training."""
+    means = training.selectExpr(*(f"avg({FEATURES}[{i}])" for i in range(len(names)))).first()
+    mean = F.lit([value or 0.0 for value in means])[F.col("place")]
+    replaced = F.transform(FEATURES, lambda x, i: F.when(i == F.col("place"), mean).otherwise(x))
+    repeated = rows.select("*", F.posexplode(F.lit(list(names))).alias("place", "feature"))
+    return repeated.withColumn(FEATURES, replaced).drop("place")

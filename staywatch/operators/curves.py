@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywatch.functions.expressions import quoted, ratio
+from staywatch.operators.joins import lookup
 from staywatch.operators.metrics import METRICS, metrics
 from staywatch.operators.running import running
 
@@ -74,5 +75,21 @@ def evaluate(
     )
 
 
+def largest_gap(rows: DataFrame, label: str, value: str, by: Sequence[str]) -> DataFrame:
+    """Per group, ``gap``: how far apart the two classes' cumulative distributions of a value get.
+
+    This is the Kolmogorov-Smirnov statistic, from 0 to 1, and null if a class is empty.
+    """
+    counts = counts_from_top(rows, value, _classes(label), by)
+    totals = counts.groupBy(*by).agg(
+        F.expr("sum(tp_at) AS positives"), F.expr("sum(fp_at) AS negatives")
+    )
+    return (
+        lookup(counts, totals, by, nulls_match=True)
+        .groupBy(*by, "positives", "negatives")
+        .agg(F.expr("max(abs(try_divide(tp, positives) - try_divide(fp, negatives))) AS gap"))
+    )
+
+
 def _classes(label: str) -> dict[str, str]:
     return {"tp": quoted(label), "fp": f"NOT {quoted(label)}"}

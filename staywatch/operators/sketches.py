@@ -12,8 +12,8 @@ from staywatch.functions.expressions import quoted, text
 
 # 2**15 HyperLogLog registers give a standard error of 0.6%.
 REGISTER_BITS = 15
-# A quantile's rank is off by at most the row count divided by this.
-QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size is exact up to as many rows; beyond, ranks are off by about 0.02%.
+QUANTILE_SKETCH_SIZE = 16_000
 
 
 def distinct_estimates(rows: DataFrame) -> DataFrame:
@@ -56,21 +56,25 @@ def frequent_values(rows: DataFrame, min_share: float) -> DataFrame:
 def quantile_estimates(
     rows: DataFrame, column: str, percents: Sequence[int], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per group and ``percent``, the group's ``value_count`` and a value close to that rank."""
-    value, groups = quoted(column), list(map(quoted, by))
+    """Per group and ``percent``, the group's ``value_count`` and a value close to that rank.
+
+    The column holds decimals of up to 18 digits. They are sketched as whole units, such as cents,
+    so that the values returned occur in the data, which doubles could not ensure.
+    """
+    value, groups, kind = quoted(column), list(map(quoted, by)), rows.schema[column].dataType
+    units = 10**kind.scale
+    sketch = f"kll_sketch_agg_bigint(BIGINT({value} * {units}), {QUANTILE_SKETCH_SIZE})"
     shares = ", ".join(f"{percent / 100!r}D" for percent in percents)
     return (
         rows.where(f"{value} IS NOT NULL")
         .groupBy(*groups)
-        .agg(
-            F.expr("count(*) AS value_count"),
-            F.expr(f"percentile_approx({value}, array({shares}), {QUANTILE_ACCURACY}) AS found"),
-        )
-        .selectExpr(*groups, "value_count", f"posexplode(found) AS (place, {value})")
+        .agg(F.expr("count(*) AS value_count"), F.expr(f"{sketch} AS sketch"))
+        .where("value_count > 0")
+        .selectExpr("*", f"posexplode(kll_sketch_get_quantile_bigint(sketch, array({shares})))")
         .selectExpr(
             *groups,
-            f"array({', '.join(map(str, percents))})[place] AS percent",
+            f"array({', '.join(map(str, percents))})[pos] AS percent",
             "value_count",
-            value,
+            f"CAST(col / {units}BD AS {kind.simpleString()}) AS {value}",
         )
     )

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywatch.operators.documents import Field, field_coverage, with_fields
+from staywatch.operators.json_fields import Field, field_coverage, with_fields
 from staywatch.plans.labels import booking_versions
 from staywatch.sources.readers import Sources
 

@@ -69,6 +69,11 @@ def comparison_split(examples: DataFrame, settings: Settings) -> DataFrame:
     return stratified_split(examples, KEY, LABEL, COMPARISON_TEST_PERCENT, settings.comparison_seed)
 
 
+def is_recent(settings: Settings) -> str:
+    """SQL for whether a booking comes after those that a model may learn from."""
+    return f"booking_ts >= DATE '{settings.recent_start}'"
+
+
 def with_layout(classifier: Classifier) -> StoredModel:
     """A classifier fitted to examples, ready to be stored."""
     return StoredModel(classifier, MODEL_FEATURES, PAYMENT_INDICATORS)

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staywatch.operators.correlation import cramers_v, pearson, spearman
-from staywatch.operators.curves import evaluate
+from staywatch.operators.curves import evaluate, largest_gap
 from staywatch.operators.distributions import density, shared_histogram, shares
 from staywatch.operators.frames import cells, with_all_groups
 from staywatch.operators.ranking import rank_by
-from staywatch.plans.examples import load_encoded, load_features
+from staywatch.plans.examples import is_recent, load_encoded, load_features
 from staywatch.plans.tables import MODEL_FEATURES
 from staywatch.settings import DEFAULTS, Settings
 from staywatch.sources.readers import Sources
@@ -69,13 +69,28 @@ def feature_separation(
 
     ``auc`` is below 0.5 where fraud has the lower values. ``strength`` is its distance from 0.5.
     """
-    encoded = load_encoded(spark, source, settings)
-    numbers = encoded.selectExpr("is_fraud", *(f"DOUBLE({f}) AS {f}" for f in MODEL_FEATURES))
-    values = cells(numbers, MODEL_FEATURES, keep=["is_fraud"])
-    areas = evaluate(values, "is_fraud", "value", by=["column_name"]).selectExpr(
-        "column_name AS feature", "auc", "abs(auc - 0.5) AS strength"
+    values = _feature_values(load_encoded(spark, source, settings), "is_fraud")
+    areas = evaluate(values, "side", "value", by=["feature"])
+    strengths = areas.selectExpr("feature", "auc", "abs(auc - 0.5) AS strength")
+    return rank_by(strengths, "strength", "feature")
+
+
+def feature_drift(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Measure how far each feature's distribution has moved in recent bookings, to time a refit.
+
+    ``drift`` is the largest gap between the earlier and the recent cumulative distribution.
+    """
+    values = _feature_values(load_encoded(spark, source, settings), is_recent(settings))
+    return largest_gap(values, "side", "value", by=["feature"]).selectExpr(
+        "feature", "negatives AS earlier_rows", "positives AS recent_rows", "gap AS drift"
     )
-    return rank_by(areas, "strength", "feature")
+
+
+def _feature_values(encoded: DataFrame, side: str) -> DataFrame:
+    """A row per ``feature`` and ``value`` of each row, with the SQL condition as ``side``."""
+    numbers = (f"DOUBLE({name}) AS {name}" for name in MODEL_FEATURES)
+    sided = encoded.selectExpr(f"{side} AS side", *numbers)
+    return cells(sided, MODEL_FEATURES, keep=["side"]).withColumnRenamed("column_name", "feature")
 
 
 def rank_correlations(spark: SparkSession, source: str) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staywatch.models.families import Forest
-from staywatch.models.fitting import CLASS_NAMES, LABEL
+from staywatch.models.fitting import CLASS_NAMES, LABEL, without_each_feature
 from staywatch.models.registry import StoredModel
 from staywatch.operators.curves import (
     counts_from_top,
@@ -18,8 +19,16 @@ from staywatch.operators.curves import (
 from staywatch.operators.encoding import one_hot
 from staywatch.operators.frames import spread, union_all
 from staywatch.operators.metrics import class_report, confusion
-from staywatch.plans.examples import TEST, TRAIN, forest_split, load_examples, with_layout
-from staywatch.plans.tables import features_from_sources
+from staywatch.operators.ranking import rank_by
+from staywatch.plans.examples import (
+    TEST,
+    TRAIN,
+    forest_split,
+    is_recent,
+    load_examples,
+    with_layout,
+)
+from staywatch.plans.tables import MODEL_FEATURES, features_from_sources
 from staywatch.settings import DEFAULTS, Settings
 from staywatch.sources.readers import Sources
 from staywatch.sources.store import TableStore
@@ -100,14 +109,33 @@ def forest_operating_points(
     return usable_thresholds(scored, settings)
 
 
+def forest_feature_importance(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, forest: Forest = Forest()
+) -> DataFrame:
+    """Rank the features by how much the forest's test AUC drops when it has to do without each.
+
+    A feature is taken away by giving all test rows its training mean, as if its source had failed.
+    """
+    split = forest_split(load_examples(spark, source, settings), settings)
+    train, test = split.where(TRAIN), spread(split.where(TEST))
+    classifier = forest.fit(train, settings.seed)
+    intact = evaluate(classifier.score(test), LABEL, "score").first().auc
+    ablated = without_each_feature(test, train, MODEL_FEATURES)
+    areas = evaluate(classifier.score(ablated), LABEL, "score", by=["feature"]).select(
+        "feature",
+        F.col("auc").alias("auc_without"),
+        (F.lit(intact).cast("double") - F.col("auc")).alias("auc_drop"),
+    )
+    return rank_by(areas, "auc_drop", "feature")
+
+
 def forest_out_of_time(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, forest: Forest = Forest()
 ) -> DataFrame:
     """Test, month by month, whether a forest trained on earlier bookings finds later fraud."""
     examples = load_examples(spark, source, settings)
-    is_earlier = f"booking_ts < DATE '{settings.recent_start}'"
-    classifier = forest.fit(examples.where(is_earlier), settings.seed)
-    scored = classifier.score(examples.where(f"NOT {is_earlier}")).selectExpr(
+    classifier = forest.fit(examples.where(f"NOT {is_recent(settings)}"), settings.seed)
+    scored = classifier.score(examples.where(is_recent(settings))).selectExpr(
         "trunc(DATE(booking_ts), 'MONTH') AS month", LABEL, "score"
     )
     return evaluate(scored, LABEL, "score", ["month"], settings.alert_threshold).selectExpr(

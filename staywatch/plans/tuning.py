@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from staywatch.concurrency import side_by_side
 from staywatch.models.families import Forest
-from staywatch.models.tuning import Search, forest_of, nearby, parameter_grid
+from staywatch.models.search import Search, forest_of, nearby, parameter_grid
 from staywatch.operators.running import row_numbers
 from staywatch.plans.examples import TRAIN, forest_split, load_examples
 from staywatch.settings import DEFAULTS, Settings

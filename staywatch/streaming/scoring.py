@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staywatch.models.families import Forest
 from staywatch.models.fitting import FEATURES
 from staywatch.models.registry import StoredModel
-from staywatch.plans.examples import load_examples, with_layout
+from staywatch.plans.examples import is_recent, load_examples, with_layout
 from staywatch.settings import DEFAULTS, Settings
 from staywatch.sources.readers import stream_files
 from staywatch.sources.store import TableStore
@@ -57,8 +57,8 @@ def stream_forest_scores(
     store = TableStore.for_run(spark, target)
     if store.manifest(FEED_TABLE) is None:
         examples = load_examples(spark, source, settings)
-        is_earlier = f"booking_ts < DATE '{settings.recent_start}'"
-        with_layout(forest.fit(examples.where(is_earlier), settings.seed)).save(store, STREAM_MODEL)
-        store.replace(FEED_TABLE, examples.where(f"NOT {is_earlier}").drop("copy", FEATURES))
+        classifier = forest.fit(examples.where(f"NOT {is_recent(settings)}"), settings.seed)
+        with_layout(classifier).save(store, STREAM_MODEL)
+        store.replace(FEED_TABLE, examples.where(is_recent(settings)).drop("copy", FEATURES))
     (feed,) = store.require(FEED_TABLE).parts
     return score_arrivals(store, store.path(FEED_TABLE, feed), settings)

@@ -1,6 +1,6 @@
 import json
 
-from staywatch.operators.documents import Field, field_coverage, with_fields
+from staywatch.operators.json_fields import Field, field_coverage, with_fields
 
 FIELD = Field("doc", "a.b")
 

@@ -6,10 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from staywatch.models import tuning as search_module
+from staywatch.models import search as search_module
 from staywatch.models.families import Forest
 from staywatch.models.registry import StoredModel
-from staywatch.models.tuning import TRIALS_TABLE, Search, parameter_grid
+from staywatch.models.search import TRIALS_TABLE, Search, parameter_grid
 from staywatch.operators.curves import evaluate
 from staywatch.plans import comparison, forest, tuning
 from staywatch.plans.examples import TEST, forest_split, to_examples, with_layout
@@ -101,6 +101,12 @@ def test_a_stored_model_scores_as_before_whatever_the_column_order(examples, sto
     )
 
 
+def test_the_planted_features_matter_most(spark, planted):
+    found = forest.forest_feature_importance(spark, planted, forest=SMALL).toPandas()
+    assert set(found[found["rank"] <= 5].feature) == set(MODEL_FEATURES[:5])
+    assert found.set_index("feature").auc_drop["pay_card"] == 0
+
+
 def test_later_months_are_judged_one_by_one(spark, planted, table):
     months = sorted(forest.forest_out_of_time(spark, planted, forest=SMALL).collect())
     assert [str(row.month) for row in months] == ["2024-08-01", "2024-09-01"]

@@ -5,7 +5,7 @@ import pytest
 
 from staywatch.definitions import definition
 from staywatch.operators import neighbours, oversampling
-from staywatch.operators.cells import CellTree
+from staywatch.operators.kdtree import CellTree
 from staywatch.operators.neighbours import nearest_neighbours
 from staywatch.operators.oversampling import smote, smote_without_each_fold
 from staywatch.plans.preparation import (

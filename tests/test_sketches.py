@@ -1,5 +1,7 @@
 """The approximate jobs stay within their error bounds."""
 
+from decimal import Decimal
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -60,6 +62,15 @@ def test_quantiles(spark, source):
         assert np.abs(places - size * percent / 100).min() <= 0.001 * size + 1
 
 
+def test_quantiles_of_more_and_longer_amounts_than_fit_exactly(spark):
+    top = Decimal("9999999999999999.99")
+    rows = spark.range(1_000_000).selectExpr(f"CAST({top} - id * 0.07 AS DECIMAL(18, 2)) AS amount")
+    for percent, size, amount in sketches.quantile_estimates(rows, "amount", [0, 50, 99]).collect():
+        from_top, remainder = divmod(top - amount, Decimal("0.07"))
+        assert remainder == 0
+        assert size - int(from_top) == pytest.approx(size * percent / 100, abs=size / 1000)
+
+
 def test_compact_curve_lies_on_the_exact_one(spark, source):
     curve = run_sql(definition("precision_recall_curve"), source).to_pylist()
     exact = {row["threshold"]: row for row in curve}
