@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from staywatch.functions.expressions import quoted
 from staywatch.models.fitting import FEATURES, Classifier
-from staywatch.sources.store import TableStore
+from staywatch.sources.store import Manifest, TableStore
 
 
 def assemble(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -39,7 +39,7 @@ class StoredModel:
             "features": self.features,
             "payment_indicators": self.payment_indicators,
         }
-        store.publish(name, parts, notes=notes)
+        store.publish(name, lambda _: Manifest(parts, notes=notes))
 
     @classmethod
     def load(cls, store: TableStore, name: str) -> StoredModel:

@@ -47,8 +47,8 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create the file so that readers see all of it or nothing. It must not exist yet."""
+    def create_text(self, text: str) -> bool:
+        """Create the file so that readers see all of it or nothing. False if it already exists."""
         folder = posixpath.dirname(self.uri)
         draft = Location(self._spark, f"{folder}/_draft-{uuid.uuid4().hex}")._path
         stream = self._system.create(draft, False)
@@ -56,8 +56,10 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft, self._path):
-            raise FileExistsError(f"another writer created {self.uri} first")
+        created = not self.exists() and self._system.rename(draft, self._path)
+        if not created and not self.exists():
+            raise OSError(f"cannot create {self.uri}")
+        return created
 
     def create_temporary_folder(self, prefix: str) -> str:
         """Make a uniquely named folder in this one, which goes when the application ends."""

@@ -2,7 +2,10 @@
 
 Every write goes to a new folder under ``<root>/<table>/parts``. It becomes visible only when a
 numbered manifest under ``<root>/<table>/manifests`` lists it, so a write that fails leaves the
-earlier table readable. Nothing is overwritten or deleted. A table has one writer at a time.
+earlier table readable. Nothing is overwritten or deleted.
+
+Threads of one application may write to the same table. Several applications may do so only where
+renaming a file is atomic and never overwrites, as on HDFS.
 """
 
 from __future__ import annotations
@@ -11,9 +14,10 @@ import functools
 import hashlib
 import json
 import posixpath
+import threading
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,21 +28,22 @@ from staywatch.operators.ranking import first_rows
 from staywatch.sources.files import Location
 from staywatch.sources.workspace import shared_folder
 
-# A table with this many parts is rewritten as one by the next append or upsert.
+# A table that grows beyond this many parts is compacted.
 MAX_PARTS = 32
 
+_publishing = threading.Lock()
+
 
-@dataclass(frozen=True)
-class Manifest:
+class Manifest(NamedTuple):
     """One finished version of a table or model."""
 
-    version: int
     # Folder names, oldest first. With a key, rows of later parts replace those of earlier ones.
     parts: list[str]
-    key: list[str] = field(default_factory=list)
     schema: dict | None = None
+    key: Sequence[str] = ()
     # What the writer wants to find again, such as its inputs or the last batch of a stream.
-    notes: dict = field(default_factory=dict)
+    notes: dict | None = None
+    version: int = 0
 
 
 class TableStore:
@@ -77,7 +82,8 @@ class TableStore:
 
     def replace(self, name: str, rows: DataFrame, **notes) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        return self._rows(name, self._write(name, rows, [], [], notes))
+        new = Manifest([self._write_part(name, rows)], rows.schema.jsonValue(), notes=notes)
+        return self._rows(name, self.publish(name, lambda _: new))
 
     def append(self, name: str, rows: DataFrame, **notes) -> None:
         """Add rows, creating the table if need be."""
@@ -88,17 +94,29 @@ class TableStore:
 
         Only the given rows are written. The parts are combined on reading.
         """
-        current = self.manifest(name)
-        kept = current.parts if current else []
-        if current:
-            stored = StructType.fromJson(current.schema)
+        part = self._write_part(name, rows)
+
+        def add_part(current: Manifest) -> Manifest:
+            stored = StructType.fromJson(current.schema) if current.schema else rows.schema
             if stored.simpleString() != rows.schema.simpleString():
                 raise ValueError(f"{name} is stored as {stored.simpleString()}")
-            if len(kept) > 1 and current.key != list(key):
+            if len(current.parts) > 1 and current.key != list(key):
                 raise ValueError(f"the parts of {name} are combined by key {current.key}")
-        if len(kept) >= MAX_PARTS:
-            rows, kept = _overlay(self._rows(name, current), rows, key), []
-        self._write(name, rows, kept, key, notes)
+            return Manifest([*current.parts, part], stored.jsonValue(), list(key), notes)
+
+        if len(self.publish(name, add_part).parts) > MAX_PARTS:
+            self.compact(name)
+
+    def compact(self, name: str) -> None:
+        """Rewrite the table as one part: a plain Parquet folder that any tool can read."""
+        old = self.require(name)
+        part = self._write_part(name, self._rows(name, old))
+
+        def swap_parts(current: Manifest) -> Manifest:
+            first, later = current.parts[: len(old.parts)], current.parts[len(old.parts) :]
+            return current._replace(parts=[part, *later]) if first == old.parts else current
+
+        self.publish(name, swap_parts)
 
     def sql(self, text: str, tables: Sequence[str]) -> DataFrame:
         """Answer SQL text in which the given stored tables go by their names."""
@@ -115,21 +133,20 @@ class TableStore:
         folders = Location(self.spark, self.path(name, "*")).matches()
         return [folder for folder in folders if posixpath.basename(folder) not in live]
 
-    def publish(self, name: str, parts: Sequence[str], **details) -> Manifest:
-        """Make finished folders the current version."""
-        current = self.manifest(name)
-        manifest = Manifest(current.version + 1 if current else 1, list(parts), **details)
-        path = f"{self.root}/{name}/manifests/{manifest.version:012d}.json"
-        Location(self.spark, path).create_text(json.dumps(asdict(manifest)))
-        return manifest
-
-    def _write(
-        self, name: str, rows: DataFrame, kept: list[str], key: Sequence[str], notes: dict
-    ) -> Manifest:
+    def publish(self, name: str, change: Callable[[Manifest], Manifest]) -> Manifest:
+        """Make the next version from the current one, again if another writer got there first."""
+        with _publishing:
+            while True:
+                current = self.manifest(name) or Manifest([])
+                new = change(current)._replace(version=current.version + 1)
+                path = f"{self.root}/{name}/manifests/{new.version:012d}.json"
+                if Location(self.spark, path).create_text(json.dumps(new._asdict())):
+                    return new
+
+    def _write_part(self, name: str, rows: DataFrame) -> str:
         part = uuid.uuid4().hex
         rows.write.parquet(self.path(name, part))
-        schema = rows.schema.jsonValue()
-        return self.publish(name, [*kept, part], key=list(key), schema=schema, notes=notes)
+        return part
 
     def _rows(self, name: str, manifest: Manifest) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(manifest.schema))

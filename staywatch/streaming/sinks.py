@@ -9,6 +9,7 @@ therefore grows with the keys, and is kept on disk in RocksDB rather than on the
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -24,6 +25,7 @@ _STATE_OPTIONS = {
     # Counting the keys costs a read before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 def drain(
@@ -36,7 +38,7 @@ def drain(
         .trigger(availableNow=True)
         .foreachBatch(write)
     )
-    with _unless_set(stream.sparkSession, _STATE_OPTIONS):
+    with _starting, _unless_set(stream.sparkSession, _STATE_OPTIONS):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -1,15 +1,19 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from staywatch.cli import find_jobs
 from staywatch.operators import running
 from staywatch.session import create_session
 from staywatch.sources.store import TableStore
 from tests.samples import odd_tables, write_sources
 
+TINY_SLICE_ROWS = 3
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -41,6 +45,27 @@ def empty_source(tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def run_selected_jobs(request, spark):
+    """Run the jobs that the module's selected tests name, and give each one's outcome.
+
+    On tiny tables a job mostly waits, so running several at once shortens the suite.
+    """
+    jobs = find_jobs()
+    tests = [item for item in request.session.items if item.module is request.module]
+    names = [test.callspec.params["job"] for test in tests if "job" in test.fixturenames]
+
+    def run(source: str) -> dict[str, Future]:
+        def result(name: str):
+            return jobs[name](spark, source).toArrow()
+
+        with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
+            patch.setattr(running, "MIN_SLICE_ROWS", TINY_SLICE_ROWS)
+            return {name: pool.submit(result, name) for name in names}
+
+    return run
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> TableStore:
     return TableStore(spark, str(tmp_path / "store"))
@@ -49,4 +74,4 @@ def store(spark, tmp_path) -> TableStore:
 @pytest.fixture
 def tiny_slices(monkeypatch):
     """Make running totals cut even a few rows into slices, as they do a large table."""
-    monkeypatch.setattr(running, "MIN_SLICE_ROWS", 3)
+    monkeypatch.setattr(running, "MIN_SLICE_ROWS", TINY_SLICE_ROWS)

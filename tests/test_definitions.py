@@ -4,15 +4,20 @@ import pytest
 
 from staywatch.cli import find_jobs
 from staywatch.definitions import defined, definition
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_table, run_sql
 
 JOBS = find_jobs()
 EXACT_JOBS = [name for name in defined() if name in JOBS]
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_matches_its_sql_on_odd_rows(spark, odd_source, tiny_slices, name):
-    assert_matches_sql(JOBS[name](spark, odd_source), definition(name), odd_source)
+@pytest.fixture(scope="module")
+def outcomes(run_selected_jobs, odd_source):
+    return run_selected_jobs(odd_source)
+
+
+@pytest.mark.parametrize("job", EXACT_JOBS)
+def test_job_matches_its_sql_on_odd_rows(outcomes, odd_source, job):
+    assert_same_table(outcomes[job].result(), run_sql(definition(job), odd_source))
 
 
 @pytest.mark.parametrize("name", ["matched_cases", "labelled_bookings", "encoded_features"])

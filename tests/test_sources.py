@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from staywatch import Sources
+from staywatch.concurrency import side_by_side
 from staywatch.sources import store as store_module
 from staywatch.sources.schemas import SchemaError, conform
 from staywatch.sources.workspace import shared_folder, staged
@@ -84,6 +85,20 @@ def test_upserts_and_appends_survive_compaction(spark, store, monkeypatch):
     assert len(store.require("latest").parts) == len(store.require("everything").parts) == 2
 
 
+def test_appends_side_by_side_lose_nothing(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+    side_by_side(spark, lambda n: store.append("t", spark.range(n, n + 1)), range(12))
+    assert sorted(row.id for row in store.read("t").collect()) == list(range(12))
+
+
+def test_a_writer_that_is_overtaken_builds_on_the_newer_version(spark, store, monkeypatch):
+    store.append("t", spark.range(1))
+    outdated, current = [None], store.manifest
+    monkeypatch.setattr(store, "manifest", lambda t: outdated.pop() if outdated else current(t))
+    store.append("t", spark.range(1))
+    assert store.read("t").count() == 2
+
+
 def test_rows_of_another_shape_are_not_appended(spark, store):
     store.append("t", pairs(spark))
     with pytest.raises(ValueError, match="is stored as"):
