@@ -5,9 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staywatch.functions.expressions import all_present, listed, quoted
 
+# One row in so many, chosen by its hash, is counted to find the hot keys.
+ROWS_PER_PROBE = 128
+ROWS_PER_SALT = 1_000
+MAX_SALTS = 10_000
+# Bounds the broadcast. A key beyond these holds under a thousandth of the rows and joins unsalted.
+MAX_SALTED_KEYS = 1_000
+
 
 def lookup(
     rows: DataFrame,
@@ -39,6 +47,38 @@ def large(table: DataFrame) -> DataFrame:
     return table.hint("merge")
 
 
+def lookup_large(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``lookup`` of distinct rows in a ``large`` table, with the most frequent keys salted.
+
+    Such a key's rows are spread by their content, and its table rows are repeated for each share.
+    Key sizes are estimated in a first pass, which decides only how the work is divided. In a
+    right join, a hot key's table row may also appear unmatched, for a share that got no rows.
+    """
+    content = f"xxhash64({listed(rows.columns)})"
+    hot = (
+        rows.where(f"{content} >= {2**63 - 2**64 // ROWS_PER_PROBE}L")
+        .groupBy(*on)
+        .agg(F.expr(f"count(*) * {ROWS_PER_PROBE} AS _size"))
+        .where(f"_size > {ROWS_PER_SALT}")
+        .orderBy(F.desc("_size"), *on)
+        .limit(MAX_SALTED_KEYS)
+        .selectExpr(*on, f"least(ceil(_size / {ROWS_PER_SALT}), {MAX_SALTS}) AS _salts")
+    )
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.join(F.broadcast(hot), list(on), "left")
+        return marked.selectExpr(*map(quoted, side.columns), f"{salt} AS _salt")
+
+    return lookup(
+        salted(rows, f"pmod({content}, coalesce(_salts, 1))"),
+        large(salted(table, "explode(sequence(0L, coalesce(_salts, 1) - 1))")),
+        [*on, "_salt"],
+        how,
+    ).drop("_salt")
+
+
 def with_membership(rows: DataFrame, members: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
     """Add a never-null ``flag`` that tells whether the row's key occurs in ``members``."""
     marked = members.selectExpr(*map(quoted, on)).distinct().selectExpr("*", "true AS _member")

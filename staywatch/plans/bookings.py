@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staywatch.functions.expressions import text
 from staywatch.functions.ordering import ordered_row
-from staywatch.operators.joins import large, lookup
+from staywatch.operators.joins import large, lookup, lookup_large
 from staywatch.plans.labels import BOOKING, booking_versions, in_period
 from staywatch.settings import BOOKING_OPERATION, DEFAULTS, Settings
 from staywatch.sources.readers import Sources
@@ -70,9 +70,16 @@ def booking_payments(spark: SparkSession, source: str) -> DataFrame:
     per_booking = distinct.groupBy(*BOOKING).agg(F.expr("count(*) AS payment_count"))
     bookings = booking_versions(sources["booking_log"]).select(*BOOKING).distinct()
     counted = bookings.join(large(per_booking), BOOKING, "left").fillna({"payment_count": 0})
-    # The payments lead the join, as that is the side which can be split if one booking has many.
-    paid = lookup(distinct, large(counted), BOOKING, "inner")
-    return paid.unionByName(counted.where("payment_count = 0"), allowMissingColumns=True)
+    # The payments lead the join, as theirs is the side to split if one booking has many.
+    listed = lookup_large(
+        distinct.selectExpr("*", "true AS is_payment"),
+        counted.selectExpr("*", "booking_ref AS booking"),
+        BOOKING,
+        "right",
+    )
+    return listed.where("is_payment OR payment_count = 0").selectExpr(
+        "booking AS booking_ref", *PAYMENT_COLUMNS, "payment_count"
+    )
 
 
 def credential_clients(spark: SparkSession, source: str) -> DataFrame:

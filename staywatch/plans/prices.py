@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staywatch.functions.expressions import ratio, text
 from staywatch.functions.scalars import relative_gap
-from staywatch.operators.joins import large, lookup
+from staywatch.operators.joins import lookup, lookup_large
 from staywatch.settings import DEFAULTS, GROSS_LINE, HOTEL_BEDS_UNIT, Settings
 from staywatch.sources.readers import Sources
 
@@ -46,9 +46,9 @@ def daily_rates(sales: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def rates_to_join(sources: Sources, settings: Settings) -> DataFrame:
-    """Each sold booking's ``adr``, as one side of a join."""
-    return large(daily_rates(sources["sales_lines"], settings).selectExpr("booking_ref", "adr"))
+def booking_rates(sources: Sources, settings: Settings) -> DataFrame:
+    """Just the ``adr`` of each sold booking."""
+    return daily_rates(sources["sales_lines"], settings).selectExpr("booking_ref", "adr")
 
 
 def with_price_gaps(stays: DataFrame, sources: Sources) -> DataFrame:
@@ -91,7 +91,7 @@ def booking_daily_rate(
 def price_gaps(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare every stay's daily rate with its hotel's monthly, yearly and peer-group means."""
     sources = Sources.at(spark, source)
-    rated = lookup(_stays(sources), rates_to_join(sources, settings), ["booking_ref"])
+    rated = lookup_large(_stays(sources), booking_rates(sources, settings), ["booking_ref"])
     return with_price_gaps(rated, sources)
 
 
@@ -100,9 +100,9 @@ def hotel_price_baselines(
 ) -> DataFrame:
     """Recompute each hotel's monthly and yearly price baselines from the booked daily rates."""
     sources = Sources.at(spark, source)
-    rates = rates_to_join(sources, settings).where("adr > 0")
+    rates = booking_rates(sources, settings).where("adr > 0")
     monthly = (
-        lookup(_stays(sources).dropna(), rates, ["booking_ref"], "inner")
+        lookup_large(_stays(sources).dropna(), rates, ["booking_ref"], "inner")
         .groupBy("hotel_code", F.expr("checkin_month AS arrival_month"))
         .agg(
             F.expr("count(*) AS stays"),

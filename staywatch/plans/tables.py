@@ -23,7 +23,7 @@ from staywatch.plans.labels import BOOKING, in_period, period_cases
 from staywatch.plans.prices import (
     IS_HOTEL_SALE,
     PRICE_GAPS,
-    rates_to_join,
+    booking_rates,
     sales_by_booking_ref,
     with_price_gaps,
 )
@@ -98,7 +98,8 @@ def derive_features(
 
     A booking gets one row for each distinct price baseline of its hotel and month.
     """
-    rated = _untrusted(labelled, settings).join(rates_to_join(sources, settings), BOOKING, "left")
+    rates = large(booking_rates(sources, settings))
+    rated = _untrusted(labelled, settings).join(rates, BOOKING, "left")
     return with_price_gaps(with_risk_flags(rated, sources, settings), sources).selectExpr(
         "booking_ref",
         "booking_ts",

@@ -33,12 +33,15 @@ class Location:
         return found[-1].getPath().toString() if found else None
 
     def modified(self) -> int:
+        if not self.exists():
+            raise FileNotFoundError(self.uri)
         return self._system.getFileStatus(self._path).getModificationTime()
 
     def signature(self) -> tuple[int, int, int]:
         """File count, bytes and modification time: these change when the content does."""
+        modified = self.modified()
         content = self._system.getContentSummary(self._path)
-        return content.getFileCount(), content.getLength(), self.modified()
+        return content.getFileCount(), content.getLength(), modified
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)

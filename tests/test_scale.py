@@ -1,11 +1,12 @@
 """The plans have the shapes on which their behaviour on large, skewed tables depends."""
 
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from staywatch import Sources
-from staywatch.operators.joins import lookup
+from staywatch.operators.joins import lookup, lookup_large
 from staywatch.operators.ranking import first_rows
 from staywatch.operators.sampling import stratified_split
 from staywatch.plans import documents
@@ -36,6 +37,16 @@ def test_a_hot_key_is_split_even_against_a_grouped_table(spark):
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_salted_lookup_equals_a_plain_join_in_even_tasks(spark):
+    rows = spark.range(150_000).selectExpr("IF(id % 3 = 0, 0, nullif(id, 1)) AS key", "id")
+    table = spark.range(90_000).selectExpr("nullif(id, 1) AS key", "-id AS found")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup_large(rows, table, ["key"]).withColumn("task", F.spark_partition_id())
+        result = joined.collect()
+    assert Counter(row[:3] for row in result) == Counter(rows.join(table, "key", "left").collect())
+    assert max(Counter(row.task for row in result).values()) < len(result) / 5
+
+
 def test_first_rows_are_cut_before_the_shuffle(spark):
     rows = spark.range(900).selectExpr("id % 2 AS key", "id")
     plan = plan_of(first_rows(rows, ["key"], ["id"], 21))

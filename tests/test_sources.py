@@ -31,6 +31,11 @@ def test_files_that_lack_a_column_are_not_read_as_nulls(spark, tmp_path):
         Sources.at(spark, str(tmp_path))["fraud_cases"]
 
 
+def test_a_missing_source_is_named(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="login_events.parquet"):
+        Sources.at(spark, str(tmp_path))["login_events"]
+
+
 def test_sources_can_be_catalog_tables(spark, odd_source):
     cases = Sources.at(spark, odd_source)["fraud_cases"]
     cases.createOrReplaceGlobalTempView("fraud_cases")
