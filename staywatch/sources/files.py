@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def qualified(self) -> str:
+        """The full URI, with the scheme of the file system that Spark would use for it."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def is_folder(self) -> bool:
         return self._system.getFileStatus(self._path).isDirectory()
 
@@ -50,16 +56,20 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> bool:
-        """Create the file so that readers see all of it or nothing. False if it already exists."""
-        folder = posixpath.dirname(self.uri)
-        draft = Location(self._spark, f"{folder}/_draft-{uuid.uuid4().hex}")._path
-        stream = self._system.create(draft, False)
+    def create(self, content: bytes) -> None:
+        """Write a new file."""
+        stream = self._system.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
-        created = not self.exists() and self._system.rename(draft, self._path)
+
+    def create_text(self, text: str) -> bool:
+        """Create the file so that readers see all of it or nothing. False if it already exists."""
+        folder = posixpath.dirname(self.uri)
+        draft = Location(self._spark, f"{folder}/_draft-{uuid.uuid4().hex}")
+        draft.create(text.encode())
+        created = not self.exists() and self._system.rename(draft._path, self._path)
         if not created and not self.exists():
             raise OSError(f"cannot create {self.uri}")
         return created
@@ -70,3 +80,13 @@ class Location:
         self._system.mkdirs(folder._path)
         self._system.deleteOnExit(folder._path)
         return folder.uri
+
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[str]:
+        """Make a uniquely named folder in this one, which goes when the block ends."""
+        folder = Location(self._spark, self.create_temporary_folder(prefix))
+        try:
+            yield folder.uri
+        finally:
+            self._system.delete(folder._path, True)
+            self._system.cancelDeleteOnExit(folder._path)

@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+import io
 import re
 import tempfile
+import threading
 import uuid
+import zipfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from staywatch.sources.files import Location
 
+Stage = Callable[[DataFrame], DataFrame]
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_lock = threading.RLock()
 _scratch_folders: dict[str, str] = {}
+_supplied_applications: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,20 +38,65 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _scratch_folder(spark: SparkSession) -> str:
-    parent = shared_folder(spark)
-    if parent not in _scratch_folders:
-        _scratch_folders[parent] = Location(spark, parent).create_temporary_folder("scratch")
-    return _scratch_folders[parent]
+    with _lock:
+        parent = shared_folder(spark)
+        if parent not in _scratch_folders:
+            _scratch_folders[parent] = Location(spark, parent).create_temporary_folder("scratch")
+        return _scratch_folders[parent]
+
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder. What is put there lasts as long as the application."""
+    return f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
 
-def staged(rows: DataFrame) -> DataFrame:
+
+def staged(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and continue from that table.
 
     Like a checkpoint, this cuts the lineage. Unlike one, later passes read only the columns they
-    need, and Spark knows the table's size when it chooses a join. The table lasts as long as the
-    application.
+    need, and Spark knows the table's size when it chooses a join. Unless it is given a new
+    ``path``, the table lasts as long as the application.
     """
-    spark = rows.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
+    path = path or scratch_path(rows.sparkSession)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def staged_and_freed(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """``staged``, freeing the shuffle files behind the table at once.
+
+    Spark otherwise keeps them until a garbage collection, so that a job of many steps would need
+    the disk of all steps rather than that of the largest.
+    """
+    options = rows.sparkSession.conf
+    was_off = options.get(_FREE_SHUFFLES) == "false"
+    options.set(_FREE_SHUFFLES, "true")
+    try:
+        return staged(rows, path)
+    finally:
+        if was_off:
+            options.set(_FREE_SHUFFLES, "false")
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[Stage]:
+    """Give a function like ``staged_and_freed`` whose tables are removed when the block ends."""
+    with Location(spark, _scratch_folder(spark)).temporary_folder("steps") as folder:
+        yield lambda rows: staged_and_freed(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, installed there or not."""
+    package = Path(__file__).resolve().parents[1]
+    with _lock:
+        # A package that is no folder came as an archive through --py-files, and is shipped already.
+        if spark.sparkContext.applicationId in _supplied_applications or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        location = Location(spark, f"{scratch_path(spark)}.zip")
+        location.create(content.getvalue())
+        spark.sparkContext.addPyFile(location.qualified())
+        _supplied_applications.add(spark.sparkContext.applicationId)
