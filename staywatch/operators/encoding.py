@@ -13,18 +13,15 @@ from staywatch.operators.frames import value_counts
 from staywatch.operators.joins import lookup
 from staywatch.operators.ranking import first_rows
 from staywatch.operators.running import row_numbers
+from staywatch.sources.workspace import staged
 
-# One indicator per level stops making sense long before this many.
-MAX_LEVELS = 10_000
 
+def fit_levels(rows: DataFrame, column: str) -> list[str]:
+    """All distinct non-null texts of a column, by code point, to name columns after.
 
-def fit_levels(rows: DataFrame, column: str, max_levels: int = MAX_LEVELS) -> list[str]:
-    """The distinct non-null texts of a column, by code point. Too many are an error."""
-    distinct = rows.select(column).dropna().distinct()
-    levels = [row[0] for row in distinct.orderBy(column).limit(max_levels + 1).collect()]
-    if len(levels) > max_levels:
-        raise ValueError(f"{column} has over {max_levels} levels; use label_encode instead")
-    return levels
+    They are fetched, as a schema has to be. ``with_indicators`` needs no such list.
+    """
+    return sorted(row[0] for row in rows.select(column).dropna().distinct().collect())
 
 
 def one_hot(rows: DataFrame, column: str, names: Mapping[str, str]) -> DataFrame:
@@ -33,10 +30,18 @@ def one_hot(rows: DataFrame, column: str, names: Mapping[str, str]) -> DataFrame
     return rows.selectExpr("*", *indicators).drop(column)
 
 
-def one_hot_array(column: str, levels: Sequence[str]) -> Column:
-    """The indicators of ``one_hot`` as one array, in the order of the levels."""
-    indicators = ", ".join(_is_level(column, level) for level in levels)
-    return F.expr(f"CAST(array({indicators}) AS ARRAY<INT>)")
+def with_indicators(rows: DataFrame, column: str, training: DataFrame) -> DataFrame:
+    """Add ``indicators``: a 0/1 entry for each level that the column has in ``training``.
+
+    The levels go by code point, and other values give all zeros. They stay in a table, so neither
+    the plan nor anything fetched grows with their number.
+    """
+    codes = staged(fit_codes(value_counts(training, [column]).dropna()))
+    count = codes.count()
+    coded = lookup(rows, codes.selectExpr(f"value AS {quoted(column)}", "code AS _code"), [column])
+    known = f"array_repeat(0, _code) || array(1) || array_repeat(0, {count} - _code - 1)"
+    indicators = F.expr(f"coalesce({known}, array_repeat(0, {count}))")
+    return coded.withColumn("indicators", indicators).drop("_code")
 
 
 def _is_level(column: str, level: str) -> str:

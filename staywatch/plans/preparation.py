@@ -41,8 +41,7 @@ def one_hot_fitted_levels(
     rows = Sources.at(spark, source)["booking_log"].selectExpr(
         "booking_ref", "booking_ts", f"coalesce(channel, {text(MISSING_CATEGORY)}) AS level"
     )
-    levels = encoding.fit_levels(rows.where(in_period("booking_ts", settings)), "level")
-    encoded = rows.withColumn("indicators", encoding.one_hot_array("level", levels))
+    encoded = encoding.with_indicators(rows, "level", rows.where(in_period("booking_ts", settings)))
     return encoded.selectExpr("*", "NOT array_contains(indicators, 1) AS unseen")
 
 

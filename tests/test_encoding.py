@@ -1,7 +1,9 @@
-import pytest
+from datetime import datetime
 
 from staywatch.operators import encoding
 from staywatch.operators.frames import value_counts
+from staywatch.plans.preparation import one_hot_fitted_levels
+from tests.samples import version, write_sources
 
 
 def texts(spark, *values):
@@ -14,13 +16,21 @@ def test_one_hot_gives_unseen_values_all_zeros(spark):
     rows = texts(spark, levels[2], "new", None)
     encoded = encoding.one_hot(rows, "kind", dict(zip(levels, "xyz")))
     assert encoded.collect() == [(0, 0, 0, 1), (1, 0, 0, 0), (2, 0, 0, 0)]
-    assert rows.select(encoding.one_hot_array("kind", levels)).first()[0] == [0, 0, 1]
-    assert rows.select(encoding.one_hot_array("kind", [])).first()[0] == []
-
-
-def test_too_many_levels_are_an_error_not_a_cut(spark):
-    with pytest.raises(ValueError, match="over 2 levels"):
-        encoding.fit_levels(texts(spark, *"abc"), "kind", max_levels=2)
+    for training, expected in ((texts(spark, *levels, None), [0, 0, 1]), (texts(spark), [])):
+        found = dict(encoding.with_indicators(rows, "kind", training).drop("kind").collect())
+        assert found == {0: expected, 1: [0] * len(expected), 2: [0] * len(expected)}
+
+
+def test_any_number_of_levels_is_kept(spark, tmp_path):
+    levels = [f"{n:05d}" for n in range(10_050)]
+    assert encoding.fit_levels(texts(spark, *levels), "kind") == levels
+    log = [version(level, channel=level) for level in levels]
+    log.append(version("late", channel="new", booking_ts=datetime(2025, 1, 1)))
+    encoded = one_hot_fitted_levels(spark, write_sources(tmp_path, booking_log=log))
+    shape = "size(indicators)", "array_position(indicators, 1)"
+    found = encoded.selectExpr("level", *shape, "unseen")
+    expected = [(level, len(levels), place, False) for place, level in enumerate(levels, 1)]
+    assert sorted(found.collect()) == [*expected, ("new", len(levels), 0, True)]
 
 
 def test_label_codes_follow_code_points_with_null_last(spark):
