@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 
 from staywatch.functions.expressions import quoted, text
 
-_END_MARK = "end of document"
-# Enough optional digits to write any double without an exponent.
-_PLAIN_NUMBER = "concat('0.', repeat('#', 340))"
+# From the last match on: all strings and punctuation up to a number, and then the number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9eE.+-]++)'
+# A number whose plain text would take more zeros than this keeps its exponent.
+_MAX_ZEROS = 100_000
 
 
 class Field(NamedTuple):
@@ -63,41 +64,70 @@ def _tree(document: str) -> str:
     return quoted(f"_tree_{document}")
 
 
+def _mark(document: str) -> str:
+    """The column with a text that the document cannot hold: its own digest."""
+    return quoted(f"_mark_{document}")
+
+
 def _read(field: Field, kind: str) -> str:
     return f"try_variant_get({_tree(field.document)}, {text('$[0].' + field.path)}, '{kind}')"
 
 
 def _tidied(raw: str, field: Field) -> str:
-    """Undo what Spark does to two rare kinds of value: exponents in numbers, and sorted keys.
+    """Undo what Spark does to two rare kinds of value: numbers made doubles, and sorted keys.
 
     Looking up a value's kind is slow, so it is done only if the text has the looks of one. The
-    lambda keeps that rare path out of the generated code, which with ten fields would otherwise
-    grow too large for the JVM to compile.
+    lambda keeps that path out of the generated code, which with ten fields would otherwise grow too
+    large for the JVM to compile.
     """
     looks_rare = f"""startswith({raw}, '{{') OR startswith({raw}, '[')
-        OR {raw} < ':' AND (endswith({raw}, '.0') OR contains({raw}, 'E'))"""
-    by_kind = f"""CASE
-        WHEN kind = 'DOUBLE' THEN format_number(try_cast({raw} AS DOUBLE), {_PLAIN_NUMBER})
-        WHEN kind = 'STRING' THEN {raw}
-        ELSE get_json_object({quoted(field.document)}, {text('$.' + field.path)}) END"""
+        OR {raw} < ':' AND contains({raw}, '.') OR endswith({raw}, 'Infinity')"""
+    by_kind = f"""IF(kind = 'STRING' OR startswith(kind, 'DECIMAL'), {raw},
+        transform(array({_as_written(field)}), written ->
+            IF(kind = 'DOUBLE', {_plain_decimal("written")}, written))[0])"""
     kind = f"schema_of_variant({_read(field, 'variant')})"
     return f"IF({looks_rare}, transform(array({kind}), kind -> {by_kind})[0], {raw})"
 
 
+def _as_written(field: Field) -> str:
+    """A value's compact JSON. Numbers keep their digits by passing the parser as marked strings."""
+    mark = _mark(field.document)
+    protected = f"""regexp_replace({quoted(field.document)}, {text(_NEXT_NUMBER)},
+        '$1"' || {mark} || '$2"')"""
+    found = f"get_json_object({protected}, {text('$.' + field.path)})"
+    return f"""regexp_replace({found}, '"?' || {mark} || '([^"]+)"?', '$1')"""
+
+
+def _plain_decimal(number: str) -> str:
+    """A JSON number without exponent and spare zeros, by moving the point among its digits."""
+    whole, fraction, exponent = (
+        f"regexp_extract({number}, '{pattern}')"
+        for pattern in ("([0-9]+)", "[.]([0-9]+)", "[eE](.+)")
+    )
+    moved = f"""regexp_replace(
+        overlay(repeat('0', 1 - least(shift, 0)) || {whole} || {fraction} || repeat('0', shift)
+            PLACING '.' FROM length({whole}) + greatest(shift, 0) + 2 FOR 0),
+        '^0+(?=[0-9])|[.]0*+$|(?<=[1-9])0++$', '')"""
+    sign = f"IF({number} RLIKE '^-[0.]*[1-9]', '-', '')"
+    return f"""transform(array(try_cast(coalesce(nullif({exponent}, ''), '0') AS INT)), shift ->
+        IF(shift >= -{_MAX_ZEROS} AND shift <= {_MAX_ZEROS}, {sign} || {moved}, {number}))[0]"""
+
+
 def _parsed(rows: DataFrame, documents: list[str]) -> DataFrame:
     """Add each document as the first entry of a variant array, or null if it is malformed.
 
     Spark's parser stops after the first value and ignores whatever follows. So each text is parsed
-    inside an array, and counts only if an end mark comes right after it.
+    inside an array, and counts only if its mark comes right after it.
     """
-    closing = text(f',"{_END_MARK}"]')
+    marks = (f"md5({quoted(document)}) AS {_mark(document)}" for document in documents)
     wrapped = (
-        f"try_parse_json(concat('[', {quoted(document)}, {closing})) AS _wrapped{i}"
+        f"""try_parse_json(concat('[', {quoted(document)}, ',"', {_mark(document)}, '"]'))
+            AS _wrapped{i}"""
         for i, document in enumerate(documents)
     )
     trees = (
-        f"""IF(try_variant_get(_wrapped{i}, '$[1]', 'string') = {text(_END_MARK)},
+        f"""IF(try_variant_get(_wrapped{i}, '$[1]', 'string') = {_mark(document)},
             _wrapped{i}, NULL) AS {_tree(document)}"""
         for i, document in enumerate(documents)
     )
-    return rows.selectExpr("*", *wrapped).selectExpr("*", *trees)
+    return rows.selectExpr("*", *marks).selectExpr("*", *wrapped).selectExpr("*", *trees)

@@ -14,6 +14,17 @@ PRESENT = {
     '{"a":{"b":1e2}}': "100",
     '{"a":{"b":-1.5E-7}}': "-0.00000015",
     '{"a":{"b":12345678901234567890.10}}': "12345678901234567890.1",
+    '{"a":{"b":1.2345678901234567891e5}}': "123456.78901234567891",
+    '{"a":{"b":1.50000000000000000001E+0}}': "1.50000000000000000001",
+    '{"x":"7\\"-8","y":[-1,true],"a":{"b":0.0120e2}}': "1.2",
+    '{"a":{"b":' + "123456789" * 5 + "0}}": "123456789" * 5 + "0",
+    '{"a":{"b":1e400}}': "1" + "0" * 400,
+    '{"a":{"b":-1e400}}': "-1" + "0" * 400,
+    '{"a":{"b":10e-401}}': "0." + "0" * 399 + "1",
+    '{"a":{"b":-0e0}}': "0",
+    '{"a":{"b":1e99999999999}}': "1e99999999999",
+    '{"a":{"b":"Infinity"}}': "Infinity",
+    '{"a":{"b":[0.0001, 20000000.5, "3", {"4": -5}]}}': '[0.0001,20000000.5,"3",{"4":-5}]',
     '{"a":{"b":false}}': "false",
     '{"a":{"b":{"z": 1, "y": [2, "é"]}}}': '{"z":1,"y":[2,"é"]}',
     '{"a":{"b":[ ]}}': "[]",
@@ -24,6 +35,7 @@ ABSENT = ['{"a":{"b":null}}', '{"a":{"B":1}}', '{"a":[{"b":1}]}', '[{"a":{"b":1}
 # Deliberately broken documents, made up for the test.
 MALFORMED = ["", "  ", '{"a":{"b":1}', '{"a":{"b":1}} x', '{"a":{"b":1}}]', '{"a":{"b":1}},2']
 MALFORMED += ['{"a":{"b":1}}{}', "{'a':{'b':1}}", '{"a":{"b":1,}}', '{"a":{"b":NaN}}']
+MALFORMED += ['{"a":{"b":1}},"end of document"] junk']
 
 
 def documents(spark):
