@@ -23,11 +23,21 @@ Pair = tuple[str, str]
 
 
 def pearson(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's ``correlation`` for every ordered pair of columns, each also with itself."""
-    pairs = list(itertools.combinations_with_replacement(columns, 2))
-    values = pair_values(rows, {pair: (finite(pair[0]), finite(pair[1])) for pair in pairs})
+    """Pearson's ``correlation`` for every ordered pair of columns, each also with itself.
+
+    A first pass finds each column's mean and whether it has gaps. One aggregate does the rest.
+    """
+    numbers = rows.selectExpr(*(f"{finite(name)} AS {quoted(name)}" for name in columns))
+    names = list(map(quoted, columns))
+    facts = (f"struct(coalesce(avg({name}), 0D), any({name} IS NULL))" for name in names)
+    means, has_nulls = zip(*numbers.selectExpr(*facts).first())
+    centred = numbers.selectExpr(
+        *(f"{name} - DOUBLE('{mean}') AS {name}" for name, mean in zip(names, means))
+    )
+    gappy = set(itertools.compress(columns, has_nulls))
+    pairs = _where_both_present(itertools.combinations_with_replacement(columns, 2), gappy)
     mirrored = "struct(column_a, column_b), struct(column_b AS column_a, column_a AS column_b)"
-    return _for_all_pairs(_correlate(values), pairs).selectExpr(
+    return _correlate(centred, pairs).selectExpr(
         f"inline(array_distinct(array({mirrored})))",
         "IF(column_a = column_b, sign(correlation), correlation) AS correlation",
     )
@@ -37,34 +47,30 @@ def spearman(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``spearman``, the correlation of mean ranks, for each pair of numeric columns.
 
     A column is ranked once for all partners without nulls, and once more for each partner with.
+    The cells of all rankings go through one join and are then regrouped by row, so the number of
+    shuffles does not depend on the number of columns.
     """
-    has_nulls = rows.selectExpr(*(f"any({quoted(name)} IS NULL)" for name in columns)).first()
+    rows = staged(rows.selectExpr(*map(quoted, columns), "monotonically_increasing_id() AS _row"))
+    size, *has_nulls = rows.selectExpr(
+        "count(*)", *(f"any({quoted(name)} IS NULL)" for name in columns)
+    ).first()
     gappy = set(itertools.compress(columns, has_nulls))
-
-    def beside(column: str, partner: str) -> str:
-        if partner in gappy:
-            return f"IF({quoted(partner)} IS NULL, NULL, {quoted(column)})"
-        return quoted(column)
-
-    pairs = {(a, b): (beside(a, b), beside(b, a)) for a, b in itertools.combinations(columns, 2)}
+    pairs = _where_both_present(itertools.combinations(columns, 2), gappy)
     rankings = list(dict.fromkeys(itertools.chain(*pairs.values())))
-    ranked = rows.selectExpr(f"array({', '.join(rankings)}) AS cells")
-    counts = ranked.selectExpr("posexplode(cells) AS (ranking, value)").dropna()
-    counts = counts.groupBy("ranking", "value").count()
+    cells = rows.selectExpr("_row", f"posexplode(array({', '.join(rankings)})) AS (ranking, value)")
+    counts = cells.dropna().groupBy("ranking", "value").count()
     ranks = staged(
         running(counts, ["ranking"], ["value"], {"last": "count"}).selectExpr(
-            "ranking", "value", "last - (count - 1) / 2 AS rank"
+            "ranking", "value", f"last - (count + {size}) / 2 AS rank"
         )
     )
-    for i in range(len(rankings)):
-        own = ranks.where(f"ranking = {i}").selectExpr("value", f"rank AS rank{i}")
-        ranked = lookup(ranked.withColumn("value", F.expr(f"cells[{i}]")), own, ["value"])
-    values = pair_values(
-        ranked, {pair: [f"rank{rankings.index(side)}" for side in pairs[pair]] for pair in pairs}
-    )
-    return _for_all_pairs(_correlate(values), pairs).selectExpr(
-        *PAIR, "coalesce(row_count, 0) AS row_count", "correlation AS spearman"
+    ranked = (
+        lookup(cells.dropna(), ranks, ["ranking", "value"])
+        .groupBy("_row")
+        .agg(*(F.expr(f"max(IF(ranking = {i}, rank, NULL)) AS r{i}") for i in range(len(rankings))))
     )
+    sides = {pair: [f"r{rankings.index(side)}" for side in pairs[pair]] for pair in pairs}
+    return _correlate(ranked, sides).withColumnRenamed("correlation", "spearman")
 
 
 def cramers_v(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -167,13 +173,42 @@ def _for_all_pairs(measures: DataFrame, pairs: Sequence[Pair]) -> DataFrame:
     return named_pairs(places.join(measures, "pair", "left"), pairs)
 
 
-def _correlate(values: DataFrame) -> DataFrame:
+def _where_both_present(pairs: Iterable[Pair], gappy: set[str]) -> dict[Pair, Sequence[str]]:
+    """For each pair, SQL for its two values, each null wherever the other is."""
+
+    def beside(column: str, partner: str) -> str:
+        if partner in gappy and partner != column:
+            return f"IF({quoted(partner)} IS NULL, NULL, {quoted(column)})"
+        return quoted(column)
+
+    return {(a, b): (beside(a, b), beside(b, a)) for a, b in pairs}
+
+
+def _correlate(rows: DataFrame, pairs: dict[Pair, Sequence[str]]) -> DataFrame:
+    """``row_count`` and ``correlation`` of each pair of SQL values, from one row of plain sums.
+
+    The two values of a pair must be null together, and centred near 0 to keep the sums precise.
+    """
+    values = list(dict.fromkeys(itertools.chain(*pairs.values())))
     # Constant columns are told by their extremes, as rounding can leave them a tiny variance.
-    return values.groupBy("pair").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr(
-            """IF(min(a) < max(a) AND min(b) < max(b) AND stddev_pop(a) * stddev_pop(b) > 0,
-                greatest(-1D, least(1D, covar_pop(a, b) / (stddev_pop(a) * stddev_pop(b)))),
-                NULL) AS correlation"""
-        ),
+    moments = (
+        f"""struct(count({x}) AS n, sum({x}) AS total, sum({x} * {x}) AS squares,
+            min({x}) < max({x}) AS varies)"""
+        for x in values
+    )
+    products = (f"sum({a} * {b})" for a, b in pairs.values())
+    firsts, seconds = (
+        f"array({', '.join(str(values.index(value)) for value in side)})"
+        for side in zip(*pairs.values())
+    )
+    spread = " * ".join(f"sqrt({x}.squares - {x}.total * {x}.total / {x}.n)" for x in "ab")
+    quotient = f"nanvl(try_divide(product - a.total * b.total / a.n, {spread}), NULL)"
+    sums = rows.selectExpr(*(f"array({', '.join(terms)})" for terms in (moments, products)))
+    measures = (
+        sums.toDF("moments", "products")
+        .selectExpr("moments", "posexplode(products) AS (pair, product)")
+        .selectExpr("*", f"moments[{firsts}[pair]] AS a", f"moments[{seconds}[pair]] AS b")
+        .selectExpr("pair", "a.n AS row_count", f"IF(a.varies AND b.varies, {quotient}, NULL) AS r")
+        .selectExpr("pair", "row_count", "IF(abs(r) > 1, sign(r), r) AS correlation")
     )
+    return named_pairs(measures, pairs)

@@ -205,17 +205,24 @@ def _bin(field: T.StructField, low, high, bins: int) -> tuple[str, str]:
     return number, f"array({', '.join(f'{float(edge)!r}D' for edge in edges)})"
 
 
-def alerts(rows: DataFrame, limits: AlertLimits = AlertLimits()) -> DataFrame:
+def alerts(
+    rows: DataFrame,
+    limits: AlertLimits = AlertLimits(),
+    summary: DataFrame | None = None,
+    correlations: DataFrame | None = None,
+) -> DataFrame:
     """One row per column and ``alert`` that holds, with the ``measure`` that raised it.
 
-    NaN and infinite cells count as missing, and an undefined measure raises nothing.
+    NaN and infinite cells count as missing, and an undefined measure raises nothing. For a table
+    without such cells, its ``column_summary`` and ``pearson`` matrix may be given if they are at
+    hand.
     """
     rows = rows.withColumns({name: F.expr(finite(name)) for name in columns_of(rows, *_FLOATING)})
     is_text = _among(columns_of(rows, T.StringType))
     imbalance = f"IF({is_text} AND distinct_count > 1, 1 - entropy / ln(distinct_count), NULL)"
     raised = [
         _raise(
-            column_summary(rows),
+            column_summary(rows) if summary is None else summary,
             constant=("distinct_count", "= 1"),
             unique=("IF(distinct_count = row_count, distinct_count, NULL)", "> 1"),
             missing=("try_divide(missing_count, row_count)", f"> {limits.missing!r}D"),
@@ -233,7 +240,8 @@ def alerts(rows: DataFrame, limits: AlertLimits = AlertLimits()) -> DataFrame:
             )
         )
         closest = (
-            pearson(rows, numeric)
+            (pearson(rows, numeric) if correlations is None else correlations)
+            .where(F.col("column_a").isin(numeric) & F.col("column_b").isin(numeric))
             .where("column_a != column_b")
             .groupBy(F.expr("column_a AS column_name"))
             .agg(F.expr("max(abs(correlation)) AS strongest"))

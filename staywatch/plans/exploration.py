@@ -13,6 +13,7 @@ from staywatch.plans.examples import is_recent, load_encoded, load_features
 from staywatch.plans.tables import MODEL_FEATURES
 from staywatch.settings import DEFAULTS, Settings
 from staywatch.sources.readers import Sources
+from staywatch.sources.workspace import staged
 
 PEER_GAP = "price_gap_cluster"
 
@@ -58,7 +59,7 @@ def feature_correlations(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Compute the Pearson correlation matrix of the model features and the label."""
-    encoded = load_encoded(spark, source, settings)
+    encoded = staged(load_encoded(spark, source, settings))
     return pearson(encoded, [*MODEL_FEATURES, "is_fraud"])
 
 

@@ -47,11 +47,12 @@ def feature_profile_report(
         "rank_correlations": lambda: spearman(numbers, numbers.columns),
         "associations": lambda: cramers_v(rows, categories),
         "interactions": lambda: profiling.joint_distributions(numbers),
-        "alerts": lambda: profiling.alerts(rows),
     }
     store = TableStore.for_source(spark, source, target)
     side_by_side(spark, lambda name: store.replace(f"profile_{name}", sections[name]()), sections)
     columns, numeric = store.read("profile_columns"), store.read("profile_numeric")
+    matrix = store.read("profile_correlations")
+    store.replace("profile_alerts", profiling.alerts(rows, summary=columns, correlations=matrix))
     return columns.join(numeric, "column_name", "left").selectExpr(
         "column_name",
         "row_count",

@@ -6,7 +6,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from staywatch.definitions import definition
 from staywatch.operators import correlation, distributions, profiling
+from staywatch.plans.examples import load_encoded
+from staywatch.plans.profiles import feature_profile_report
+from staywatch.settings import DEFAULTS
+from staywatch.sources.workspace import staged
+from tests.compare import assert_same_rows, run_sql
 
 
 def test_numeric_summary_of_short_and_constant_columns(spark):
@@ -106,3 +112,35 @@ def test_signed_zeros_and_nans_are_one_value_each(spark):
     rows = spark.createDataFrame(zip([0.0, -0.0, math.nan, math.nan, None]), "`a.b` double")
     assert profiling.overview(rows).first() == (5, 1, 3, 0.6, 2, 2)
     assert profiling.column_summary(rows).first()[:5] == ("a.b", 5, 1, 2, 0)
+
+
+def test_the_report_replaces_all_nine_sections(spark, odd_source, store):
+    names = "overview columns numeric values correlations rank_correlations associations"
+    names = [*names.split(), "interactions", "alerts"]
+    for name in names:
+        store.replace(f"profile_{name}", spark.range(1))
+    feature_profile_report(spark, odd_source, store.root)
+    stored = {name: store.read(f"profile_{name}").toPandas() for name in names}
+    table = run_sql(definition("encoded_features"), odd_source).to_pandas()
+    numbers = table.drop(columns=["booking_ref", "booking_ts"]).astype(float)
+
+    overview = stored["overview"].iloc[0]
+    assert (overview.row_count, overview.duplicate_rows) == (len(table), table.duplicated().sum())
+    distinct = stored["columns"].set_index("column_name").distinct_count
+    assert len(distinct) == 16 and distinct["booking_ref"] == table.booking_ref.nunique()
+    medians = stored["numeric"].set_index("column_name").p50
+    assert medians.to_dict() == pytest.approx(numbers.median().to_dict())
+    top = stored["values"].query("kind == 'frequent' and rank == 1").set_index("column_name")
+    assert top.row_count["lead_time_days"] == table.lead_time_days.value_counts().max()
+    for name, measure, expected, size in (
+        ("correlations", "correlation", numbers.corr(), 196),
+        ("rank_correlations", "spearman", numbers.round(9).corr("spearman"), 91),
+        ("associations", "cramers_v", numbers.corr().abs(), 21),
+    ):
+        found = stored[name].set_index(correlation.PAIR)[measure]
+        wanted = [expected.loc[pair] for pair in found.index]
+        assert len(found) == size and list(found) == pytest.approx(wanted, abs=1e-3, nan_ok=True)
+    per_pair = stored["interactions"].groupby(correlation.PAIR).row_count.sum()
+    assert per_pair.tolist() == [len(table)] * 91
+    rows = staged(load_encoded(spark, odd_source, DEFAULTS))
+    assert_same_rows(store.read("profile_alerts"), profiling.alerts(rows))
