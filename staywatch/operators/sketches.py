@@ -1,9 +1,13 @@
-"""One-pass estimates in fixed memory, for a first look at tables too large to profile exactly."""
+"""One-pass estimates in fixed memory, for a first look at tables too large to profile exactly.
+
+Sketches are merged in two levels, first within bundles of partitions, so that no task receives one
+from every partition.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,19 +18,31 @@ from staywatch.functions.expressions import quoted, text
 REGISTER_BITS = 15
 # A KLL sketch of this size is exact up to as many rows; beyond, ranks are off by about 0.02%.
 QUANTILE_SKETCH_SIZE = 16_000
+# Up to a million partitions, no task then merges more sketches of a kind than this.
+PARTITIONS_PER_BUNDLE = 1_000
+
+
+def _per_bundle(rows: DataFrame, aggregates: Iterable[str], by: Sequence[str] = ()) -> DataFrame:
+    bundled = rows.selectExpr("*", f"spark_partition_id() DIV {PARTITIONS_PER_BUNDLE} AS _bundle")
+    return bundled.groupBy("_bundle", *by).agg(*map(F.expr, aggregates))
 
 
 def distinct_estimates(rows: DataFrame) -> DataFrame:
     """Per column, the exact number of values and an estimate of the distinct ones."""
 
-    def measures(name: str) -> str:
-        column = quoted(name)
+    def sketched(column: str) -> str:
         # Hashing first lets the sketch take any type, and empty text, which it would skip.
         sketch = f"hll_sketch_agg(IF({column} IS NULL, NULL, xxhash64({column})), {REGISTER_BITS})"
-        return f"""struct({text(name)} AS column_name, count({column}) AS value_count,
-            least(count({column}), hll_sketch_estimate({sketch})) AS distinct_estimate)"""
+        return f"struct(count({column}) AS n, {sketch} AS sketch) AS {column}"
+
+    def merged(name: str) -> str:
+        count = f"coalesce(sum({quoted(name)}.n), 0)"
+        estimate = f"hll_sketch_estimate(hll_union_agg({quoted(name)}.sketch, true))"
+        return f"""struct({text(name)} AS column_name, {count} AS value_count,
+            least({count}, {estimate}) AS distinct_estimate)"""
 
-    summary = rows.selectExpr(f"array({', '.join(map(measures, rows.columns))}) AS columns")
+    bundles = _per_bundle(rows, (sketched(quoted(name)) for name in rows.columns))
+    summary = bundles.selectExpr(f"array({', '.join(map(merged, rows.columns))}) AS columns")
     return summary.selectExpr("inline(columns)")
 
 
@@ -39,15 +55,19 @@ def frequent_values(rows: DataFrame, min_share: float) -> DataFrame:
     tracked = math.ceil(16 / min_share)
     cutoff = 0.75 * min_share
 
-    def measures(name: str) -> str:
+    def sketched(name: str) -> str:
         column = quoted(name)
-        top = f"approx_top_k(STRING({column}), {math.ceil(2 / min_share)}, {tracked})"
-        return f"""struct({text(name)} AS column_name, count({column}) AS total,
-            {top} FILTER (WHERE {column} IS NOT NULL) AS top)"""
+        sketch = f"approx_top_k_accumulate(STRING({column}), {tracked})"
+        return f"""struct({text(name)} AS column_name, count({column}) AS n,
+            {sketch} FILTER (WHERE {column} IS NOT NULL) AS sketch)"""
 
+    merged = f"approx_top_k_combine(sketch, {tracked})"
+    top = f"approx_top_k_estimate({merged}, {math.ceil(2 / min_share)})"
     return (
-        rows.selectExpr(f"array({', '.join(map(measures, rows.columns))}) AS columns")
+        _per_bundle(rows, [f"array({', '.join(map(sketched, rows.columns))}) AS columns"])
         .selectExpr("inline(columns)")
+        .groupBy("column_name")
+        .agg(F.expr("sum(n) AS total"), F.expr(f"{top} AS top"))
         .selectExpr("column_name", "inline(top) AS (value, count_estimate)", "total")
         .where(f"count_estimate >= total * {cutoff!r}D")
     )
@@ -65,10 +85,12 @@ def quantile_estimates(
     units = 10**kind.scale
     sketch = f"kll_sketch_agg_bigint(BIGINT({value} * {units}), {QUANTILE_SKETCH_SIZE})"
     shares = ", ".join(f"{percent / 100!r}D" for percent in percents)
+    merged = f"kll_merge_agg_bigint(sketch, {QUANTILE_SKETCH_SIZE}) AS sketch"
+    present = rows.where(f"{value} IS NOT NULL")
     return (
-        rows.where(f"{value} IS NOT NULL")
+        _per_bundle(present, ["count(*) AS n", f"{sketch} AS sketch"], groups)
         .groupBy(*groups)
-        .agg(F.expr("count(*) AS value_count"), F.expr(f"{sketch} AS sketch"))
+        .agg(F.expr("sum(n) AS value_count"), F.expr(merged))
         .where("value_count > 0")
         .selectExpr("*", f"posexplode(kll_sketch_get_quantile_bigint(sketch, array({shares})))")
         .selectExpr(

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from staywatch.definitions import definition
-from staywatch.operators import neighbours, oversampling
+from staywatch.operators import kdtree, neighbours, oversampling
 from staywatch.operators.kdtree import CellTree
 from staywatch.operators.neighbours import nearest_neighbours
 from staywatch.operators.oversampling import smote, smote_without_each_fold
@@ -55,6 +55,23 @@ def test_exact_search_equals_brute_force(spark, points):
         assert (neighbour, pytest.approx(distance)) == expected[name, rank]
 
 
+def test_overgrown_cells_and_their_visitors_are_split(spark, monkeypatch):
+    nearest = kdtree.nearest
+
+    def only_small(points, candidates, count):
+        if max(len(points), len(candidates)) > 70:
+            raise MemoryError(f"{len(points)} points against {len(candidates)}")
+        return nearest(points, candidates, count)
+
+    monkeypatch.setattr(kdtree, "nearest", only_small)
+    monkeypatch.setattr(neighbours, "MAX_SAMPLE", 30)
+    monkeypatch.setattr(neighbours, "MAX_SEARCH_POINTS", 40)
+    points = np.random.default_rng(4).normal(size=(500, 13))
+    found = nearest_neighbours(frame(spark, points), "name", "v", 5).collect()
+    expected = [(*place, near) for place, (near, _) in brute_force(points).items()]
+    assert sorted(row[:3] for row in found) == sorted(expected)
+
+
 def test_approximate_search_keeps_its_bounds(spark):
     points = np.random.default_rng(5).normal(size=(600, 13)) * np.geomspace(100, 0.1, 13)
     expected = brute_force(points)

@@ -18,6 +18,11 @@ def source(request, odd_source, data_dir):
     return odd_source if request.param == "odd" else str(data_dir / request.param)
 
 
+@pytest.fixture(autouse=True)
+def several_bundles(monkeypatch):
+    monkeypatch.setattr(sketches, "PARTITIONS_PER_BUNDLE", 3)
+
+
 def read(source, name):
     return pd.read_parquet(source_path(source, name))
 
