@@ -16,15 +16,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, frames)
 
 
-def is_small(scan: DataFrame) -> bool:
-    """Whether a table scan has too few files or bytes to keep half the cores busy."""
-    return scan.rdd.getNumPartitions() * 2 <= scan.sparkSession.sparkContext.defaultParallelism
-
-
 def spread(scan: DataFrame) -> DataFrame:
-    """Prepare a table scan for costly work per row: deal a small one out over all cores."""
+    """Prepare a table scan for costly work per row: deal it out if half the cores would be idle."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if is_small(scan) else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
 def cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:

@@ -40,10 +40,9 @@ def creating_users(sources: Sources) -> DataFrame:
     )
 
 
-def first_appearances(sources: Sources) -> DataFrame:
+def first_appearances(versions: DataFrame) -> DataFrame:
     """Each ``creation_user`` with ``user_first_seen``, the time of their earliest version."""
-    users = creating_users(sources).groupBy("creation_user")
-    return users.agg(F.expr("min(booking_ts) AS user_first_seen"))
+    return versions.groupBy("creation_user").agg(F.expr("min(booking_ts) AS user_first_seen"))
 
 
 def booking_documents(spark: SparkSession, source: str) -> DataFrame:

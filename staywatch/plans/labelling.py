@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywatch.functions.expressions import text
 from staywatch.functions.ordering import ordered_row
-from staywatch.operators.joins import large, lookup
+from staywatch.operators.joins import large, lookup, with_membership
 from staywatch.plans.bookings import payments, with_client
-from staywatch.plans.documents import DOCUMENT_FIELDS, first_appearances, with_document_fields
+from staywatch.plans.documents import (
+    DOCUMENT_FIELDS,
+    creating_users,
+    first_appearances,
+    with_document_fields,
+)
 from staywatch.plans.labels import (
     BOOKING,
     booking_versions,
@@ -76,49 +81,59 @@ def label_log(
     cases: DataFrame | None = None,
     only: DataFrame | None = None,
 ) -> DataFrame:
-    """The whole labelled table. See ``labelled_columns`` for the arguments.
+    """The whole labelled table, from one scan of the log that parses each document once.
+
+    ``cases`` names the fraud bookings and defaults to the period's cases. ``only`` restricts the
+    table to a frame of distinct bookings.
 
-    The history takes several shuffles and is worked out on narrow rows of its own. The wide rows
-    are shuffled just once, by booking, and meet it there.
+    The history takes several shuffles and is worked out on a few of the stored, parsed columns.
+    The wide rows are shuffled just once, by booking, and meet it there.
     """
+    if cases is None:
+        cases = period_cases(sources, settings)
+    # Versions that are not usable still tell when their user was first seen.
+    log = booking_versions(sources.spread("booking_log")).withColumn("usable", _is_usable(settings))
+    if only is not None:
+        log = with_membership(log, only, BOOKING, "wanted")
+        log = log.withColumn("usable", F.expr("usable AND wanted"))
+    parsed = _parsed(_with_responses_if(log, "usable"), VERSION_COLUMNS)
+    parsed = staged(parsed.select(*BOOKING, "usable", *VERSION_COLUMNS))
     details, history = (
-        labelled_columns(sources, settings, [*BOOKING, *columns], cases, only)
+        _of_bookings(parsed.where("usable"), parsed, cases, sources, settings, [*BOOKING, *columns])
         for columns in ([*VERSION_COLUMNS, *PAID_COLUMNS], HISTORY_COLUMNS)
     )
     return details.join(large(history), BOOKING, "left")
 
 
-def labelled_columns(
+def labelled_columns(sources: Sources, settings: Settings, columns: Sequence[str]) -> DataFrame:
+    """Some columns of the labelled table, without the work behind the others."""
+    taken = _taken(columns)
+    versions = booking_versions(sources.spread("booking_log")).where(_is_usable(settings))
+    if _RESPONSE_FIELDS <= set(_deciding(taken)) - set(taken):
+        log = booking_versions(sources["booking_log"]).where(_is_usable(settings))
+        versions = _without_idle_responses(versions, log, taken)
+    parsed, cases = _parsed(versions, _deciding(taken)), period_cases(sources, settings)
+    users = creating_users(sources) if "user_first_seen" in columns else None
+    return _of_bookings(parsed, users, cases, sources, settings, columns)
+
+
+def _of_bookings(
+    versions: DataFrame,
+    users: DataFrame | None,
+    cases: DataFrame,
     sources: Sources,
     settings: Settings,
     columns: Sequence[str],
-    cases: DataFrame | None = None,
-    only: DataFrame | None = None,
 ) -> DataFrame:
-    """Some columns of the labelled table, without the work behind the others.
-
-    ``cases`` names the fraud bookings and defaults to the period's cases. ``only`` restricts the
-    table to a frame of distinct bookings.
-    """
-    if cases is None:
-        cases = period_cases(sources, settings)
-    taken = [name for name in VERSION_COLUMNS if name in {*columns, *_HISTORY_INPUTS}]
-    versions = _usable(sources.spread("booking_log"), settings)
-    if only is not None:
-        versions = lookup(versions, only, BOOKING, "left_semi")
-    responses_only_break_ties = _RESPONSE_FIELDS <= set(_deciding(taken)) - set(taken)
-    if responses_only_break_ties and not sources.is_small("booking_log"):
-        log = _usable(sources["booking_log"], settings)
-        versions = _without_idle_responses(versions, log, taken)
-
-    bookings = _first_versions(versions, cases, settings, taken)
+    """Labelled columns, from the parsed usable versions and all versions' creating ``users``."""
+    bookings = _first_versions(versions, cases, settings, _taken(columns))
     if any(name in columns for name in PAID_COLUMNS):
         bookings = bookings.join(large(_first_payments(sources)), BOOKING, "left")
     login_features = [name for name in LOGIN_FEATURES if name in columns]
     if login_features or "client_id" in columns:
         bookings = with_client(bookings, sources)
     if "user_first_seen" in columns:
-        bookings = lookup(bookings, first_appearances(sources), ["creation_user"])
+        bookings = lookup(bookings, first_appearances(users), ["creation_user"])
     if login_features:
         needed = {*columns, "booking_ts", "client_id", "client_ip"}
         narrow = bookings.drop(*set(bookings.columns) - needed)
@@ -126,9 +141,29 @@ def labelled_columns(
     return bookings.selectExpr(*columns)
 
 
-def _usable(log: DataFrame, settings: Settings) -> DataFrame:
+def _is_usable(settings: Settings) -> Column:
     timely = F.expr(f"lead_time_days <= {settings.max_lead_time_days}")
-    return booking_versions(log).where(in_period("booking_ts", settings) & timely)
+    return in_period("booking_ts", settings) & timely
+
+
+def _taken(columns: Collection[str]) -> list[str]:
+    """The version columns that some labelled columns need."""
+    return [name for name in VERSION_COLUMNS if name in {*columns, *_HISTORY_INPUTS}]
+
+
+def _parsed(log: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Log rows with these version columns among their own."""
+    fields = (name for name in columns if name in DOCUMENT_FIELDS)
+    return with_document_fields(log, fields).selectExpr(
+        "* EXCEPT (application)",
+        "coalesce(application, channel) AS application",
+        "month(checkin) AS checkin_month",
+        NO_CHECK_RATE_COLUMN,
+    )
+
+
+def _with_responses_if(log: DataFrame, condition: str) -> DataFrame:
+    return log.withColumns({name: F.expr(f"IF({condition}, {name}, NULL)") for name in _RESPONSES})
 
 
 def _first_payments(sources: Sources) -> DataFrame:
@@ -156,14 +191,7 @@ def _first_versions(
     deciding = _deciding(taken)
     is_web = f"application <=> {text(settings.web_application)}"
     earliest = (
-        with_document_fields(versions, (name for name in deciding if name in DOCUMENT_FIELDS))
-        .selectExpr(
-            "* EXCEPT (application)",
-            "coalesce(application, channel) AS application",
-            "month(checkin) AS checkin_month",
-            NO_CHECK_RATE_COLUMN,
-        )
-        .selectExpr(*BOOKING, f"{is_web} AS is_web", f"{ordered_row(deciding)} AS version")
+        versions.selectExpr(*BOOKING, f"{is_web} AS is_web", f"{ordered_row(deciding)} AS version")
         .groupBy(*BOOKING)
         .agg(
             F.expr("min(version) FILTER (WHERE is_web) AS web"),
@@ -188,6 +216,4 @@ def _without_idle_responses(versions: DataFrame, log: DataFrame, taken: Sequence
     content = f"xxhash64({ordered_row(sorted(after))})"
     moment = [*BOOKING, "booking_ts"]
     ties = log.groupBy(*moment).agg(F.expr(f"min({content}) != max({content}) AS tied"))
-    return lookup(versions, staged(ties.where("tied")), moment).withColumns(
-        {name: F.expr(f"IF(tied, {name}, NULL)") for name in _RESPONSES}
-    )
+    return _with_responses_if(lookup(versions, staged(ties.where("tied")), moment), "tied")

@@ -5,21 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywatch.functions.expressions import listed
+from staywatch.functions.expressions import listed, text
 from staywatch.operators.frames import union_all
-from staywatch.operators.joins import large, lookup
-from staywatch.plans.documents import first_appearances
+from staywatch.operators.joins import large, lookup, with_membership
+from staywatch.plans.bookings import client_accounts
+from staywatch.plans.documents import creating_users, first_appearances
 from staywatch.plans.labelling import LABELLED_COLUMNS, label_log
 from staywatch.plans.labels import BOOKING
 from staywatch.plans.logins import CLIENT_KEY
 from staywatch.settings import DEFAULTS, Settings
-from staywatch.sources.readers import Sources
+from staywatch.sources.files import Location
+from staywatch.sources.footers import list_files
+from staywatch.sources.readers import Sources, source_path
+from staywatch.sources.schemas import ddl
 from staywatch.sources.store import TableStore
 from staywatch.sources.workspace import staged
 
 TABLE = "labelled_bookings"
-# The sources that keep growing, and the column that dates their rows.
-ARRIVING = {"booking_log": "booking_ts", "login_events": "event_ts", "fraud_cases": "created_date"}
+FILES_TABLE = "merged_files"
+# The table's sources whose rows are dated, with the column that dates them, and the others.
+DATED = {"booking_log": "booking_ts", "login_events": "event_ts", "fraud_cases": "created_date"}
+UNDATED = ("payment_audit", "client_master")
 
 
 def merge_arrivals(
@@ -27,7 +33,7 @@ def merge_arrivals(
 ) -> DataFrame:
     """Upsert the bookings that new rows change, and list them as 'inserted' or 'updated'.
 
-    ``arrivals`` holds the new log rows, logins and cases, and ``sources`` all rows, old and new.
+    ``arrivals`` holds the new rows of every source, and ``sources`` all rows, both old and new.
     The bookings that an arrival can touch are derived afresh from ``sources``. So the table ends up
     as a rebuild would leave it, and merging the same arrivals again changes nothing.
     """
@@ -47,41 +53,69 @@ def merge_arrivals(
 
 
 def _touched(stored: DataFrame, arrivals: Sources) -> DataFrame:
-    """The bookings that an arrival names, or that follow it under the same client or user."""
+    """The bookings that an arrival names, or that share its credential, client or user."""
     logins = arrivals["login_events"].groupBy("client_key").agg(F.expr("min(event_ts) AS login_ts"))
-    users = first_appearances(arrivals).withColumnRenamed("user_first_seen", "user_ts")
-    beside = lookup(stored.selectExpr("*", CLIENT_KEY), logins, ["client_key"])
-    preceded = lookup(beside, users, ["creation_user"]).where(
-        "login_ts <= booking_ts OR user_ts < user_first_seen"
-    )
-    named = (preceded, arrivals["booking_log"], arrivals["fraud_cases"])
-    return union_all(rows.select(*BOOKING) for rows in named).distinct()
+    users = first_appearances(creating_users(arrivals)).toDF("creation_user", "user_ts")
+    keyed = stored.selectExpr("*", CLIENT_KEY, "lower(credential) AS credential_key")
+    beside = lookup(lookup(keyed, logins, ["client_key"]), users, ["creation_user"])
+    affected = with_membership(beside, client_accounts(arrivals), ["credential_key"], "relisted")
+    affected = affected.where("login_ts <= booking_ts OR user_ts < user_first_seen OR relisted")
+    named = (arrivals[name] for name in ("booking_log", "fraud_cases", "payment_audit"))
+    return union_all(rows.select(*BOOKING) for rows in (affected, *named)).distinct()
 
 
 def split_at_recent_start(sources: Sources, settings: Settings) -> tuple[Sources, Sources]:
     """The sources as they were before ``recent_start``, and the other rows, undated ones too."""
-    history, arrivals = {}, {}
-    for name, column in ARRIVING.items():
+    history, arrivals = {}, {name: sources[name].where("false") for name in UNDATED}
+    for name, column in DATED.items():
         is_old = f"{column} < DATE '{settings.recent_start}'"
         history[name] = sources[name].where(is_old)
         arrivals[name] = sources[name].where(f"{column} IS NULL OR NOT {is_old}")
     return sources.replacing(**history), sources.replacing(**arrivals)
 
 
+def _source_files(spark: SparkSession, source: str) -> DataFrame:
+    return union_all(
+        list_files(spark, source_path(source, name)).selectExpr(f"{text(name)} AS source", "*")
+        for name in (*DATED, *UNDATED)
+    )
+
+
+def _in_files(spark: SparkSession, source: str, files: DataFrame) -> Sources:
+    """The rows of some of the sources' files. No other file is opened."""
+    listed_files = files.select("source", "path").collect()
+
+    def open_table(name: str) -> DataFrame:
+        reader = spark.read.schema(ddl(name))
+        paths = [file.path for file in listed_files if file.source == name]
+        if Location(spark, source_path(source, name)).is_folder():
+            reader = reader.option("basePath", source_path(source, name))
+        return reader.parquet(*paths)
+
+    return Sources(open_table)
+
+
 def labelled_bookings_merge(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Merge recent bookings, logins and late fraud cases into the stored labelled table.
 
-    A target without the table first gets it from the earlier rows. Every stored booking is
-    returned, with what the merge did to it in ``change``.
+    A target without the table first gets it from the rows before ``recent_start``. After that, the
+    arrivals are the source files that no merge has seen, whatever the dates in them. Every stored
+    booking is returned, with what the merge did to it in ``change``.
     """
     store = TableStore.for_run(spark, target)
-    sources = Sources.at(spark, source)
-    history, arrivals = split_at_recent_start(sources, settings)
+    # Listed first and recorded last, a file may be merged twice, which is harmless, but not missed.
+    files = staged(_source_files(spark, source))
+    arrivals = sources = Sources.at(spark, source)
+    sources.verify([*DATED, *UNDATED])
     if store.manifest(TABLE) is None:
+        history, arrivals = split_at_recent_start(sources, settings)
         store.replace(TABLE, label_log(history, settings))
+    elif store.manifest(FILES_TABLE):
+        arrivals = _in_files(spark, source, files.subtract(store.read(FILES_TABLE)))
     changes = merge_arrivals(store, sources, arrivals, settings)
+    store.replace(FILES_TABLE, files)
     return (
         store.read(TABLE)
         .join(changes, BOOKING, "left")

@@ -6,14 +6,15 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staywatch.operators.frames import is_small, spread
+from staywatch.operators.frames import spread
 from staywatch.sources.files import Location
+from staywatch.sources.footers import one_file_per_layout
 from staywatch.sources.schemas import SCHEMAS, SchemaError, conform, ddl
 
 # A stream works off a backlog in batches of about this size, so that a stop loses little work.
 BATCH_BYTES = 256 * 2**30
 
-_checked_sources: set[tuple[str, int]] = set()
+_checked_sources: set[tuple[str, tuple[int, int, int]]] = set()
 
 
 def source_path(folder: str, name: str) -> str:
@@ -27,15 +28,20 @@ def source_edition(spark: SparkSession, folder: str) -> str:
 
 
 def _open_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read with the declared schema, once the files are known to have it.
+    """Read with the declared schema, once every file is known to have it.
 
-    Unchecked, a missing column would read as nulls. The check takes a Spark job, so it is repeated
-    only when the source has been modified.
+    Unchecked, a column that one file lacks would read as nulls. The check takes Spark jobs, so it
+    is repeated only when the number of files, their size or the folder's time has changed.
     """
     path = source_path(folder, name)
-    state = (path, Location(spark, path).modified())
+    location = Location(spark, path)
+    state = (path, location.signature())
     if state not in _checked_sources:
-        conform(spark.read.parquet(path), name)
+        if location.is_folder():
+            for file in one_file_per_layout(spark, path):
+                conform(spark.read.option("basePath", path).parquet(file), name, file)
+        else:
+            conform(spark.read.parquet(path), name)
         _checked_sources.add(state)
     return spark.read.schema(ddl(name)).parquet(path)
 
@@ -69,13 +75,9 @@ class Sources:
             lambda name: tables[name] if name in tables else self[name], self._scans - set(tables)
         )
 
-    def is_small(self, name: str) -> bool:
-        """Whether a source is known to be so small that a further pass costs more than it saves."""
-        return name in self._scans and is_small(self[name])
-
     def spread(self, name: str) -> DataFrame:
         """A source prepared for costly work per row, such as parsing its documents."""
-        return spread(self[name]) if self.is_small(name) else self[name]
+        return spread(self[name]) if name in self._scans else self[name]
 
     def verify(self, names: Iterable[str] = SCHEMAS) -> None:
         """Raise one ``SchemaError`` that names every unfit column of the given sources."""

@@ -83,7 +83,7 @@ def ddl(source: str) -> str:
     return ", ".join(f"{column} {kind}" for column, kind in SCHEMAS[source].items())
 
 
-def conform(rows: DataFrame, source: str) -> DataFrame:
+def conform(rows: DataFrame, source: str, file: str | None = None) -> DataFrame:
     """Select the declared columns, whatever their case, or name every one that does not fit."""
     found = {name.lower(): kind for name, kind in rows.dtypes}
     problems = [
@@ -92,7 +92,7 @@ def conform(rows: DataFrame, source: str) -> DataFrame:
         if found.get(column) != kind
     ]
     if problems:
-        raise SchemaError(f"{source}: {'; '.join(problems)}")
+        raise SchemaError(f"{source}: {'; '.join(problems)}" + (f" in {file}" if file else ""))
     declared = list(SCHEMAS[source])
     if rows.columns == declared:
         return rows

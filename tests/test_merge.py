@@ -47,3 +47,20 @@ def test_late_rows_correct_bookings_that_they_do_not_name(spark, tmp_path, store
         "by phone": "inserted",
     }
     assert_matches_sql(store.read(TABLE), definition(TABLE), source)
+
+
+def test_a_rerun_merges_new_files_whatever_their_dates(spark, tmp_path, store):
+    log = [version(name) for name in ("confirmed", "paid", "quiet")]
+    source = write_sources(tmp_path, booking_log=[*log, version("listed", credential="Agency")])
+    labelled_bookings_merge(spark, source, store.root)
+    write_sources(
+        tmp_path,
+        booking_log=[version("late")],
+        fraud_cases=[case("confirmed")],
+        payment_audit=[{"booking_ref": "paid", "operation": "Booking", "currency": "EUR"}],
+        client_master=[{"credential": "agency", "client_id": 7}],
+    )
+    changes = labelled_bookings_merge(spark, source, store.root).select("booking_ref", "change")
+    updated = dict.fromkeys(["confirmed", "paid", "listed"], "updated")
+    assert dict(changes.collect()) == {"late": "inserted", "quiet": "unchanged", **updated}
+    assert_matches_sql(store.read(TABLE), definition(TABLE), source)

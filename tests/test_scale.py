@@ -3,13 +3,15 @@
 import re
 from collections import Counter
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from staywatch import Sources
+from staywatch.operators import correlation, sketches
 from staywatch.operators.joins import lookup, lookup_large
 from staywatch.operators.ranking import first_rows
 from staywatch.operators.sampling import stratified_split
-from staywatch.plans import documents
+from staywatch.plans import build, documents
 from staywatch.plans.labelling import VERSION_COLUMNS, labelled_columns
 from staywatch.settings import DEFAULTS
 from tests.sessions import configured, plan_of
@@ -72,3 +74,42 @@ def test_the_log_is_filtered_at_the_scan_and_shuffled_once_by_booking(spark, odd
     assert plan.count("parseJson") == 3 and "partial_min" in plan
     # One shuffle each for the log, the cases and the payments.
     assert plan.count("Exchange hashpartitioning(booking_ref") == 3
+
+
+def test_all_jobs_of_the_labelled_table_scan_and_parse_the_log_once(spark, odd_source, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    with configured(spark, WHOLE_PLAN_TEXT):
+        plans.append(plan_of(build.labelled_bookings(spark, odd_source)))
+    assert len(plans) > 2
+    assert "".join(plans).count("booking_log.parquet") == 1
+    assert "".join(plans).count("parseJson") == 3
+
+
+def test_correlations_need_no_more_shuffles_for_more_columns(spark):
+    def plans(count):
+        rows = spark.range(50).selectExpr(*(f"id % {n + 2} AS c{n}" for n in range(count)))
+        with configured(spark, NO_BROADCAST):
+            measures = correlation.pearson, correlation.spearman
+            return [plan_of(measure(rows, rows.columns)) for measure in measures]
+
+    few, many = plans(2), plans(9)
+    assert [plan.count("Exchange") for plan in many] == [plan.count("Exchange") for plan in few]
+    _, below_the_shuffle = many[0].split("Exchange")
+    assert "Generate" not in below_the_shuffle
+
+
+def test_sketches_are_merged_in_two_levels(spark):
+    rows = spark.range(50).selectExpr("CAST(id AS DECIMAL(9, 2)) AS x")
+    for estimate in (
+        sketches.distinct_estimates(rows),
+        sketches.frequent_values(rows, 0.1),
+        sketches.quantile_estimates(rows, "x", [50]),
+    ):
+        _, _, first_level = plan_of(estimate).split("Exchange ")
+        assert first_level.startswith("hashpartitioning(_bundle")

@@ -1,13 +1,18 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from staywatch import Sources
 from staywatch.concurrency import side_by_side
+from staywatch.plans.build import feature_tables_rebuild
 from staywatch.sources import store as store_module
+from staywatch.sources.footers import one_file_per_layout
 from staywatch.sources.schemas import SchemaError, conform
-from staywatch.sources.workspace import shared_folder, staged
+from staywatch.sources.workspace import shared_folder, short_lived_tables, staged
+from tests.samples import version, write_sources
 
 
 def pairs(spark, *rows):
@@ -31,6 +36,33 @@ def test_files_that_lack_a_column_are_not_read_as_nulls(spark, tmp_path):
         Sources.at(spark, str(tmp_path))["fraud_cases"]
 
 
+@pytest.mark.parametrize("name", ["!first.parquet", "~last.parquet"])
+@pytest.mark.parametrize("problem", ["missing", "string, not bigint"])
+def test_one_unfit_file_stops_a_build_before_any_write(spark, tmp_path, store, name, problem):
+    source = write_sources(tmp_path / "raw data", booking_log=[version("a")])
+    Sources.at(spark, source).verify(["booking_log"])
+    log = Path(source, "booking_log.parquet")
+    unfit = pq.read_table(log).drop_columns("lead_time_days")
+    if problem != "missing":
+        unfit = unfit.append_column("lead_time_days", pa.array(["5"]))
+    pq.write_table(unfit, log / name)
+    with pytest.raises(SchemaError, match=f"lead_time_days is {problem} in .*{name}"):
+        feature_tables_rebuild(spark, source, store.root)
+    assert not Path(store.root).exists()
+
+
+def test_files_of_one_layout_are_checked_together(spark, tmp_path):
+    for _ in range(3):
+        source = write_sources(tmp_path / "raw data")
+    assert len(one_file_per_layout(spark, f"{source}/booking_log.parquet")) == 1
+
+
+def test_a_declared_column_may_be_a_partition_folder(spark, tmp_path):
+    cases = spark.sql("SELECT 'a' AS booking_ref, DATE '2024-01-02' AS created_date")
+    cases.write.partitionBy("created_date").parquet(str(tmp_path / "fraud_cases.parquet"))
+    assert Sources.at(spark, str(tmp_path))["fraud_cases"].collect() == cases.collect()
+
+
 def test_a_missing_source_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="login_events.parquet"):
         Sources.at(spark, str(tmp_path))["login_events"]
@@ -47,6 +79,14 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_short_lived_tables_go_and_others_stay(spark):
+    with short_lived_tables(spark) as stage:
+        step = stage(spark.range(3).repartition(2))
+        [file, *_], result = step.inputFiles(), staged(step)
+        assert Path(file.removeprefix("file:")).exists()
+    assert not Path(file.removeprefix("file:")).exists() and result.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -5,8 +5,6 @@ from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 
-import pytest
-
 from staywatch import Sources, TableStore
 from staywatch.definitions import definition
 from staywatch.plans import build, prices, tables, trust
@@ -65,18 +63,12 @@ def test_which_version_stands_for_a_booking(spark, tmp_path):
     }
 
 
-@pytest.fixture
-def as_if_large(monkeypatch):
-    """Take the way meant for large logs, which parses a response only where it can matter."""
-    monkeypatch.setattr(Sources, "is_small", lambda *_: False)
-
-
-def test_features_are_the_same_without_idle_responses(spark, odd_source, as_if_large):
+def test_features_are_the_same_without_idle_responses(spark, odd_source):
     features = tables.features_from_sources(Sources.at(spark, odd_source), DEFAULTS)
     assert_matches_sql(features, definition("booking_features"), odd_source)
 
 
-def test_a_response_breaks_a_tie_even_if_none_of_its_fields_is_wanted(spark, tmp_path, as_if_large):
+def test_a_response_breaks_a_tie_even_if_none_of_its_fields_is_wanted(spark, tmp_path):
     def held_by(booking_ref, name, client_reference):
         response = json.dumps({"body": {"holder": {"name": name}}})
         return version(booking_ref, response=response, client_reference=client_reference)
