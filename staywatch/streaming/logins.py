@@ -19,7 +19,7 @@ from staywatch.plans.logins import (
 from staywatch.settings import DEFAULTS, Settings
 from staywatch.sources.readers import Sources, read_stream
 from staywatch.sources.store import TableStore
-from staywatch.sources.workspace import staged
+from staywatch.sources.workspace import Stage, short_lived_tables
 from staywatch.streaming.sinks import append_once, drain, keep_upserted
 
 FAILURES_TABLE = "login_failures"
@@ -86,7 +86,10 @@ def stream_failed_logins_24h(
     failures = failed_logins(read_stream(spark, source, "login_events"))
 
     def absorb(batch: DataFrame, number: int) -> None:
-        batch = staged(batch)
+        with short_lived_tables(spark) as stage:
+            recount(stage(batch), number, stage)
+
+    def recount(batch: DataFrame, number: int, stage: Stage) -> None:
         new_failures = batch.select(*failures.columns).dropna()
         append_once(store, FAILURES_TABLE, new_failures, number)
         due = with_client(batch, sources).select(*VERSION).dropna()
@@ -94,7 +97,7 @@ def stream_failed_logins_24h(
             stored = store.read(COUNTS_TABLE).selectExpr(*VERSION, CLIENT_KEY)
             stale = _near(stored, "booking_ts", new_failures, "event_ts", days=1)
             due = due.union(stale.select(*VERSION))
-        due = staged(due.distinct())
+        due = stage(due.distinct())
         bookings = due.selectExpr("*", CLIENT_KEY)
         relevant = _near(store.read(FAILURES_TABLE), "event_ts", bookings, "booking_ts", days=-1)
         counts = as_of(bookings, "booking_ts", failed_logins_24h=recent_failures(relevant))

@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from staywatch.models.families import Forest
-from staywatch.models.fitting import FEATURES
+from staywatch.models.fitting import FEATURES, KEY
 from staywatch.models.registry import StoredModel
+from staywatch.operators.joins import large
 from staywatch.plans.examples import is_recent, load_examples, with_layout
 from staywatch.settings import DEFAULTS, Settings
+from staywatch.sources.files import Location
 from staywatch.sources.readers import stream_files
 from staywatch.sources.store import TableStore
 from staywatch.streaming.sinks import append_once, drain
 
 STREAM_MODEL = "stream_model"
-FEED_TABLE = "feature_feed"
+FEED_FOLDER = "arriving_features"
 SCORES_TABLE = "stream_scores"
 
 ENCODED_SCHEMA = """
@@ -52,13 +54,16 @@ def stream_forest_scores(
 ) -> DataFrame:
     """Stream the recent feature rows through a forest fitted to the earlier ones, raising alerts.
 
-    The model and the feed are stored once per target, so a restart goes on with the same ones.
+    The model is fitted once per target. Every run adds the rows that the feed does not have yet, so
+    each is scored once, with the features that it had when it was first seen.
     """
     store = TableStore.for_run(spark, target)
-    if store.manifest(FEED_TABLE) is None:
-        examples = load_examples(spark, source, settings)
+    examples = load_examples(spark, source, settings)
+    if store.manifest(STREAM_MODEL) is None:
         classifier = forest.fit(examples.where(f"NOT {is_recent(settings)}"), settings.seed)
         with_layout(classifier).save(store, STREAM_MODEL)
-        store.replace(FEED_TABLE, examples.where(is_recent(settings)).drop("copy", FEATURES))
-    (feed,) = store.require(FEED_TABLE).parts
-    return score_arrivals(store, store.path(FEED_TABLE, feed), settings)
+    feed, new = f"{store.root}/{FEED_FOLDER}", examples.where(is_recent(settings)).drop(FEATURES)
+    if Location(spark, feed).exists():
+        new = new.join(large(spark.read.schema(new.schema).parquet(feed)), KEY, "left_anti")
+    new.write.mode("append").parquet(feed)
+    return score_arrivals(store, feed, settings)

@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -6,9 +8,11 @@ from staywatch.cli import find_jobs
 from staywatch.definitions import defined, definition
 from staywatch.models.families import Forest
 from staywatch.models.registry import StoredModel
+from staywatch.plans.examples import is_recent, load_encoded
+from staywatch.settings import DEFAULTS
 from staywatch.streaming import scoring
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.samples import odd_tables, write_sources
+from tests.samples import odd_tables, version, write_sources
 
 
 def crash_after_storing(monkeypatch, run):
@@ -45,18 +49,20 @@ def test_a_single_file_can_be_streamed(spark, data_dir):
     assert_matches_sql(find_jobs()[name](spark, source), definition(name), source)
 
 
-def test_streamed_rows_are_scored_once_as_in_a_batch(spark, data_dir, store, monkeypatch):
+def test_arriving_rows_are_scored_once_as_in_a_batch(spark, tmp_path, store, monkeypatch):
     def run():
-        source = str(data_dir / "sf0.01")
         return scoring.stream_forest_scores(spark, source, store.root, forest=Forest(trees=5))
 
-    run()
+    source = write_sources(tmp_path / "in", **odd_tables())
+    before = run().count()
     model = store.require(scoring.STREAM_MODEL)
-    feed = store.path(scoring.FEED_TABLE, store.require(scoring.FEED_TABLE).parts[0])
-    spark.read.parquet(feed).where("pay_card = 1").write.mode("append").parquet(feed)
+    late = [version(f"new{n}", booking_ts=datetime(2024, 8, 2), client_ip=str(n)) for n in range(9)]
+    write_sources(source, booking_log=late)
     crash_after_storing(monkeypatch, run)
 
-    in_batch = StoredModel.load(store, scoring.STREAM_MODEL).score(spark.read.parquet(feed))
+    recent = load_encoded(spark, source, DEFAULTS).where(is_recent(DEFAULTS))
+    in_batch = StoredModel.load(store, scoring.STREAM_MODEL).score(recent)
     columns = ["booking_ref", "booking_ts", "is_fraud", "score", "score > 0.45 AS alert"]
-    assert_same_rows(run(), in_batch.selectExpr(*columns))
-    assert store.require(scoring.STREAM_MODEL) == model
+    scores = run()
+    assert_same_rows(scores, in_batch.selectExpr(*columns))
+    assert scores.count() == before + 9 and store.require(scoring.STREAM_MODEL) == model
