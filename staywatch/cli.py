@@ -46,6 +46,8 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         "settings": {"help": "TOML file of settings to change", "type": read_settings},
         "sql": {"help": "the SQL text to answer"},
         "column": {"help": "the feature to look at"},
+        "metric": {"help": "the metric by which models are ranked"},
+        "built": {"help": "target of a build, whose features the model is fitted to"},
         "refit": {"help": "fit a new model first", "action": argparse.BooleanOptionalAction},
     }
     for name, job in jobs.items():

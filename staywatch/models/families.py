@@ -64,19 +64,21 @@ class Forest:
         return fit(self.estimator(seed), examples, self.weights)
 
 
-def boosted_trees(seed: int, steps: int = 30) -> GBTClassifier:
+def boosted_trees(seed: int, rounds: int = 30, depth: int = 4, rate: float = 0.2) -> GBTClassifier:
     """Gradient-boosted trees. Each level of each tree is a pass, so they are few and shallow."""
-    return GBTClassifier(maxIter=steps, maxDepth=4, stepSize=0.2, minInstancesPerNode=12, seed=seed)
+    return GBTClassifier(
+        maxIter=rounds, maxDepth=depth, stepSize=rate, minInstancesPerNode=12, seed=seed
+    )
 
 
-def candidates(seed: int) -> dict[str, Estimator | None]:
-    """The families that are compared. None stands for a baseline that never predicts fraud."""
+def all_families(seed: int) -> dict[str, Estimator | None]:
+    """Each family with its production settings. None is a baseline that never predicts fraud."""
     return {
-        "logistic_regression": LogisticRegression(maxIter=25, regParam=0.001, tol=1e-4),
+        "logistic_regression": LogisticRegression(maxIter=500, regParam=0.001, tol=1e-4),
         "decision_tree": DecisionTreeClassifier(maxDepth=8, minInstancesPerNode=12, seed=seed),
-        "random_forest": Forest(trees=30, max_depth=8).estimator(seed),
-        "boosted_trees": boosted_trees(seed, steps=15),
-        "linear_svm": LinearSVC(maxIter=20, regParam=0.01, tol=1e-4),
+        "random_forest": Forest().estimator(seed),
+        "boosted_trees": boosted_trees(seed),
+        "linear_svm": LinearSVC(maxIter=500, regParam=0.01, tol=1e-4),
         "naive_bayes": NaiveBayes(modelType="gaussian"),
         "baseline": None,
     }

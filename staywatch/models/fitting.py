@@ -7,11 +7,11 @@ doubles. Only the last two ever reach a model.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ from staywatch.operators.sampling import random_draw
 KEY = ["booking_ref", "copy"]
 LABEL = "is_fraud"
 FEATURES = "features"
+# The features as MLlib reads them. The first stage of a pipeline takes this column.
+VECTOR = "_vector"
 CLASS_NAMES = ("No Fraud", "Fraud")
 
 # A forest keeps about 2 KB per row in memory while it grows.
@@ -40,15 +42,13 @@ class Classifier:
         """Add a fraud score from 0 to 1, above 0.5 where fraud is the likelier class."""
         if self.model is None:
             return rows.withColumn(name, F.lit(self.constant))
-        scored = self.model.transform(rows.withColumn("_vector", array_to_vector(FEATURES)))
-        if self.model.hasParam("probabilityCol"):
+        scored = self.model.transform(rows.withColumn(VECTOR, array_to_vector(FEATURES)))
+        if "probability" in scored.columns:
             score = vector_to_array("probability")[1]
         else:
             margin = vector_to_array("rawPrediction")[1]
             score = 0.5 + F.atan(margin) / math.pi
-        return scored.withColumn(name, score).drop(
-            "_vector", "rawPrediction", "probability", "prediction"
-        )
+        return scored.withColumn(name, score).drop(*set(scored.columns) - set(rows.columns))
 
 
 @dataclass(frozen=True)
@@ -70,12 +70,18 @@ class TrainingSet:
             return Classifier()
         if self.positives in (0, self.size):
             return Classifier(constant=float(self.positives > 0))
-        estimator, vectors = estimator.copy().setFeaturesCol("_vector"), self.vectors
+        estimator, vectors = estimator.copy(), self.vectors
+        is_pipeline = isinstance(estimator, Pipeline)
+        learner = estimator.getStages()[-1] if is_pipeline else estimator.setFeaturesCol(VECTOR)
         if weights:
             vectors = vectors.withColumn("weight", class_weight(LABEL, weights))
-            estimator.setWeightCol("weight")
+            learner.setWeightCol("weight")
         return Classifier(estimator.fit(vectors))
 
+    def fit_balanced(self, estimator: Estimator) -> Classifier:
+        """``fit`` with both classes weighted to equal totals."""
+        return self.fit(estimator, (self.positives, self.size - self.positives))
+
 
 @contextmanager
 def training_set(examples: DataFrame, concurrent_fits: int = 1) -> Iterator[TrainingSet]:
@@ -99,7 +105,7 @@ def training_set(examples: DataFrame, concurrent_fits: int = 1) -> Iterator[Trai
         .select(
             LABEL,
             F.expr(f"DOUBLE({LABEL})").alias("label", metadata=two_classes),
-            array_to_vector(FEATURES).alias("_vector", metadata={"ml_attr": {"num_attrs": width}}),
+            array_to_vector(FEATURES).alias(VECTOR, metadata={"ml_attr": {"num_attrs": width}}),
         )
         .persist()
     )

@@ -5,11 +5,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from staywatch.models.fitting import FEATURES, training_set
+from staywatch.models.fitting import VECTOR, training_set
+
+
+def standardised_logistic(penalty: float) -> Pipeline:
+    """A logistic regression on features scaled by their plain mean and sample deviation.
+
+    ``penalty`` times the sum of the squared feature coefficients is added to the mean loss.
+    """
+    scaler = StandardScaler(inputCol=VECTOR, outputCol="_scaled", withMean=True)
+    regression = LogisticRegression(
+        featuresCol="_scaled", regParam=2 * penalty, standardization=False, maxIter=500, tol=1e-8
+    )
+    return Pipeline(stages=[scaler, regression])
 
 
 def logistic_coefficients(
@@ -17,24 +30,11 @@ def logistic_coefficients(
 ) -> DataFrame:
     """One ``coefficient`` per ``term``: the features, standardised, and the intercept.
 
-    Both classes weigh the same in the loss, to which ``penalty`` times the sum of the squared
-    feature coefficients is added. With only one class there are no rows.
+    Both classes weigh the same in ``standardised_logistic``. With one class there are no rows.
     """
-    cells = [f"{FEATURES}[{i}]" for i in range(len(names))]
-    scales = examples.selectExpr(
-        *(f"struct(avg({x}), IF(min({x}) < max({x}), stddev_samp({x}), NULL))" for x in cells)
-    ).first()
-    standardised = (
-        f"({cell} - {mean!r}D) / {deviation!r}D" if deviation else "0D"
-        for cell, (mean, deviation) in zip(cells, scales)
-    )
-    examples = examples.withColumn(FEATURES, F.expr(f"array({', '.join(standardised)})"))
-    estimator = LogisticRegression(
-        regParam=2 * penalty, standardization=False, maxIter=500, tol=1e-8
-    )
     with training_set(examples) as training:
-        balanced = (training.positives, training.size - training.positives)
-        model = training.fit(estimator, balanced).model
+        fitted = training.fit_balanced(standardised_logistic(penalty)).model
+    model = fitted and fitted.stages[-1]
     terms = dict(zip(names, model.coefficients), intercept=model.intercept) if model else {}
     table = pa.table({"term": list(terms), "coefficient": list(terms.values())})
     return examples.sparkSession.createDataFrame(table, "term string, coefficient double")

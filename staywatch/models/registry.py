@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -22,11 +22,16 @@ def assemble(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class StoredModel:
-    """A classifier, the order of its features, and the indicator column of each payment type."""
+    """A classifier, the order of its features, and the indicator column of each payment type.
+
+    ``details`` holds whatever else its users need, such as its settings or threshold, as JSON
+    values.
+    """
 
     classifier: Classifier
     features: list[str]
     payment_indicators: dict[str, str]
+    details: dict = field(default_factory=dict)
 
     def save(self, store: TableStore, name: str) -> None:
         """Make this the current model of that name. Until that is done, the earlier one loads."""
@@ -38,6 +43,7 @@ class StoredModel:
             "constant": self.classifier.constant,
             "features": self.features,
             "payment_indicators": self.payment_indicators,
+            "details": self.details,
         }
         store.publish(name, lambda _: Manifest(parts, notes=notes))
 
@@ -48,9 +54,8 @@ class StoredModel:
         if manifest.parts:
             (model,) = PipelineModel.load(store.path(name, manifest.parts[0])).stages
         notes = manifest.notes
-        return cls(
-            Classifier(model, notes["constant"]), notes["features"], notes["payment_indicators"]
-        )
+        layout = notes["features"], notes["payment_indicators"]
+        return cls(Classifier(model, notes["constant"]), *layout, notes.get("details", {}))
 
     def score(self, encoded: DataFrame) -> DataFrame:
         """Add ``score`` to a table or stream that has the model's feature columns."""

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from staywatch.functions.expressions import listed, quoted
-from staywatch.operators.running import row_numbers
 
 
 def first_rows(
@@ -30,7 +29,9 @@ def first_rows(
 
 
 def rank_by(results: DataFrame, metric: str, name: str) -> DataFrame:
-    """Put ``rank`` beside the ``name`` column: 1 for the highest metric, ties going by name."""
-    order = [f"{quoted(metric)} IS NULL", f"-{quoted(metric)}", quoted(name)]
-    ranked = row_numbers(results, [], order, "rank")
-    return ranked.selectExpr(quoted(name), "INT(rank) AS rank", f"* EXCEPT ({quoted(name)}, rank)")
+    """Put ``rank`` beside the ``name`` column: 1 for the highest metric, ties going by name.
+
+    This is for reports with a row per model, rule or feature, which one task can hold.
+    """
+    rank = f"row_number() OVER (ORDER BY {quoted(metric)} DESC NULLS LAST, {quoted(name)}) AS rank"
+    return results.selectExpr(quoted(name), rank, f"* EXCEPT ({quoted(name)})")

@@ -96,7 +96,8 @@ def build_tables(
             actions[name] = "reused"
             continue
         try:
-            store.replace(name, derive(sources, settings, *map(store.read, needs)), inputs=inputs)
+            rows = derive(sources, settings, *map(store.read, needs))
+            store.replace(name, rows, inputs=inputs, rules=settings.feature_rules())
             actions[name] = "built"
         except Exception as error:
             failures[name] = error
@@ -157,7 +158,8 @@ def booking_features(
 ) -> DataFrame:
     """Store the risk flags, daily rate and price gaps of the bookings that are not trusted."""
     rows = tables.features_from_sources(Sources.at(spark, source), settings)
-    return TableStore.for_source(spark, source, target).replace("booking_features", rows)
+    store = TableStore.for_source(spark, source, target)
+    return store.replace("booking_features", rows, rules=settings.feature_rules())
 
 
 def encoded_features(

@@ -29,9 +29,9 @@ FOREST_TEST_PERCENT = 20
 COMPARISON_TEST_PERCENT = 30
 
 
-def to_examples(encoded: DataFrame) -> DataFrame:
+def to_examples(encoded: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """Encoded feature rows, each with a key of its own and its features as one array."""
-    return assemble(number_copies(encoded, BOOKING), MODEL_FEATURES)
+    return assemble(number_copies(encoded, BOOKING), features)
 
 
 def load_features(
@@ -39,12 +39,14 @@ def load_features(
 ) -> DataFrame:
     """The feature table, with the labelled columns to keep.
 
-    If ``source`` is the target of a build, the stored tables are read. Otherwise it holds the raw
-    sources, and the features are derived from those.
+    If ``source`` is the target of a build, the stored tables are read, and settings that would give
+    other features are refused. Otherwise it holds the raw sources, and the features are derived.
     """
     built = TableStore(spark, source)
-    if built.manifest("booking_features") is None:
+    if (stored := built.manifest("booking_features")) is None:
         return features_from_sources(Sources.at(spark, source), settings, keep)
+    if other := dict(stored.notes.get("rules", {}).items() - settings.feature_rules().items()):
+        raise ValueError(f"the features in {source} were built with other settings: {other}")
     features = built.read("booking_features")
     return with_labelled(features, built.read("labelled_bookings"), keep) if keep else features
 

@@ -17,9 +17,10 @@ from staywatch.operators.curves import (
     with_precision_recall,
 )
 from staywatch.operators.encoding import one_hot
-from staywatch.operators.frames import spread, union_all
+from staywatch.operators.frames import cells, spread, union_all, with_all_groups
 from staywatch.operators.metrics import class_report, confusion
 from staywatch.operators.ranking import rank_by
+from staywatch.operators.running import row_numbers
 from staywatch.plans.examples import (
     TEST,
     TRAIN,
@@ -30,7 +31,8 @@ from staywatch.plans.examples import (
 )
 from staywatch.plans.tables import MODEL_FEATURES, features_from_sources
 from staywatch.settings import DEFAULTS, Settings
-from staywatch.sources.readers import Sources
+from staywatch.sources.files import Location
+from staywatch.sources.readers import Sources, source_path
 from staywatch.sources.store import TableStore
 from staywatch.sources.workspace import staged
 
@@ -129,15 +131,17 @@ def forest_feature_importance(
     return rank_by(areas, "auc_drop", "feature")
 
 
+def _score_later_rows(examples: DataFrame, settings: Settings, forest: Forest) -> DataFrame:
+    classifier = forest.fit(examples.where(f"NOT {is_recent(settings)}"), settings.seed)
+    return classifier.score(examples.where(is_recent(settings)))
+
+
 def forest_out_of_time(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, forest: Forest = Forest()
 ) -> DataFrame:
     """Test, month by month, whether a forest trained on earlier bookings finds later fraud."""
-    examples = load_examples(spark, source, settings)
-    classifier = forest.fit(examples.where(f"NOT {is_recent(settings)}"), settings.seed)
-    scored = classifier.score(examples.where(is_recent(settings))).selectExpr(
-        "trunc(DATE(booking_ts), 'MONTH') AS month", LABEL, "score"
-    )
+    scored = _score_later_rows(load_examples(spark, source, settings), settings, forest)
+    scored = scored.selectExpr("trunc(DATE(booking_ts), 'MONTH') AS month", LABEL, "score")
     return evaluate(scored, LABEL, "score", ["month"], settings.alert_threshold).selectExpr(
         "month",
         "tp + fp + fn + tn AS row_count",
@@ -150,6 +154,51 @@ def forest_out_of_time(
     )
 
 
+def fraud_beyond_rules(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, forest: Forest = Forest()
+) -> DataFrame:
+    """Compare the forest with each hand-kept rule on later bookings: who flags which rows.
+
+    ``same_budget`` counts the rows that the forest would flag if it raised as many alerts as the
+    rule.
+    """
+    scored = _score_later_rows(load_examples(spark, source, settings), settings, forest)
+    return against_rules(scored, settings.alert_threshold)
+
+
+def against_rules(scored: DataFrame, threshold: float) -> DataFrame:
+    """The report of ``fraud_beyond_rules`` for any scored, encoded feature rows."""
+    hits = "INT(risky_agency) + INT(risky_destination) + pay_card"
+    rules = {
+        "risky_agency": "risky_agency",
+        "risky_destination": "risky_destination",
+        "card_payment": "pay_card = 1",
+        "any_rule": f"{hits} >= 1",
+        "two_rules": f"{hits} >= 2",
+    }
+    verdicts = (f"{condition} AS {name}" for name, condition in rules.items())
+    judged = scored.selectExpr("booking_ref", LABEL, "score", *verdicts)
+    ranked = row_numbers(judged, [], ["-score", "booking_ref"], "place")
+    budgets = ranked.selectExpr(*(f"count_if({name})" for name in rules)).first()
+    budget = ", ".join(f"'{name}', {count}L" for name, count in zip(rules, budgets))
+    alert = f"score > {threshold!r}D"
+    counts = {
+        "row_count": "true",
+        "rule_flagged": "value",
+        "both_flagged": f"value AND {alert}",
+        "rule_only": f"value AND NOT {alert}",
+        "forest_only": f"NOT value AND {alert}",
+        "neither": f"NOT value AND NOT {alert}",
+        "same_budget": f"place <= map({budget})[column_name]",
+    }
+    counted = (
+        cells(ranked, list(rules), keep=[LABEL, "score", "place"])
+        .groupBy(F.col("column_name").alias("rule"), LABEL)
+        .agg(*(F.expr(f"count_if({condition}) AS {name}") for name, condition in counts.items()))
+    )
+    return with_all_groups(counted, {"rule": rules, LABEL: [False, True]}, list(counts))
+
+
 def score_after_period(sources: Sources, store: TableStore, settings: Settings) -> DataFrame:
     """Score the untrusted web bookings made after the labelled period with the stored forest.
 
@@ -179,13 +228,17 @@ def score_new_bookings(
     settings: Settings = DEFAULTS,
     forest: Forest = Forest(),
     refit: bool = True,
+    built: str | None = None,
 ) -> DataFrame:
     """Flag the bookings made after the labelled period for review, using the stored forest.
 
-    With ``refit``, that forest is first fitted to all labelled rows.
+    With ``refit``, that forest is first fitted to all labelled rows. These are read from ``built``,
+    the target of a build, if it is given. New bookings are only in the raw ``source``.
     """
+    if not Location(spark, source_path(source, "booking_log")).exists():
+        raise ValueError(f"{source} has no booking log; the target of a build belongs in 'built'")
     store = TableStore.for_source(spark, source, target)
     if refit:
-        classifier = forest.fit(load_examples(spark, source, settings), settings.seed)
+        classifier = forest.fit(load_examples(spark, built or source, settings), settings.seed)
         with_layout(classifier).save(store, FOREST_MODEL)
     return score_after_period(Sources.at(spark, source), store, settings)

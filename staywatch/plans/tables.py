@@ -58,7 +58,7 @@ PAYMENT_INDICATORS = {
     "Credit": "pay_credit",
     CARD_PAYMENT: "pay_card",
 }
-MODEL_FEATURES = [
+NON_PAYMENT_FEATURES = [
     "lead_time_days",
     "length_of_stay",
     "risky_agency",
@@ -66,8 +66,8 @@ MODEL_FEATURES = [
     "risky_destination",
     "adr",
     *PRICE_GAPS,
-    *PAYMENT_INDICATORS.values(),
 ]
+MODEL_FEATURES = [*NON_PAYMENT_FEATURES, *PAYMENT_INDICATORS.values()]
 
 
 def match_cases(sources: Sources, settings: Settings, offline: bool = False) -> DataFrame:
@@ -142,10 +142,12 @@ def with_labelled(features: DataFrame, labelled: DataFrame, columns: Sequence[st
 
 def encode_features(features: DataFrame, payment_types: Iterable[str] = ()) -> DataFrame:
     """Replace the payment type by the models' four indicators and one for each further type."""
-    further = {
-        name: _indicator_name(name) for name in payment_types if name not in PAYMENT_INDICATORS
-    }
-    return one_hot(features, "payment_type", PAYMENT_INDICATORS | further)
+    return one_hot(features, "payment_type", PAYMENT_INDICATORS | indicator_names(payment_types))
+
+
+def indicator_names(payment_types: Iterable[str]) -> dict[str, str]:
+    """The indicator column of each payment type."""
+    return {name: PAYMENT_INDICATORS.get(name) or _indicator_name(name) for name in payment_types}
 
 
 def _indicator_name(payment_type: str) -> str:

@@ -1,15 +1,24 @@
-"""Searches for the forest's settings. None sees the test rows that judge the final forest."""
+"""Searches for model settings. None sees the test rows that judge the final forest."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywatch.concurrency import side_by_side
-from staywatch.models.families import Forest
-from staywatch.models.search import Search, forest_of, nearby, parameter_grid
+from staywatch.models.families import Forest, boosted_trees
+from staywatch.models.linear import standardised_logistic
+from staywatch.models.search import (
+    ESTIMATOR_TRIALS_TABLE,
+    Grid,
+    Search,
+    forest_of,
+    nearby,
+    parameter_grid,
+)
 from staywatch.operators.running import row_numbers
 from staywatch.plans.examples import TRAIN, forest_split, load_examples
 from staywatch.settings import DEFAULTS, Settings
@@ -35,6 +44,24 @@ def _search(spark: SparkSession, source: str, target: str | None, settings: Sett
     return Search(training, TableStore.for_source(spark, source, target), settings.seed)
 
 
+def trial_order(settings: Settings) -> list[str]:
+    """SQL that ranks forest trials: those with enough recall by precision, the others by recall."""
+    return [
+        f"-IF(recall > {settings.min_recall!r}D, 1 + precision, recall)",
+        "-coalesce(auc, 0)",
+        *("max_depth", "min_leaf", "class_weight", "trees", "criterion"),
+    ]
+
+
+def rival_grids(seed: int) -> dict[str, Grid]:
+    """The grids of the forest's two main rivals."""
+    boosting = partial(boosted_trees, seed, rate=0.1)
+    return {
+        "boosted_trees": Grid(boosting, {"depth": (3, 6), "rounds": (30, 60)}),
+        "logistic_regression": Grid(standardised_logistic, {"penalty": (0.0005, 0.005, 0.05)}),
+    }
+
+
 def forest_grid_search(
     spark: SparkSession,
     source: str,
@@ -62,6 +89,25 @@ def forest_sample_size_sweep(
     return search.trials().select("keep_percent", *_OUTCOME, "auc")
 
 
+def estimator_grid_search(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    settings: Settings = DEFAULTS,
+    grids: Mapping[str, Grid] | None = None,
+    keep_percents: Sequence[int] = (10, 30, 40),
+) -> DataFrame:
+    """Tune any classifiers over their grids at each sample size, appending to ``estimator_trials``.
+
+    Without ``grids``, boosted trees and logistic regression are tuned.
+    """
+    search = _search(spark, source, target, settings)
+    grids = grids or rival_grids(settings.seed)
+    side_by_side(spark, partial(search.run_grids, grids), keep_percents)
+    trials = search.trials(ESTIMATOR_TRIALS_TABLE)
+    return trials.select("keep_percent", "model", "settings", *_OUTCOME, "auc", "f1")
+
+
 def forest_iterative_tuning(
     spark: SparkSession,
     source: str,
@@ -77,13 +123,7 @@ def forest_iterative_tuning(
     trial is returned with its ``iteration`` and its final ``rank``.
     """
     search = _search(spark, source, target, settings)
-    merit = [
-        f"-IF(recall > {settings.min_recall!r}D, 1 + precision, recall)",
-        "-coalesce(auc, 0)",
-        "max_depth",
-        "min_leaf",
-        "class_weight",
-    ]
+    merit = trial_order(settings)
     tried, best = set(), [start]
     for iteration in range(1, iterations + 1):
         factor = 2 ** (1 / iteration)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 # Codes found in the sources.
@@ -55,5 +55,21 @@ class Settings:
     seed: int = 42
     comparison_seed: int = 1
 
+    def feature_rules(self) -> dict[str, str]:
+        """The settings on which the feature table depends, as texts."""
+        return {name: str(value) for name, value in asdict(self).items() if name not in _AFTERWARDS}
+
+
+# The settings that only matter once the features exist.
+_AFTERWARDS = {
+    "recent_start",
+    "downsampling_ratio",
+    "train_threshold",
+    "alert_threshold",
+    "min_recall",
+    "min_precision",
+    "seed",
+    "comparison_seed",
+}
 
 DEFAULTS = Settings()

@@ -15,7 +15,7 @@ from staywatch.plans.build import (
     stored_features_query,
 )
 from staywatch.plans.exploration import category_shares_by_class
-from staywatch.plans.forest import forest_scores
+from staywatch.plans.forest import forest_scores, score_new_bookings
 from staywatch.settings import DEFAULTS
 from staywatch.sources.readers import source_edition
 from staywatch.sources.schemas import SchemaError
@@ -96,3 +96,10 @@ def test_analyses_read_the_stored_tables_of_a_build(spark, odd_source, store):
         forest_scores(spark, source, forest=Forest(trees=5)) for source in (store.root, odd_source)
     )
     assert_same_rows(from_tables, from_sources)
+
+    with pytest.raises(ValueError, match="other settings.*max_lead_time_days"):
+        forest_scores(spark, store.root, replace(DEFAULTS, max_lead_time_days=9, seed=0))
+    with pytest.raises(ValueError, match="belongs in 'built'"):
+        score_new_bookings(spark, store.root)
+    scored = score_new_bookings(spark, odd_source, store.root, forest=Forest(5), built=store.root)
+    assert not scored.isEmpty()

@@ -1,15 +1,25 @@
 """The model jobs, on made-up examples with a planted signal."""
 
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, NaiveBayes
 
 from staywatch.models import search as search_module
+from staywatch.models import validation
 from staywatch.models.families import Forest
+from staywatch.models.linear import standardised_logistic
 from staywatch.models.registry import StoredModel
-from staywatch.models.search import TRIALS_TABLE, Search, parameter_grid
+from staywatch.models.search import (
+    ESTIMATOR_TRIALS_TABLE,
+    TRIALS_TABLE,
+    Grid,
+    Search,
+    parameter_grid,
+)
 from staywatch.operators.curves import evaluate
 from staywatch.plans import comparison, forest, tuning
 from staywatch.plans.examples import TEST, forest_split, to_examples, with_layout
@@ -134,6 +144,26 @@ def test_searches_append_their_trials(spark, planted, store):
     assert [line["label"] for line in stored.report[0]][:2] == ["No Fraud", "Fraud"]
 
 
+def test_any_classifier_is_tuned_at_every_sample_size(spark, planted, store):
+    def run(percents, **grids):
+        found = tuning.estimator_grid_search(spark, planted, store.root, DEFAULTS, grids, percents)
+        return {row[:3]: row for row in found.collect()}
+
+    linear = Grid(standardised_logistic, {"penalty": [0.0005]})
+    boosting = Grid(GBTClassifier, {"maxDepth": (1, 2), "maxIter": [8]})
+    trials = run((30, 40), boosting=boosting, linear=linear)
+    settings = [("boosting", f"maxDepth={depth},maxIter=8") for depth in (1, 2)]
+    settings.append(("linear", "penalty=0.0005"))
+    assert set(trials) == {(percent, *setting) for percent in (30, 40) for setting in settings}
+    assert {row[3:5] for row in trials.values()} == {(384, 96), (512, 128)}
+    assert all(row.auc > 0.75 for row in trials.values())
+
+    [(key, alone)] = run([40], linear=linear).items()
+    assert alone == trials[key]
+    stored = store.read(ESTIMATOR_TRIALS_TABLE).toPandas()
+    assert sorted(stored.groupby("search_ts").size()) == [1, 6] and len(stored.report[0]) == 4
+
+
 def test_finished_trials_survive_a_failure(examples, store, monkeypatch):
     try_together = search_module._try_together
 
@@ -180,6 +210,52 @@ def test_model_comparison_ranks_by_recall_and_stores_the_winner(spark, planted,
     assert evaluate(winner.score(held_out), "is_fraud", "score").first().auc > 0.9
 
 
+def test_each_metric_picks_and_tests_its_own_winner(spark, planted, store, monkeypatch):
+    cached, counts, training_set = [], [], validation.training_set
+
+    @contextmanager
+    def counted(*arguments):
+        with training_set(*arguments) as training:
+            cached.append(None)
+            counts.append(len(cached))
+            yield training
+            cached.pop()
+
+    monkeypatch.setattr(validation, "training_set", counted)
+    stump = DecisionTreeClassifier(maxDepth=1)
+    candidates = {"bayes": NaiveBayes(modelType="gaussian"), "stump": stump, "never": None}
+    found = comparison.model_selection_holdout(
+        spark, planted, store.root, candidates=candidates, metrics=["auc", "recall"]
+    )
+    lines = {(row.metric, row.rank): row for row in found.collect()}
+    assert [lines["auc", rank].model for rank in (1, 2, 3)] == ["bayes", "stump", "never"]
+    assert {row[4:6] for row in lines.values()} == {(600, 48)} and len(lines) == 6
+    assert lines["auc", 1].holdout_value > 0.9 and lines["auc", 2][-3:] == (None, None, None)
+    assert lines["recall", 1].holdout_value == lines["auc", 1].tp / 48
+    delivered = StoredModel.load(store, "best_model_by_auc").classifier
+    assert delivered.model.getModelType() == "gaussian"
+    assert len(counts) == 10 and max(counts) <= validation.FOLDS_AT_ONCE
+    with pytest.raises(ValueError, match="can be ranked by"):
+        comparison.model_comparison(spark, planted, metric="speed")
+
+
+def test_the_forest_against_the_rules_by_hand(spark):
+    rows = [
+        ("a", True, 0.9, False, False, 0),
+        ("b", True, 0.45, True, True, 0),
+        ("c", False, 0.45, False, False, 1),
+        ("d", False, 0.6, True, False, 0),
+        ("e", False, 0.1, False, False, 0),
+    ]
+    columns = ["booking_ref", "is_fraud", "score", "risky_agency", "risky_destination", "pay_card"]
+    report = forest.against_rules(spark.createDataFrame(rows, columns), 0.45)
+    lines = {row[:2]: row[2:] for row in report.collect()}
+    assert len(lines) == 10
+    assert lines["any_rule", True] == (2, 1, 0, 1, 1, 0, 2)
+    assert lines["any_rule", False] == (3, 2, 1, 1, 0, 1, 1)
+    assert lines["two_rules", False] == (3, 0, 0, 0, 1, 2, 0)
+
+
 def test_rebalancing_changes_only_the_training_rows(spark, planted):
     found = comparison.rebalancing_comparison(spark, planted, forest=SMALL)
     methods = found.toPandas().set_index("method")
