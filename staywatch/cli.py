@@ -8,6 +8,7 @@ import inspect
 import pkgutil
 import tomllib
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,15 +20,22 @@ Job = Callable[..., DataFrame]
 
 
 def find_jobs() -> dict[str, Job]:
-    """The public functions in ``plans`` and ``streaming`` that need just a session and a source."""
+    """The jobs of all modules in ``plans`` and ``streaming``."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(found.name)).items():
-                if inspect.isfunction(member) and not name.startswith("_"):
-                    parameters = inspect.signature(member).parameters.values()
-                    if [p.name for p in parameters if p.default is p.empty] == ["spark", "source"]:
-                        jobs[name] = member
+            jobs |= jobs_in(importlib.import_module(found.name))
+    return jobs
+
+
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's public functions that need just a session and a source."""
+    jobs = {}
+    for name, member in vars(module).items():
+        if inspect.isfunction(member) and not name.startswith("_"):
+            parameters = inspect.signature(member).parameters.values()
+            if [p.name for p in parameters if p.default is p.empty] == ["spark", "source"]:
+                jobs[name] = member
     return jobs
 
 
@@ -62,8 +70,8 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    jobs = find_jobs()
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
+    jobs = jobs or find_jobs()
     arguments = vars(_parser(jobs).parse_args(argv))
     job, output = jobs[arguments.pop("job")], arguments.pop("output")
     result = job(create_session(), **arguments)
