@@ -5,7 +5,7 @@ Words are runs of anything but ASCII white space, and lines end at line feeds. A
 - **punctuation** if too many of its characters are symbols, or if it is a fragment: a few words
   without the end of a sentence;
 - **navigation** if it is a row of separated links, or a stock link such as "back to top";
-- **boilerplate** if it is a short legal or cookie notice, or repeats an earlier line of some length.
+- **boilerplate** if it is a short legal or cookie notice, or a longer line that came before.
 
 Lines without a word always stay.
 """
@@ -40,8 +40,8 @@ REPEAT_WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 # What ends a sentence or leads on to the next, in Latin, CJK, Arabic and Indic scripts.
 SENTENCE_END = r"[.!?:;…。！？؟।]"
-# Four or more short labels between the separators of menus and breadcrumbs.
-MENU = r"^[^|»›>·•]{0,40}(\s[|»›>·•]\s[^|»›>·•]{1,40}){3,}[|»›>·•\s]*$"
+# What stands between the links of menus and breadcrumbs.
+SEPARATOR = r"\s[|»›>·•]\s"
 # Links that make up a line of their own.
 STOCK_LINKS = (
     "home",
@@ -86,6 +86,8 @@ class LineRules:
     max_symbol_percent: int = 10
     min_symbols: int = 3
     max_fragment_words: int = 3
+    min_separators: int = 3
+    max_link_words: int = 4
     max_notice_words: int = 30
     min_repeated_line_words: int = 4
 
@@ -110,9 +112,10 @@ def judge_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
-    """The rows that ``judge_lines`` keeps, in their own columns, with the clean text as ``text``."""
+    """The rows that ``judge_lines`` keeps, in their own columns, with ``text`` cleaned."""
     kept = _judged(docs, rules).where("kept")
-    return kept.select(kept["whole"].withField("text", kept["clean_text"]).alias("row")).select("row.*")
+    cleaned = kept["whole"].withField("text", kept["clean_text"])
+    return kept.select(cleaned.alias("row")).select("row.*")
 
 
 def _judged(docs: DataFrame, rules: LineRules) -> DataFrame:
@@ -142,7 +145,10 @@ def _verdicts(texts: pa.Array, rules: LineRules) -> dict[str, np.ndarray | pa.Ar
     line_symbols = np.diff(np.searchsorted(symbols, line_bounds))
     repeats = _repeats_earlier_line(lines, of_text) & (line_words > 0)
 
-    navigation = _matches(lines, MENU) | _matches(lines, rf"^\W*({'|'.join(STOCK_LINKS)})\W*$")
+    separators = pc.count_substring_regex(lines, SEPARATOR).to_numpy()
+    navigation = separators >= rules.min_separators
+    navigation &= line_words - separators <= rules.max_link_words * (separators + 1)
+    navigation |= _matches(lines, rf"^\W*({'|'.join(STOCK_LINKS)})\W*$")
     short = np.flatnonzero(line_words <= rules.max_notice_words)
     boilerplate = repeats & (line_words >= rules.min_repeated_line_words)
     boilerplate[short] |= _matches(lines.take(short), "|".join(NOTICES))
