@@ -43,9 +43,10 @@ def capture_histories(
     and date, and its ``capture_number`` from 1 in that key's history. To index several sets of
     archives together, give the union of their captures.
 
-    Ties go by file and offset, and repeated rows take consecutive places. Null URLs share the key of
-    all that have no host, and other nulls sort first. URLs count whole, and no rows give no rows.
-    Other columns pass through, except those named like a result. The sizes only divide the work.
+    Ties go by file and offset, and repeated rows take consecutive places. Null URLs share the key
+    of all that have no host, and other nulls sort first. URLs count whole, and no rows give no
+    rows. Other columns pass through, except those named like a result. The sizes only divide the
+    work.
     """
     spark = captures.sparkSession
     ship_library(spark)
@@ -99,7 +100,7 @@ def _splitters(keys: DataFrame, range_rows: int) -> list[bytes]:
 
 
 def _slices(run: pa.StructArray, splitters: list[bytes]) -> pa.RecordBatch:
-    """A run cut into ranges. Each slice tells how many rows it has of the URL that its range ends in."""
+    """A run cut into ranges. Each slice counts its rows of the URL in which its range ends."""
     keys = run.field("key").to_pylist()
     ranges, bounds = runs(np.array([bisect_right(splitters, key) for key in keys], np.int32))
     last_keys = [_url_key(splitters[at]) if at < len(splitters) else None for at in ranges]
@@ -123,7 +124,7 @@ def _url_key(key: bytes) -> bytes:
 
 
 def _carries(slices: DataFrame) -> dict[int, tuple[int, bytes | None, int]]:
-    """Per range: the rows before it, and the history that may reach into it, with its rows so far."""
+    """Per range: the rows before it, and the URL that may reach into it, with its rows so far."""
     totals = slices.groupBy("range", "last_key").agg(F.sum("n_rows"), F.sum("n_last")).collect()
     carries, position, open_key, open_rows = {}, 0, None, 0
     for number, last_key, n_rows, n_last in sorted(totals):
@@ -133,7 +134,7 @@ def _carries(slices: DataFrame) -> dict[int, tuple[int, bytes | None, int]]:
     return carries
 
 
-def _merged(slices: pa.ListArray, position: int, open_key: bytes | None, open_rows: int) -> pa.Table:
+def _merged(slices: pa.ListArray, before: int, open_key: bytes | None, open_rows: int) -> pa.Table:
     keys = [map(pa.BinaryScalar.as_py, part.values.field("key")) for part in slices]
     winners = np.fromiter((run for _, run in loser_tree.merge(keys)), np.int64)
     # A run's n-th win takes its n-th entry, and the runs lie end to end.
@@ -145,5 +146,5 @@ def _merged(slices: pa.ListArray, position: int, open_key: bytes | None, open_ro
     numbers = expand(np.diff(bounds))[1] + 1
     if _url_key(entries["key"][0].as_py()) == open_key:
         numbers[: bounds[1]] += open_rows
-    placed = entries.drop_columns("key").append_column("position", [position + np.arange(len(order))])
+    placed = entries.drop_columns("key").append_column("position", [before + np.arange(len(order))])
     return placed.append_column("capture_number", [numbers])

@@ -1,10 +1,10 @@
 """Formatting conversations of typed content parts for training, with built-in functions only.
 
-A conversation becomes ``<s>`` and then, for each turn, ``[INST]role[/INST]content</s>``. The content
-is the turn's parts in order: a text part gives its text, and any other a numbered placeholder such
-as ``[IMAGE 2]``. In texts and roles, ``&``, ``<`` and ``[`` are written as character references.
-Every control string begins with one of the last two, so no text can spell one, not even together
-with its neighbours, and ``unescaped`` gives the text back exactly.
+A conversation becomes ``<s>`` and then, for each turn, ``[INST]role[/INST]content</s>``. The
+content is the turn's parts in order: a text part gives its text, and any other a numbered
+placeholder such as ``[IMAGE 2]``. In texts and roles, ``&``, ``<`` and ``[`` are written as
+character references. Every control string begins with one of the last two, so no text can spell
+one, not even together with its neighbours, and ``unescaped`` gives the text back exactly.
 """
 
 from __future__ import annotations
@@ -36,7 +36,8 @@ class Flattened(NamedTuple):
 class PartVisitor:
     """Flattens each type of part. Subclass it for another model's placeholders or token costs.
 
-    An attachment whose size is missing, negative or not a number counts as one patch, second or page.
+    An attachment whose size is missing, negative or not a number counts as one patch, second or
+    page.
     """
 
     bytes_per_token: int = 4
@@ -63,7 +64,8 @@ class PartVisitor:
         return Flattened(text, F.lit(None), F.ceil(F.octet_length(text) / self.bytes_per_token))
 
     def visit_image(self, part: Column) -> Flattened:
-        across, down = (F.ceil(_size(part[side]) / self.patch_pixels) for side in ("width", "height"))
+        across = F.ceil(_size(part["width"]) / self.patch_pixels)
+        down = F.ceil(_size(part["height"]) / self.patch_pixels)
         return _attachment("IMAGE", across * down)
 
     def visit_audio(self, part: Column) -> Flattened:
@@ -102,17 +104,18 @@ def format_conversations(
     loss_roles: tuple[str, ...] = ("assistant",),
     turns_per_record: int | None = None,
 ) -> DataFrame:
-    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``parts`` (an array of ``PART``) into records.
+    """Make records from ``conv_id``, ``turn``, ``role`` and ``parts``, an array of ``PART``.
 
-    A record has ``conv_id``, ``section``, the ``formatted`` text, its ``loss_spans`` (``start`` from
-    0 and ``length``, in UTF-8 bytes; one for each text part of the ``loss_roles``), ``attachments``
-    (each placeholder with its turn, type, ``uri``, ``start`` and ``n_tokens``) and the ``n_tokens``
-    of all parts once expanded. A record is one value. So that none grows without bound, give
-    ``turns_per_record``, and each such range of turn numbers becomes a section with a task of its own.
+    A record has ``conv_id``, ``section``, the ``formatted`` text, its ``loss_spans`` (``start``
+    from 0 and ``length``, in UTF-8 bytes; one for each text part of the ``loss_roles``),
+    ``attachments`` (each placeholder with its turn, type, ``uri``, ``start`` and ``n_tokens``) and
+    the ``n_tokens`` of all parts once expanded. A record is one value. So that none grows without
+    bound, give ``turns_per_record``, and each such range of turn numbers becomes a section with a
+    task of its own.
 
     Turns go by ``turn`` with nulls last, ties by role and then by parts; repeated rows are repeated
-    turns. Null roles, texts and parts are empty. Rows with a null ``conv_id`` form one conversation.
-    Texts are never shortened, other columns are ignored, and no rows give no rows.
+    turns. Null roles, texts and parts are empty. Rows with a null ``conv_id`` form one
+    conversation. Texts are never shortened, other columns are ignored, and no rows give no rows.
     """
     section = F.floor(F.col("turn") / turns_per_record) if turns_per_record else F.lit(0)
     record = ["conv_id", "section"]
@@ -187,7 +190,7 @@ def _pieces(parts: DataFrame, visitor: PartVisitor, so_far: Window) -> DataFrame
         F.when(place + 1 < F.array_size("parts"), "").otherwise(END_TURN).alias("closing"),
         F.inline(F.array(visitor.visit(F.col("part")))),
     )
-    placeholder = F.concat(F.lit("["), "label", F.lit(" "), F.count("label").over(so_far), F.lit("]"))
+    placeholder = F.format_string("[%s %s]", "label", F.count("label").over(so_far))
     return flat.withColumn("content", F.coalesce("text", placeholder)).drop("text")
 
 
@@ -208,4 +211,4 @@ def _attachment(label: str, n_tokens: Column) -> Flattened:
 
 def _as_struct(flat: Flattened) -> Column:
     kinds = {"text": "string", "label": "string", "n_tokens": "long"}
-    return F.struct(*(value.cast(kinds[name]).alias(name) for name, value in flat._asdict().items()))
+    return F.struct(*(value.cast(kinds[name]).alias(name) for name, value in zip(kinds, flat)))

@@ -29,6 +29,7 @@ _LOWER_ASCII = f"""IF(char_length(text) = octet_length(text), lower(text),
     translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}'))"""
 _WORDS = f"regexp_extract_all({_LOWER_ASCII}, {_WORD}, 0)"
 _KEY = {"id_key": "doc_id", "text_key": "xxhash64(text)"}
+_WRAPPED_KEY = {"id_key": "doc.doc_id", "text_key": "xxhash64(doc.text)"}
 
 
 def find_contamination(
@@ -40,9 +41,9 @@ def find_contamination(
 ) -> DataFrame:
     """Add to each document what it shares with the ``item_id`` and ``text`` rows of a benchmark.
 
-    An item's windows are its runs of ``window`` words, or all its words if it has fewer. The columns
-    added are ``n_words``; ``spans``, the maximal runs of words inside any occurrence of a window,
-    from ``start`` up to but without ``end``, counted from 0; ``n_hit``, the words in them;
+    An item's windows are its runs of ``window`` words, or all its words if it has fewer. The
+    columns added are ``n_words``; ``spans``, the maximal runs of words inside any occurrence of a
+    window, from ``start`` up to but without ``end``, counted from 0; ``n_hit``, the words in them;
     ``items``, the ascending ids of the items found; and ``contaminated``, whether some words and at
     least ``percent`` in 100 are hit. A benchmark whose windows measure more than
     ``max_broadcast_bytes`` is matched in several passes, with the same result.
@@ -88,9 +89,6 @@ def cut_benchmark_spans(
     return marked.select(cut.alias("doc")).select("doc.*")
 
 
-_WRAPPED_KEY = {"id_key": "doc.doc_id", "text_key": "xxhash64(doc.text)"}
-
-
 def _wrapped(docs: DataFrame) -> DataFrame:
     """Each row as one value, so that none of its columns can be taken for a finding."""
     return docs.selectExpr("struct(*) AS doc")
@@ -136,7 +134,8 @@ def _hits(
 
     def matched(share: int) -> DataFrame:
         table = F.broadcast(windows.where(f"pmod(hash, {passes}) = {share}"))
-        verified = probes.join(table, "hash").where("slice(words, start + 1, size(wanted)) = wanted")
+        same_words = "slice(words, start + 1, size(wanted)) = wanted"
+        verified = probes.join(table, "hash").where(same_words)
         span = "struct(start, start + size(wanted) AS `end`) AS span"
         found = verified.selectExpr(*_KEY, "size(words) AS n_words", span, "items")
         # Storing each pass keeps one table at a time in the executors' memory.

@@ -1,10 +1,10 @@
 """Mixing sources to target weights by Pfair scheduling, with built-in functions only.
 
 Each source's documents are shuffled, laid end to end and cut into blocks of equal size. A source
-with the share ``w`` may place its block ``k``, counted from 0, from slot ``floor(k / w)`` on, and must
-place it before slot ``ceil((k + 1) / w)``. Each slot goes to the released block with the earliest
-deadline. On one timeline this meets all deadlines (Baruah et al., 1996), so after any number of
-slots every source is less than one block away from its share.
+with the share ``w`` may place its block ``k``, counted from 0, from slot ``floor(k / w)`` on, and
+must place it before slot ``ceil((k + 1) / w)``. Each slot goes to the released block with the
+earliest deadline. On one timeline this meets all deadlines (Baruah et al., 1996), so after any
+number of slots every source is less than one block away from its share.
 
 With shares that are multiples of ``1 / period``, the schedule repeats after ``period`` slots. Only
 one period is scheduled step by step; every document then finds its slot by arithmetic.
@@ -61,8 +61,9 @@ def schedule_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
     The columns are the source's ``target_share``, the ``epoch``, the ``block`` in which the text
     starts and its ``block_offset`` there, the block's ``release``, ``deadline`` and ``slot``, and
-    whether that lies within the mix (``selected``). Every row appears for epoch 0, and again for each
-    further epoch in which it is selected. A source without weight has no place and is not selected.
+    whether that lies within the mix (``selected``). Every row appears for epoch 0, and again for
+    each further epoch in which it is selected. A source without weight has no place and is not
+    selected.
 
     A null source is a source of its own, and a null or empty text takes one character. A long text
     runs on through its source's next blocks. Ties in the shuffle go by id and text; null ids are
@@ -172,10 +173,11 @@ def _places(docs: DataFrame, mix: Mix) -> DataFrame:
         n_slots = _slots_until_exhaustion(active, period, mix)
 
     shuffled = [f"xxhash64({mix.seed}, id_key, text_key)", "id_key", "text_key", "source_key"]
+    shares = _literal_table(spark, active, "stream: int, quota: long, stream_size: long")
     start = "epoch * stream_size + reached - size"
     blocks = (
         running(streams, ["stream"], shuffled, {"reached": "size"})
-        .join(_literal_table(spark, active, "stream: int, quota: long, stream_size: long"), "stream")
+        .join(shares, "stream")
         .selectExpr("*", f"explode(sequence(0, {mix.max_epochs - 1})) AS epoch")
         .selectExpr("*", f"({start}) DIV {mix.block_chars} AS block")
         .selectExpr("*", f"({start}) % {mix.block_chars} AS block_offset", "block % quota AS turn")

@@ -84,7 +84,7 @@ class Parser:
         return np.flatnonzero((least == hashes[: len(least)]) | (least == hashes[count - 1 :]))
 
     def string_starts(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """Per phrase, whether one of its strings starts ``reach``, ... 0 bytes before the trigger."""
+        """Per phrase, whether it has a string from ``reach``, ... 0 bytes before its trigger."""
         place = np.arange(self.reach + 1)
         return (place >= self.reach - before[:, None]) & (place <= after[:, None])
 

@@ -89,8 +89,8 @@ def fit_neighbours(
     """Learn from at most ``max_examples`` labelled documents, drawn evenly by a hash of their id.
 
     That bound also bounds what is collected here and broadcast later. ``labels`` has ``doc_id`` and
-    ``quality``. Labels other than 0 and 1, null ids and labels without a document are ignored. An id
-    with both labels gives two examples, and one with several rows gives its least text.
+    ``quality``. Labels other than 0 and 1, null ids and labels without a document are ignored. An
+    id with both labels gives two examples, and one with several rows gives its least text.
     """
     texts = docs.selectExpr("BIGINT(doc_id) AS doc_id", "STRING(text) AS text")
     marks = labels.where("quality IN (0, 1)").selectExpr("BIGINT(doc_id) AS doc_id", "quality")

@@ -1,8 +1,8 @@
 """An adaptive range coder for token ids that mixes the predictions of orders 0, 1 and 2.
 
 Order 0 predicts every id by its frequency so far. Orders 1 and 2 each predict the id that has most
-steadily followed the last one or two ids. The three are mixed linearly, with weights learnt from how
-often each was right at like confidence. Every call starts from a blank model.
+steadily followed the last one or two ids. The three are mixed linearly, with weights learnt from
+how often each was right at like confidence. Every call starts from a blank model.
 
 Range coding is sequential, so the ids are cut into lanes of consecutive ids, each with a coder of
 its own. All lanes advance together as NumPy vectors, and all teach the same model.

@@ -92,7 +92,8 @@ class _Deduplication:
         """The shared phrases and the entry of each, then the entries' shards and records."""
         phrases, shards = self._shared(segment)
         prefix = shards.astype(">u4").view(np.uint8).reshape(-1, 4)
-        distinct, entry = distinct_rows(np.hstack([prefix, self.parser.spell(segment.data, phrases)]))
+        spelled = self.parser.spell(segment.data, phrases)
+        distinct, entry = distinct_rows(np.hstack([prefix, spelled]))
         least = np.full(len(distinct), NO_DOCUMENT)
         np.minimum.at(least, entry, _ids(segment)[phrases.row])
         records = np.empty(len(distinct), self._record)

@@ -130,7 +130,7 @@ def _is_utf8(texts: pa.Array) -> bool:
 
 
 def _piece_starts(content: bytes) -> np.ndarray:
-    """For each place, the end included, whether the split pattern is sure to part the text there."""
+    """For each place up to the end, whether the split pattern is sure to part the text there."""
     data = np.frombuffer(content, np.uint8)
     kinds = np.frombuffer(content.translate(_KINDS), np.uint8)
     solid = kinds & _NOT_BLANK > 0

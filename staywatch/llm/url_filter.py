@@ -68,22 +68,22 @@ def judge_urls(
     rules: Sequence[Rule] = (),
     max_filter_bytes: int = MAX_FILTER_BYTES,
 ) -> DataFrame:
-    """Give each row a ``verdict`` on its ``url``: that of the longest fitting rule, else the list's.
+    """Give each row a ``verdict`` on its ``url``: the longest fitting rule's, else the list's.
 
     Also adds ``host``, ``path``, ``canonical_url``, the name of the ``rule`` or null, and whether a
-    ``url`` of ``blocked`` has the same canonical form (``listed``). Of equally long rules, the first
-    wins.
+    ``url`` of ``blocked`` has the same canonical form (``listed``). Of equally long rules, the
+    first wins.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed; in the list it is
-    ignored. URLs of any length count whole. Repeated rows each get their verdict, and repeats in the
-    list multiply nothing. An empty list blocks nothing, and no rows give no rows. Other columns pass
-    through, nulls included, except those named like a result.
+    ignored. URLs of any length count whole. Repeated rows each get their verdict, and repeats in
+    the list multiply nothing. An empty list blocks nothing, and no rows give no rows. Other columns
+    pass through, nulls included, except those named like a result.
     """
     key = f"{urls.canonical('url')} AS canonical_url"
     listed = staged(blocked.selectExpr(key).distinct()).where("canonical_url != ''")
-    parts = f"{urls.host('url')} AS host", f"{urls.path('url')} AS path"
+    parts = f"{urls.host('url')} AS host, {urls.path('url')} AS path, {key}"
     # A generator keeps Spark from copying these expressions into each filter and rule above them.
-    parsed = pages.selectExpr("struct(*) AS page", f"inline(array(struct({', '.join(parts)}, {key})))")
+    parsed = pages.selectExpr("struct(*) AS page", f"inline(array(struct({parts})))")
     probed = BloomFilter.of(listed, max_filter_bytes).probe(parsed)
 
     table = listed.selectExpr("canonical_url", "true AS listed").hint("shuffle_hash")
@@ -117,8 +117,9 @@ def _bit(word: int) -> str:
 def _fitting(rules: Sequence[Rule]) -> str:
     """The ``name`` and ``verdict`` of the longest rule that fits ``host`` and ``path``."""
     cases = (
-        f"WHEN endswith('.' || host, {text(f'.{rule.host}')}) AND startswith(path, {text(rule.path)})"
-        f" THEN struct({text(rule.name)} AS name, {text(rule.verdict)} AS verdict)"
+        f"""WHEN endswith('.' || host, {text("." + rule.host)})
+            AND startswith(path, {text(rule.path)})
+            THEN struct({text(rule.name)} AS name, {text(rule.verdict)} AS verdict)"""
         for rule in sorted(rules, key=lambda rule: -len(rule.name))
     )
     none = "CAST(NULL AS struct<name: string, verdict: string>)"

@@ -35,8 +35,8 @@ def _site(url: str) -> str:
 
 
 def _resource(url: str) -> str:
-    parameters = f"filter(split({_part(url, 3)}, '&'), p -> p != '' AND NOT p RLIKE {text(TRACKING)})"
-    query = f"array_join(sort_array({parameters}), '&')"
+    matters = f"p -> p != '' AND NOT p RLIKE {text(TRACKING)}"
+    query = f"array_join(sort_array(filter(split({_part(url, 3)}, '&'), {matters})), '&')"
     return f"{_without(path(url), r'/\.?(?=/|\z)')} || trim(TRAILING '?' FROM '?' || {query})"
 
 
@@ -50,5 +50,5 @@ def canonical(url: str) -> str:
 
 
 def sort_key(url: str) -> str:
-    """``canonical`` with the host reversed, as in ``org,example)/a``, so that a site sorts together."""
+    """``canonical`` with the host reversed, as in ``org,example)/a``, so sites sort together."""
     return f"(array_join(reverse(split({_site(url)}, '[.]')), ',') || ')' || {_resource(url)})"

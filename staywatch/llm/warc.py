@@ -1,8 +1,8 @@
 """Writing pages to WARC 1.1 archives, with each payload stored once, and reading them back.
 
 Each record is a gzip member of its own, so any record can be read from its offset. The first page
-with a payload gets a ``response`` record, and the others a ``revisit`` record that points to it. The
-fields ``Page-ID`` and ``Refers-To-Page-ID`` carry the pages' ids.
+with a payload gets a ``response`` record, and the others a ``revisit`` record that points to it.
+The fields ``Page-ID`` and ``Refers-To-Page-ID`` carry the pages' ids.
 """
 
 from __future__ import annotations
@@ -37,6 +37,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 NO_URL, NO_DATE = "about:invalid", "1970-01-01T00:00:00.000000Z"
 
 _GZIP = 16 + zlib.MAX_WBITS
+_HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _URI_CHARACTERS = "%:/?#[]@!$&'()*+,;="
 _CAPTURES = pa.schema(
     {
@@ -67,9 +68,9 @@ def write_archives(
     is the response. ``captured_at`` names a timestamp column; one without a zone is taken as UTC.
 
     A null ``html`` is an empty payload, and long ones are stored whole. Null URLs and times are
-    written as ``NO_URL`` and ``NO_DATE``, and characters that no URI may hold are percent-encoded. A
-    null id counts as the largest. Every row gets a record; rows that tie for a payload's smallest id
-    are all responses. Other columns are ignored, and no rows give an empty manifest.
+    written as ``NO_URL`` and ``NO_DATE``, and characters that no URI may hold are percent-encoded.
+    A null id counts as the largest. Every row gets a record; rows that tie for a payload's smallest
+    id are all responses. Other columns are ignored, and no rows give an empty manifest.
     """
     files = FileSet.new(pages.sparkSession, folder)
     rows = pages.selectExpr(
@@ -112,7 +113,7 @@ def write_archives(
 
 
 def read_archives(spark: SparkSession, folder: str, with_payloads: bool = False) -> DataFrame:
-    """A row per capture, as its record states it, with the record's ``file``, ``offset``, ``length``.
+    """A row per capture, ending in its record's ``file``, ``offset`` and ``length``.
 
     The columns before those are ``page_id``, ``url``, ``date`` (ISO 8601), ``record_type``,
     ``payload_digest`` (base-32 SHA-1), ``payload_bytes`` and, for a revisit, the page that it
@@ -179,15 +180,15 @@ def _record(
         "Page-ID": page_id,
     }
     if revisits:
+        first_id, first_url, first_date = original["page_id"], original["url"], original["date"]
         fields |= {
             "WARC-Profile": REVISIT_PROFILE,
-            "WARC-Refers-To": _record_id(original["page_id"], original["url"], original["date"], sha1),
-            "WARC-Refers-To-Target-URI": quote(original["url"], _URI_CHARACTERS),
-            "WARC-Refers-To-Date": original["date"],
-            "Refers-To-Page-ID": original["page_id"],
+            "WARC-Refers-To": _record_id(first_id, first_url, first_date, sha1),
+            "WARC-Refers-To-Target-URI": quote(first_url, _URI_CHARACTERS),
+            "WARC-Refers-To-Date": first_date,
+            "Refers-To-Page-ID": first_id,
         }
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-    return _compressed(fields, http % len(payload) + (b"" if revisits else payload))
+    return _compressed(fields, _HTTP % len(payload) + (b"" if revisits else payload))
 
 
 def _stretches(records: Iterable[bytes]) -> Iterator[list[bytes]]:

@@ -41,10 +41,10 @@ def edited(text: str, changes: int, seed: object) -> str:
 def odd_documents(first_id: int = 9000) -> list[Document]:
     """Null, empty, blank, short and long texts; null and shared ids; a repeated row."""
     text = prose(60, "odd")
-    texts = [None, "", " \t\n\r ", "One", "one", "a\0b \u00a0 🙂 İẞ\x1c", prose(30_000, "long"), text]
-    rows = list(enumerate(texts, first_id))
-    shared = first_id + len(rows)
-    return [*rows, rows[-1], (None, text), (None, None), (shared, prose(40, 1)), (shared, prose(45, 2))]
+    texts = [None, "", " \t\n\r ", "One", "one", "a\0b \u00a0 🙂 İẞ\x1c", prose(30_000, "long")]
+    rows = list(enumerate([*texts, text], first_id))
+    same_id = [(first_id + len(rows), prose(35 + 5 * n, n)) for n in (1, 2)]
+    return [*rows, rows[-1], (None, text), (None, None), *same_id]
 
 
 def table(spark: SparkSession, rows: Iterable[tuple], **types: pa.DataType) -> DataFrame:

@@ -16,7 +16,8 @@ DIGESTS = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
 
 
 def plain_turns(spark, rows):
-    return table(spark, rows, conv_id=pa.int64(), turn=pa.int64(), role=pa.string(), text=pa.string())
+    number, text = pa.int64(), pa.string()
+    return table(spark, rows, conv_id=number, turn=number, role=text, text=text)
 
 
 def typed_turns(spark, rows):
@@ -51,7 +52,8 @@ def test_parts_become_numbered_placeholders_with_references_and_costs(spark):
         None,
         {"text": "ü"},
     ]
-    rows = [(1, 1, "assistant", answer), (1, 0, "user", question), (1, 2, "user", []), (1, 3, None, None)]
+    rows = [(1, 1, "assistant", answer), (1, 0, "user", question)]
+    rows += [(1, 2, "user", []), (1, 3, None, None)]
     [record] = format_conversations(typed_turns(spark, rows)).collect()
     assert record.formatted == (
         "<s>[INST]user[/INST][IMAGE 1]é &#91;IMAGE 1]?[AUDIO 2]</s>"
@@ -98,7 +100,8 @@ def test_odd_turns_are_read_back_exactly(spark):
 
 def test_a_long_conversation_can_be_cut_into_sections(spark):
     turns = plain_turns(spark, [(1, n, "user", str(n)) for n in range(5)])
-    records = format_conversations(turns.withColumn("parts", text_parts(turns.text)), turns_per_record=2)
+    turns = turns.withColumn("parts", text_parts(turns.text))
+    records = format_conversations(turns, turns_per_record=2)
     counted = records.selectExpr("section", "regexp_replace(formatted, '[^0-9]', '')")
     assert tuples(counted) == Counter([(0, "01"), (1, "23"), (2, "4")])
 

@@ -117,9 +117,9 @@ def test_empty_tables(spark):
 def test_the_job_on_the_samples(spark, data_dir):
     folder = data_dir / "sf0.01"
     rows = sample_rows(folder, "documents", "doc_id", "text")
-    expected = Counter(
-        (*counts, len(seen), hashlib.sha256(",".join(sorted(map(str, seen))).encode()).hexdigest(), bad)
-        for *counts, seen, bad in brute_force(rows, sample_rows(folder, "benchmark", "item_id", "text"))
-    )
+    items, expected = sample_rows(folder, "benchmark", "item_id", "text"), Counter()
+    for *counts, seen, contaminated in brute_force(rows, items):
+        digest = hashlib.sha256(",".join(sorted(map(str, seen))).encode()).hexdigest()
+        expected[*counts, len(seen), digest, contaminated] += 1
     assert tuples(jobs.benchmark_overlap(spark, str(folder))) == expected
     assert any(row[-1] for row in expected)

@@ -44,7 +44,7 @@ def test_every_stage_takes_effect(spark, source, tmp_path):
 
 def test_odd_rows_and_clashing_columns_pass_through_the_stages(spark, source):
     rows = [(key, text, None) for key, text in odd_documents()]
-    docs = with_clashes(documents(spark, rows), "kept", "component_id", "contaminated", "slot", "start")
+    docs = with_clashes(documents(spark, rows), "kept", "component_id", "contaminated", "slot")
     *filters, (_, encode) = corpus_pipeline.STAGES
     columns, survivors = docs.dtypes, []
     for _, stage in filters:

@@ -76,7 +76,8 @@ def test_empty_tables(spark):
 def test_accuracy_on_the_held_out_samples(spark, data_dir):
     folder = data_dir / "sf0.1"
     truth = dict(sample_rows(folder, "labels", "doc_id", "quality"))
-    held_out = tuples(jobs.quality_scores(spark, str(folder)).where("held_out"), "doc_id", "predicted")
+    scores = jobs.quality_scores(spark, str(folder))
+    held_out = tuples(scores.where("held_out"), "doc_id", "predicted")
     outcomes = Counter((truth[key], predicted) for key, predicted in held_out if key in truth)
     for label in (0, 1):
-        assert outcomes[label, label] >= 0.9 * (outcomes[label, 0] + outcomes[label, 1]) > 0
+        assert outcomes[label, label] >= 0.97 * (outcomes[label, 0] + outcomes[label, 1]) > 0

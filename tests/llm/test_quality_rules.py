@@ -5,7 +5,7 @@ from staywatch.llm import jobs
 from staywatch.llm.quality_rules import clean_documents, judge_lines
 from tests.llm.corpora import documents, odd_documents, prose, sample_rows, tuples, with_clashes
 
-BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 

@@ -89,8 +89,9 @@ def test_corpora_without_repeats(spark, rows):
 
 def test_the_job_on_the_samples(spark, data_dir):
     folder = data_dir / "sf0.01"
+    rows = sample_rows(folder, "documents", "doc_id", "text")
     expected = Counter(
         (key, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for key, size, spans, kept in brute_force(sample_rows(folder, "documents", "doc_id", "text"))
+        for key, size, spans, kept in brute_force(rows)
     )
     assert tuples(jobs.repeated_passages(spark, str(folder))) == expected

@@ -18,7 +18,8 @@ from staywatch.llm.token_files import decode_block, read_token_files, write_toke
 from staywatch.llm.tokenization import BatchTokenizer
 from tests.llm.corpora import documents, odd_documents, prose, sample_rows, tuples, with_clashes
 
-FRAGMENTS = [*" \n\t\r.,'!<|1aZs\0\x1c\x85\xa0\u2003\u3000é’語🙂", "  ", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,'!<|1aZs\0\x1c\x85\xa0\u2003\u3000é’語🙂"]
+FRAGMENTS += ["  ", "'ll", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -89,7 +90,8 @@ def test_other_tokenizers_encode_whole_texts_without_truncation(vocabulary):
     tokenizer = Tokenizer.from_str(json.dumps(definition))
     expected = tokenizer.encode("ONE Two three four", add_special_tokens=False).ids
     tokenizer.enable_truncation(2)
-    assert encoded(BatchTokenizer(tokenizer.to_str()), pa.array(["ONE Two three four"])) == [expected]
+    texts = pa.array(["ONE Two three four"])
+    assert encoded(BatchTokenizer(tokenizer.to_str()), texts) == [expected]
 
 
 def test_odd_rows_are_read_back_in_order(spark, tmp_path, vocabulary, plain):
@@ -103,7 +105,8 @@ def test_odd_rows_are_read_back_in_order(spark, tmp_path, vocabulary, plain):
     assert Counter((row.doc_id, tuple(row.ids)) for row in stored) == expected
     named = sorted(key for key, _ in rows if key is not None)
     assert [row.doc_id for row in stored] == [*named, None, None]
-    assert [row.start for row in stored[1:]] == np.cumsum([row.n_tokens for row in stored[:-1]]).tolist()
+    ends = [row.start + row.n_tokens for row in stored]
+    assert [row.start for row in stored] == [0, *ends[:-1]]
 
     blocks = manifest.orderBy("file", "offset").collect()
     assert len(blocks) > 5

@@ -20,7 +20,8 @@ def numbered(spark, *span):
 
 def test_canonical_forms(spark):
     cases = {
-        "HTTPS://me:pw@WWW.Example.NET.:443/A//b/./?z=1&utm_source=x&a=2#top": "example.net/A/b?a=2&z=1",
+        "HTTPS://me:pw@WWW.Example.NET.:443/A//b/./": "example.net/A/b",
+        "http://example.net/a?z=1&utm_source=x&a=2#top": "example.net/a?a=2&z=1",
         "http://example.net:8080?&": "example.net:8080",
         "http://example.net/.well-known/#a?b": "example.net/.well-known",
         "http://ÉXAMPLE.net/?next=http://b/": "Éxample.net?next=http://b/",
@@ -32,7 +33,8 @@ def test_canonical_forms(spark):
 
 
 def test_the_longest_rule_wins_and_the_list_decides_the_rest(spark):
-    rules = [Rule("allow", "org"), Rule("block", "example.org", "/es/"), Rule("block", "com", "/de/")]
+    rules = [Rule("allow", "org"), Rule("block", "example.org", "/es/")]
+    rules.append(Rule("block", "com", "/de/"))
     long = "http://example.net/" + "x" * 100_000
     cases = {
         "http://A.Example.ORG/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"),
@@ -47,11 +49,11 @@ def test_the_longest_rule_wins_and_the_list_decides_the_rest(spark):
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    listed = ["http://example.org/listed", "http://example.net/a", "ftp://example.net/a", long, "", None]
+    listed = ["http://example.org/listed", "http://example.net/a", "ftp://example.net/a", long]
     rows = with_clashes(pages(spark, cases), "HOST", "verdict", "block", "page", "possible")
-    judged = judge_urls(rows.union(rows), pages(spark, listed), rules)
-    expected = [(url, *result, "block") for url, result in cases.items()]
-    assert tuples(judged, "url", "host", "path", "rule", "verdict", "block") == Counter(expected * 2)
+    judged = judge_urls(rows.union(rows), pages(spark, [*listed, "", None]), rules)
+    expected = [(url, *result, "block") for url, result in cases.items()] * 2
+    assert tuples(judged, "url", "host", "path", "rule", "verdict", "block") == Counter(expected)
 
 
 def test_the_filter_passes_all_listed_urls_and_few_others(spark):

@@ -4,7 +4,6 @@ import base64
 import gzip
 import hashlib
 from collections import Counter
-from datetime import datetime
 
 import pyarrow as pa
 import pytest
@@ -41,15 +40,16 @@ def test_odd_pages_are_read_back(spark, tmp_path):
     write_archives(with_clashes(pages(spark, rows), "payload", "date", "sha1"), folder)
     captures = read_archives(spark, folder, with_payloads=True)
     columns = "page_id", "url", "record_type", "refers_to", "payload_bytes", "payload"
-    size = len(tricky.encode())
+    size, encoded_url = len(tricky.encode()), "http://example.net/%C3%A9%20%0D%0APage-ID:%209"
+    repeated = (3, "http://example.net/long", "response", None, len(long.encode()), long.encode())
     assert tuples(captures, *columns) == Counter(
         [
             (5, "http://example.net/5", "revisit", 0, size, None),
-            (0, "http://example.net/%C3%A9%20%0D%0APage-ID:%209", "response", None, size, tricky.encode()),
+            (0, encoded_url, "response", None, size, tricky.encode()),
             (None, "http://example.net/none", "revisit", 0, size, None),
             (1, warc.NO_URL, "response", None, 0, b""),
             (2, "", "revisit", 1, 0, None),
-            *[(3, "http://example.net/long", "response", None, len(long.encode()), long.encode())] * 2,
+            *[repeated] * 2,
         ]
     )
     with pytest.raises(FileExistsError):
@@ -57,10 +57,10 @@ def test_odd_pages_are_read_back(spark, tmp_path):
 
 
 def test_each_record_is_a_standard_gzip_member_at_its_offset(spark, tmp_path):
-    rows = [(n, f"http://example.net/{n}", "<p>same</p>", datetime(2024, 3, 10, 2, n)) for n in (1, 2)]
+    rows = [(n, f"http://example.net/{n}", "<p>same</p>", f"2024-03-10 02:0{n}") for n in (1, 2)]
     rows += [(n, "http://example.net/", "tiny", None) for n in (3, 4)]
     kinds = {"page_id": pa.int64(), "url": pa.string(), "html": pa.string(), "seen": pa.string()}
-    dated = table(spark, [(*row[:3], row[3] and str(row[3])) for row in rows], **kinds)
+    dated = table(spark, rows, **kinds)
     dated = dated.withColumn("seen", dated.seen.cast("timestamp_ntz"))
     write_archives(dated, tmp_path, captured_at="seen", min_revisit_bytes=5)
 
@@ -73,12 +73,14 @@ def test_each_record_is_a_standard_gzip_member_at_its_offset(spark, tmp_path):
         records[row.page_id] = fields = dict(line.split(": ") for line in header.split("\r\n")[1:])
         assert block[int(fields["Content-Length"]) :] == "\r\n\r\n"
     assert records[2]["WARC-Refers-To"] == records[1]["WARC-Record-ID"]
-    assert records[2]["WARC-Refers-To-Date"] == records[1]["WARC-Date"] == "2024-03-10T02:01:00.000000Z"
+    assert records[2]["WARC-Refers-To-Date"] == records[1]["WARC-Date"]
+    assert records[1]["WARC-Date"] == "2024-03-10T02:01:00.000000Z"
     assert (records[4]["WARC-Type"], records[4]["WARC-Date"]) == ("response", warc.NO_DATE)
 
 
 def test_stray_files_are_ignored_and_damage_is_not(spark, tmp_path):
-    [listed] = write_archives(pages(spark, [(1, "http://example.net", prose(99, 0))]), tmp_path).collect()
+    one_page = pages(spark, [(1, "http://example.net", prose(99, 0))])
+    [listed] = write_archives(one_page, tmp_path).collect()
     archive = tmp_path / listed.file
     (tmp_path / "part-of-a-lost-attempt.warc.gz").write_bytes(archive.read_bytes())
     assert read_archives(spark, tmp_path).count() == 1
@@ -98,10 +100,12 @@ def test_the_loser_tree_merges_any_number_of_runs(runs):
 def test_histories_are_in_order_even_where_one_url_fills_many_ranges(spark):
     spellings = ["http://example.net/hot", "https://www.example.net/hot/#top"]
     addresses = [*spellings * 150, *(f"http://{n % 7}.example.net/hot{n % 40}" for n in range(300))]
-    addresses += ["http://example.net/hot/a", "http://example.net/hot\0", "http://example.com/", None, "x"]
-    rows = [(url, f"2024-01-{n * 7 % 28 + 1:02d}", "a.warc.gz", n) for n, url in enumerate(addresses)]
+    addresses += ["http://example.net/hot/a", "http://example.net/hot\0", "http://example.com/"]
+    addresses += [None, "x"]
+    rows = [(url, f"2024-01-{n * 7 % 28 + 1:02d}", "a.gz", n) for n, url in enumerate(addresses)]
     rows += [rows[0], (spellings[0], None, None, None)]
-    captures = table(spark, rows, url=pa.string(), date=pa.string(), file=pa.string(), offset=pa.int64())
+    text = pa.string()
+    captures = table(spark, rows, url=text, date=text, file=text, offset=pa.int64())
     captures = with_clashes(captures, "key", "row", "position", "range")
     index = capture_histories(captures, run_rows=37, range_rows=25).orderBy("position").collect()
 
