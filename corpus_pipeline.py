@@ -51,7 +51,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_documents(docs)
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str, target: str | None = None) -> DataFrame:
+def encode(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, target: str | None = None
+) -> DataFrame:
     """Write the token files by ascending id, nulls last, and list every row's entry in them.
 
     A null text gives just the end id. Without a ``target``, the files go to a scratch folder.
