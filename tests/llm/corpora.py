@@ -7,6 +7,7 @@ from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -70,3 +71,11 @@ def tuples(rows: DataFrame, *columns: str) -> Counter:
 def sample_rows(folder: Path, name: str, *columns: str) -> list[tuple]:
     content = pq.read_table(folder / f"{name}.parquet", columns=list(columns))
     return list(zip(*content.to_pydict().values()))
+
+
+def sql_rows(folder: Path, sql: str) -> Counter:
+    """The result of SQL over a sample's documents and benchmark, run by an in-process DuckDB."""
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(str(folder / f"{name}.parquet")).create_view(name)
+        return Counter(connection.sql(sql).fetchall())

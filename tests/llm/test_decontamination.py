@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 
-from staywatch.llm import jobs
+from staywatch.llm import definitions, jobs
 from staywatch.llm.decontamination import cut_benchmark_spans, drop_contaminated, find_contamination
 from tests.llm.corpora import (
     ASCII_LOWER,
@@ -13,6 +13,7 @@ from tests.llm.corpora import (
     odd_documents,
     prose,
     sample_rows,
+    sql_rows,
     table,
     tuples,
     with_clashes,
@@ -122,4 +123,5 @@ def test_the_job_on_the_samples(spark, data_dir):
         digest = hashlib.sha256(",".join(sorted(map(str, seen))).encode()).hexdigest()
         expected[*counts, len(seen), digest, contaminated] += 1
     assert tuples(jobs.benchmark_overlap(spark, str(folder))) == expected
+    assert sql_rows(folder, definitions.BENCHMARK_OVERLAP) == expected
     assert any(row[-1] for row in expected)
