@@ -11,6 +11,8 @@ neighbourhoods such that any two similar sets share one:
    joins the neighbourhoods of its labels, usually one or two. A pair belongs to its least one.
 4. A large neighbourhood is cut into tiles of bounded size, each with a tree. A task walks one tree
    against itself or another, and reports link counts and a spanning forest, never the pairs.
+5. Every tile first meets just one, the same for all. That connects nearly all of a mass of near
+   copies, whose members then need not meet each other, but only the sets left outside.
 """
 
 from __future__ import annotations
@@ -34,7 +36,7 @@ from staywatch.llm.words import (
     window_fingerprints,
 )
 from staywatch.operators.joins import large, lookup
-from staywatch.sources.workspace import Stage, short_lived_tables, staged_and_freed
+from staywatch.sources.workspace import short_lived_tables, staged_and_freed
 
 # A set weighs its shingles and this much more, which keeps the bitmaps of two tiles below 20 MB.
 SET_WEIGHT = 256
@@ -48,19 +50,18 @@ def jaccard_join(
     docs: DataFrame,
     words: int = 5,
     percent: int = 80,
-    count_links: bool = True,
+    count_links: bool = False,
     tile_weight: int = TILE_WEIGHT,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least ``percent`` in 100.
 
     Words are separated by ASCII white space, with A to Z in lower case. A document's set holds its
     distinct runs of ``words`` words, or all its words as one if it has fewer; shingles are told
-    apart by 64-bit hashes. Gives, per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id``
-    (the least id that links lead to) and ``n_links`` (how many other rows it links with).
+    apart by 64-bit hashes. Gives, per row of ``docs``: ``doc_id``, ``n_shingles`` and
+    ``component_id``, the least id that links lead to.
 
-    Counting takes time for every link between different sets. With ``count_links`` off, the sets
-    of a large neighbourhood that link with its first document are not compared with each other,
-    so a mass of near copies takes linear time. The components are the same.
+    ``count_links`` adds ``n_links``, the number of other rows that a row links with. Exact copies
+    are counted for free, but each link between different sets then has to be looked at.
 
     A null or wordless text has no shingles and no links, and long texts count whole. A row with a
     null id has no links and a null component. Rows that share an id each get a result, in one
@@ -74,28 +75,28 @@ def jaccard_join(
         corpus = Corpus.of(docs, stage)
         sets = stage(corpus.map(job.sets, _SETS, corpus.frequency_classes(job.counted_shingles)))
         distinct = stage(_folded(sets.where("digest IS NOT NULL")))
-        members = _members(distinct, stage)
-        if not count_links:
-            members = stage(_with_close_ones(members, distinct, percent, tile_weight))
-        found = stage(
-            _tile_pairs(members, distinct, tile_weight)
-            .groupBy("label", "left_tile", "right_tile")
-            .applyInArrow(lambda tiles: job.walk(tiles), _LINKED)
-        )
+        members = stage(_tiled(_members(distinct).withColumn("settled", F.lit(False)), tile_weight))
+
+        def walked(tiled: DataFrame, partners: str) -> DataFrame:
+            pairs = _tile_pairs(tiled, partners, distinct).groupBy("label", "left", "right")
+            return pairs.applyInArrow(lambda tiles: job.walk(tiles), _LINKED)
 
+        found = stage(walked(members, "n_tiles" if count_links else "IF(tile = 0, n_tiles, 1)"))
         own = distinct.selectExpr("digest", "first_id", "copies - 1 AS n_links")
         totals = own.unionByName(found.drop("root")).groupBy("digest", "first_id")
-        totals = totals.agg(F.sum("n_links").alias("n_links"))
-        linked = lookup(sets.select("doc_id", "n_shingles", "digest"), large(totals), ["digest"])
-        edges = (
-            found.select("first_id", "root")
-            .union(linked.select("doc_id", "first_id"))
-            .union(members.where("close").select("first_id", "label"))
-        )
-        roots = connected_components(edges, stage).toDF("doc_id", "root")
+        totals = totals.agg(F.sum("n_links").alias("n_links")) if count_links else own
+        rows = lookup(sets.select("doc_id", "n_shingles", "digest"), large(totals), ["digest"])
+        edges = found.select("first_id", "root").union(rows.select("doc_id", "first_id"))
+        roots = connected_components(edges, stage)
+        if not count_links and (waiting := members.where("tile > 0")).count():
+            tiled = _tiled(stage(_with_settled(waiting, roots)), tile_weight)
+            further = walked(tiled, "IF(settled, n_open, n_tiles)").select("first_id", "root")
+            roots = connected_components(roots.union(further), stage)
+
         columns = ["doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id"]
         columns += ["coalesce(n_links, 0) AS n_links"] if count_links else []
-        return staged_and_freed(lookup(linked, large(roots), ["doc_id"]).selectExpr(*columns))
+        rows = lookup(rows, large(roots.toDF("doc_id", "root")), ["doc_id"])
+        return staged_and_freed(rows.selectExpr(*columns))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -103,7 +104,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     Of rows that share that id, one with the least text stays. Rows with a null id all stay.
     """
-    groups = jaccard_join(docs, words, percent, count_links=False)
+    groups = jaccard_join(docs, words, percent)
     firsts = groups.where("doc_id = component_id").select("doc_id")
     rows = docs.selectExpr("BIGINT(doc_id) AS doc_id", "struct(*) AS whole")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("whole.text"))
@@ -117,7 +118,7 @@ def _folded(sets: DataFrame) -> DataFrame:
     return sets.groupBy("digest").agg(*counted, *same)
 
 
-def _members(distinct: DataFrame, stage: Stage) -> DataFrame:
+def _members(distinct: DataFrame) -> DataFrame:
     """A row per set and ``label``, with the set's lesser labels."""
     rarest = distinct.selectExpr(
         "digest",
@@ -125,53 +126,52 @@ def _members(distinct: DataFrame, stage: Stage) -> DataFrame:
         f"size(shingles) + {SET_WEIGHT} AS weight",
         "explode(slice(shingles, 1, INT(n_rarest))) AS shingle",
     )
-    labels = rarest.groupBy("shingle").agg(F.min("first_id").alias("label"), F.count("*").alias("n"))
-    labelled = lookup(rarest, large(labels.where("n > 1").drop("n")), ["shingle"], "inner")
-    per_set = labelled.groupBy("digest", "first_id", "weight").agg(
-        F.expr("sort_array(collect_set(label)) AS labels")
+    holders = F.min("first_id").alias("label"), F.count("*").alias("holders")
+    labels = rarest.groupBy("shingle").agg(*holders).where("holders > 1").drop("holders")
+    labelled = lookup(rarest, large(labels), ["shingle"], "inner")
+    return (
+        labelled.groupBy("digest", "first_id", "weight")
+        .agg(F.expr("sort_array(collect_set(label)) AS labels"))
+        .selectExpr("*", "posexplode(labels) AS (place, label)")
+        .selectExpr("* EXCEPT (labels, place)", "slice(labels, 1, place) AS lesser_labels")
     )
-    members = stage(per_set).selectExpr("*", "posexplode(labels) AS (place, label)")
-    lesser = "slice(labels, 1, place) AS lesser_labels"
-    return members.selectExpr("digest", "first_id", "weight", "label", lesser, "false AS close")
 
 
-def _with_close_ones(
-    members: DataFrame, distinct: DataFrame, percent: int, tile_weight: int
-) -> DataFrame:
-    """Mark as ``close`` the members of large neighbourhoods that link with the label's document."""
-    weights = members.groupBy("label").agg(F.sum("weight").alias("weight"))
-    crowded = weights.where(f"weight > {tile_weight}").select("label")
-    sets = distinct.selectExpr("first_id AS label", "n_shingles AS size", "shingles AS centre")
-    centres = crowded.join(sets, "label")
-    tried = lookup(members.select("digest", "label"), centres, ["label"], "inner")
-    overlap = "BIGINT(size(array_intersect(shingles, centre)))"
-    close = (
-        tried.join(distinct, "digest")
-        .where(f"{100 + percent} * {overlap} >= {percent} * (n_shingles + size)")
-        .selectExpr("digest", "label", "true AS close")
-        .distinct()
+def _with_settled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Mark as ``settled`` the members that lie in their neighbourhood's heaviest component."""
+    rooted = lookup(members, large(roots.toDF("first_id", "root")), ["first_id"])
+    rooted = rooted.withColumn("root", F.coalesce("root", "first_id"))
+    heaviest = (
+        rooted.groupBy("label", "root")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("label")
+        .agg(F.expr("max(struct(weight, root)).root AS heaviest"))
+    )
+    return lookup(rooted, large(heaviest), ["label"]).selectExpr(
+        "digest", "weight", "label", "lesser_labels", "root = heaviest AS settled"
     )
-    return members.drop("close").join(close, ["digest", "label"], "left").fillna(False, ["close"])
-
 
-def _tile_pairs(members: DataFrame, distinct: DataFrame, tile_weight: int) -> DataFrame:
-    """Each member's set, once for every pair of tiles in which it is to be compared.
 
-    Close members have tiles of their own, numbered after the others, that never meet each other.
-    """
-    tiles = members.groupBy("label").agg(
-        F.expr(f"ceil(sum(IF(close, 0, weight)) / {tile_weight}) AS n_open"),
-        F.expr(f"ceil(sum(IF(close, weight, 0)) / {tile_weight}) AS n_close"),
+def _tiled(members: DataFrame, tile_weight: int) -> DataFrame:
+    """Deal each neighbourhood into ``n_tiles`` tiles, the first ``n_open`` of them unsettled."""
+    open_tiles, settled_tiles = (
+        f"ceil(sum(IF(settled = {state}, weight, 0)) / {tile_weight})" for state in (False, True)
     )
-    tile = "IF(close, n_open, 0) + pmod(xxhash64(digest), IF(close, n_close, n_open)) AS tile"
-    tiled = lookup(members, large(tiles), ["label"], "inner").where("n_open > 0")
-    tiled = tiled.selectExpr(
-        "digest", "label", "lesser_labels", tile, "n_open + IF(close, 0, n_close) AS partners"
+    tiles = members.groupBy("label").agg(
+        F.expr(f"{open_tiles} AS n_open"), F.expr(f"{open_tiles} + {settled_tiles} AS n_tiles")
     )
+    tile = "IF(settled, n_open, 0) + pmod(xxhash64(digest), IF(settled, n_tiles - n_open, n_open))"
+    return lookup(members, large(tiles), ["label"]).withColumn("tile", F.expr(tile))
+
+
+def _tile_pairs(tiled: DataFrame, partners: str, distinct: DataFrame) -> DataFrame:
+    """Each member's set, once for each of the first ``partners`` tiles, which its own meets."""
+    due = tiled.selectExpr("digest", "label", "lesser_labels", "tile", f"{partners} AS partners")
     return (
-        tiled.join(large(distinct.drop("n_rarest")), "digest")
+        due.where("partners > 0")
+        .join(large(distinct.drop("n_rarest")), "digest")
         .selectExpr("*", "explode(sequence(0L, partners - 1)) AS other")
-        .selectExpr("*", "least(tile, other) AS left_tile", "greatest(tile, other) AS right_tile")
+        .selectExpr("*", "least(tile, other) AS left", "greatest(tile, other) AS right")
         .drop("partners", "other")
     )
 
@@ -232,7 +232,7 @@ class _Join:
 
     def walk(self, sets: pa.Table) -> pa.Table:
         """Per set with links in a pair of tiles, their number and a set that they lead to."""
-        left_tile, right_tile = sets["left_tile"][0].as_py(), sets["right_tile"][0].as_py()
+        left_tile, right_tile = sets["left"][0].as_py(), sets["right"][0].as_py()
         sizes, tiles, copies, ids = (
             sets[name].to_numpy() for name in ("n_shingles", "tile", "copies", "first_id")
         )
@@ -249,8 +249,8 @@ class _Join:
             roots = joined_roots(roots, a, b)
         least = ids.copy()
         np.minimum.at(least, roots, ids)
-        found = {"digest": sets["digest"], "first_id": ids, "root": least[roots], "n_links": n_links}
-        return pa.table(found).filter(n_links > 0)
+        found = {"first_id": ids, "root": least[roots], "n_links": n_links}
+        return pa.table({"digest": sets["digest"], **found}).filter(n_links > 0)
 
 
 def _bitmaps(lists: pa.ChunkedArray) -> np.ndarray:

@@ -50,17 +50,21 @@ def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's quality by its labelled neighbours. A fifth of the ids is never learnt from."""
+    """Each document's quality by its labelled neighbours, with a fifth of the labels held out."""
     docs = read_texts(spark, source)
     model = fit_neighbours(docs, read_table(spark, source, "labels").where(f"NOT ({HELD_OUT})"))
     return score_quality(docs, model).selectExpr(
-        "doc_id", f"{HELD_OUT} AS held_out", "score", f"INT(score >= {MIN_QUALITY_SCORE}D) AS predicted"
+        "doc_id",
+        f"{HELD_OUT} AS held_out",
+        "score",
+        f"INT(score >= {MIN_QUALITY_SCORE}D) AS predicted",
     )
 
 
 def line_quality(spark: SparkSession, source: str) -> DataFrame:
     """Each document's statistics, the lines it loses by rule, and whether it is kept."""
-    return judge_lines(read_texts(spark, source).select("doc_id", "text")).drop("text", "clean_text")
+    docs = read_texts(spark, source).select("doc_id", "text")
+    return judge_lines(docs).drop("text", "clean_text")
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
@@ -94,15 +98,20 @@ def archived_pages(spark: SparkSession, source: str, target: str | None = None)
 
 
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's group of near duplicates and its number of links."""
+    """Each document's group of near duplicates."""
     return jaccard_join(read_texts(spark, source))
 
 
+def near_duplicate_links(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's group of near duplicates, and how many documents it is itself similar to."""
+    return jaccard_join(read_texts(spark, source), count_links=True)
+
+
 def source_schedule(spark: SparkSession, source: str, mix: Mix = Mix()) -> DataFrame:
     """Each document's place in a mix of the sources."""
-    scheduled = schedule_documents(read_table(spark, source, "documents")[["doc_id", "source", "text"]], mix)
-    sized = scheduled.withColumn("text", F.expr("BIGINT(coalesce(char_length(text), 0))"))
-    return sized.withColumnRenamed("text", "n_chars")
+    n_chars = "BIGINT(coalesce(char_length(text), 0)) AS n_chars"
+    docs = read_table(spark, source, "documents").selectExpr("doc_id", "source", n_chars, "text")
+    return schedule_documents(docs, mix).drop("text")
 
 
 def token_index(
@@ -120,5 +129,5 @@ def token_index(
 
 
 def tokenized_documents(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """The ``token_index`` of all documents."""
+    """Write all documents to token files, and list each one's place and checksum in them."""
     return token_index(read_table(spark, source, "documents"), target)

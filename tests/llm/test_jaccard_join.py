@@ -9,7 +9,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from staywatch.llm import jobs, signature_tree
+from staywatch.llm import definitions, jobs, signature_tree
+from staywatch.llm import jaccard_join as join_module
 from staywatch.llm.components import connected_components
 from staywatch.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from staywatch.llm.signature_tree import Level, bitmaps, leaf_order, similar_pairs
@@ -21,6 +22,7 @@ from tests.llm.corpora import (
     odd_documents,
     prose,
     sample_rows,
+    sql_rows,
     table,
     tuples,
     with_clashes,
@@ -70,7 +72,9 @@ def leaves_of(sets):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=2, max_size=40), st.integers(1, 100))
+@given(
+    st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=2, max_size=40), st.integers(1, 100)
+)
 def test_walking_trees_finds_exactly_the_similar_pairs(sets, percent):
     leaves, half = leaves_of(sets), len(sets) // 3 + 1
     pairs = combinations(range(len(sets)), 2)
@@ -99,19 +103,35 @@ def test_trees_prune_most_pairs_of_unrelated_families(monkeypatch):
 @pytest.mark.parametrize("division", [{}, {"tile_weight": 3000}])
 def test_it_equals_brute_force_however_the_work_is_divided(spark, division):
     docs = with_clashes(documents(spark, corpus()), "digest", "label", "component_id", "root")
-    assert tuples(jaccard_join(docs, **division)) == Counter(brute_force(corpus()))
+    result = jaccard_join(docs, count_links=True, **division)
+    assert tuples(result) == Counter(brute_force(corpus()))
 
 
 def test_components_are_the_same_without_counting_links(spark):
-    result = jaccard_join(documents(spark, corpus()), count_links=False, tile_weight=3000)
+    result = jaccard_join(documents(spark, corpus()), tile_weight=1200)
     assert tuples(result) == Counter(row[:3] for row in brute_force(corpus()))
 
 
+def test_a_mass_of_near_copies_is_not_compared_tile_by_tile(spark, monkeypatch):
+    sent, tile_pairs = [], join_module._tile_pairs
+
+    def counting(*arguments):
+        sent.append(max(tuples(tile_pairs(*arguments), "label").values(), default=0))
+        return tile_pairs(*arguments)
+
+    monkeypatch.setattr(join_module, "_tile_pairs", counting)
+    rows = [(n, edited(prose(200, "mass"), 2, n)) for n in range(1500)]
+    result = jaccard_join(documents(spark, rows), tile_weight=9000)
+    assert tuples(result, "component_id") == {(0,): 1500}
+    # There are 75 tiles, so meeting them all would send each set 75 times.
+    assert sum(sent) < 3 * len(rows)
+
+
 def test_the_threshold_itself_links(spark):
     a, b = (words(104, seed) for seed in "ab")
     rows = [(1, " ".join(a)), (2, " ".join(a[:84])), (3, " ".join(b)), (4, " ".join(b[:83]))]
     expected = [(1, 100, 1, 1), (2, 80, 1, 1), (3, 100, 3, 0), (4, 79, 4, 0)]
-    assert tuples(jaccard_join(documents(spark, rows))) == Counter(expected)
+    assert tuples(jaccard_join(documents(spark, rows), count_links=True)) == Counter(expected)
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
@@ -137,4 +157,7 @@ def test_components_of_a_long_shuffled_path(spark):
 def test_the_job_on_the_samples(spark, data_dir):
     folder = data_dir / "sf0.01"
     expected = brute_force(sample_rows(folder, "documents", "doc_id", "text"))
-    assert tuples(jobs.near_duplicate_groups(spark, str(folder))) == Counter(expected)
+    assert tuples(jobs.near_duplicate_links(spark, str(folder))) == Counter(expected)
+    groups = jobs.near_duplicate_groups(spark, str(folder))
+    assert tuples(groups) == Counter(row[:3] for row in expected)
+    assert tuples(groups) == sql_rows(folder, definitions.NEAR_DUPLICATE_GROUPS)
