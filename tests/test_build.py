@@ -1,4 +1,5 @@
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -6,6 +7,7 @@ import pytest
 from staywatch import Sources
 from staywatch.definitions import definition
 from staywatch.models.families import Forest
+from staywatch.models.registry import StoredModel
 from staywatch.plans.build import (
     STAGES,
     BuildError,
@@ -15,7 +17,7 @@ from staywatch.plans.build import (
     stored_features_query,
 )
 from staywatch.plans.exploration import category_shares_by_class
-from staywatch.plans.forest import forest_scores, score_new_bookings
+from staywatch.plans.forest import FOREST_MODEL, forest_scores, score_new_bookings
 from staywatch.settings import DEFAULTS
 from staywatch.sources.readers import source_edition
 from staywatch.sources.schemas import SchemaError
@@ -87,7 +89,7 @@ def test_nothing_is_written_if_a_late_source_lacks_a_column(spark, odd_source, s
     assert not Path(store.root).exists()
 
 
-def test_analyses_read_the_stored_tables_of_a_build(spark, odd_source, store):
+def test_analyses_read_the_stored_tables_of_a_build(spark, odd_source, store, tmp_path):
     build_tables(Sources.at(spark, odd_source), store, stages=STAGES[:3])
     for job in (category_shares_by_class, stored_features_query):
         assert_matches_sql(job(spark, store.root), definition(job.__name__), odd_source)
@@ -101,5 +103,7 @@ def test_analyses_read_the_stored_tables_of_a_build(spark, odd_source, store):
         forest_scores(spark, store.root, replace(DEFAULTS, max_lead_time_days=9, seed=0))
     with pytest.raises(ValueError, match="belongs in 'built'"):
         score_new_bookings(spark, store.root)
-    scored = score_new_bookings(spark, odd_source, store.root, forest=Forest(5), built=store.root)
-    assert not scored.isEmpty()
+    raw = write_sources(tmp_path, booking_log=[version("new", booking_ts=datetime(2024, 11, 5))])
+    scored = score_new_bookings(spark, raw, store.root, forest=Forest(trees=5), built=store.root)
+    assert [row.booking_ref for row in scored.collect()] == ["new"]
+    assert StoredModel.load(store, FOREST_MODEL).classifier.model.getNumTrees == 5
