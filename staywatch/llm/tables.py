@@ -48,10 +48,11 @@ def attach(rows: DataFrame, findings: DataFrame, on: Mapping[str, str]) -> DataF
     of ``findings`` replace those of the same name; no name in ``rows`` can disturb the join.
     """
     added = [name for name in findings.columns if name not in on]
+    kept = other_columns(rows, added)
     keys = (f"{expression} AS {key}" for key, expression in on.items())
-    left, right = rows.selectExpr("struct(*) AS whole", *keys).alias("l"), findings.alias("r")
+    own = (f"{name} AS _own{i}" for i, name in enumerate(kept))
+    left, right = rows.selectExpr(*own, *keys).alias("l"), findings.alias("r")
     equal = (F.col(f"l.{key}").eqNullSafe(F.col(f"r.{key}")) for key in on)
-    return left.join(right, functools.reduce(operator.and_, equal), "left").select(
-        *(f"l.whole.{name}" for name in other_columns(rows, added)),
-        *(f"r.{name}" for name in added),
+    return left.join(right, functools.reduce(operator.and_, equal), "left").selectExpr(
+        *(f"_own{i} AS {name}" for i, name in enumerate(kept)), *added
     )
