@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,7 @@ from staywatch.sources.workspace import Stage, ship_library
 SEGMENT_BYTES = 2 * 2**20
 # The keys of so much text are counted together, in about 150 MB of memory.
 TEXT_PER_COUNT_BUCKET = 12 * 2**20
+MIN_COMPRESSED_BYTES = 512
 
 
 class Segment(NamedTuple):
@@ -61,7 +63,7 @@ class Corpus:
                         "n_bytes": [len(data)],
                         "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
                         "lengths": [np.diff(bounds)],
-                        "content": [pa.compress(data, "zstd", asbytes=True)],
+                        "content": [_shrunk(data.tobytes())],
                     }
                 )
 
@@ -107,21 +109,26 @@ class Corpus:
         def sent(segment: Segment) -> pa.RecordBatch:
             buckets, records = questions(segment)
             buckets, bounds = runs(buckets)
+            content = records.tobytes()
+            parts = [content[first:end] for first, end in pairwise(bounds * records.itemsize)]
             return pa.record_batch(
                 {
                     "segment": np.full(len(buckets), segment.number),
                     "bucket": buckets.astype(np.int32),
                     "n_records": np.diff(bounds),
-                    "content": pack(records, bounds),
+                    "n_bytes": np.diff(bounds) * records.itemsize,
+                    "content": pa.array(map(_shrunk, parts), pa.binary()),
                 }
             )
 
         def answered(bucket: pa.Table) -> pa.Table:
-            values = answer(unpack(bucket["content"])[0])
+            parts = map(_restored, bucket["content"].to_pylist(), bucket["n_bytes"].to_pylist())
+            values = answer(np.frombuffer(b"".join(parts), np.uint8))
             content = pack(values, bounds_of(bucket["n_records"].to_numpy()))
             return bucket.select(["segment", "bucket"]).append_column("content", content)
 
-        asked = self.map(sent, "segment long, bucket int, n_records long, content binary", *earlier)
+        schema = "segment long, bucket int, n_records long, n_bytes long, content binary"
+        asked = self.map(sent, schema, *earlier)
         return self.stage(
             asked.repartitionById(shuffle_partitions(asked.sparkSession), "bucket")
             .groupBy("bucket")
@@ -171,8 +178,19 @@ def _frequency_classes(content: np.ndarray) -> np.ndarray:
     return classes
 
 
+def _shrunk(content: bytes) -> bytes:
+    """The content compressed, if that pays. Spark's own codec does much less for text."""
+    if len(content) < MIN_COMPRESSED_BYTES:
+        return content
+    return min(content, pa.compress(content, "zstd", asbytes=True), key=len)
+
+
+def _restored(stored: bytes, size: int) -> bytes:
+    return stored if len(stored) == size else pa.decompress(stored, size, "zstd", asbytes=True)
+
+
 def _opened(row: pa.StructScalar, answer_columns: list[str]) -> Segment:
-    content = pa.decompress(row["content"].as_buffer(), row["n_bytes"].as_py(), "zstd")
+    content = _restored(row["content"].as_py(), row["n_bytes"].as_py())
     answers = [row[name].values or pa.array([], pa.binary()) for name in answer_columns]
     return Segment(
         row["segment"].as_py(),
