@@ -38,7 +38,7 @@ class Phrases(NamedTuple):
     before: np.ndarray
     after: np.ndarray
 
-    def take(self, which: np.ndarray) -> Phrases:
+    def take(self, which: np.ndarray | slice) -> Phrases:
         return Phrases(*(column[which] for column in self))
 
 

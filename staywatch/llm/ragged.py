@@ -56,9 +56,13 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows of a byte matrix in ascending order, and each row's rank among them."""
     width = matrix.shape[1]
-    strings = np.ascontiguousarray(matrix).view(f"S{width}").ravel()
-    distinct, ranks = np.unique(strings, return_inverse=True)
-    return distinct.view(np.uint8).reshape(-1, width), ranks
+    # Hashing away the copies first keeps the sort short where there are many.
+    encoded = pack(matrix, np.arange(len(matrix) + 1)).dictionary_encode()
+    distinct = unpack(encoded.dictionary)[0]
+    order = np.argsort(distinct.view(f"S{width}"), kind="stable")
+    ranks = np.empty_like(order)
+    ranks[order] = np.arange(len(order))
+    return distinct.reshape(-1, width)[order], ranks[encoded.indices.to_numpy()]
 
 
 def unpack(column: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarray, np.ndarray]:

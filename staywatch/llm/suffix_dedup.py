@@ -23,11 +23,13 @@ from pyspark.sql import DataFrame
 from staywatch.llm.prefix_free import NO_DOCUMENT, Parser, Phrases
 from staywatch.llm.ragged import as_lists, bounds_of, distinct_rows, pack, run_heads
 from staywatch.llm.segments import SEGMENT_BYTES, Corpus, Segment, bucket_of
-from staywatch.llm.words import fingerprints
+from staywatch.llm.words import even_fingerprints
 from staywatch.sources.workspace import staged_and_freed
 
 # A shard is sized for the worst case, in which all of this much text is repeated elsewhere.
 TEXT_PER_SHARD = 2 * 2**20
+# A periodic text has a phrase at every byte, so copies are dropped after spelling this many.
+PHRASES_PER_STEP = 2**17
 
 _SCHEMA = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
@@ -70,8 +72,7 @@ class _Deduplication:
 
     def _parsed(self, segment: Segment) -> tuple[Phrases, np.ndarray]:
         phrases = self.parser.parse(segment.data, segment.bounds)
-        widths = np.full(len(phrases.trigger), self.parser.window)
-        return phrases, fingerprints(segment.data, phrases.trigger, widths)
+        return phrases, even_fingerprints(segment.data, phrases.trigger, self.parser.window)
 
     def counted_triggers(self, segment: Segment) -> tuple[np.ndarray, np.ndarray]:
         return np.unique(self._parsed(segment)[1], return_counts=True)
@@ -83,8 +84,8 @@ class _Deduplication:
         crowded = classes > self.highest_plain_class
         plain = (classes > 0) & ~crowded
         singles = self.parser.single_strings(phrases.take(crowded))
-        widths = np.full(len(singles.row), self.parser.depth)
-        own_keys = fingerprints(segment.data, singles.trigger - singles.before, widths)
+        starts = singles.trigger - singles.before
+        own_keys = even_fingerprints(segment.data, starts, self.parser.depth)
         both = Phrases(*map(np.concatenate, zip(phrases.take(plain), singles)))
         return both, bucket_of(np.concatenate([keys[plain], own_keys]), self.shards)
 
@@ -92,8 +93,15 @@ class _Deduplication:
         """The shared phrases and the entry of each, then the entries' shards and records."""
         phrases, shards = self._shared(segment)
         prefix = shards.astype(">u4").view(np.uint8).reshape(-1, 4)
-        spelled = self.parser.spell(segment.data, phrases)
-        distinct, entry = distinct_rows(np.hstack([prefix, spelled]))
+        parts, entry = [], np.empty(len(shards), np.int64)
+        for first in range(0, len(shards) + 1, PHRASES_PER_STEP):
+            step = slice(first, first + PHRASES_PER_STEP)
+            spelled = self.parser.spell(segment.data, phrases.take(step))
+            part, ranks = distinct_rows(np.hstack([prefix[step], spelled]))
+            entry[step] = ranks + sum(map(len, parts))
+            parts.append(part)
+        distinct, ranks = distinct_rows(np.vstack(parts))
+        entry = ranks[entry]
         least = np.full(len(distinct), NO_DOCUMENT)
         np.minimum.at(least, entry, _ids(segment)[phrases.row])
         records = np.empty(len(distinct), self._record)

@@ -73,6 +73,15 @@ def fingerprints(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> n
     return hashes
 
 
+def even_fingerprints(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Like ``fingerprints``, for spans of one length, in less memory. The hashes are other ones."""
+    octets, hashes = sliding_integers(data, np.uint64), np.zeros(len(starts), np.uint64)
+    for skipped in range(0, length, 8):
+        hashes += octets[starts + skipped] & _FIRST_BYTES[min(length - skipped, 8)]
+        hashes = scramble(hashes)
+    return hashes
+
+
 def window_fingerprints(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of the ``width`` hashes from each place on, with zeros beyond the end."""
     combined = hashes.copy()

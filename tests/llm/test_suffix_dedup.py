@@ -69,6 +69,11 @@ def test_it_equals_brute_force_however_the_work_is_divided(spark, division):
     assert outcome(remove_repeated_spans(docs, **division)) == Counter(brute_force(rows))
 
 
+def test_long_periodic_texts(spark):
+    rows = [(1, "a" * 300_000 + prose(30, 1)), (2, "b" * 99 + "a" * 200_000 + prose(20, 1))]
+    assert outcome(remove_repeated_spans(documents(spark, rows))) == Counter(brute_force(rows))
+
+
 def test_a_worked_example(spark):
     rows = [
         (1, "0123456789"),
