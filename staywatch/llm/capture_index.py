@@ -37,20 +37,21 @@ _RESULTS = ("url_key", "position", "capture_number")
 def capture_histories(
     captures: DataFrame, run_rows: int = RUN_ROWS, range_rows: int = RANGE_ROWS
 ) -> DataFrame:
-    """Order rows of ``url``, ``date``, ``file`` and ``offset``, such as those of ``read_archives``.
+    """Order captures: rows with ``url``, ``date``, ``page_id``, ``file`` and ``offset``.
 
     Adds the ``url_key`` (see ``urls.sort_key``), the row's ``position`` from 0 in the order of key
     and date, and its ``capture_number`` from 1 in that key's history. To index several sets of
     archives together, give the union of their captures.
 
-    Ties go by file and offset, and repeated rows take consecutive places. Null URLs share the key
-    of all that have no host, and other nulls sort first. URLs count whole, and no rows give no
+    Ties go by page, file and offset, and repeated rows take consecutive places. Null URLs share the
+    key of all that have no host, and other nulls sort first. URLs count whole, and no rows give no
     rows. Other columns pass through, except those named like a result. The sizes only divide the
     work.
     """
     spark = captures.sparkSession
     ship_library(spark)
-    fields = "url_key", "STRING(row.date)", "row.file", "lpad(hex(row.offset), 16, '0')"
+    page, offset = _sortable_text("row.page_id"), _sortable_text("row.offset")
+    fields = "url_key", "STRING(row.date)", page, "row.file", offset
     key = " || char(0) || ".join(f"coalesce({field}, '')" for field in fields)
     keyed = captures.selectExpr(
         f"struct({', '.join(other_columns(captures, _RESULTS))}) AS row",
@@ -88,6 +89,11 @@ def capture_histories(
     )
 
 
+def _sortable_text(number: str) -> str:
+    """SQL for a text that sorts as a signed integer does."""
+    return f"lpad(hex(BIGINT({number}) ^ shiftleft(1L, 63)), 16, '0')"
+
+
 def _splitters(keys: DataFrame, range_rows: int) -> list[bytes]:
     """The first key of every range but the first. There are ranges for all cores."""
     size = keys.count()

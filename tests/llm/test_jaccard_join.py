@@ -86,6 +86,12 @@ def test_walking_trees_finds_exactly_the_similar_pairs(sets, percent):
     assert found == [(a, b) for a, b in expected if a < half <= b]
 
 
+def test_an_empty_tree_pairs_with_nothing():
+    leaves = leaves_of([{1, 2}] * 30)
+    for sides in ((leaves, leaves.take(np.s_[:0])), (leaves.take(np.s_[:0]), leaves)):
+        assert not any(len(a) for a, _ in similar_pairs(*sides, 80))
+
+
 def test_trees_prune_most_pairs_of_unrelated_families(monkeypatch):
     leaves = leaves_of([{100 * (n % 128) + token for token in range(20)} for n in range(512)])
     tested, original = [], signature_tree._not_pruned

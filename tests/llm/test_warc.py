@@ -102,16 +102,16 @@ def test_histories_are_in_order_even_where_one_url_fills_many_ranges(spark):
     addresses = [*spellings * 150, *(f"http://{n % 7}.example.net/hot{n % 40}" for n in range(300))]
     addresses += ["http://example.net/hot/a", "http://example.net/hot\0", "http://example.com/"]
     addresses += [None, "x"]
-    rows = [(url, f"2024-01-{n * 7 % 28 + 1:02d}", "a.gz", n) for n, url in enumerate(addresses)]
+    rows = [(url, f"2024-01-{n * 7 % 28 + 1:02d}", 99 - n, n) for n, url in enumerate(addresses)]
     rows += [rows[0], (spellings[0], None, None, None)]
     text = pa.string()
-    captures = table(spark, rows, url=text, date=text, file=text, offset=pa.int64())
-    captures = with_clashes(captures, "key", "row", "position", "range")
+    captures = table(spark, rows, url=text, date=text, page_id=pa.int64(), offset=pa.int64())
+    captures = with_clashes(captures, "file", "key", "row", "position", "range")
     index = capture_histories(captures, run_rows=37, range_rows=25).orderBy("position").collect()
 
     assert Counter(row[:4] for row in index) == Counter(rows)
     assert [row.position for row in index] == list(range(len(rows)))
-    keys = [(row.url_key, row.date or "", row.offset or 0) for row in index]
+    keys = [(row.url_key, row.date or "", row.page_id or 0) for row in index]
     assert keys == sorted(keys)
     seen = Counter()
     for row in index:
