@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from staywatch.functions.expressions import quoted, text
 
+# A text that no document can hold, as it is drawn anew by every process.
+_MARK = secrets.token_hex(16)
 # From the last match on: all strings and punctuation up to a number, and then the number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9eE.+-]++)'
 # A number whose plain text would take more zeros than this keeps its exponent.
@@ -64,11 +67,6 @@ def _tree(document: str) -> str:
     return quoted(f"_tree_{document}")
 
 
-def _mark(document: str) -> str:
-    """The column with a text that the document cannot hold: its own digest."""
-    return quoted(f"_mark_{document}")
-
-
 def _read(field: Field, kind: str) -> str:
     return f"try_variant_get({_tree(field.document)}, {text('$[0].' + field.path)}, '{kind}')"
 
@@ -91,11 +89,10 @@ def _tidied(raw: str, field: Field) -> str:
 
 def _as_written(field: Field) -> str:
     """A value's compact JSON. Numbers keep their digits by passing the parser as marked strings."""
-    mark = _mark(field.document)
-    protected = f"""regexp_replace({quoted(field.document)}, {text(_NEXT_NUMBER)},
-        '$1"' || {mark} || '$2"')"""
+    marked = text(f'$1"{_MARK}$2"')
+    protected = f"regexp_replace({quoted(field.document)}, {text(_NEXT_NUMBER)}, {marked})"
     found = f"get_json_object({protected}, {text('$.' + field.path)})"
-    return f"""regexp_replace({found}, '"?' || {mark} || '([^"]+)"?', '$1')"""
+    return f"""regexp_replace({found}, '"?{_MARK}([^"]+)"?', '$1')"""
 
 
 def _plain_decimal(number: str) -> str:
@@ -117,17 +114,16 @@ def _parsed(rows: DataFrame, documents: list[str]) -> DataFrame:
     """Add each document as the first entry of a variant array, or null if it is malformed.
 
     Spark's parser stops after the first value and ignores whatever follows. So each text is parsed
-    inside an array, and counts only if its mark comes right after it.
+    inside an array, and counts only if the mark comes right after it.
     """
-    marks = (f"md5({quoted(document)}) AS {_mark(document)}" for document in documents)
+    closing = text(f',"{_MARK}"]')
     wrapped = (
-        f"""try_parse_json(concat('[', {quoted(document)}, ',"', {_mark(document)}, '"]'))
-            AS _wrapped{i}"""
+        f"try_parse_json(concat('[', {quoted(document)}, {closing})) AS _wrapped{i}"
         for i, document in enumerate(documents)
     )
     trees = (
-        f"""IF(try_variant_get(_wrapped{i}, '$[1]', 'string') = {_mark(document)},
+        f"""IF(try_variant_get(_wrapped{i}, '$[1]', 'string') = {text(_MARK)},
             _wrapped{i}, NULL) AS {_tree(document)}"""
         for i, document in enumerate(documents)
     )
-    return rows.selectExpr("*", *marks).selectExpr("*", *wrapped).selectExpr("*", *trees)
+    return rows.selectExpr("*", *wrapped).selectExpr("*", *trees)

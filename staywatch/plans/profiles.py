@@ -38,21 +38,31 @@ def feature_profile_report(
     rows = staged(load_encoded(spark, source, settings))
     numbers = profiling.as_numbers(rows, [*MODEL_FEATURES, "is_fraud"])
     categories = ["risky_agency", "risky_destination", *PAYMENT_INDICATORS.values(), "is_fraud"]
-    sections = {
-        "overview": lambda: profiling.overview(rows),
+    store = TableStore.for_source(spark, source, target)
+
+    def stored(sections: dict[str, Callable[[], DataFrame]]) -> list[DataFrame]:
+        def replace(name: str) -> DataFrame:
+            return store.replace(f"profile_{name}", sections[name]())
+
+        return side_by_side(spark, replace, sections)
+
+    basis_of_alerts = {
         "columns": lambda: profiling.column_summary(rows),
-        "numeric": lambda: profiling.numeric_summary(numbers),
-        "values": lambda: profiling.notable_values(rows),
         "correlations": lambda: pearson(numbers, numbers.columns),
-        "rank_correlations": lambda: spearman(numbers, numbers.columns),
-        "associations": lambda: cramers_v(rows, categories),
-        "interactions": lambda: profiling.joint_distributions(numbers),
     }
-    store = TableStore.for_source(spark, source, target)
-    side_by_side(spark, lambda name: store.replace(f"profile_{name}", sections[name]()), sections)
+    limits = profiling.AlertLimits()
+    stored(
+        {
+            "overview": lambda: profiling.overview(rows),
+            "numeric": lambda: profiling.numeric_summary(numbers),
+            "values": lambda: profiling.notable_values(rows),
+            "rank_correlations": lambda: spearman(numbers, numbers.columns),
+            "associations": lambda: cramers_v(rows, categories),
+            "interactions": lambda: profiling.joint_distributions(numbers),
+            "alerts": lambda: profiling.alerts(rows, limits, *stored(basis_of_alerts)),
+        }
+    )
     columns, numeric = store.read("profile_columns"), store.read("profile_numeric")
-    matrix = store.read("profile_correlations")
-    store.replace("profile_alerts", profiling.alerts(rows, summary=columns, correlations=matrix))
     return columns.join(numeric, "column_name", "left").selectExpr(
         "column_name",
         "row_count",
