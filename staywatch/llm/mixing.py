@@ -7,7 +7,9 @@ earliest deadline. On one timeline this meets all deadlines (Baruah et al., 1996
 number of slots every source is less than one block away from its share.
 
 With shares that are multiples of ``1 / period``, the schedule repeats after ``period`` slots. Only
-one period is scheduled step by step; every document then finds its slot by arithmetic.
+one period is scheduled step by step; every document then finds its slot by arithmetic. Any other
+weight is rounded to such a share of the slots, and its source's blocks are made that much larger or
+smaller, so that the characters still follow the weight itself.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ BLOCK_CHARS = 2048
 # The key under which a weight is given to all sources that have none of their own.
 OTHERS = ...
 
+_STREAM = "stream: int, target_share: double, quota: long, block_chars: long, stream_size: long"
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -44,9 +48,9 @@ class Mix:
     characters. Without them, large sources are damped: one above the mean size gets the geometric
     mean of its size and the mean as its weight, and any other its size.
 
-    ``total_chars`` is the mix's length. By default that is the sum of the damped sizes or, with
-    given weights, as much as all sources can fill. A source is repeated up to ``max_epochs`` times;
-    one that runs out before the end leaves its further slots empty.
+    ``total_chars`` is the mix's length. With given weights, it defaults to as much as all sources
+    can fill. Otherwise each source gives its damped size, so that only large ones are cut. A source
+    is repeated up to ``max_epochs`` times; one that runs out leaves its further slots empty.
     """
 
     weights: Mapping[object, float] | None = None
@@ -59,11 +63,11 @@ class Mix:
 def schedule_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """Add to each row of ``doc_id``, ``source`` and ``text`` its place in the mix.
 
-    The columns are the source's ``target_share``, the ``epoch``, the ``block`` in which the text
-    starts and its ``block_offset`` there, the block's ``release``, ``deadline`` and ``slot``, and
-    whether that lies within the mix (``selected``). Every row appears for epoch 0, and again for
-    each further epoch in which it is selected. A source without weight has no place and is not
-    selected.
+    The columns are the source's ``target_share`` of the characters, its ``slot_share`` and its
+    ``block_chars``; the ``epoch``, the ``block`` in which the text starts and its ``block_offset``
+    there; the block's ``release``, ``deadline`` and ``slot``; and whether it is part of the mix
+    (``selected``). Every row appears for epoch 0, and again for each further epoch in which it is
+    selected. A source without weight has no place and is not selected.
 
     A null source is a source of its own, and a null or empty text takes one character. A long text
     runs on through its source's next blocks. Ties in the shuffle go by id and text; null ids are
@@ -106,12 +110,17 @@ def period_schedule(spark: SparkSession, quotas: list[int]) -> DataFrame:
 
 def whole_quotas(weights: list[float]) -> list[int]:
     """Whole numbers in the ratio of the weights, at least 1 for any positive one."""
+    shares = _shares(weights)
+    period = min(math.lcm(*(share.denominator for share in shares)), MAX_PERIOD)
+    return [max(round(share * period), 1) if share else 0 for share in shares]
+
+
+def _shares(weights: list[float]) -> list[Fraction]:
     if not all(0 <= weight < math.inf for weight in weights) or not any(weights):
         raise ValueError("weights must be finite and not negative, and one must be positive")
     exact = [Fraction(str(weight)) for weight in weights]
-    shares = [weight / sum(exact) for weight in exact]
-    period = min(math.lcm(*(share.denominator for share in shares)), MAX_PERIOD)
-    return [max(round(share * period), 1) if share else 0 for share in shares]
+    total = sum(exact)
+    return [weight / total for weight in exact]
 
 
 def _release(block: str, quota: str, period: int) -> str:
@@ -151,7 +160,8 @@ def _places(docs: DataFrame, mix: Mix) -> DataFrame:
     )
     weights = dict(_damped_sizes(texts) if mix.weights is None else mix.weights)
     other_weight = weights.pop(OTHERS, 0)
-    quotas = whole_quotas([*weights.values(), other_weight])
+    amounts = [*weights.values(), other_weight]
+    shares, quotas = _shares(amounts), whole_quotas(amounts)
     period = sum(quotas)
 
     names = [{"name": source, "stream": stream} for stream, source in enumerate(weights)]
@@ -161,49 +171,50 @@ def _places(docs: DataFrame, mix: Mix) -> DataFrame:
     )
     sizes = dict(streams.groupBy("stream").agg(F.sum("size")).collect())
     active = [
-        {"stream": stream, "quota": quotas[stream], "stream_size": size}
+        {
+            "stream": stream,
+            "target_share": float(shares[stream]),
+            "quota": quotas[stream],
+            "block_chars": math.ceil(mix.block_chars * shares[stream] * period / quotas[stream]),
+            "stream_size": size,
+        }
         for stream, size in sizes.items()
         if quotas[stream]
     ]
     if mix.total_chars is not None:
-        n_slots = math.ceil(mix.total_chars / mix.block_chars)
+        selected = f"slot < {math.ceil(mix.total_chars / mix.block_chars)}"
     elif mix.weights is None:
-        n_slots = _slots_to_cover(sum(weights.values()) + other_weight, len(active), mix)
+        # A small source's last block is released in time, but may be due long after the others.
+        selected = f"release < {math.ceil(sum(amounts) / mix.block_chars)}"
     else:
-        n_slots = _slots_until_exhaustion(active, period, mix)
+        selected = f"slot < {_slots_until_exhaustion(active, period, mix.max_epochs)}"
 
     shuffled = [f"xxhash64({mix.seed}, id_key, text_key)", "id_key", "text_key", "source_key"]
-    shares = _literal_table(spark, active, "stream: int, quota: long, stream_size: long")
     start = "epoch * stream_size + reached - size"
     blocks = (
         running(streams, ["stream"], shuffled, {"reached": "size"})
-        .join(shares, "stream")
+        .join(_literal_table(spark, active, _STREAM), "stream")
         .selectExpr("*", f"explode(sequence(0, {mix.max_epochs - 1})) AS epoch")
-        .selectExpr("*", f"({start}) DIV {mix.block_chars} AS block")
-        .selectExpr("*", f"({start}) % {mix.block_chars} AS block_offset", "block % quota AS turn")
+        .selectExpr("*", f"({start}) DIV block_chars AS block")
+        .selectExpr("*", f"({start}) % block_chars AS block_offset", "block % quota AS turn")
     )
-    slot = f"block DIV quota * {period} + phase"
     scheduled = blocks.join(F.broadcast(period_schedule(spark, quotas)), ["stream", "turn"])
-    return scheduled.selectExpr(
+    placed = scheduled.selectExpr(
         *key,
-        f"quota / {period} AS target_share",
-        *("epoch", "block", "block_offset"),
+        "target_share",
+        f"quota / {period} AS slot_share",
+        *("block_chars", "epoch", "block", "block_offset"),
         f"{_release('block', 'quota', period)} AS release",
         f"{_deadline('block', 'quota', period)} AS deadline",
-        f"{slot} AS slot",
-        f"{slot} < {n_slots} AS selected",
-    ).where("epoch = 0 OR selected")
-
-
-def _slots_to_cover(chars: float, n_streams: int, mix: Mix) -> int:
-    """Enough slots for so many characters, though each stream's last block be nearly empty."""
-    return math.ceil(chars / mix.block_chars) + n_streams
+        f"block DIV quota * {period} + phase AS slot",
+    )
+    return placed.withColumn("selected", F.expr(selected)).where("epoch = 0 OR selected")
 
 
-def _slots_until_exhaustion(streams: list[dict], period: int, mix: Mix) -> int:
+def _slots_until_exhaustion(streams: list[dict], period: int, epochs: int) -> int:
     """The slots up to the first that could be owed to a block which its stream does not have."""
     first_missing = (
-        (math.ceil(stream["stream_size"] * mix.max_epochs / mix.block_chars), stream["quota"])
+        (math.ceil(stream["stream_size"] * epochs / stream["block_chars"]), stream["quota"])
         for stream in streams
     )
     return min((-(-block * period // quota) for block, quota in first_missing), default=0)

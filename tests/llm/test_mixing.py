@@ -1,3 +1,4 @@
+import math
 from collections import Counter
 from fractions import Fraction
 
@@ -78,6 +79,21 @@ def test_by_default_only_an_oversized_source_is_cut(spark, tiny_slices):
     assert 800 <= counts.pop(("hot",)) <= 805 and set(counts.values()) == {100}
 
 
+def test_by_default_even_a_source_smaller_than_a_block_stays_whole(spark):
+    small = {f"small{n}": 211 + 37 * n for n in range(8)} | {"tiny": 1}
+    counts = tuples(mix_documents(of_sizes(spark, hot=9001, **small)), "source")
+    damped = math.sqrt(9001 * (9001 + sum(small.values())) / 10)
+    assert 0 <= counts.pop(("hot",)) - damped < 2 * mixing.BLOCK_CHARS / 10
+    assert counts == {(source,): count for source, count in small.items()}
+
+
+def test_a_weight_finer_than_the_period_gets_its_own_share(spark):
+    mix = Mix({"a": 0.99995, "b": 0.00005}, total_chars=10**7)
+    scheduled = schedule_documents(of_sizes(spark, a=10, b=1000), mix)
+    chosen = scheduled.where("selected AND source = 'b'").collect()
+    assert abs(10 * len(chosen) - 500) < chosen[0].block_chars < 500
+
+
 def test_sources_beyond_the_largest_are_mixed_as_one(spark, monkeypatch):
     monkeypatch.setattr(mixing, "MAX_OWN_SHARES", 2)
     scheduled = schedule_documents(of_sizes(spark, a=4, b=4, c=1, d=1), Mix(block_chars=10))
@@ -101,7 +117,8 @@ def test_the_job_lays_each_source_end_to_end(spark, data_dir):
     rows = jobs.source_schedule(spark, str(data_dir / "sf0.01")).orderBy("slot", "block_offset")
     reached = Counter()
     for row in rows.collect():
-        assert row.block * mixing.BLOCK_CHARS + row.block_offset == reached[row.source]
-        assert abs(row.block - row.slot * row.target_share) < 1
+        assert row.block * row.block_chars + row.block_offset == reached[row.source]
+        assert abs(row.block - row.slot * row.slot_share) < 1
+        assert abs(row.block_chars - mixing.BLOCK_CHARS * row.target_share / row.slot_share) < 1
         reached[row.source] += max(row.n_chars, 1)
     assert rows.count() == 1000
