@@ -1,24 +1,23 @@
 """Turning batches of texts into token ids with a ``tokenizers`` vocabulary.
 
 A byte-level BPE tokenizer never merges across the boundaries of its split pattern. Texts are cut at
-places that are sure to be such boundaries, and each distinct piece goes through the tokenizer only
-once. The ids are those of encoding each text whole, which is what any other tokenizer gets.
+places that are sure to be such boundaries, and only pieces not met before go through the tokenizer.
+The ids are those of encoding each text whole, which is what any other tokenizer gets.
 """
 
 from __future__ import annotations
 
 import functools
 import string
-from itertools import repeat
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from staywatch.llm.piece_cache import PieceCache
 from staywatch.llm.ragged import bounds_of, pack, unpack
 
-# Bounds a worker's memory of pieces to about 150 MB.
-MAX_KNOWN_PIECES = 1_200_000
 PIECES_PER_CALL = 256
 
 _LETTER, _VISIBLE, _NOT_BLANK, _ENDS_WORD = 1, 2, 4, 8
@@ -47,7 +46,7 @@ class BatchTokenizer:
         added = tokenizer.get_added_tokens_decoder().values()
         self._added = [token.content.encode() for token in added]
         self._in_pieces = _is_plain_byte_bpe(tokenizer)
-        self._known: dict[bytes, bytes] = {}
+        self._known = PieceCache(self._of_pieces)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and the bounds of each text's. A null text has none."""
@@ -61,7 +60,7 @@ class BatchTokenizer:
         cuts[bounds] = True
         cuts = np.flatnonzero(cuts)
         pieces = pack(data, cuts).dictionary_encode()
-        of_pieces = self._of_pieces(pieces.dictionary.to_numpy(zero_copy_only=False))
+        of_pieces = self._known.ids_of(pieces.dictionary)
         ids, id_bounds = unpack(of_pieces.take(pieces.indices), np.int32)
         return ids, id_bounds[np.searchsorted(cuts, bounds)]
 
@@ -84,22 +83,12 @@ class BatchTokenizer:
         )
         return np.array(encoded.ids, np.int32)
 
-    def _of_pieces(self, pieces: np.ndarray) -> pa.Array:
-        """Each distinct piece's ids, as bytes."""
-        # Frequent pieces tend to arrive early, so the latest ones make room.
-        while len(self._known) > MAX_KNOWN_PIECES:
-            self._known.popitem()
-        found = np.fromiter(map(self._known.get, pieces, repeat(b"")), object, len(pieces))
-        missing = np.flatnonzero(~found.astype(bool))
-        for start in range(0, len(missing), PIECES_PER_CALL):
-            places = missing[start : start + PIECES_PER_CALL]
-            new = pieces[places]
-            ids = self._ids(list(map(bytes.decode, new)))
-            piece_bounds = bounds_of(list(map(len, new)))
-            id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), piece_bounds)
-            found[places] = pack(ids, id_bounds).to_numpy(zero_copy_only=False)
-            self._known.update(zip(new, found[places]))
-        return pa.array(found, pa.large_binary())
+    def _of_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_whole``, with many pieces to a call. Their sizes tell whose ids are whose."""
+        texts = pieces.cast(pa.string()).to_numpy(zero_copy_only=False)
+        parts = (self._ids(list(some)) for some in batched(texts, PIECES_PER_CALL))
+        ids = np.concatenate([np.empty(0, np.int32), *parts])
+        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), unpack(pieces)[1])
 
 
 @functools.lru_cache(maxsize=1)

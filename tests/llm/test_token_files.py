@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from staywatch.llm import jobs, range_coder
+from staywatch.llm import jobs, piece_cache, range_coder
 from staywatch.llm.token_files import decode_block, read_token_files, write_token_files
 from staywatch.llm.tokenization import BatchTokenizer
 from tests.llm.corpora import documents, odd_documents, prose, sample_rows, tuples, with_clashes
@@ -73,6 +73,17 @@ def test_ids_outside_the_vocabulary_are_refused():
         range_coder.encode(np.array([10]), 10)
 
 
+@pytest.mark.parametrize(("slots", "max_bytes"), [(1, 2**20), (64, 2**20), (2**16, 5000)])
+def test_a_crowded_or_full_cache_changes_no_id(monkeypatch, vocabulary, plain, slots, max_bytes):
+    monkeypatch.setattr(piece_cache, "SLOTS", slots)
+    monkeypatch.setattr(piece_cache, "MAX_BYTES", max_bytes)
+    tokenizer = BatchTokenizer(vocabulary.read_text())
+    key = "x" * piece_cache.KEY_BYTES
+    alike = [key, key + "y", key, key + "z", key[1:], "\0", "\0\0", ""]
+    for text in [*alike, prose(500, 1), prose(500, 2), prose(500, 1), *alike]:
+        assert encoded(tokenizer, pa.array([text])) == [plain(text)]
+
+
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
 def test_pieces_give_the_ids_of_whole_texts(batched, plain, texts):
