@@ -28,7 +28,7 @@ from staywatch.operators.ranking import first_rows
 from staywatch.sources.files import Location
 from staywatch.sources.workspace import shared_folder
 
-# A table that grows beyond this many parts is compacted.
+# A table that grows beyond this many parts has its newer ones merged.
 MAX_PARTS = 32
 
 _publishing = threading.Lock()
@@ -104,19 +104,13 @@ class TableStore:
                 raise ValueError(f"the parts of {name} are combined by key {current.key}")
             return Manifest([*current.parts, part], stored.jsonValue(), list(key), notes)
 
-        if len(self.publish(name, add_part).parts) > MAX_PARTS:
-            self.compact(name)
+        grown = self.publish(name, add_part)
+        if len(grown.parts) > MAX_PARTS:
+            self._merge(name, grown, self._first_outgrown(name, grown.parts))
 
     def compact(self, name: str) -> None:
         """Rewrite the table as one part: a plain Parquet folder that any tool can read."""
-        old = self.require(name)
-        part = self._write_part(name, self._rows(name, old))
-
-        def swap_parts(current: Manifest) -> Manifest:
-            first, later = current.parts[: len(old.parts)], current.parts[len(old.parts) :]
-            return current._replace(parts=[part, *later]) if first == old.parts else current
-
-        self.publish(name, swap_parts)
+        self._merge(name, self.require(name), 0)
 
     def sql(self, text: str, tables: Sequence[str]) -> DataFrame:
         """Answer SQL text in which the given stored tables go by their names."""
@@ -143,6 +137,26 @@ class TableStore:
                 if Location(self.spark, path).create_text(json.dumps(new._asdict())):
                     return new
 
+    def _first_outgrown(self, name: str, parts: Sequence[str]) -> int:
+        """The place of the oldest part that is no larger than all later ones together.
+
+        Merging from there rewrites a large table only once as much again has been added to it.
+        """
+        sizes = [Location(self.spark, self.path(name, part)).signature()[1] for part in parts]
+        outgrown = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        return next(outgrown, len(parts) - 2)
+
+    def _merge(self, name: str, old: Manifest, first: int) -> None:
+        """Rewrite the parts from ``first`` on as one, unless another writer has replaced any."""
+        part = self._write_part(name, self._rows(name, old._replace(parts=old.parts[first:])))
+
+        def swap_parts(current: Manifest) -> Manifest:
+            known, later = current.parts[: len(old.parts)], current.parts[len(old.parts) :]
+            merged = [*known[:first], part, *later]
+            return current._replace(parts=merged) if known == old.parts else current
+
+        self.publish(name, swap_parts)
+
     def _write_part(self, name: str, rows: DataFrame) -> str:
         part = uuid.uuid4().hex
         rows.write.parquet(self.path(name, part))

@@ -130,6 +130,17 @@ def test_upserts_and_appends_survive_compaction(spark, store, monkeypatch):
     assert len(store.require("latest").parts) == len(store.require("everything").parts) == 2
 
 
+def test_small_upserts_do_not_rewrite_a_large_table(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 3)
+    store.replace("t", spark.range(50_000).selectExpr("STRING(id) AS key", "0 AS value"))
+    (large,) = store.require("t").parts
+    for step in range(1, 6):
+        store.upsert("t", pairs(spark, ("0", step), (str(step), -step)), ["key"])
+    parts, rows = store.require("t").parts, store.read("t")
+    assert parts[0] == large and len(parts) <= 3 and rows.count() == 50_000
+    assert dict(rows.where("value != 0").collect()) == {"0": 5} | {str(n): -n for n in range(1, 6)}
+
+
 def test_appends_side_by_side_lose_nothing(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PARTS", 3)
     side_by_side(spark, lambda n: store.append("t", spark.range(n, n + 1)), range(12))
