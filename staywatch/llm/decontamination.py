@@ -4,6 +4,9 @@ Texts are compared as words: runs of ASCII letters, ASCII digits and anything be
 to Z in lower case. The benchmark's windows of words are broadcast as a hash table. Each document's
 windows probe it while the document is scanned, and a hit counts only if the words themselves are
 equal. Nothing but the hits is shuffled.
+
+Neighbouring windows are ruled out together. Nine windows of 13 words in a row have five words in
+common, their anchor, and are looked up only if a window of the benchmark could hold that anchor.
 """
 
 from __future__ import annotations
@@ -28,6 +31,9 @@ _WORD = text(f"[{_WORD_CHARACTERS}]+")
 _LOWER_ASCII = f"""IF(char_length(text) = octet_length(text), lower(text),
     translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}'))"""
 _WORDS = f"regexp_extract_all({_LOWER_ASCII}, {_WORD}, 0)"
+# For windows of some ``length``: the words of an anchor, and how many windows in a row share one.
+_ANCHOR_WORDS = "INT((length + 2) DIV 3)"
+_STRIDE = f"(length - {_ANCHOR_WORDS} + 1)"
 _KEY = {"id_key": "doc_id", "text_key": "xxhash64(text)"}
 _WRAPPED_KEY = {"id_key": "doc.doc_id", "text_key": "xxhash64(doc.text)"}
 
@@ -94,22 +100,42 @@ def _wrapped(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("struct(*) AS doc")
 
 
-def _hash_of(length: int) -> str:
-    """The hash of so many ``words`` from ``start`` on. Places beyond the end leave it unchanged."""
-    return f"xxhash64({', '.join(f'get(words, start + {step})' for step in range(length))})"
-
-
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The distinct windows, each with its ``hash`` and the ids of the items that have it."""
     items = benchmark.selectExpr("item_id", f"{_WORDS} AS words").where("size(words) > 0")
     starts = f"explode(sequence(0, greatest(size(words) - {window}, 0))) AS start"
     return (
         items.selectExpr("*", starts)
-        .groupBy(
-            F.expr(f"{_hash_of(window)} AS hash"),
-            F.expr(f"slice(words, start + 1, {window}) AS wanted"),
-        )
+        .groupBy(F.expr(f"slice(words, start + 1, {window}) AS wanted"))
         .agg(F.collect_set("item_id").alias("items"))
+        .withColumn("hash", F.xxhash64("wanted"))
+    )
+
+
+def _anchor_in(words: str) -> str:
+    return f"xxhash64(length, slice({words}, place + 1, {_ANCHOR_WORDS})) AS anchor"
+
+
+def _possible_windows(docs: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
+    """The ``start`` and words (``seen``) of the documents' windows that have a known anchor."""
+    anchors = (
+        windows.selectExpr("wanted", "size(wanted) AS length")
+        .selectExpr("*", f"explode(sequence(0, {_STRIDE} - 1)) AS place")
+        .selectExpr(_anchor_in("wanted"))
+        .distinct()
+    )
+    keys = (f"{expression} AS {name}" for name, expression in _KEY.items())
+    # An outer explode, or Spark would find the words once more to filter out empty texts.
+    return (
+        docs.selectExpr(*keys, f"{_WORDS} AS words")
+        .withColumn("length", F.explode(F.lit(lengths)))
+        .selectExpr("*", f"explode_outer(sequence(0, size(words), {_STRIDE})) AS place")
+        .selectExpr("*", _anchor_in("words"))
+        .join(F.broadcast(anchors), "anchor", "semi")
+        .selectExpr("*", f"explode(sequence(greatest(place - {_STRIDE} + 1, 0), place)) AS start")
+        .selectExpr(
+            *_KEY, "size(words) AS n_words", "start", "slice(words, start + 1, length) AS seen"
+        )
     )
 
 
@@ -118,26 +144,19 @@ def _hits(
 ) -> DataFrame:
     """The findings for each id and text that has any, stored so that Spark knows their size."""
     windows = staged(_windows(benchmark, window))
-    row_bytes = "64 + 16 * (size(wanted) + size(items)) + octet_length(array_join(wanted, ''))"
+    # A word costs its place in the window's row and at most one anchor.
+    row_bytes = "64 + 64 * size(wanted) + 16 * size(items) + octet_length(array_join(wanted, ''))"
     lengths, size = windows.selectExpr("collect_set(size(wanted))", f"sum({row_bytes})").first()
     passes = max(1, math.ceil((size or 0) / max_broadcast_bytes))
 
-    keys = (f"{expression} AS {name}" for name, expression in _KEY.items())
-    hashes = [_hash_of(length) for length in sorted(lengths) or [window]]
-    probe = hashes[0] if len(hashes) == 1 else f"explode(array({', '.join(hashes)}))"
-    # An outer explode, or Spark would find the words once more to filter out empty texts.
-    probes = (
-        docs.selectExpr(*keys, f"{_WORDS} AS words")
-        .selectExpr("*", "explode_outer(sequence(0, size(words))) AS start")
-        .selectExpr("*", f"{probe} AS hash")
-    )
-
     def matched(share: int) -> DataFrame:
-        table = F.broadcast(windows.where(f"pmod(hash, {passes}) = {share}"))
-        same_words = "slice(words, start + 1, size(wanted)) = wanted"
-        verified = probes.join(table, "hash").where(same_words)
+        table = windows.where(f"pmod(hash, {passes}) = {share}")
         span = "struct(start, start + size(wanted) AS `end`) AS span"
-        found = verified.selectExpr(*_KEY, "size(words) AS n_words", span, "items")
+        found = (
+            _possible_windows(docs, table, sorted(lengths) or [window])
+            .join(F.broadcast(table), F.expr("xxhash64(seen) = hash AND seen = wanted"))
+            .selectExpr(*_KEY, "n_words", span, "items")
+        )
         # Storing each pass keeps one table at a time in the executors' memory.
         return staged(found) if passes > 1 else found
 

@@ -86,6 +86,19 @@ def test_it_equals_brute_force_in_one_pass_or_several(spark, bound):
     assert set(tuples(found, "words", "id_key", "whole")) == {("words", "id_key", "whole")}
 
 
+def test_items_of_every_length_are_found_at_every_place(spark):
+    items = [(length, prose(length, f"item {length}")) for length in range(1, 16)]
+    texts = [
+        f"{'pad ' * before}{item}{' pad' * after}"
+        for _, item in items
+        for before in range(20)
+        for after in (0, 1, 13)
+    ]
+    rows = list(enumerate(texts))
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    assert outcome(found) == Counter(brute_force(rows, items))
+
+
 def test_contaminated_rows_go_and_the_others_are_unchanged(spark):
     docs = with_clashes(documents(spark, corpus()), "contaminated", "doc")
     kept = drop_contaminated(docs, benchmark(spark))
