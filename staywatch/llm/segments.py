@@ -2,8 +2,8 @@
 
 Documents are packed into segments of a few megabytes. A segment sends each of its distinct keys
 once, so a key that fills a third of the corpus costs no more than one entry per segment. The keys
-for one hash bucket travel as one binary value, and the bucket's answers come back in the same
-order, which is why neither direction needs to carry document ids or positions.
+travel to hash buckets in ``packets``, and the answers come back in the same order, which is why
+neither direction needs to carry document ids or positions.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywatch.llm.ragged import bounds_of, by_size, pack, row_sums, runs, unpack
+from staywatch.llm import packets
+from staywatch.llm.ragged import bounds_of, by_size, row_sums, runs, unpack
 from staywatch.llm.tables import shuffle_partitions
 from staywatch.operators.joins import large
 from staywatch.sources.workspace import Stage, ship_library
@@ -28,7 +28,6 @@ from staywatch.sources.workspace import Stage, ship_library
 SEGMENT_BYTES = 2 * 2**20
 # The keys of so much text are counted together, in about 150 MB of memory.
 TEXT_PER_COUNT_BUCKET = 12 * 2**20
-MIN_COMPRESSED_BYTES = 512
 
 
 class Segment(NamedTuple):
@@ -63,7 +62,7 @@ class Corpus:
                         "n_bytes": [len(data)],
                         "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
                         "lengths": [np.diff(bounds)],
-                        "content": [_shrunk(data.tobytes())],
+                        "content": [packets.shrunk(data.tobytes())],
                     }
                 )
 
@@ -97,7 +96,8 @@ class Corpus:
     def ask(
         self,
         questions: Callable[[Segment], tuple[np.ndarray, np.ndarray]],
-        answer: Callable[[np.ndarray], np.ndarray],
+        answer: packets.Answer,
+        n_buckets: int,
         *earlier: DataFrame,
     ) -> DataFrame:
         """Gather the segments' questions by bucket and store the answers by segment.
@@ -105,35 +105,15 @@ class Corpus:
         ``questions`` gives ascending bucket numbers and a record of fixed size for each. ``answer``
         gets the bytes of all records of a bucket and gives one value of fixed size per record.
         """
+        width = packets.range_width(n_buckets)
 
         def sent(segment: Segment) -> pa.RecordBatch:
-            buckets, records = questions(segment)
-            buckets, bounds = runs(buckets)
-            content = records.tobytes()
-            parts = [content[first:end] for first, end in pairwise(bounds * records.itemsize)]
-            return pa.record_batch(
-                {
-                    "segment": np.full(len(buckets), segment.number),
-                    "bucket": buckets.astype(np.int32),
-                    "n_records": np.diff(bounds),
-                    "n_bytes": np.diff(bounds) * records.itemsize,
-                    "content": pa.array(map(_shrunk, parts), pa.binary()),
-                }
-            )
-
-        def answered(bucket: pa.Table) -> pa.Table:
-            parts = map(_restored, bucket["content"].to_pylist(), bucket["n_bytes"].to_pylist())
-            values = answer(np.frombuffer(b"".join(parts), np.uint8))
-            content = pack(values, bounds_of(bucket["n_records"].to_numpy()))
-            return bucket.select(["segment", "bucket"]).append_column("content", content)
-
-        schema = "segment long, bucket int, n_records long, n_bytes long, content binary"
-        asked = self.map(sent, schema, *earlier)
+            return packets.packets_of(segment.number, *questions(segment), width)
+
+        asked = self.map(sent, packets.PACKETS, *earlier)
         return self.stage(
-            asked.repartitionById(shuffle_partitions(asked.sparkSession), "bucket")
-            .groupBy("bucket")
-            .applyInArrow(answered, "segment long, bucket int, content binary")
-            .groupBy("segment")
+            packets.answers_to(asked, answer, width, self.stage)
+            .groupBy("sender")
             .agg(F.expr("sort_array(collect_list(struct(bucket, content))).content AS answers"))
         )
 
@@ -154,7 +134,7 @@ class Corpus:
             records["key"], records["count"] = keys.astype(np.uint32), np.minimum(counts, 255)
             return bucket_of(keys, buckets), records
 
-        return self.ask(questions, _frequency_classes)
+        return self.ask(questions, _frequency_classes, buckets)
 
 
 _COUNTED_KEY = np.dtype([("key", "<u4"), ("count", "u1")])
@@ -178,19 +158,8 @@ def _frequency_classes(content: np.ndarray) -> np.ndarray:
     return classes
 
 
-def _shrunk(content: bytes) -> bytes:
-    """The content compressed, if that pays. Spark's own codec does much less for text."""
-    if len(content) < MIN_COMPRESSED_BYTES:
-        return content
-    return min(content, pa.compress(content, "zstd", asbytes=True), key=len)
-
-
-def _restored(stored: bytes, size: int) -> bytes:
-    return stored if len(stored) == size else pa.decompress(stored, size, "zstd", asbytes=True)
-
-
 def _opened(row: pa.StructScalar, answer_columns: list[str]) -> Segment:
-    content = _restored(row["content"].as_py(), row["n_bytes"].as_py())
+    content = packets.restored(row["content"].as_py(), row["n_bytes"].as_py())
     answers = [row[name].values or pa.array([], pa.binary()) for name in answer_columns]
     return Segment(
         row["segment"].as_py(),

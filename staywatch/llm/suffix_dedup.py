@@ -55,7 +55,7 @@ def remove_repeated_spans(
     corpus = Corpus.of(docs, staged_and_freed, segment_bytes)
     job = _Deduplication(parser, corpus.buckets(TEXT_PER_SHARD), (crowded_above - 1).bit_length())
     frequencies = corpus.frequency_classes(job.counted_triggers)
-    seen_before = corpus.ask(job.dictionary, job.seen_before, frequencies)
+    seen_before = corpus.ask(job.dictionary, job.seen_before, job.shards, frequencies)
     return corpus.map(job.cut, _SCHEMA, frequencies, seen_before)
 
 

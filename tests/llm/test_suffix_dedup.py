@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from staywatch.llm import jobs
+from staywatch.llm import jobs, packets
 from staywatch.llm.prefix_free import Parser
 from staywatch.llm.ragged import bounds_of
 from staywatch.llm.suffix_dedup import remove_repeated_spans
@@ -69,6 +69,13 @@ def test_it_equals_brute_force_however_the_work_is_divided(spark, division):
     assert outcome(remove_repeated_spans(docs, **division)) == Counter(brute_force(rows))
 
 
+def test_relayed_phrases_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(packets, "MAX_DIRECT_BUCKETS", 1)
+    rows = [(n, edited(prose(300, n % 5), n, n)) for n in range(30)] + odd_documents()
+    result = remove_repeated_spans(documents(spark, rows), segment_bytes=3000)
+    assert outcome(result) == Counter(brute_force(rows))
+
+
 def test_long_periodic_texts(spark):
     rows = [(1, "a" * 300_000 + prose(30, 1)), (2, "b" * 99 + "a" * 200_000 + prose(20, 1))]
     assert outcome(remove_repeated_spans(documents(spark, rows))) == Counter(brute_force(rows))
