@@ -2,17 +2,19 @@
 
 A byte-level BPE tokenizer never merges across the boundaries of its split pattern. Texts are cut at
 places that are sure to be such boundaries, and only pieces not met before go through the tokenizer.
-The ids are those of encoding each text whole, which is what any other tokenizer gets.
+A piece that is one plain word needs no splitting, and goes straight to the tokenizer's model. The
+ids are those of encoding each text whole, which is what any other tokenizer gets.
 """
 
 from __future__ import annotations
 
 import functools
 import string
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from staywatch.llm.piece_cache import PieceCache
@@ -30,6 +32,12 @@ _KINDS = bytes(
     + _ENDS_WORD * (chr(byte) in string.punctuation + " \n")
     for byte in range(256)
 )
+# Latin and Cyrillic letters, which every version of Unicode takes for letters.
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-žЀ-ҁ]+\z"
+# A byte-level vocabulary spells the unprintable bytes as the characters from 256 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_SPELLING = np.arange(256, dtype="<u2")
+_SPELLING[_UNPRINTABLE] = 256 + np.arange(len(_UNPRINTABLE))
 
 
 class BatchTokenizer:
@@ -85,10 +93,22 @@ class BatchTokenizer:
 
     def _of_pieces(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Like ``_whole``, with many pieces to a call. Their sizes tell whose ids are whose."""
-        texts = pieces.cast(pa.string()).to_numpy(zero_copy_only=False)
-        parts = (self._ids(list(some)) for some in batched(texts, PIECES_PER_CALL))
-        ids = np.concatenate([np.empty(0, np.int32), *parts])
-        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), unpack(pieces)[1])
+        texts = pieces.cast(pa.string())
+        is_word = pc.match_substring_regex(texts, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        words_first, n_words = np.argsort(~is_word, kind="stable"), np.count_nonzero(is_word)
+        texts = texts.take(words_first)
+        others = batched(texts[n_words:].to_numpy(zero_copy_only=False), PIECES_PER_CALL)
+        parts = (self._ids(list(some)) for some in others)
+        ids = np.concatenate([self._of_words(texts[:n_words]), *parts])
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), unpack(texts)[1])
+        return unpack(pack(ids, bounds).take(np.argsort(words_first)), np.int32)
+
+    def _of_words(self, words: pa.Array) -> np.ndarray:
+        data, bounds = unpack(words)
+        spelled = _SPELLING[data].tobytes().decode("utf-16-le")
+        each = (spelled[first:end] for first, end in pairwise(bounds.tolist()))
+        merged = map(self._tokenizer.model.tokenize, each)
+        return np.array([token.id for tokens in merged for token in tokens], np.int32)
 
 
 @functools.lru_cache(maxsize=1)

@@ -90,6 +90,11 @@ def test_pieces_give_the_ids_of_whole_texts(batched, plain, texts):
     assert encoded(batched, pa.array(texts, pa.string())) == list(map(plain, texts))
 
 
+def test_only_words_of_letters_go_unsplit(batched, plain):
+    texts = [f"the{chr(code)}the in{chr(code)}s {chr(code) * 2}" for code in range(0x530)]
+    assert encoded(batched, pa.array(texts)) == list(map(plain, texts))
+
+
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(batched, plain):
     # Deliberately corrupted text.
     texts = pa.array([b"a \xff b"]).view(pa.string())
