@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from staywatch.llm import definitions, jobs, signature_tree
+from staywatch.llm import definitions, jobs, packets, signature_tree
 from staywatch.llm import jaccard_join as join_module
 from staywatch.llm.components import connected_components
 from staywatch.llm.jaccard_join import drop_near_duplicates, jaccard_join
@@ -106,6 +106,12 @@ def test_trees_prune_most_pairs_of_unrelated_families(monkeypatch):
     assert sum(tested) < 512 * 511 / 2 / 50
 
 
+def test_relayed_shingles_give_the_same_result(spark, monkeypatch):
+    monkeypatch.setattr(packets, "MAX_DIRECT_BUCKETS", 1)
+    found = jaccard_join(documents(spark, corpus()), count_links=True)
+    assert tuples(found) == Counter(brute_force(corpus()))
+
+
 @pytest.mark.parametrize("division", [{}, {"tile_weight": 3000}])
 def test_it_equals_brute_force_however_the_work_is_divided(spark, division):
     docs = with_clashes(documents(spark, corpus()), "digest", "label", "component_id", "root")
