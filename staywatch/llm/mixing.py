@@ -10,6 +10,11 @@ With shares that are multiples of ``1 / period``, the schedule repeats after ``p
 one period is scheduled step by step; every document then finds its slot by arithmetic. Any other
 weight is rounded to such a share of the slots, and its source's blocks are made that much larger or
 smaller, so that the characters still follow the weight itself.
+
+The period is dealt to streams. Where sources are too many for a stream each, ``n`` sources of like
+weight take a stream's slots in turn. Block ``k`` of the one in seat ``i`` is then the stream's
+block ``k * n + i``, whose window lies within the source's own. So any number of sources keep their
+own weights, blocks, release times and deadlines, and each stays within one block of its share.
 """
 
 from __future__ import annotations
@@ -19,25 +24,29 @@ import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywatch.functions.expressions import text
 from staywatch.llm.tables import attach
-from staywatch.operators.running import running
+from staywatch.operators.joins import lookup
+from staywatch.operators.running import row_numbers, running
 from staywatch.sources.workspace import staged
 
 # Bounds the schedule that is broadcast. Shares that need a longer period are rounded to this one.
 MAX_PERIOD = 4096
-# Without given weights, the sources beyond so many largest ones are mixed as one.
-MAX_OWN_SHARES = 255
+# Sources share a stream only if their weights are less than a fifth apart.
+STREAMS_PER_DOUBLING = 4
+# So many streams cover all weights that 64-bit sizes can give, however many sources there are.
+MAX_STREAMS = 64 * STREAMS_PER_DOUBLING
 BLOCK_CHARS = 2048
 
 # The key under which a weight is given to all sources that have none of their own.
 OTHERS = ...
 
-_STREAM = "stream: int, target_share: double, quota: long, block_chars: long, stream_size: long"
+_STREAM = "stream: int, target_share: double, quota: long, block_chars: long, source_size: long"
 
 
 @dataclass(frozen=True)
@@ -60,6 +69,16 @@ class Mix:
     seed: int = 0
 
 
+class _Allotment(NamedTuple):
+    """How the slots are divided among the sources."""
+
+    # Each text with its source's ``_STREAM`` columns, and its ``seat`` of the stream's ``seats``.
+    texts: DataFrame
+    quotas: list[int]
+    # The SQL condition for the blocks of a mix whose length is not given.
+    selected: str
+
+
 def schedule_documents(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """Add to each row of ``doc_id``, ``source`` and ``text`` its place in the mix.
 
@@ -123,11 +142,11 @@ def _shares(weights: list[float]) -> list[Fraction]:
     return [weight / total for weight in exact]
 
 
-def _release(block: str, quota: str, period: int) -> str:
+def _release(block: str, quota: str, period: int | str) -> str:
     return f"({block} * {period} DIV {quota})"
 
 
-def _deadline(block: str, quota: str, period: int) -> str:
+def _deadline(block: str, quota: str, period: int | str) -> str:
     return f"((({block} + 1) * {period} + {quota} - 1) DIV {quota})"
 
 
@@ -141,24 +160,43 @@ def _literal_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFr
     return F.broadcast(spark.range(1, numPartitions=1).selectExpr(f"inline({parsed})"))
 
 
-def _damped_sizes(texts: DataFrame) -> dict[object, float]:
-    sizes = texts.groupBy("source_key").agg(F.sum("size").alias("size"))
-    total = texts.agg(F.sum("size")).first()[0] or 1
-    own = dict(sizes.orderBy(F.desc("size"), "source_key").limit(MAX_OWN_SHARES).collect())
-    mean = sum(own.values()) / max(len(own), 1)
-    damped = {source: min(size, math.sqrt(size * mean)) for source, size in own.items()}
-    return {**damped, OTHERS: total - sum(own.values())}
+def _damped_sources(texts: DataFrame) -> DataFrame:
+    """Every source with its ``source_size``, damped ``weight``, ``stream`` and ``seat``."""
+    sizes = texts.groupBy("source_key").agg(F.sum("size").alias("source_size"))
+    count, total = sizes.selectExpr("count(*)", "coalesce(sum(source_size), 0)").first()
+    weight = f"least(source_size, sqrt(source_size * {total / max(count, 1)}D))"
+    sources, order = sizes.withColumn("weight", F.expr(weight)), ["-source_size", "source_key"]
+    if count <= MAX_STREAMS:
+        return row_numbers(sources, [], order, "stream", start=0).selectExpr("*", "0L AS seat")
+    stream = F.expr(f"floor({STREAMS_PER_DOUBLING} * log2({total} / weight))")
+    return row_numbers(sources.withColumn("stream", stream), ["stream"], order, "seat", start=0)
+
+
+def _by_damped_sizes(texts: DataFrame, mix: Mix) -> _Allotment:
+    """The sources stay in a table; only a row per stream is collected."""
+    sources = staged(_damped_sources(texts))
+    # Decimals add up to the same sum in any order.
+    summed = F.sum(F.col("weight").cast("decimal(38, 18)")).alias("weight")
+    found = sources.groupBy("stream").agg(summed, F.count("*").alias("seats")).collect()
+    weights = {row.stream: row.weight for row in found} or {0: 1}
+    amounts = [weights.get(stream, 0) for stream in range(max(weights) + 1)]
+    quotas, total = whole_quotas(amounts), float(sum(amounts))
+
+    streams = [{"stream": n, "quota": quotas[n], "seats": seats} for n, _, seats in found]
+    streams = _literal_table(texts.sparkSession, streams, "stream: long, quota: long, seats: long")
+    block_chars = f"ceil(weight * {mix.block_chars * sum(quotas)} * seats / (quota * {total}D))"
+    allotted = (
+        lookup(texts, sources, ["source_key"], nulls_match=True)
+        .join(streams, "stream")
+        .selectExpr("*", f"weight / {total}D AS target_share", f"{block_chars} AS block_chars")
+    )
+    # A small source's last block is released in time, but may be due long after the others.
+    return _Allotment(allotted, quotas, f"release < {math.ceil(total / mix.block_chars)}")
 
 
-def _places(docs: DataFrame, mix: Mix) -> DataFrame:
-    """The place of each distinct document, by its key. Only keys and sizes are shuffled."""
-    spark, key = docs.sparkSession, _key("doc_id", "source", "text")
-    texts = staged(
-        docs.groupBy(*(F.expr(f"{sql} AS {name}") for name, sql in key.items())).agg(
-            F.expr("sum(greatest(char_length(text), 1)) AS size")
-        )
-    )
-    weights = dict(_damped_sizes(texts) if mix.weights is None else mix.weights)
+def _by_given_weights(texts: DataFrame, mix: Mix) -> _Allotment:
+    """Each weight has a stream of its own, and the sources under ``OTHERS`` count as one."""
+    spark, weights = texts.sparkSession, dict(mix.weights)
     other_weight = weights.pop(OTHERS, 0)
     amounts = [*weights.values(), other_weight]
     shares, quotas = _shares(amounts), whole_quotas(amounts)
@@ -167,7 +205,7 @@ def _places(docs: DataFrame, mix: Mix) -> DataFrame:
     names = [{"name": source, "stream": stream} for stream, source in enumerate(weights)]
     names = _literal_table(spark, names, "name: string, stream: int")
     streams = texts.join(names, F.expr("source_key <=> name"), "left").selectExpr(
-        *key, "size", f"coalesce(stream, {len(weights)}) AS stream"
+        *texts.columns, f"coalesce(stream, {len(weights)}) AS stream", "0L AS seat", "1L AS seats"
     )
     sizes = dict(streams.groupBy("stream").agg(F.sum("size")).collect())
     active = [
@@ -176,37 +214,48 @@ def _places(docs: DataFrame, mix: Mix) -> DataFrame:
             "target_share": float(shares[stream]),
             "quota": quotas[stream],
             "block_chars": math.ceil(mix.block_chars * shares[stream] * period / quotas[stream]),
-            "stream_size": size,
+            "source_size": size,
         }
         for stream, size in sizes.items()
         if quotas[stream]
     ]
+    allotted = streams.join(_literal_table(spark, active, _STREAM), "stream")
+    slots = _slots_until_exhaustion(active, period, mix.max_epochs)
+    return _Allotment(allotted, quotas, f"slot < {slots}")
+
+
+def _places(docs: DataFrame, mix: Mix) -> DataFrame:
+    """The place of each distinct document, by its key. Only keys and numbers are shuffled."""
+    spark, key = docs.sparkSession, _key("doc_id", "source", "text")
+    texts = staged(
+        docs.groupBy(*(F.expr(f"{sql} AS {name}") for name, sql in key.items())).agg(
+            F.expr("sum(greatest(char_length(text), 1)) AS size")
+        )
+    )
+    allot = _by_damped_sizes if mix.weights is None else _by_given_weights
+    allotted, quotas, selected = allot(texts, mix)
+    period = sum(quotas)
     if mix.total_chars is not None:
         selected = f"slot < {math.ceil(mix.total_chars / mix.block_chars)}"
-    elif mix.weights is None:
-        # A small source's last block is released in time, but may be due long after the others.
-        selected = f"release < {math.ceil(sum(amounts) / mix.block_chars)}"
-    else:
-        selected = f"slot < {_slots_until_exhaustion(active, period, mix.max_epochs)}"
 
     shuffled = [f"xxhash64({mix.seed}, id_key, text_key)", "id_key", "text_key", "source_key"]
-    start = "epoch * stream_size + reached - size"
+    start = "epoch * source_size + reached - size"
+    in_stream, own_period = "(block * seats + seat)", f"({period} * seats)"
     blocks = (
-        running(streams, ["stream"], shuffled, {"reached": "size"})
-        .join(_literal_table(spark, active, _STREAM), "stream")
+        running(allotted, ["stream", "seat"], shuffled, {"reached": "size"})
         .selectExpr("*", f"explode(sequence(0, {mix.max_epochs - 1})) AS epoch")
         .selectExpr("*", f"({start}) DIV block_chars AS block")
-        .selectExpr("*", f"({start}) % block_chars AS block_offset", "block % quota AS turn")
+        .selectExpr("*", f"({start}) % block_chars AS block_offset", f"{in_stream} % quota AS turn")
     )
     scheduled = blocks.join(F.broadcast(period_schedule(spark, quotas)), ["stream", "turn"])
     placed = scheduled.selectExpr(
         *key,
         "target_share",
-        f"quota / {period} AS slot_share",
+        f"quota / {own_period} AS slot_share",
         *("block_chars", "epoch", "block", "block_offset"),
-        f"{_release('block', 'quota', period)} AS release",
-        f"{_deadline('block', 'quota', period)} AS deadline",
-        f"block DIV quota * {period} + phase AS slot",
+        f"{_release('block', 'quota', own_period)} AS release",
+        f"{_deadline('block', 'quota', own_period)} AS deadline",
+        f"{in_stream} DIV quota * {period} + phase AS slot",
     )
     return placed.withColumn("selected", F.expr(selected)).where("epoch = 0 OR selected")
 
@@ -214,7 +263,7 @@ def _places(docs: DataFrame, mix: Mix) -> DataFrame:
 def _slots_until_exhaustion(streams: list[dict], period: int, epochs: int) -> int:
     """The slots up to the first that could be owed to a block which its stream does not have."""
     first_missing = (
-        (math.ceil(stream["stream_size"] * epochs / stream["block_chars"]), stream["quota"])
+        (math.ceil(stream["source_size"] * epochs / stream["block_chars"]), stream["quota"])
         for stream in streams
     )
     return min((-(-block * period // quota) for block, quota in first_missing), default=0)

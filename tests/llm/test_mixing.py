@@ -94,10 +94,31 @@ def test_a_weight_finer_than_the_period_gets_its_own_share(spark):
     assert abs(10 * len(chosen) - 500) < chosen[0].block_chars < 500
 
 
-def test_sources_beyond_the_largest_are_mixed_as_one(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "MAX_OWN_SHARES", 2)
-    scheduled = schedule_documents(of_sizes(spark, a=4, b=4, c=1, d=1), Mix(block_chars=10))
-    assert tuples(scheduled, "target_share", "selected") == {(0.4, True): 8, (0.2, True): 2}
+@pytest.mark.parametrize("spread", [1, 23])
+def test_each_of_a_thousand_sources_has_its_own_share_and_deadlines(spark, tiny_slices, spread):
+    counts = {f"site{n}": 4 + n % spread for n in range(998)} | {None: 4}
+    counts["hot"] = sum(counts.values()) // 2
+    docs = documents(spark, [(n, f"{n:010d}", s) for n, s in enumerate(Counter(counts).elements())])
+    rows = schedule_documents(docs, Mix(block_chars=10)).orderBy("slot", "block_offset").collect()
+    mean = sum(counts.values()) / len(counts)
+    weights = {source: min(count, math.sqrt(count * mean)) for source, count in counts.items()}
+    total = sum(weights.values())
+
+    placed, chosen, owners = Counter(), Counter(), {}
+    for row in rows:
+        share = Fraction(row.slot_share).limit_denominator(10**7)
+        assert math.isclose(row.target_share, weights[row.source] / total)
+        assert row.block * row.block_chars + row.block_offset == 10 * placed[row.source]
+        assert row.release == math.floor(row.block / share) <= row.slot
+        assert row.deadline == math.ceil((row.block + 1) / share) > row.slot
+        assert owners.setdefault(row.slot, (row.source, row.block)) == (row.source, row.block)
+        placed[row.source] += 1
+        chosen[row.source] += row.selected
+    assert placed == counts
+    assert math.isclose(sum({row.source: row.slot_share for row in rows}.values()), 1)
+    assert all(chosen[source] == count for source, count in counts.items() if count <= mean)
+    # Blocks of ten characters are rounded up by at most one, and the last is taken whole.
+    assert weights["hot"] <= chosen["hot"] < 1.1 * weights["hot"] + 2
 
 
 def test_odd_rows_all_get_a_place(spark):
