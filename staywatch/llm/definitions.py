@@ -1,4 +1,4 @@
-"""Plain SQL statements of what two of the jobs return, in DuckDB's dialect.
+"""Plain SQL statements of what three of the jobs return, in DuckDB's dialect.
 
 They are written for clarity, not speed, and share no code with the jobs.
 """
@@ -40,7 +40,7 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(hits.n_hit, 0) AS n_hit,
 FROM texts LEFT JOIN hits USING (id) WHERE NOT is_item
 """
 
-NEAR_DUPLICATE_GROUPS = r"""
+_LINKED_DOCUMENTS = r"""
 WITH RECURSIVE texts AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -67,8 +67,19 @@ WITH RECURSIVE texts AS (
 ), reached(doc_id, one) AS (
     SELECT doc_id, doc_id FROM documents
     UNION SELECT doc_id, other FROM reached JOIN links USING (one)
-)
-SELECT doc_id, coalesce(len(shingles), 0) AS n_shingles, component_id
-FROM (SELECT doc_id, min(one) AS component_id FROM reached GROUP BY doc_id)
-LEFT JOIN sets USING (doc_id)
+), grouped AS (
+    SELECT doc_id, coalesce(len(shingles), 0) AS n_shingles, component_id
+    FROM (SELECT doc_id, min(one) AS component_id FROM reached GROUP BY doc_id)
+    LEFT JOIN sets USING (doc_id)
+)"""
+
+NEAR_DUPLICATE_GROUPS = f"""{_LINKED_DOCUMENTS}
+SELECT * FROM grouped
+"""
+
+NEAR_DUPLICATE_LINKS = f"""{_LINKED_DOCUMENTS}
+SELECT grouped.*, coalesce(n_links, 0) AS n_links
+FROM grouped LEFT JOIN (
+    SELECT one, count(*) AS n_links FROM links WHERE one <> other GROUP BY one
+) ON doc_id = one
 """
