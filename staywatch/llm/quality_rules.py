@@ -2,10 +2,10 @@
 
 Words are runs of anything but ASCII white space, and lines end at line feeds. A line fails on
 
-- **punctuation** if too many of its characters are symbols, or if it is a fragment: a few words
-  without the end of a sentence;
+- **punctuation** if too many of its characters are symbols, or if it has words, however many,
+  but nowhere the end of a sentence;
 - **navigation** if it is a row of separated links, or a stock link such as "back to top";
-- **boilerplate** if it is a short legal or cookie notice, or a longer line that came before.
+- **boilerplate** if it is a short legal, licence or cookie notice, or a longer line that came before.
 
 Lines without a word always stay.
 """
@@ -69,6 +69,13 @@ NOTICES = (
     "subscribe to our newsletter",
     "lorem ipsum",
 )
+# Patterns of licence statements. Prose that only mentions a licence fits none.
+LICENCES = (
+    r"\b(licen[sc]ed|released|distributed|published|available) under\b[^.!?]*"
+    r"(\d\.\d[^.!?]*)?\b(licen[sc]es?|creative commons|cc[ -]by|cc0|[al]?gpl(v\d)?)\b",
+    r"\b(licen[sc]ed|released) under (the )?(mit|bsd|apache|mpl)\b",
+    r"\bspdx-license-identifier\b",
+)
 
 _IS_SYMBOL = bytes(byte in SYMBOLS for byte in range(256))
 _RESULTS = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
@@ -85,7 +92,6 @@ class LineRules:
     max_lost_percent: int = 40
     max_symbol_percent: int = 10
     min_symbols: int = 3
-    max_fragment_words: int = 3
     min_separators: int = 3
     max_link_words: int = 4
     max_notice_words: int = 30
@@ -151,11 +157,10 @@ def _verdicts(texts: pa.Array, rules: LineRules) -> dict[str, np.ndarray | pa.Ar
     navigation |= _matches(lines, rf"^\W*({'|'.join(STOCK_LINKS)})\W*$")
     short = np.flatnonzero(line_words <= rules.max_notice_words)
     boilerplate = repeats & (line_words >= rules.min_repeated_line_words)
-    boilerplate[short] |= _matches(lines.take(short), "|".join(NOTICES))
-    tiny = np.flatnonzero((line_words > 0) & (line_words <= rules.max_fragment_words))
+    boilerplate[short] |= _matches(lines.take(short), "|".join(NOTICES + LICENCES))
     punctuation = line_symbols >= rules.min_symbols
     punctuation &= 100 * line_symbols > rules.max_symbol_percent * line_chars
-    punctuation[tiny] |= ~_matches(lines.take(tiny), SENTENCE_END)
+    punctuation |= (line_words > 0) & ~_matches(lines, SENTENCE_END)
     failed = navigation | boilerplate | punctuation
 
     n_words, n_repeat_words = np.diff(words.bounds), _count_repeated_words(data, words)

@@ -67,6 +67,29 @@ def test_failing_lines_are_removed_and_counted(spark):
     assert row.kept and row.lost_chars == row.word_chars - len("".join(row.clean_text.split()))
 
 
+def test_a_line_of_any_length_needs_a_sentence_end(spark):
+    body = prose(1000, 8)
+    endless = [" ".join(prose(count, count).replace(".", "").split()) for count in (3, 4, 56, 400)]
+    docs = documents(spark, enumerate(f"{body}\n{line}" for line in endless))
+    assert tuples(judge_lines(docs), "clean_text", "n_punctuation_lines") == {(body, 1): 4}
+
+
+def test_licence_statements_go_but_prose_about_licences_stays(spark):
+    # Made-up lines.
+    body = f"{prose(200, 9)}\nThe hotel lost its licence.\nThe bar is licensed under a new law."
+    statements = [
+        "This work is licensed under the GNU General Public License, version 3.",
+        "Released under the MIT License.",
+        "Licensed under CC BY-NC 4.0.",
+        "Licensed under the Apache License, Version 2.0.",
+        "Distributed under the terms of the Example 1.1 Licence.",
+        "Dual-licensed under MIT or Apache-2.0.",
+        "SPDX-License-Identifier: BSD-3-Clause",
+    ]
+    docs = documents(spark, enumerate(f"{body}\n{line}" for line in statements))
+    assert tuples(judge_lines(docs), "clean_text", "n_boilerplate_lines") == {(body, 1): 7}
+
+
 def test_documents_that_lose_too_much_go_and_clean_ones_are_untouched(spark):
     spam = prose(60, 5).replace(" ", "### ")
     rows = [
