@@ -67,22 +67,34 @@ def line_quality(spark: SparkSession, source: str) -> DataFrame:
     return judge_lines(docs).drop("text", "clean_text")
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
-    """Format turns that are plain texts, and digest the turns and loss text read back from that."""
-    records = chat.format_conversations(turns.withColumn("parts", chat.text_parts(F.col("text"))))
-    read_back = records.select(
+def chat_digests(turns: DataFrame, turns_per_record: int | None = None) -> DataFrame:
+    """Format turns that are plain texts, and digest the turns and loss text read back from that.
+
+    ``turns_per_record`` only divides the work: each section is then formatted and read back on its
+    own, and just the two texts to be digested are brought together.
+    """
+    typed = turns.withColumn("parts", chat.text_parts(F.col("text")))
+    read_back = chat.format_conversations(typed, turns_per_record=turns_per_record).select(
         "conv_id",
+        "section",
         chat.parsed_turns(F.col("formatted")).alias("turns"),
         chat.loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss"),
-        F.char_length("formatted").cast("long").alias("formatted_chars"),
+        (F.char_length("formatted") - len(chat.BEGIN)).alias("turn_chars"),
     )
     lines = r"array_join(transform(turns, turn -> turn.role || '\n' || turn.text || '\n'), '')"
-    return read_back.selectExpr(
+    texts = f"struct(section IS NULL AS unnumbered, section, {lines} AS lines, loss)"
+    whole = read_back.groupBy("conv_id").agg(
+        F.expr("sum(size(turns)) AS n_turns"),
+        F.expr("sum(char_length(loss)) AS loss_chars"),
+        F.expr(f"sum(turn_chars) + {len(chat.BEGIN)} AS formatted_chars"),
+        F.expr(f"sort_array(collect_list({texts})) AS texts"),
+    )
+    return whole.selectExpr(
         "conv_id",
-        "BIGINT(size(turns)) AS n_turns",
-        f"sha2({lines}, 256) AS turns_sha256",
-        "BIGINT(char_length(loss)) AS loss_chars",
-        "sha2(loss, 256) AS loss_sha256",
+        "n_turns",
+        "sha2(array_join(texts.lines, ''), 256) AS turns_sha256",
+        "loss_chars",
+        "sha2(array_join(texts.loss, ''), 256) AS loss_sha256",
         "formatted_chars",
     )
 

@@ -106,6 +106,18 @@ def test_a_long_conversation_can_be_cut_into_sections(spark):
     assert tuples(counted) == Counter([(0, "01"), (1, "23"), (2, "4")])
 
 
+def test_sections_give_the_digests_of_the_whole_conversation(spark):
+    rows = [(1, n, ("user", "assistant")[n % 2], f"é<s>{n}&") for n in range(-9, 90)]
+    rows += [rows[20], (1, None, "assistant", "last"), (None, 0, None, None), (None, 8, "user", "")]
+    turns = plain_turns(spark, rows)
+    in_sections = chat_digests(turns, turns_per_record=4)
+    assert tuples(in_sections, *DIGESTS) == Counter(digests(rows))
+    assert tuples(in_sections) == tuples(chat_digests(turns))
+    whole = format_conversations(turns.withColumn("parts", text_parts(turns.text)))
+    lengths = whole.selectExpr("conv_id", "char_length(formatted)")
+    assert tuples(in_sections, "conv_id", "formatted_chars") == tuples(lengths)
+
+
 def test_no_rows_give_no_rows(spark):
     assert chat_digests(plain_turns(spark, [])).count() == 0
 
