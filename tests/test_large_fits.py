@@ -2,7 +2,7 @@
 
 import pytest
 
-from staywatch.models import fitting
+from staywatch.models import fitting, validation
 from staywatch.models.families import Forest
 from staywatch.models.registry import StoredModel
 from staywatch.operators.curves import evaluate
@@ -62,3 +62,10 @@ def test_large_rebalanced_sets_are_fitted_in_turn(spark, examples, monkeypatch):
     monkeypatch.setattr(comparison, "load_examples", lambda *_: examples)
     assert comparison.rebalancing_comparison(spark, "made up", forest=TINY).count() == 4
     assert asked == [1]
+
+
+def test_large_folds_are_fitted_in_turn(examples, monkeypatch):
+    asked = fits_side_by_side(monkeypatch, validation)
+    folds = validation.cross_validate(examples, {"forest": TINY.estimator(1)}, 1, folds=2)
+    assert [row.tp + row.fp + row.fn + row.tn for row in folds.collect()] == [SIZE // 2] * 2
+    assert asked == [1]
