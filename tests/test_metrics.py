@@ -1,9 +1,13 @@
 import random
 
 import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import functions as F
 
+from staywatch.operators import curves
 from staywatch.operators.curves import evaluate, operating_points, precision_recall
 from staywatch.operators.metrics import class_report, confusion, metrics
+from tests.sessions import plan_of
 
 ROWS = [(True, 0.9), (True, 0.45), (False, 0.45), (False, 0.6), (False, 0.1), (True, None)]
 
@@ -61,3 +65,11 @@ def test_agreement_survives_huge_counts(spark):
     )
     found = counts.selectExpr(*metrics("kappa", "mcc")).collect()
     assert found == [pytest.approx(pair) for pair in [(1, 1), (-1, -1), (0, 0), (0, 0)]]
+
+
+def test_a_curve_computes_each_score_once(spark, monkeypatch):
+    monkeypatch.setattr(curves, "running", lambda counts, *_: counts)
+    score = vector_to_array(array_to_vector(F.array(F.sin("id"))))[0]
+    rows = spark.range(9).select(score.alias("score"))
+    counts = curves.counts_from_top(rows, "score", {"rows": "true"})
+    assert plan_of(counts).count("SIN(") == 1
