@@ -2,7 +2,7 @@
 
 import pytest
 
-from staywatch.models import fitting, validation
+from staywatch.models import fitting, search, validation
 from staywatch.models.families import Forest
 from staywatch.models.registry import StoredModel
 from staywatch.operators.curves import evaluate
@@ -69,3 +69,11 @@ def test_large_folds_are_fitted_in_turn(examples, monkeypatch):
     folds = validation.cross_validate(examples, {"forest": TINY.estimator(1)}, 1, folds=2)
     assert [row.tp + row.fp + row.fn + row.tn for row in folds.collect()] == [SIZE // 2] * 2
     assert asked == [1]
+
+
+def test_large_trials_are_fitted_in_turn(examples, store, monkeypatch):
+    asked = fits_side_by_side(monkeypatch, search)
+    tuning = search.Search(examples, store, 42)
+    tuning.run(search.parameter_grid(trees=(2, 3), max_depth=(1, 2)), 50)
+    assert tuning.trials().count() == 4
+    assert asked == [1]
