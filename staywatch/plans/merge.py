@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staywatch.functions.expressions import listed, text
 from staywatch.operators.frames import union_all
-from staywatch.operators.joins import large, lookup, with_membership
+from staywatch.operators.joins import large, lookup, with_membership, with_possible_membership
 from staywatch.plans.bookings import client_accounts
 from staywatch.plans.documents import creating_users, first_appearances
 from staywatch.plans.labelling import LABELLED_COLUMNS, label_log
@@ -41,9 +41,10 @@ def merge_arrivals(
     touched = staged(_touched(stored, arrivals))
     fresh = label_log(sources, settings, only=touched)
     whole_row = f"struct({listed(LABELLED_COLUMNS)})"
-    before = stored.selectExpr(*BOOKING, f"{whole_row} AS before")
+    at_stake = with_possible_membership(stored, touched, BOOKING, "touched").where("touched")
+    before = at_stake.selectExpr(*BOOKING, f"{whole_row} AS before")
     changed = staged(
-        fresh.join(large(before.join(touched, BOOKING, "left_semi")), BOOKING, "left")
+        fresh.join(large(before), BOOKING, "left")
         .where(f"NOT before <=> {whole_row}")
         .selectExpr(*LABELLED_COLUMNS, "IF(before IS NULL, 'inserted', 'updated') AS change")
     )

@@ -2,11 +2,14 @@ import json
 
 from staywatch import Sources
 from staywatch.definitions import definition
+from staywatch.operators import joins
+from staywatch.plans import labelling
 from staywatch.plans.labelling import label_log
 from staywatch.plans.merge import TABLE, labelled_bookings_merge, merge_arrivals
 from staywatch.settings import DEFAULTS
 from tests.compare import assert_matches_sql
 from tests.samples import DAY, HOUR, NOON, case, login, version, write_sources
+from tests.sessions import configured, plan_of
 
 
 def test_the_merged_table_equals_a_rebuild_and_a_repeat_changes_nothing(spark, odd_source, store):
@@ -64,3 +67,26 @@ def test_a_rerun_merges_new_files_whatever_their_dates(spark, tmp_path, store):
     updated = dict.fromkeys(["confirmed", "paid", "listed"], "updated")
     assert dict(changes.collect()) == {"late": "inserted", "quiet": "unchanged", **updated}
     assert_matches_sql(store.read(TABLE), definition(TABLE), source)
+
+
+def test_chosen_bookings_are_labelled_without_shuffling_the_documents(spark, tmp_path, monkeypatch):
+    plans, staged = [], labelling.staged
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return staged(rows)
+
+    monkeypatch.setattr(labelling, "staged", recorded)
+    # So small a bitmap lets many other bookings through.
+    monkeypatch.setattr(joins, "BITMAP_WORDS", 1)
+    log = [version(str(number)) for number in range(200)]
+    sources = Sources.at(spark, write_sources(tmp_path, booking_log=log))
+    only = spark.range(30).selectExpr("STRING(id) AS booking_ref")
+    options = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.debug.maxToStringFields": "1000",
+    }
+    with configured(spark, options):
+        labelled = label_log(sources, DEFAULTS, only=only).collect()
+    assert sorted(int(row.booking_ref) for row in labelled) == list(range(30))
+    assert "parseJson" in plans[0] and "SortMergeJoin" not in plans[0]
