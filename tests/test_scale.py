@@ -11,7 +11,7 @@ from staywatch.operators import correlation, sketches
 from staywatch.operators.joins import lookup, lookup_large
 from staywatch.operators.ranking import first_rows
 from staywatch.operators.sampling import stratified_split
-from staywatch.plans import build, documents
+from staywatch.plans import build, documents, tables
 from staywatch.plans.labelling import VERSION_COLUMNS, labelled_columns
 from staywatch.settings import DEFAULTS
 from tests.sessions import configured, plan_of
@@ -91,6 +91,13 @@ def test_all_jobs_of_the_labelled_table_scan_and_parse_the_log_once(spark, odd_s
     assert "".join(plans).count("parseJson") == 3
 
 
+def test_the_log_is_thinned_out_before_it_is_shuffled_to_meet_the_cases(spark, odd_source):
+    with configured(spark, NO_BROADCAST | WHOLE_PLAN_TEXT):
+        plan = plan_of(tables.match_cases(Sources.at(spark, odd_source), DEFAULTS))
+    above_the_scan, _ = plan.split("booking_log.parquet")
+    assert "BroadcastHashJoin" in above_the_scan.split("Exchange hashpartitioning")[-1]
+
+
 def test_correlations_need_no_more_shuffles_for_more_columns(spark):
     def plans(count):
         rows = spark.range(50).selectExpr(*(f"id % {n + 2} AS c{n}" for n in range(count)))
