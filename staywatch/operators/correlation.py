@@ -77,8 +77,7 @@ def cramers_v(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's ``chi_square`` and ``cramers_v``, uncorrected, for each pair of columns."""
     pairs = list(itertools.combinations(columns, 2))
     as_text = {pair: [f"STRING({quoted(name)})" for name in pair] for pair in pairs}
-    values = pair_values(rows, as_text)
-    observed = staged(values.groupBy("pair", "a", "b").agg(F.expr("count(*) AS found")))
+    observed = staged(pair_counts(rows, as_text).withColumnRenamed("row_count", "found"))
     table = observed
     for side in ("a", "b"):
         margins = observed.groupBy("pair", side).agg(F.expr(f"sum(found) AS {side}_total"))
@@ -161,6 +160,23 @@ def pair_values(
     )
 
 
+def pair_counts(rows: DataFrame, pairs: dict[Pair, Sequence[str]]) -> DataFrame:
+    """``row_count`` for each ``pair``, ``a`` and ``b`` of ``pair_values``.
+
+    With more pairs than values, rows that agree in all values are counted first and paired once.
+    """
+    values = dict.fromkeys(itertools.chain(*pairs.values()))
+    names = {value: f"value{i}" for i, value in enumerate(values)}
+    named = rows.selectExpr(*(f"{value} AS {name}" for value, name in names.items()))
+    if len(pairs) > len(values):
+        patterns = named.groupBy(*named.columns).count()
+    else:
+        patterns = named.selectExpr("*", "1L AS count")
+    sides = {pair: [names[value] for value in pairs[pair]] for pair in pairs}
+    paired = pair_values(patterns, sides, keep=["count"])
+    return paired.groupBy("pair", "a", "b").agg(F.expr("coalesce(sum(count), 0) AS row_count"))
+
+
 def named_pairs(measures: DataFrame, pairs: Iterable[Pair]) -> DataFrame:
     """Replace ``pair``, a place in ``pairs``, by the two column names."""
     names = ", ".join(f"struct({text(a)} AS column_a, {text(b)} AS column_b)" for a, b in pairs)

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from staywatch.functions.expressions import finite, quoted, text
 from staywatch.functions.ordering import count_up_to
-from staywatch.operators.correlation import named_pairs, pair_values, pearson
+from staywatch.operators.correlation import named_pairs, pair_counts, pearson
 from staywatch.operators.frames import cells, union_all, value_counts, with_all_groups
 from staywatch.operators.ranking import first_rows
 from staywatch.operators.running import running
@@ -171,8 +171,7 @@ def joint_distributions(rows: DataFrame, bins: int = 20) -> DataFrame:
         for field, (low, high) in zip(rows.schema, rows.selectExpr(*bounds).first())
     }
     pairs = list(itertools.combinations(rows.columns, 2))
-    values = pair_values(rows, {pair: [binned[name][0] for name in pair] for pair in pairs})
-    grid = values.groupBy("pair", "a", "b").agg(F.expr("count(*) AS row_count"))
+    grid = pair_counts(rows, {pair: [binned[name][0] for name in pair] for pair in pairs})
     starts = ", ".join(f"{text(name)}, {edges}" for name, (_, edges) in binned.items())
     return named_pairs(grid, pairs).selectExpr(
         "column_a",

@@ -144,3 +144,20 @@ def test_the_report_replaces_all_nine_sections(spark, odd_source, store):
     assert per_pair.tolist() == [len(table)] * 91
     rows = staged(load_encoded(spark, odd_source, DEFAULTS))
     assert_same_rows(store.read("profile_alerts"), profiling.alerts(rows))
+
+
+def test_equal_rows_are_paired_once(spark, monkeypatch):
+    paired, pair_values = [], correlation.pair_values
+
+    def counted(rows, *arguments, **options):
+        paired.append(rows.count())
+        return pair_values(rows, *arguments, **options)
+
+    monkeypatch.setattr(correlation, "pair_values", counted)
+    rows = spark.range(600).selectExpr("id % 2 AS w", "id % 3 AS x", "id % 6 AS y")
+    rows = rows.selectExpr("*", "nullif(x, 0) AS z")
+    cells = profiling.joint_distributions(rows).groupBy("column_a", "column_b").sum("row_count")
+    sizes = correlation.cramers_v(rows, rows.columns).select("column_a", "column_b", "row_count")
+    expected = {(a, b, 400 if b == "z" else 600) for a, b in itertools.combinations("wxyz", 2)}
+    assert set(cells.collect()) == set(sizes.collect()) == expected
+    assert paired == [6, 6]
