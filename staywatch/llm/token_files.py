@@ -62,12 +62,11 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
-        tokenizer = tokenizer_for(definition.value)
-        vocabulary = max(tokenizer.vocabulary, end_id + 1)
-        tokenized = _tokenized(chain([first], batches), tokenizer, end_id)
         name, file = files.create(0, ".tokens")
         listed = []
-        with file:
+        with file, tokenizer_for(definition.value) as tokenizer:
+            vocabulary = max(tokenizer.vocabulary, end_id + 1)
+            tokenized = _tokenized(chain([first], batches), tokenizer, end_id)
             for documents, ids in _in_blocks(tokenized, block_ids):
                 block = encode_block(documents, ids, vocabulary)
                 place = {"file": name, "offset": file.tell(), "length": len(block)}

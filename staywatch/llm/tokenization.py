@@ -8,8 +8,8 @@ ids are those of encoding each text whole, which is what any other tokenizer get
 
 from __future__ import annotations
 
-import functools
 import string
+from contextlib import AbstractContextManager
 from itertools import batched, pairwise
 
 import numpy as np
@@ -19,6 +19,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from staywatch.llm.piece_cache import PieceCache
 from staywatch.llm.ragged import bounds_of, pack, unpack
+from staywatch.llm.worker_memory import KeptWhileBusy
 
 PIECES_PER_CALL = 256
 
@@ -111,10 +112,15 @@ class BatchTokenizer:
         return np.array([token.id for tokens in merged for token in tokens], np.int32)
 
 
-@functools.lru_cache(maxsize=1)
-def tokenizer_for(definition: str) -> BatchTokenizer:
-    """The process's tokenizer for a JSON definition. It remembers pieces from task to task."""
-    return BatchTokenizer(definition)
+_tokenizers = KeptWhileBusy(BatchTokenizer)
+
+
+def tokenizer_for(definition: str) -> AbstractContextManager[BatchTokenizer]:
+    """Borrow the process's tokenizer for a JSON definition.
+
+    It remembers pieces from task to task, and is freed once no further task asks for it.
+    """
+    return _tokenizers.borrowed(definition)
 
 
 def _is_plain_byte_bpe(tokenizer: Tokenizer) -> bool:

@@ -1,6 +1,8 @@
 import json
 import os
 import random
+import threading
+import weakref
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -13,9 +15,9 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from staywatch.llm import jobs, piece_cache, range_coder
+from staywatch.llm import jobs, piece_cache, range_coder, worker_memory
 from staywatch.llm.token_files import decode_block, read_token_files, write_token_files
-from staywatch.llm.tokenization import BatchTokenizer
+from staywatch.llm.tokenization import BatchTokenizer, tokenizer_for
 from tests.llm.corpora import documents, odd_documents, prose, sample_rows, tuples, with_clashes
 
 FRAGMENTS = [*" \n\t\r.,'!<|1aZs\0\x1c\x85\xa0\u2003\u3000é’語🙂"]
@@ -90,6 +92,18 @@ def test_pieces_give_the_ids_of_whole_texts(batched, plain, texts):
     assert encoded(batched, pa.array(texts, pa.string())) == list(map(plain, texts))
 
 
+def test_a_worker_keeps_its_tokenizer_only_while_tasks_follow(monkeypatch, vocabulary):
+    freed = threading.Event()
+    monkeypatch.setattr(worker_memory, "IDLE_SECONDS", 60)
+    with tokenizer_for(vocabulary.read_text()) as first:
+        weakref.finalize(first, freed.set)
+    monkeypatch.setattr(worker_memory, "IDLE_SECONDS", 0.01)
+    with tokenizer_for(vocabulary.read_text()) as second:
+        assert second is first
+        del first, second
+    assert freed.wait(30)
+
+
 def test_only_words_of_letters_go_unsplit(batched, plain):
     texts = [f"the{chr(code)}the in{chr(code)}s {chr(code) * 2}" for code in range(0x530)]
     assert encoded(batched, pa.array(texts)) == list(map(plain, texts))
