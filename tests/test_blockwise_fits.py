@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
-from staywatch.models import ensembles, fitting
+from staywatch.models import ensembles, fitting, trees
 from staywatch.models.families import Forest, boosted_trees
 from staywatch.models.registry import StoredModel
 from staywatch.operators.curves import evaluate
 from staywatch.sources.workspace import staged
+from tests.sessions import plan_of
 
 SIZE = 3001
 SMALL = Forest(trees=30, max_depth=4, weights=(1, 4))
@@ -84,3 +85,30 @@ def test_bootstrap_samples_are_poisson_and_independent():
 def test_other_settings_are_left_to_mllib(examples, fit_blockwise):
     estimator = RandomForestClassifier(numTrees=2, maxDepth=2, subsamplingRate=0.5)
     assert fit_blockwise(estimator, examples).model.getSubsamplingRate() == 0.5
+
+
+@pytest.mark.parametrize("size", [0, 1, 64, 1001])
+def test_bit_sets_send_every_row_to_the_leaf_that_a_walk_finds(size):
+    random = np.random.default_rng(5)
+    bins = random.integers(16, size=(3, 4000), dtype=np.uint8)
+    sample = trees.Block(bins, np.arange(4000) >= 2000), np.arange(4000), [np.ones(4000)]
+    sapling = trees.Sapling.planted(0, trees.Growth(3, 2, 16, 11, 2, "gini", (1, 1), 1))
+    block = trees.Block(np.ascontiguousarray(bins[:, :size]))
+
+    def walk(tree, values, node=0):
+        while tree.cut[node] != trees.NO_CUT:
+            node = tree.left[node] + (values[tree.feature[node]] > tree.cut[node])
+        return node
+
+    for _ in range(11):
+        router, expected = trees.Router(sapling.tree), [walk(sapling.tree, x) for x in block.bins.T]
+        for form in (block, block.compared()):
+            assert router.leaves[router.stops(form, np.arange(size))].tolist() == expected
+        sapling = sapling.deeper(sapling.histogram([sample]))
+
+
+def test_synthetic_rows_are_made_by_compiled_code(examples):
+    balanced = fitting.oversampled(examples, 1)
+    assert "lambdafunction" not in plan_of(balanced)
+    counts = balanced.selectExpr("is_fraud", "size(features) AS width").groupBy("is_fraud", "width")
+    assert set(counts.count().collect()) == {(False, 5, 2400), (True, 5, 2400)}

@@ -9,6 +9,7 @@ from staywatch.operators.curves import evaluate
 from staywatch.plans import comparison
 from staywatch.sources.workspace import staged
 from tests.compare import assert_same_rows
+from tests.sessions import plan_of
 
 SIZE = 400
 TINY = Forest(trees=2, max_depth=2, min_leaf=2, weights=(1, 4))
@@ -77,3 +78,16 @@ def test_large_trials_are_fitted_in_turn(examples, store, monkeypatch):
     tuning.run(search.parameter_grid(trees=(2, 3), max_depth=(1, 2)), 50)
     assert tuning.trials().count() == 4
     assert asked == [1]
+
+
+def test_rows_are_dealt_into_folds_only_once(examples, monkeypatch):
+    plans, with_synthetic_fraud = [], validation.with_synthetic_fraud
+
+    def recorded(real, synthetic):
+        plans.append(plan_of(real))
+        return with_synthetic_fraud(real, synthetic)
+
+    monkeypatch.setattr(validation, "with_synthetic_fraud", recorded)
+    folds = validation.cross_validate(examples, {"baseline": None}, 1, folds=2)
+    assert [row.fn + row.tn for row in folds.collect()] == [SIZE // 2] * 2
+    assert len(plans) == 2 and "xxhash64" not in "".join(plans)
