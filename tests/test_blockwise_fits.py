@@ -1,5 +1,7 @@
 """Large fits grow their trees from blocks of rows. All examples are made up for the tests."""
 
+from dataclasses import asdict, replace
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
@@ -112,3 +114,19 @@ def test_synthetic_rows_are_made_by_compiled_code(examples):
     assert "lambdafunction" not in plan_of(balanced)
     counts = balanced.selectExpr("is_fraud", "size(features) AS width").groupBy("is_fraud", "width")
     assert set(counts.count().collect()) == {(False, 5, 2400), (True, 5, 2400)}
+
+
+def test_forests_that_differ_in_depth_grow_each_level_once(spark, examples, monkeypatch):
+    def nodes(training, depth):
+        forest = replace(SMALL, trees=3, max_depth=depth).estimator(42)
+        return [asdict(tree) for tree in training.fit(forest, SMALL.weights).model.trees]
+
+    levels, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda x: levels.append(x) or broadcast(x))
+    monkeypatch.setattr(fitting, "MIN_BLOCKWISE_ROWS", 0)
+    with fitting.training_set(examples) as training:
+        together = {depth: nodes(training, depth) for depth in (3, 5, 2)}
+    assert len(levels) == 5
+    for depth in (5, 2):
+        with fitting.training_set(examples) as alone:
+            np.testing.assert_equal(together[depth], nodes(alone, depth))
