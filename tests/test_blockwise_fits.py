@@ -130,3 +130,20 @@ def test_forests_that_differ_in_depth_grow_each_level_once(spark, examples, monk
     for depth in (5, 2):
         with fitting.training_set(examples) as alone:
             np.testing.assert_equal(together[depth], nodes(alone, depth))
+
+
+def test_rows_with_the_same_bins_pass_a_forest_once(monkeypatch):
+    cuts, values = np.uint8([0, trees.NO_CUT, trees.NO_CUT]), np.array([0, 0.25, 1])
+    router = trees.Router(trees.Tree(np.int32([1, 0, 0]), cuts, np.int32([1, 1, 2]), values, 1))
+    routed, stops = [], router.stops
+    monkeypatch.setattr(router, "stops", lambda *both: routed.extend(both[1]) or stops(*both))
+    bins = np.uint8([[0, 1, 0, 0, 1, 0], [1, 0, 0, 1, 0, 2]])
+    assert ensembles._votes([router], bins).tolist() == [1, 0.25, 0.25, 1, 0.25, 1]
+    assert len(routed) == 4 and len(ensembles._votes([router], bins[:, :0])) == 0
+
+
+def test_features_are_taken_away_by_compiled_code(spark):
+    rows = spark.range(2).selectExpr("array(DOUBLE(id), id * 4D) AS features")
+    ablated = fitting.without_each_feature(rows.where("features[0] = 1"), rows, ["a", "b"])
+    assert "lambdafunction" not in plan_of(ablated)
+    assert {row.feature: row.features for row in ablated.collect()} == {"a": [0.5, 4], "b": [1, 2]}
