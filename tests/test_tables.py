@@ -2,7 +2,7 @@
 
 import json
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from decimal import Decimal
 
 from staywatch import Sources, TableStore
@@ -12,6 +12,7 @@ from staywatch.plans.labelling import labelled_columns
 from staywatch.settings import DEFAULTS
 from tests.compare import assert_matches_sql
 from tests.samples import DAY, HOUR, MICROSECOND, NOON, case, login, sale, version, write_sources
+from tests.sessions import plan_of
 
 CLIENT = [{"credential": "Agency", "client_id": 7}]
 
@@ -80,6 +81,26 @@ def test_a_response_breaks_a_tie_even_if_none_of_its_fields_is_wanted(spark, tmp
     assert dict(found.collect()) == {"a": "2", "b": None}
 
 
+def test_only_tied_versions_carry_the_columns_that_break_ties(spark, tmp_path):
+    log = [
+        version("month", rate_class="B", checkin=date(2024, 4, 1)),
+        version("month", rate_class="A", checkin=date(2024, 5, 1)),
+        version("null", rate_class=None, hotel_code=1),
+        version("null", rate_class="Z", hotel_code=None),
+        version("fraud", rate_class="B", hotel_code=1),
+        version("fraud", rate_class="A", hotel_code=2, channel="phone"),
+        version("alike", rate_class="B", hotel_code=3),
+        version("alike", rate_class="A", hotel_code=3),
+        *(version("alike", booking_ts=NOON + HOUR, hotel_code=code) for code in (1, 2)),
+    ]
+    source = write_sources(tmp_path, booking_log=log, fraud_cases=[case("fraud")])
+    columns = ["booking_ref", "checkin_month", "hotel_code", "client_reference"]
+    found = labelled_columns(Sources.at(spark, source), DEFAULTS, columns)
+    expected = {("month", 5, None), ("null", 3, None), ("fraud", 3, 2), ("alike", 3, 3)}
+    assert set(found.collect()) == {(*row, None) for row in expected}
+    assert "_order, if (" in plan_of(found)
+
+
 def test_trust_needs_many_bookings_and_no_short_login_history(spark, tmp_path):
     settings = replace(DEFAULTS, trusted_after_bookings=1, trusted_after_days=1)
     login_days = {"never": 0, "new": 2, "old": 3}
