@@ -98,6 +98,15 @@ def test_the_log_is_thinned_out_before_it_is_shuffled_to_meet_the_cases(spark, o
     assert "BroadcastHashJoin" in above_the_scan.split("Exchange hashpartitioning")[-1]
 
 
+def test_documents_are_not_shuffled_to_meet_the_tied_versions(spark, odd_source):
+    sources = Sources.at(spark, odd_source)
+    unspread = sources.replacing(booking_log=sources["booking_log"])
+    with configured(spark, NO_BROADCAST | WHOLE_PLAN_TEXT):
+        plan = plan_of(labelled_columns(unspread, DEFAULTS, ["booking_ref", "client_reference"]))
+    above_the_scan, _ = plan.split("booking_log.parquet")
+    assert above_the_scan.split("Exchange hashpartitioning")[-1].count("parseJson") == 3
+
+
 def test_correlations_need_no_more_shuffles_for_more_columns(spark):
     def plans(count):
         rows = spark.range(50).selectExpr(*(f"id % {n + 2} AS c{n}" for n in range(count)))
