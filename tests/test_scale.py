@@ -107,6 +107,14 @@ def test_documents_are_not_shuffled_to_meet_the_tied_versions(spark, odd_source)
     assert above_the_scan.split("Exchange hashpartitioning")[-1].count("parseJson") == 3
 
 
+def test_payments_are_read_only_up_to_the_last_column_wanted(spark, odd_source):
+    def plan(column):
+        with configured(spark, WHOLE_PLAN_TEXT):
+            return plan_of(labelled_columns(Sources.at(spark, odd_source), DEFAULTS, [column]))
+
+    assert "username" not in plan("payment_type") and "payment_type" in plan("username")
+
+
 def test_correlations_need_no_more_shuffles_for_more_columns(spark):
     def plans(count):
         rows = spark.range(50).selectExpr(*(f"id % {n + 2} AS c{n}" for n in range(count)))
