@@ -147,3 +147,22 @@ def test_features_are_taken_away_by_compiled_code(spark):
     ablated = fitting.without_each_feature(rows.where("features[0] = 1"), rows, ["a", "b"])
     assert "lambdafunction" not in plan_of(ablated)
     assert {row.feature: row.features for row in ablated.collect()} == {"a": [0.5, 4], "b": [1, 2]}
+
+
+def test_boosting_counts_only_the_smaller_side_of_each_split():
+    random = np.random.default_rng(6)
+    block = trees.Block(random.integers(16, size=(3, 900), dtype=np.uint8), np.arange(900) >= 600)
+    sample = block, np.arange(900), [np.ones(900), random.integers(-(2**26), 2**26, 900) * 1.0]
+    sapling = trees.Sapling.planted(0, trees.Growth(3, 3, 16, 5, 12, "variance", (1, 3), 1))
+    counted = []
+
+    def count(part):
+        histogram = part.histogram([sample])
+        counted.append(histogram[0, 0].sum())
+        return histogram
+
+    found = sapling.grown(count)
+    while sapling.is_growing:
+        sapling = sapling.deeper(sapling.histogram([sample]))
+    np.testing.assert_equal(asdict(found), asdict(sapling.tree))
+    assert len(counted) == 5 and counted[0] == 900 and max(counted[1:]) <= 450
